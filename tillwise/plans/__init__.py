@@ -4,3 +4,36 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that save tables
 an ``output_dir``; without one they work in a scratch folder that lasts as long as the application.
 The folder ``sql`` states the same results independently in plain SQL, for the tests to compare with.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+TOPICS = (
+    "deliverables",
+    "loading",
+    "customers",
+    "insights",
+    "dashboards",
+    "lifecycle",
+    "retention",
+    "merchandising",
+    "predictions",
+    "streams",
+    "steps",
+)
+
+
+def by_name() -> dict[str, Callable[..., DataFrame]]:
+    """All queries, topic by topic: the public functions of the modules in ``TOPICS``."""
+    modules = [import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -56,8 +56,8 @@ def header_report(export_rows: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_exports(export_rows: DataFrame) -> Load:
-    """Type the lines of all exports. Every line after a header is either loaded or quarantined."""
+def _checked_lines(export_rows: DataFrame) -> DataFrame:
+    """The lines after the headers, with their fields as text and typed, and any ``reason`` to reject them."""
     layouts = _headers(export_rows).select("file_name", "usable", F.expr("size(header) AS width"), *column_places())
     layouts = materialize(layouts, "export-layouts").filter("usable")
     fields = (
@@ -70,12 +70,22 @@ def read_csv_exports(export_rows: DataFrame) -> Load:
         "malformed": F.expr("NOT well_formed"),
         "wrong_field_count": F.expr("size(tokens) != width"),
     }
-    checked = materialize(
-        type_fields(fields, faults).selectExpr(
-            "file_name", "line_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, line_text) AS content"
-        ),
-        "checked-lines",
+    return type_fields(fields, faults)
+
+
+def accepted_text(export_rows: DataFrame) -> DataFrame:
+    """The standard columns of the acceptable lines, still written as in their files."""
+    as_text = [f"{name}_text AS {name}" for name in schemas.LINE]
+    checked = materialize(_checked_lines(export_rows).selectExpr("file_name", "line_no", *as_text, "reason"), "texts")
+    return checked.filter("reason IS NULL").drop("reason")
+
+
+def read_csv_exports(export_rows: DataFrame) -> Load:
+    """Type the lines of all exports. Every line after a header is either loaded or quarantined."""
+    checked = _checked_lines(export_rows).selectExpr(
+        "file_name", "line_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, line_text) AS content"
     )
+    checked = materialize(checked, "checked-lines")
     return Load(
         lines=checked.filter("reason IS NULL").drop("reason", "content"),
         quarantine=checked.filter("reason IS NOT NULL").select("file_name", "line_no", "reason", "content"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -72,11 +73,11 @@ def frame(spark: SparkSession, rows: list[dict], schema: schemas.Schema = schema
     return spark.createDataFrame(arrow_table(rows, schema), schemas.ddl(schema))
 
 
-def write_folder(folder: Path, **tables: list[dict]) -> str:
-    """A data folder with all input tables; those not given are empty."""
+def write_folder(folder: Path, names: Iterable[str] = tuple(INPUT_TABLES), **tables: list[dict]) -> str:
+    """A data folder with the named input tables; those without given rows are empty."""
     folder.mkdir(exist_ok=True)
-    for name, schema in INPUT_TABLES.items():
-        pq.write_table(arrow_table(tables.get(name, []), schema), table_path(str(folder), name))
+    for name in names:
+        pq.write_table(arrow_table(tables.get(name, []), INPUT_TABLES[name]), table_path(str(folder), name))
     return str(folder)
 
 

@@ -102,6 +102,7 @@ def typed_line(names: list[str], values: list) -> dict | None:
 
 def csv_record(text: str) -> list[str] | None:
     """The fields of a well-formed, non-empty CSV line."""
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
     return next(csv.reader([text])) if text and re.fullmatch(f"{_FIELD}(,{_FIELD})*", text) else None
 
 

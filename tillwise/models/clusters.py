@@ -23,9 +23,9 @@ def standardized(features: DataFrame) -> DataFrame:
 
 
 def rfm_clusters(features: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:
-    """Group the standardized customers by k-means, and number their clusters from 1."""
+    """Group the standardized customers by k-means, numbering clusters from 1. Equal ones form one."""
     points = standardized(features)
-    if points.isEmpty():
+    if points.filter(" OR ".join(f"z_{name} != 0" for name in MEASURES)).isEmpty():
         return points.withColumn("cluster_no", F.lit(1))
     vectors = VectorAssembler(inputCols=[f"z_{name}" for name in MEASURES], outputCol="features").transform(points)
     model = KMeans(k=clusters, seed=seed, maxIter=100, tol=SETTLED).fit(vectors.select("features"))

@@ -67,17 +67,22 @@ def _offset_at(rank: int, below: int, equal: int, offsets: Sequence[float] | Non
 
 
 def _sketched_cuts(customers: DataFrame, requests: Sequence[Cuts]) -> dict[str, Column]:
-    """Approximate cuts. One pass finds their values, a second where each falls among equal values."""
-    figures = [F.min("customer_id").alias("lowest_id")]
+    """Approximate cuts. One pass finds their values, a second where each falls among equal values.
+
+    There are none if the ids lie too far apart for a sketch of doubles to tell them all apart.
+    """
+    figures = [F.min("customer_id").alias("lowest_id"), F.max("customer_id").alias("highest_id")]
     for cuts in requests:
         shares = [point.percent / 100 for point in cuts.points]
         sketch = F.struct(F.count(cuts.order[0]), F.percentile_approx(cuts.order[0], shares, ACCURACY))
         figures.append(sketch.alias(cuts.name))
     sketched = customers.agg(*figures).collect()[0]
+    if sketched.lowest_id is None or sketched.highest_id - sketched.lowest_id > 2**53:
+        return {}
 
     tied = list({(cuts.order[0], value) for cuts in requests for value in sketched[cuts.name][1] or []})
     tie_sketches = [_tie_sketch(column, value, sketched.lowest_id) for column, value in tied]
-    ties = dict(zip(tied, customers.agg(*tie_sketches).collect()[0], strict=True)) if tied else {}
+    ties = dict(zip(tied, customers.agg(*tie_sketches).collect()[0], strict=True))
 
     columns = {}
     for cuts in requests:
@@ -91,9 +96,10 @@ def _sketched_cuts(customers: DataFrame, requests: Sequence[Cuts]) -> dict[str,
 
 
 def approx_rfm_scores(customers: DataFrame) -> DataFrame:
-    """``rfm_scores`` from sketched cuts: always two passes, and no customer row is shuffled.
+    """``rfm_scores`` from sketched cuts: two passes, and no customer row is shuffled.
 
-    Only customers within about 0.1% of the ranks from a quintile border can score differently.
+    Only customers within about 0.1% of the ranks from a quintile border can score differently. Where
+    no sketch can promise that, the scores are exact.
     """
     return rfm_scores(customers.withColumns(_sketched_cuts(customers, SCORE_CUTS)))
 

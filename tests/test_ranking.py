@@ -38,11 +38,12 @@ def test_running_figures_do_not_depend_on_the_slices(spark, rows, monkeypatch, p
     expected = []
     in_order = sorted(rows, key=lambda row: (str(row["team"]), -row["amount"], row["id"]))
     for _, members in groupby(in_order, key=lambda row: row["team"]):
-        team, so_far, last_rate = list(members), 0, None
+        team, so_far, rates = list(members), 0, []
         for place, row in enumerate(team, start=1):
             so_far += row["amount"]
-            expected.append(row | {"place": place, "so_far": so_far, "size": len(team), "last_rate": last_rate})
-            last_rate = last_rate if row["rate"] is None else row["rate"]
+            figures = {"place": place, "so_far": so_far, "size": len(team), "record": max(rates, default=None)}
+            expected.append(row | figures)
+            rates += [] if row["rate"] is None else [row["rate"]]
 
     result = ranking.with_running(
         frame(spark, rows, SCHEMA).repartition(partitions, "id"),
@@ -50,7 +51,7 @@ def test_running_figures_do_not_depend_on_the_slices(spark, rows, monkeypatch, p
         order=["-amount", "id"],
         sums={"place": "1", "so_far": "amount"},
         totals={"size": "1"},
-        previous={"last_rate": "rate"},
+        highest_before={"record": "rate"},
     )
     assert_same_rows(result, expected)
 

@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def plus_days(time: str, days: int) -> Column:
@@ -25,12 +25,12 @@ def whole_days(start: str, end: str) -> Column:
 
 def elapsed_days(start: str, end: str) -> Column:
     """Days from ``start`` to ``end``, with their fraction."""
-    return F.expr(f"((({end}) - ({start})) DIV {_MICROSECOND}) / {MICROS_PER_DAY}")
+    return F.expr(f"((({end}) - ({start})) DIV {MICROSECOND}) / {MICROS_PER_DAY}")
 
 
 def micros(time: str) -> Column:
     """The time as a number, for use in sort keys and sketches."""
-    return F.expr(f"(({time}) - {_ORIGIN}) DIV {_MICROSECOND}")
+    return F.expr(f"(({time}) - {_ORIGIN}) DIV {MICROSECOND}")
 
 
 def period_of(time: str, days: int) -> Column:

@@ -63,11 +63,11 @@ class FeatureRefresh:
             return False
         batch = len(applied)
         cleaned = clean_lines(lines, self.policy)
-        keys = ledger.ledger_keys(cleaned, self.policy)
+        keys = ledger.ledger_keys(cleaned, self.policy).distinct()
         if applied:
             seen = prefilter(self._keys.read(before=batch), lines.select("customer_id"))
             keys = keys.join(seen, keys.columns, "left_anti")
-        new_keys = self._keys.write(keys.distinct(), batch)
+        new_keys = self._keys.write(keys, batch)
         self._totals.write(ledger.add_up(self.totals().unionByName(ledger.ledger_entries(cleaned, new_keys))), batch)
         files.write_text(self.spark, f"{self._markers}/{quote(name, safe='')}.done", "")
         log.info("Applied batch %s", name)

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
-from tillwise.functions.times import period_of
 from tillwise.models.regression import ModelRun, areas_under_roc, fit_logistic
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE
 from tillwise.operators.features import value_tier
-from tillwise.operators.totals import customer_activity, customer_measures, in_promotion
+from tillwise.operators.totals import in_promotion, tenure, with_snapshot
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources.scratch import materialize
 
@@ -25,37 +24,53 @@ FEATURES = {
     "return_share": "return_rows / (sale_rows + return_rows)",
     "promo_share": "promo_rows / sale_rows",
 }
+# A customer's rows are joined in this many lanes, which adaptive execution may split further.
+JOIN_LANES = 4
 
 
-def _early_behaviour(cleaned: DataFrame, customers: DataFrame, days: int, policy: Policy) -> DataFrame:
-    """Totals of the sales and returns dated before each customer's first purchase plus ``days``.
+def _moments(cleaned: DataFrame, policy: Policy) -> DataFrame:
+    """Sales and returns summed per customer and time. Undated lines form one row of their own."""
+    return (
+        cleaned.groupBy("customer_id", "invoice_date")
+        .agg(
+            F.expr(f"count_if({IS_SALE}) AS sale_rows"),
+            F.expr(f"count_if({IS_RETURN}) AS return_rows"),
+            F.expr(f"sum(if({IS_SALE}, quantity, 0)) AS units"),
+            money_sum("revenue", IS_SALE).alias("revenue"),
+        )
+        .withColumn("promo_rows", F.when(in_promotion(policy), F.col("sale_rows")).otherwise(0))
+    )
 
-    Days that end in time are added up whole, before the join. Only the day on which the early days
-    end is joined line by line, so a large account meets its deadline with a small part of its lines.
-    """
-    figures = {
-        "sale_rows": F.expr(f"int({IS_SALE})"),
-        "return_rows": F.expr(f"int({IS_RETURN})"),
-        "promo_rows": (F.expr(IS_SALE) & in_promotion(policy)).cast("int"),
-        "units": F.expr(f"if({IS_SALE}, quantity, 0)"),
-        "early_revenue": F.expr(f"if({IS_SALE}, revenue, NULL)"),
-    }
-    sums = [F.expr(f"sum({name}) AS {name}") for name in figures]
-    dated = cleaned.filter("invoice_date IS NOT NULL").withColumns({"day": period_of("invoice_date", 1), **figures})
-    deadlines = customers.selectExpr("customer_id", f"first_purchase + INTERVAL '{days}' DAY AS deadline")
-    deadlines = deadlines.withColumn("last_day", period_of("deadline", 1))
-    whole_days = dated.groupBy("customer_id", "day").agg(*sums).join(deadlines, "customer_id").filter("day < last_day")
-    last_days = (
-        dated.join(deadlines.withColumnRenamed("last_day", "day"), ["customer_id", "day"])
-        .filter("invoice_date < deadline")
+
+def _labelled_customers(moments: DataFrame, mature_days: int, policy: Policy) -> DataFrame:
+    """Each buyer's ``first_purchase`` and, once they are ``mature_days`` old, whether they reached the High tier."""
+    totals = (
+        moments.filter("sale_rows > 0")
         .groupBy("customer_id")
-        .agg(*sums)
+        .agg(
+            F.expr("min(invoice_date) AS first_purchase"),
+            F.expr("max(invoice_date) AS last_purchase"),
+            F.expr("sum(revenue) AS monetary"),
+        )
+    )
+    return value_tier(tenure(with_snapshot(materialize(totals, "buyers"))), policy).selectExpr(
+        "customer_id", "first_purchase", f"if(tenure_days >= {mature_days}, int(value_tier = 'High'), NULL) AS is_high"
     )
+
+
+def _early_behaviour(moments: DataFrame, customers: DataFrame, days: int) -> DataFrame:
+    """The customers with the totals of all that is dated before their first purchase plus ``days``."""
+    lanes = customers.selectExpr("*", f"explode(sequence(0, {JOIN_LANES - 1})) AS lane")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in ("sale_rows", "return_rows", "promo_rows", "units", "revenue")]
     return (
-        whole_days.select(*last_days.columns)
-        .union(last_days)
-        .groupBy("customer_id")
-        .agg(*sums[:-1], money_sum("early_revenue").alias("early_revenue"), F.expr("count_if(sale_rows > 0) AS buying_days"))
+        moments.selectExpr("*", f"pmod(hash(invoice_date), {JOIN_LANES}) AS lane")
+        .join(lanes, ["customer_id", "lane"])
+        .filter(f"invoice_date < first_purchase + INTERVAL '{days}' DAY")
+        .groupBy("customer_id", "is_high", F.expr("date(invoice_date)"))
+        .agg(*sums)
+        .groupBy("customer_id", "is_high")
+        .agg(*sums, F.expr("count_if(sale_rows > 0) AS buying_days"))
+        .withColumnRenamed("revenue", "early_revenue")
     )
 
 
@@ -68,14 +83,10 @@ def high_value_early(
     fitted to the other folds, so no score has seen its own label. The report compares the model with
     early revenue alone, and gives each feature's effect on the log-odds per standard deviation.
     """
-    customers = customer_measures(materialize(customer_activity(cleaned, policy), "activity"))
-    labels = value_tier(customers, policy).selectExpr(
-        "customer_id",
-        f"if(tenure_days >= {mature_days}, int(value_tier = 'High'), NULL) AS is_high",
-        f"int(pmod(xxhash64(customer_id), {folds})) AS fold",
-    )
-    examples = _early_behaviour(cleaned, customers, early_days, policy).join(labels, "customer_id")
-    examples = materialize(examples.selectExpr("*", *[f"{sql} AS {name}" for name, sql in FEATURES.items()]), "early")
+    moments = materialize(_moments(cleaned, policy), "moments")
+    early = _early_behaviour(moments, _labelled_customers(moments, mature_days, policy), early_days)
+    columns = {**FEATURES, "fold": f"int(pmod(xxhash64(customer_id), {folds}))"}
+    examples = materialize(early.withColumns({name: F.expr(formula) for name, formula in columns.items()}), "early")
 
     labelled = examples.filter("is_high IS NOT NULL")
     models = [fit_logistic(labelled.filter(f"fold != {fold}"), list(FEATURES), "is_high") for fold in range(folds)]

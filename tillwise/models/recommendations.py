@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.models.forecasts import HORIZON_DAYS, holdout_cutoff
 from tillwise.models.regression import ModelRun
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.operators.offers import arrange_shelves, first_not_owned
+from tillwise.operators.offers import arrange_shelves, first_free_products, shelf_holdings
 from tillwise.sources.scratch import materialize
 
 # Real categories get a prefix, so these two names cannot clash with one.
@@ -62,13 +62,15 @@ def _candidates(history: DataFrame, picks: int) -> tuple[DataFrame, float]:
     Within a category the score follows popularity, and so it does across all categories that the
     customer never bought from. The first free products of those few shelves are therefore enough.
     """
-    tastes = materialize(history.groupBy("customer_id", "category").agg(F.expr("count(*) AS owned")), "tastes")
-    strength = prior_strength(tastes)
-    everyone = tastes.selectExpr("customer_id", f"'{_BEST_SELLERS}' AS category", "0 AS owned").distinct()
-    wishes = tastes.union(everyone).selectExpr("*", "sum(owned) OVER (PARTITION BY customer_id) AS all_owned")
-    chance = f"(owned * share_of_home + {strength!r}D * share_of_all) / (all_owned + {strength!r}D)"
+    shelves = _shelves(history)
+    # The catalogue bounds a customer's rows here, so one shuffle by customer can serve all later steps.
+    holdings = materialize(shelf_holdings(history.repartition("customer_id"), shelves, picks), "holdings")
+    strength = prior_strength(holdings.filter(f"category != '{_BEST_SELLERS}'"))
+    all_owned = "max(owned) OVER (PARTITION BY customer_id) AS all_owned"
+    taste = "if(category = home, owned, 0) * share_of_home"
+    chance = f"({taste} + {strength!r}D * share_of_all) / (all_owned + {strength!r}D)"
     candidates = (
-        first_not_owned(wishes, _shelves(history), history, picks)
+        first_free_products(holdings.selectExpr("*", all_owned), shelves, picks)
         .filter("stock_code IS NOT NULL")
         .groupBy("customer_id", "stock_code")
         .agg(F.expr(f"max({chance}) AS score"), F.expr(f"bool_or(category = '{_BEST_SELLERS}') AS best_seller"))

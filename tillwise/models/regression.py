@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A light ridge penalty keeps the fit finite when features are collinear or separate the labels.
 RIDGE = 1e-3
+# A fit ends once a pass moves no weight by more than this.
+SETTLED = 1e-2
 # Weights are rounded, so that the order in which tasks add up their sums cannot show in a score.
 WEIGHT_PLACES = 6
 
@@ -42,12 +43,12 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
 
-def _fit(
-    estimator: LinearRegression | LogisticRegression, rows: DataFrame, features: Sequence[str], label: str
-) -> LinearModel | None:
+def _fit(family: str, rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
+    """With so few features, reweighted least squares needs far fewer passes than a gradient method."""
     if not rows.selectExpr(f"min({label}) < max({label})").collect()[0][0]:
         return None
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
+    estimator = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=SETTLED)
     fitted = estimator.fit(examples.selectExpr("features", f"double({label}) AS label"))
     weights = [round(float(weight), WEIGHT_PLACES) for weight in fitted.coefficients.toArray()]
     return LinearModel(round(fitted.intercept, WEIGHT_PLACES), dict(zip(features, weights, strict=True)))
@@ -55,12 +56,12 @@ def _fit(
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
     """Logistic regression on a stored table; ``None`` if the label does not vary."""
-    return _fit(LogisticRegression(regParam=RIDGE, tol=1e-5), rows, features, label)
+    return _fit("binomial", rows, features, label)
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str) -> LinearModel | None:
     """Linear regression on a stored table, in one pass; ``None`` if the label does not vary."""
-    return _fit(LinearRegression(regParam=RIDGE, solver="normal"), rows, features, label)
+    return _fit("gaussian", rows, features, label)
 
 
 def areas_under_roc(rows: DataFrame, label: str, scores: Mapping[str, str]) -> dict[str, float | None]:

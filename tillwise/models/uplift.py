@@ -44,7 +44,7 @@ def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
         by=["customer_id"],
         order=["at", "arm"],
         sums={"purchases": "int(arm IS NULL)", "spend": "coalesce(revenue, 0)"},
-        previous={"last_purchase": "if(arm IS NULL, at, NULL)"},
+        highest_before={"last_purchase": "if(arm IS NULL, at, NULL)"},
     )
     examples = _with_features(history.filter("arm IS NOT NULL")).selectExpr(
         "arm", "converted", *FEATURES, f"pmod(xxhash64(customer_id), {TEST_ONE_IN}) = 0 AS for_testing"

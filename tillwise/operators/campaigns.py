@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
-from tillwise.functions.times import micros, period_of
+from tillwise.functions.times import MICROSECOND, micros, period_of
 from tillwise.operators.ranking import with_running
 from tillwise.sources.scratch import materialize
 
@@ -82,30 +82,26 @@ def with_following_sales(messages: DataFrame, purchases: DataFrame, days: int =
     backwards. A window's revenue is the difference of the running sums at its ends, so messages are
     never paired with sales.
     """
-    ends = messages.selectExpr(
-        "customer_id",
-        "message_id",
-        f"stack(2, 1, message_time, struct(*), -1, message_time + INTERVAL '{days}' DAY, NULL) AS (sign, at, message)",
-    )
+    window = f"INTERVAL '{days}' DAY"
+    ends = messages.selectExpr("*", f"stack(2, 1, message_time, -1, message_time + {window}) AS (sign, at)")
     timeline = ends.unionByName(
         purchases.selectExpr("customer_id", "invoice_date AS at", "revenue"), allowMissingColumns=True
     )
     summed = with_running(
-        materialize(timeline.withColumn("countdown", -micros("at")), "conversion-timeline"),
+        materialize(timeline.withColumn("countdown", -micros("at")).drop("at"), "conversion-timeline"),
         by=["customer_id"],
         order=["countdown", "sign IS NULL", "message_id"],
         sums={"later_revenue": "coalesce(revenue, 0)"},
-        previous={"next_sale": "if(sign IS NULL, at, NULL)"},
+        highest_before={"next_sale": "if(sign IS NULL, countdown, NULL)"},
     )
     return (
         summed.filter("sign IS NOT NULL")
-        .groupBy("message_id")
+        .groupBy(*messages.columns)
         .agg(
-            F.expr("any_value(message, true) AS message"),
-            F.expr(f"min(if(sign = 1 AND next_sale <= at + INTERVAL '{days}' DAY, next_sale, NULL)) AS first_sale_time"),
+            F.expr(f"max(if(sign = 1, countdown - next_sale, NULL)) * {MICROSECOND} AS wait"),
             money_sum("sign * later_revenue").alias("revenue"),
         )
-        .select("message.*", "first_sale_time", "revenue")
+        .selectExpr(*messages.columns, f"if(wait <= {window}, message_time + wait, NULL) AS first_sale_time", "revenue")
     )
 
 

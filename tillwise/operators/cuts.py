@@ -6,15 +6,16 @@ known, a score is a few comparisons and the customer table is not shuffled at al
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators import selection
 from tillwise.operators.joins import join_null_safe
 from tillwise.operators.ranking import sort_key, with_running
-from tillwise.operators.selection import Order, select_keys, sql_number
+from tillwise.operators.selection import Order, coarse_bin, select_keys, sql_number
 from tillwise.sources.scratch import materialize
 
 
@@ -119,17 +120,40 @@ def _overall_cuts(rows: DataFrame, requests: Sequence[Cuts]) -> dict[str, Column
     return columns
 
 
+def _stacked(rows: DataFrame, orders: Sequence[Order], by: Sequence[str]) -> DataFrame:
+    """Each row once per ``_order`` in which it has a value, with its ``_bin`` and that order's key."""
+    bins = ", ".join(coarse_bin(value) for value, _ in orders)
+    keys = [f"if(_order = {number}, {sort_key(order)}, NULL) AS _key{number}" for number, order in enumerate(orders)]
+    binned = rows.selectExpr("*", f"posexplode(array({bins})) AS (_order, _bin)").filter("_bin IS NOT NULL")
+    return binned.selectExpr(*by, "_order", "_bin", *keys)
+
+
+def _cells_holding(stacked: DataFrame, by: Sequence[str], ranks: Iterable[str]) -> DataFrame:
+    """The bins that hold one of the ranks, with their ``_size``, the rows ``_before`` them and ``n``."""
+    population = f"PARTITION BY {', '.join([*by, '_order'])}"
+    return (
+        stacked.groupBy(*by, "_order", "_bin")
+        .agg(F.expr("count(*) AS _size"))
+        .selectExpr(
+            "*", f"sum(_size) OVER ({population} ORDER BY _bin) - _size AS _before", f"sum(_size) OVER ({population}) AS n"
+        )
+        .filter(" OR ".join(f"{rank} - _before BETWEEN 1 AND _size" for rank in ranks))
+    )
+
+
 def _group_cuts(rows: DataFrame, requests: Sequence[Cuts], by: Sequence[str]) -> DataFrame:
-    """The cuts of any number of groups, as a table. One distributed sort serves all the orders."""
+    """The cuts of any number of groups, as a table. Only the bins that hold a cut are ranked."""
     orders = list(dict.fromkeys(request.order for request in requests))
-    keys = [f"_key{number}" for number in range(len(orders))]
-    stacked = (
-        rows.selectExpr("*", f"explode(sequence(0, {len(orders) - 1})) AS _order")
-        .selectExpr(*by, "_order", *[f"if(_order = {i}, {sort_key(order)}, NULL) AS _key{i}" for i, order in enumerate(orders)])
-        .filter(" OR ".join(f"{key}.k0 IS NOT NULL" for key in keys))
-    )
-    ranked = with_running(stacked, keys, {"place": "1"}, by=[*by, "_order"], totals={"n": "1"})
     ranks = dict.fromkeys(point.rank_sql() for request in requests for point in request.points)
+    cell, keys = [*by, "_order", "_bin"], [f"_key{number}" for number in range(len(orders))]
+    stacked = _stacked(rows, orders, by)
+    cells = materialize(_cells_holding(stacked, by, ranks), "cut-cells")
+    members = join_null_safe(stacked, cells, cell)
+    if cells.filter(f"_size > {selection.MAX_SORTED_ROWS}").isEmpty():
+        numbered = members.withColumn("row_no", F.row_number().over(Window.partitionBy(cell).orderBy(keys)))
+    else:
+        numbered = with_running(materialize(members, "cut-members"), keys, {"row_no": "1"}, by=cell)
+    ranked = numbered.selectExpr("*", "_before + row_no AS place")
 
     def delivered(request: Cuts) -> Column:
         number = orders.index(request.order)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.cuts import percentile_cuts, with_cuts
+from tillwise.sources.scratch import materialize
 
 KEY_SEGMENTS = ("Champions", "Loyal Customers", "At Risk", "Lost")
 
@@ -91,9 +92,8 @@ def revenue_box_stats(features: DataFrame, segments: Sequence[str] = KEY_SEGMENT
 
     A whisker ends at the furthest value within ``reach`` box heights of the box, but never inside it.
     """
-    values = features.filter(F.col("segment").isin(*segments)).selectExpr(
-        "segment", "customer_id", "log1p(monetary) AS value"
-    )
+    members = features.filter(F.col("segment").isin(*segments))
+    values = materialize(members.selectExpr("segment", "customer_id", "log1p(monetary) AS value"), "log-revenue")
     quartiles = {f"q{n}": percentile_cuts(f"_q{n}_cuts", ("value", "customer_id"), 25 * n) for n in (1, 2, 3)}
     inside = f"value BETWEEN q1 - {reach} * (q3 - q1) AND q3 + {reach} * (q3 - q1)"
     return (

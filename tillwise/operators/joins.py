@@ -8,31 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-
-def fits_in(rows: DataFrame, max_bytes: int) -> bool:
-    """Measure whether the rows, written out as text, take at most ``max_bytes``."""
-    size = rows.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
-    return (size or 0) <= max_bytes
+_HASH_ROW_BYTES = 16
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows that.
+    """Mark a table for broadcast if its size, measured as text, allows that.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    return F.broadcast(table) if fits_in(table, MAX_BROADCAST_BYTES) else table
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
+    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shed rows that match none of ``keys`` during the scan, if the keys are few enough to broadcast.
+    """Shed rows that match none of ``keys`` during the scan, if the keys' hashes fit in a broadcast.
 
-    This only saves work. With many keys all rows pass, so callers must be right either way.
+    This only saves work, so callers must be right if other rows pass too. The rows of one key always
+    pass or go together.
     """
-    wanted = keys.distinct()
-    if fits_in(wanted, MAX_BROADCAST_BYTES):
-        return rows.join(F.broadcast(wanted), keys.columns, "left_semi")
-    return rows
+    if keys.count() * _HASH_ROW_BYTES > MAX_BROADCAST_BYTES:
+        return rows
+    key_hash = F.xxhash64(*keys.columns)
+    return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from tillwise.operators.cleaning import IS_RETURN, IS_SALE
 from tillwise.operators.totals import in_promotion
 from tillwise.policy import DEFAULT_POLICY, Policy
 
-KEYS = {"customer_id": "bigint", "counter": "string", "key": "string"}
+KEYS = {"customer_id": "bigint", "counter": "int", "key": "string"}
 
 # The columns of ``customer_activity``, with the product count and the day of the latest line.
 TOTALS = {
@@ -34,7 +34,8 @@ TOTALS = {
     "monetary": "decimal(38,4)",
     "invoiced_revenue": "decimal(38,4)",
 }
-_COUNTERS = ("frequency", "promo_orders", "n_items")
+# Each distinct count and what it counts. Stored keys refer to these by position, so only append.
+_COUNTERS = {"frequency": "invoice_no", "promo_orders": "promo_invoice", "n_items": "stock_code"}
 
 
 def ledger_keys(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -42,10 +43,7 @@ def ledger_keys(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFram
     return (
         cleaned.filter(IS_SALE)
         .withColumn("promo_invoice", F.when(in_promotion(policy), F.col("invoice_no")))
-        .selectExpr(
-            "customer_id",
-            "stack(3, 'frequency', invoice_no, 'promo_orders', promo_invoice, 'n_items', stock_code) AS (counter, key)",
-        )
+        .selectExpr("customer_id", f"posexplode(array({', '.join(_COUNTERS.values())})) AS (counter, key)")
         .filter("key IS NOT NULL")
     )
 
@@ -64,8 +62,8 @@ def ledger_entries(cleaned: DataFrame, new_keys: DataFrame) -> DataFrame:
         f"if({IS_SALE}, revenue, NULL) AS monetary",
         f"if({IS_SALE} AND invoice_no IS NOT NULL, revenue, NULL) AS invoiced_revenue",
     )
-    from_keys = new_keys.selectExpr("customer_id", *[f"int(counter = '{name}') AS {name}" for name in _COUNTERS])
-    return from_lines.unionByName(from_keys, allowMissingColumns=True)
+    increments = [f"int(counter = {place}) AS {name}" for place, name in enumerate(_COUNTERS)]
+    return from_lines.unionByName(new_keys.selectExpr("customer_id", *increments), allowMissingColumns=True)
 
 
 def add_up(entries: DataFrame) -> DataFrame:

@@ -10,47 +10,54 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import constants
 from tillwise.functions.times import micros
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import broadcast_if_small, prefilter
 from tillwise.sources.scratch import materialize
 
 
 def arrange_shelves(products: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number the catalogue's products within each ``category`` as ``place``, best first."""
     shelf = Window.partitionBy("category").orderBy(*order, "stock_code")
-    return materialize(products.withColumn("place", F.row_number().over(shelf)), "shelves")
+    return broadcast_if_small(materialize(products.withColumn("place", F.row_number().over(shelf)), "shelves"))
 
 
-def first_not_owned(wishes: DataFrame, shelves: DataFrame, owned: DataFrame, picks: int) -> DataFrame:
-    """For each customer and category in ``wishes``, the first ``picks`` products they do not own.
+def shelf_holdings(owned: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """Per customer and shelf: how many of its products they own, and the ``skips`` before each pick.
 
     Customers are never joined to a whole shelf. The n-th free place is n plus the number of owned
     places with fewer than n free ones before them, which takes only the owned rows to work out.
-    ``owned`` holds each pair of ``customer_id`` and ``stock_code`` once. Where a shelf runs out, the
-    product columns are null.
+    ``owned`` holds each pair of ``customer_id`` and ``stock_code`` once.
     """
-    shelves = broadcast_if_small(shelves)
     skips = ", ".join(f"count_if(free_before < {pick})" for pick in range(1, picks + 1))
-    skipped = (
+    return (
         owned.select("customer_id", "stock_code")
         .join(shelves, "stock_code")
         .selectExpr("*", "place - row_number() OVER (PARTITION BY customer_id, category ORDER BY place) AS free_before")
         .groupBy("customer_id", "category")
-        .agg(F.expr(f"array({skips}) AS skips"))
+        .agg(F.expr("count(*) AS owned"), F.expr(f"array({skips}) AS skips"))
     )
+
+
+def first_free_products(holdings: DataFrame, shelves: DataFrame, picks: int) -> DataFrame:
+    """The first ``picks`` products that each holding lacks; null ones where its shelf runs out."""
     return (
-        wishes.join(skipped, ["customer_id", "category"], "left")
-        .selectExpr("*", f"explode(sequence(1, {picks})) AS pick_no")
-        .selectExpr(*wishes.columns, "pick_no", "pick_no + coalesce(skips[pick_no - 1], 0) AS place")
+        holdings.selectExpr("*", f"explode(sequence(1, {picks})) AS pick_no")
+        .selectExpr("*", "pick_no + coalesce(skips[pick_no - 1], 0) AS place")
         .join(shelves, ["category", "place"], "left")
     )
 
 
+def _first_not_owned(wishes: DataFrame, shelves: DataFrame, owned: DataFrame, picks: int) -> DataFrame:
+    holdings = wishes.join(shelf_holdings(owned, shelves, picks), ["customer_id", "category"], "left")
+    return first_free_products(holdings, shelves, picks)
+
+
 def _segment_purchases(customers: DataFrame, segment: str, sales: DataFrame, products: DataFrame) -> DataFrame:
     """What the segment's customers bought of each product that has a category."""
     categories = broadcast_if_small(products.filter("category IS NOT NULL").select("stock_code", "category"))
-    members = customers.filter(F.col("segment") == segment).select("customer_id")
+    members = materialize(customers.filter(F.col("segment") == segment).select("customer_id"), "members")
     purchases = (
-        sales.join(categories, "stock_code")
+        prefilter(sales, members)
+        .join(categories, "stock_code")
         .groupBy("customer_id", "category", "stock_code")
         .agg(F.expr("max(invoice_date) AS last_bought"), F.expr("sum(revenue) AS revenue"))
         .join(members, "customer_id")
@@ -74,7 +81,7 @@ def reactivation_picks(
     today = constants(customers.selectExpr("date(max(snapshot)) AS today"))["today"]
     on_sale = products.filter(F.col("launched_on") <= today).select("category", "stock_code", "launched_on")
     return (
-        first_not_owned(last_categories, arrange_shelves(on_sale, [F.desc("launched_on")]), purchases, picks)
+        _first_not_owned(last_categories, arrange_shelves(on_sale, [F.desc("launched_on")]), purchases, picks)
         .filter("stock_code IS NOT NULL")
         .select("customer_id", "pick_no", "category", "stock_code", "launched_on")
     )
@@ -99,4 +106,4 @@ def category_upsell(
         .agg(F.expr("count(DISTINCT customer_id) AS buyers"))
     )
     shelves = arrange_shelves(premium.join(reach, "stock_code", "left"), [F.desc_nulls_last("buyers")])
-    return first_not_owned(favourites, shelves, purchases, picks=1).select(*favourites.columns, "stock_code")
+    return _first_not_owned(favourites, shelves, purchases, picks=1).select(*favourites.columns, "stock_code")

@@ -33,7 +33,7 @@ def customer_orders(sales: DataFrame) -> DataFrame:
         by=["customer_id"],
         order=["order_time", "invoice_no"],
         sums={"order_no": "1", "running_value": "order_value"},
-        previous={"previous_time": "order_time"},
+        highest_before={"previous_time": "order_time"},
     ).select(
         "customer_id",
         "invoice_no",

@@ -72,7 +72,7 @@ def with_running(
     sums: Mapping[str, str],
     by: Sequence[str] = (),
     totals: Mapping[str, str] | None = None,
-    previous: Mapping[str, str] | None = None,
+    highest_before: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running figures along ``order``, starting afresh in each ``by`` group.
 
@@ -82,15 +82,15 @@ def with_running(
     Args:
         sums: Non-null values to sum up to and including the row. Summing ``"1"`` numbers the rows.
         totals: Non-null values to sum over the whole group.
-        previous: Values of which the last non-null one before the row is wanted.
+        highest_before: Values whose maximum over the earlier rows is wanted, such as the previous time.
     """
-    totals, previous = totals or {}, previous or {}
+    totals, maxima = totals or {}, highest_before or {}
     piece = [*by, "_slice"]
     sliced, fences = _slice_rows(rows, [*by, *order])
 
-    piece_figures = [f"sum({value}) AS {name}" for name, value in {**sums, **totals}.items()] + [
-        f"max_by({value}, {sort_key(order)}) FILTER (WHERE {value} IS NOT NULL) AS {name}"
-        for name, value in previous.items()
+    piece_figures = [
+        *[f"sum({value}) AS {name}" for name, value in {**sums, **totals}.items()],
+        *[f"max({value}) AS {name}" for name, value in maxima.items()],
     ]
     pieces = _spanning_groups(sliced, fences, by).groupBy(*piece).agg(*map(F.expr, piece_figures))
     earlier_pieces = _window(by, ["_slice"], "1 PRECEDING")
@@ -99,7 +99,7 @@ def with_running(
         *piece,
         *[f"sum({name}) {earlier_pieces} AS _{name}" for name in sums],
         *[f"sum({name}) {all_pieces} AS _{name}" for name in totals],
-        *[f"last({name}, true) {earlier_pieces} AS _{name}" for name in previous],
+        *[f"max({name}) {earlier_pieces} AS _{name}" for name in maxima],
     )
 
     rows_so_far = _window(piece, order, "CURRENT ROW")
@@ -110,5 +110,5 @@ def with_running(
         *rows.columns,
         *[f"sum({value}) {rows_so_far} + coalesce(_{name}, 0) AS {name}" for name, value in sums.items()],
         *[f"coalesce(_{name}, sum({value}) {all_rows}) AS {name}" for name, value in totals.items()],
-        *[f"coalesce(last({value}, true) {earlier_rows}, _{name}) AS {name}" for name, value in previous.items()],
+        *[f"greatest(max({value}) {earlier_rows}, _{name}) AS {name}" for name, value in maxima.items()],
     )

@@ -32,6 +32,21 @@ def sql_number(number: Number) -> str:
     return f"({number!r}D)" if isinstance(number, float) else f"({number}L)"
 
 
+def coarse_bin(value: str) -> str:
+    """SQL for a logarithmic bin that never falls as the value rises. It needs no look at the data."""
+    return f"floor(signum({value}) * log2(1 + abs(double({value}))) * {BINS_PER_DOUBLING})"
+
+
+@dataclass(frozen=True)
+class _Scope:
+    """The rows of an order that meet a condition and follow ``before`` others, and how to bin them."""
+
+    order: Order
+    before: int
+    condition: str
+    bin: str
+
+
 @dataclass(frozen=True)
 class _Cell:
     """A run of ``size`` rows of an order, after ``before`` others, within bounds on both key parts."""
@@ -49,12 +64,13 @@ class _Cell:
         bounds = zip(self.order, self.low, self.high, strict=True)
         return " AND ".join(f"({part}) BETWEEN {sql_number(low)} AND {sql_number(high)}" for part, low, high in bounds)
 
-    def finer_bin(self) -> str:
+    def refined(self) -> _Scope:
         """Equal-width bins over the first key part that varies. Its extremes never share a bin."""
         part = 0 if self.low[0] != self.high[0] else 1
         low, high = self.low[part], self.high[part]
         origin = Decimal(low) if isinstance(low, int) else low
-        return f"floor(double(({self.order[part]}) - {sql_number(origin)}) / {float(high - low)!r}D * {BINS_PER_CELL})"
+        share = f"double(({self.order[part]}) - {sql_number(origin)}) / {sql_number(float(high - low))}"
+        return _Scope(self.order, self.before, self.condition(), f"floor({share} * {BINS_PER_CELL})")
 
 
 def _scoped(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
@@ -63,19 +79,19 @@ def _scoped(rows: DataFrame, conditions: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({scopes})) AS _scope").filter("_scope IS NOT NULL")
 
 
-def _histograms(rows: DataFrame, scopes: Sequence[tuple[Order, int, str, str]]) -> list[_Cell]:
-    """Split scopes, given as (order, rows before, condition, bin expression), into cells in one pass."""
-    parts = list(dict.fromkeys(part for order, *_ in scopes for part in order))
-    bins = " ".join(f"WHEN {number} THEN {scope[3]}" for number, scope in enumerate(scopes))
+def _histograms(rows: DataFrame, scopes: Sequence[_Scope]) -> list[_Cell]:
+    """Split all scopes into cells in one pass. Their number depends on the bins, not on the rows."""
+    parts = list(dict.fromkeys(part for scope in scopes for part in scope.order))
+    bins = " ".join(f"WHEN {number} THEN {scope.bin}" for number, scope in enumerate(scopes))
     counted = (
-        _scoped(rows, [scope[2] for scope in scopes])
+        _scoped(rows, [scope.condition for scope in scopes])
         .groupBy("_scope", F.expr(f"CASE _scope {bins} END"))
         .agg(F.expr("count(*)"), *[F.expr(f"array(min({part}), max({part}))") for part in parts])
     )
-    seen = [before for _, before, *_ in scopes]
+    seen = [scope.before for scope in scopes]
     cells = []
     for number, _, size, *bounds in sorted(counted.collect(), key=lambda row: row[:2]):
-        order = scopes[number][0]
+        order = scopes[number].order
         low, high = zip(*[bounds[parts.index(part)] for part in order], strict=True)
         cells.append(_Cell(order, seen[number], size, low, high))
         seen[number] += size
@@ -88,7 +104,7 @@ def _sorted_picks(rows: DataFrame, wanted: Mapping[_Cell, list[int]]) -> dict[tu
     scopes_of = defaultdict(list)
     for number, cell in enumerate(cells):
         scopes_of[cell.order].append(str(number))
-    keys = [f"if(_scope IN ({', '.join(scopes)}), {part}, NULL)" for order, scopes in scopes_of.items() for part in order]
+    keys = [f"if(_scope IN ({', '.join(own)}), {part}, NULL)" for order, own in scopes_of.items() for part in order]
     places = [f"({number}, {rank - cell.before})" for number, cell in enumerate(cells) for rank in wanted[cell]]
     picked = (
         _scoped(rows, [cell.condition() for cell in cells])
@@ -108,10 +124,7 @@ def select_keys(
 
     Ranks count from 1. Returns the count by order, and the key by order and rank.
     """
-    log_bin = "floor(signum({0}) * log2(1 + abs(double({0}))) * {1})"
-    cells = _histograms(
-        rows, [(order, 0, f"({order[0]}) IS NOT NULL", log_bin.format(order[0], BINS_PER_DOUBLING)) for order in orders]
-    )
+    cells = _histograms(rows, [_Scope(order, 0, f"({order[0]}) IS NOT NULL", coarse_bin(order[0])) for order in orders])
     counts = {order: sum(cell.size for cell in cells if cell.order == order) for order in orders}
     ranks = {order: sorted(set(ranks_of(order, count))) for order, count in counts.items() if count}
 
@@ -125,7 +138,7 @@ def select_keys(
             elif held and cell.size <= MAX_SORTED_ROWS:
                 sortable[cell] = held
             elif held:
-                too_large.append((cell.order, cell.before, cell.condition(), cell.finer_bin()))
+                too_large.append(cell.refined())
         cells = _histograms(rows, too_large) if too_large else []
     if sortable:
         keys.update(_sorted_picks(rows, sortable))

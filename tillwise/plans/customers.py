@@ -19,7 +19,7 @@ def customer_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def customer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last purchase, orders, units, products and spend of every buyer."""
-    return totals.with_item_counts(inputs.measures(spark, data_dir), inputs.cleaned(spark, data_dir)).select(
+    return inputs.measures(spark, data_dir).select(
         "customer_id",
         "snapshot",
         "first_purchase",

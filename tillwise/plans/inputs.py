@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import clean_lines, sales_of
 from tillwise.operators.features import scored_customers
-from tillwise.operators.totals import customer_activity, customer_measures, customer_spend
+from tillwise.operators.totals import customer_activity, customer_measures, customer_spend, with_item_counts
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table
 
@@ -33,7 +33,8 @@ def spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's totals and measures, without anything that compares customers."""
-    return customer_measures(materialize(customer_activity(cleaned(spark, data_dir)), "activity"))
+    trade = cleaned(spark, data_dir)
+    return with_item_counts(customer_measures(materialize(customer_activity(trade), "activity")), trade)
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:

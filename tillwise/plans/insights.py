@@ -68,4 +68,4 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each behavioural feature goes with spend."""
-    return correlations.spend_correlations(inputs.features(spark, data_dir))
+    return correlations.spend_correlations(inputs.measures(spark, data_dir))

@@ -16,13 +16,14 @@ from tillwise.streaming.totals import RunningTotals
 
 
 def _line_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(inputs.lines(spark, data_dir), arrival="loaded_on")
+    """The invoice lines without their free text, which no figure depends on."""
+    return Feed(inputs.lines(spark, data_dir).drop("description"), arrival="loaded_on")
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving lines to sales, returns and quarantine, and count what the tables hold."""
     job = LineRouter(spark, scratch_path(spark, "routed-lines"))
-    replay([_line_feed(spark, data_dir)], job.start)
+    replay([Feed(inputs.lines(spark, data_dir), arrival="loaded_on")], job.start)
     return job.result()
 
 

@@ -14,6 +14,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for each column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Queries share many stages. Keep their generated code, also across the sessions that streams clone.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.functions.literals import constants
 from tillwise.sources.scratch import scratch_path
 from tillwise.streaming.runner import arriving
 
@@ -23,28 +23,26 @@ class Feed:
     arrival: str
 
 
-def _periods(feeds: Sequence[Feed], count: int) -> list[tuple[date, date]]:
-    """Up to ``count`` consecutive spans of days, ends included, that cover all arrivals."""
+def _period_of_arrival(feeds: Sequence[Feed], periods: int) -> Callable[[str], Column]:
+    """Numbers a day of arrival from 0, when the span of all arrivals is cut into equal ``periods``."""
     days = reduce(DataFrame.union, [feed.rows.select(feed.arrival) for feed in feeds]).toDF("day")
-    first, last = days.selectExpr("min(day)", "max(day)").collect()[0]
-    if first is None:
-        return []
-    length = (last - first).days // count + 1
-    starts = [first + timedelta(offset) for offset in range(0, (last - first).days + 1, length)]
-    return [(start, start + min(timedelta(length - 1), last - start)) for start in starts]
+    span = constants(days.selectExpr("min(day) AS first", "datediff(max(day), min(day)) + 1 AS length"))
+    return lambda arrival: F.floor(F.datediff(arrival, span["first"]) * periods / span["length"])
 
 
 def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], batches: int = 3) -> None:
     """Deliver all rows of the feeds in ``batches`` spans of days, oldest first.
 
-    After each delivery, ``start`` is called with one stream per feed and runs until it has caught
-    up, just as a scheduled job would. So every batch after the first resumes from the checkpoint.
+    The rows are laid out once, in a folder per span. Then ``start`` is called for each span, with one
+    stream per feed over the folders up to it, and runs until it has caught up, as a scheduled job
+    would. So every batch after the first resumes from the checkpoint.
     """
     spark = feeds[0].rows.sparkSession
-    landings = [scratch_path(spark, "landing") for _ in feeds]
-    for period in _periods(feeds, batches):
-        streams = []
-        for feed, landing in zip(feeds, landings, strict=True):
-            feed.rows.filter(F.col(feed.arrival).between(*period)).write.mode("append").parquet(landing)
-            streams.append(arriving(spark, landing, dict(feed.rows.dtypes)))
+    period_of = _period_of_arrival(feeds, batches)
+    landings = {scratch_path(spark, "landing"): feed for feed in feeds}
+    for landing, feed in landings.items():
+        feed.rows.withColumn("period", period_of(feed.arrival)).write.partitionBy("period").parquet(landing)
+    for batch in range(batches):
+        so_far = "period={" + ",".join(map(str, range(batch + 1))) + "}"
+        streams = [arriving(spark, f"{landing}/{so_far}", dict(feed.rows.dtypes)) for landing, feed in landings.items()]
         start(*streams).awaitTermination()

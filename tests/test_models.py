@@ -35,6 +35,10 @@ def auc(scores, labels):
     return (scores.astype(float).rank()[labels == 1].sum() - hits * (hits + 1) / 2) / (hits * (len(labels) - hits))
 
 
+def log_error(estimates, actual):
+    return np.mean((np.log1p(np.array(estimates, float)) - np.log1p(np.array(actual, float))) ** 2)
+
+
 def report(folder, name):
     return json.loads((folder / f"{name}.json").read_text())
 
@@ -62,13 +66,25 @@ def test_churn_scores_keep_up_with_days_of_quiet(spark, sample_dir, tmp_path):
 
 
 def test_predicted_revenue_beats_the_period_before(spark, sample_dir, tmp_path):
-    logs = np.log1p(by_customer(predictions.future_revenue_model(spark, sample_dir, str(tmp_path))).astype(float))
-    model, baseline = (((logs[name] - logs["actual_revenue"]) ** 2).mean() for name in ("predicted_revenue", "prior_revenue"))
-    assert (logs["predicted_revenue"] >= 0).all()
+    scores = by_customer(predictions.future_revenue_model(spark, sample_dir, str(tmp_path)))
+    model = log_error(scores["predicted_revenue"], scores["actual_revenue"])
+    baseline = log_error(scores["prior_revenue"], scores["actual_revenue"])
+    assert (scores["predicted_revenue"] >= 0).all()
     assert model < 0.9 * baseline
     assert report(tmp_path, "future_revenue_model") == pytest.approx({"model_error": model, "baseline_error": baseline})
 
 
+def test_an_outlook_made_ninety_days_ago_comes_true(spark, sample_dir, tmp_path):
+    sales, cutoff = dated_sales(sample_dir)
+    known = [row for row in stored_rows(sample_dir, "invoice_lines") if (row["invoice_date"] or cutoff) < cutoff]
+    outlook = by_customer(predictions.customer_outlook(spark, write_folder(tmp_path, invoice_lines=known)))
+    later = sales[sales["invoice_date"] >= cutoff]
+    churned = ~outlook.index.isin(later["customer_id"])
+    assert auc(outlook["churn_probability"], churned) > auc(outlook["days_quiet"], churned) - 0.01
+    actual = spend(later, outlook.index)
+    assert log_error(outlook["predicted_revenue"], actual) < 0.9 * log_error(outlook["prior_revenue"], actual)
+
+
 @pytest.mark.parametrize(
     ("model", "outcome"),
     [

@@ -36,13 +36,13 @@ def holdout_cutoff(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Column:
     return constants(snapshot_date(sales).select(plus_days("snapshot", -horizon).alias("cutoff")))["cutoff"]
 
 
-def _examples(sales: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
+def _examples(sales: DataFrame, cutoff: Column, horizon: int) -> tuple[DataFrame, DataFrame]:
     """Features and outcome of each customer as of one horizon before the cutoff, and as of the cutoff."""
     period = f"INTERVAL '{horizon}' DAY"
     # Days are counted from the cutoff's time of day, so none lies across the border of a period.
     visits = (
         sales.filter("invoice_date IS NOT NULL")
-        .withColumn("cutoff", holdout_cutoff(sales, horizon))
+        .withColumn("cutoff", cutoff)
         .groupBy("customer_id", "cutoff", F.expr("date(invoice_date - (cutoff - CAST(date(cutoff) AS TIMESTAMP_NTZ)))"))
         .agg(F.expr("max(invoice_date) AS at"), F.expr("sum(revenue) AS revenue"))
     )
@@ -69,31 +69,45 @@ def _examples(sales: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
     return stored.filter("for_training"), stored.filter("NOT for_training")
 
 
-def churn_risk(sales: DataFrame, horizon: int = HORIZON_DAYS) -> ModelRun:
-    """Each customer's chance of buying nothing from the cutoff on. The baseline is their days of quiet.
-
-    If history is too short to learn from, the chance simply rises with the days of quiet.
-    """
-    training, current = _examples(sales, horizon)
+def _churn_probability(training: DataFrame, horizon: int) -> Column:
+    """If history is too short to learn from, the chance simply rises with the days of quiet."""
     model = fit_logistic(training, list(FEATURES), "churned")
-    probability = model.probability() if model else F.expr(f"days_quiet / (days_quiet + {horizon})")
-    scores = current.select("customer_id", "days_quiet", "churned", probability.alias("churn_probability"))
-    report = areas_under_roc(scores, "churned", {"model_auc": "churn_probability", "baseline_auc": "log1p(days_quiet)"})
-    return ModelRun(scores, report)
+    chance = model.probability() if model else F.expr(f"days_quiet / (days_quiet + {horizon})")
+    return chance.alias("churn_probability")
+
+
+def _predicted_revenue(training: DataFrame) -> Column:
+    """If history is too short to learn from, the spend of the period before stands in."""
+    model = fit_least_squares(training, list(FEATURES), "log1p(actual_revenue)")
+    spend = F.expm1(F.greatest(model.value(), F.lit(0.0))) if model else F.expr("double(prior_revenue)")
+    return spend.alias("predicted_revenue")
+
+
+def churn_risk(sales: DataFrame, horizon: int = HORIZON_DAYS) -> ModelRun:
+    """Each customer's chance of buying nothing from the cutoff on. The baseline is their days of quiet."""
+    training, current = _examples(sales, holdout_cutoff(sales, horizon), horizon)
+    scores = current.select("customer_id", "days_quiet", "churned", _churn_probability(training, horizon))
+    rivals = {"model_auc": "churn_probability", "baseline_auc": "log1p(days_quiet)"}
+    return ModelRun(scores, areas_under_roc(scores, "churned", rivals))
 
 
 def future_revenue(sales: DataFrame, horizon: int = HORIZON_DAYS) -> ModelRun:
     """Each customer's spend from the cutoff on. The baseline is their spend in the period before.
 
     The model minimises the squared error of ``log(1 + spend)``, so it predicts a typical spend
-    rather than a mean. If history is too short to learn from, the baseline stands in.
+    rather than a mean.
     """
-    training, current = _examples(sales, horizon)
-    model = fit_least_squares(training, list(FEATURES), "log1p(actual_revenue)")
-    prediction = F.expm1(F.greatest(model.value(), F.lit(0.0))) if model else F.expr("double(prior_revenue)")
-    scores = current.select("customer_id", "prior_revenue", "actual_revenue", prediction.alias("predicted_revenue"))
+    training, current = _examples(sales, holdout_cutoff(sales, horizon), horizon)
+    scores = current.select("customer_id", "prior_revenue", "actual_revenue", _predicted_revenue(training))
     errors = scores.selectExpr(
         "avg(pow(log1p(predicted_revenue) - log1p(actual_revenue), 2)) AS model_error",
         "avg(pow(log1p(prior_revenue) - log1p(actual_revenue), 2)) AS baseline_error",
     )
     return ModelRun(scores, errors.collect()[0].asDict())
+
+
+def customer_outlook(sales: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
+    """Both forecasts for the period after the snapshot, learned from all sales with nothing held out."""
+    training, current = _examples(sales, holdout_cutoff(sales, horizon=0), horizon)
+    forecasts = [_churn_probability(training, horizon), _predicted_revenue(training)]
+    return current.select("customer_id", "days_quiet", "prior_revenue", *forecasts)

@@ -129,6 +129,27 @@ def campaign_outcomes(events: DataFrame, sales: DataFrame, days: int = CONVERSIO
     )
 
 
+def campaign_lift(outcomes: DataFrame, z: float = 1.96) -> DataFrame:
+    """From ``campaign_outcomes``: how much each campaign with a control group raised conversion.
+
+    ``margin`` is ``z`` standard errors of the lift, by default a 95% interval. The cost is spread over
+    the extra conversions only, and is null if there were none.
+    """
+    sent, control = (f"FILTER (WHERE arm = '{arm}')" for arm in ("sent", "held_out"))
+    return (
+        outcomes.groupBy("campaign")
+        .agg(
+            F.expr(f"sum(messages) {sent} AS sent"),
+            F.expr(f"sum(messages) {control} AS held_out"),
+            F.expr(f"sum(conversion_rate) {sent} - sum(conversion_rate) {control} AS lift"),
+            F.expr(f"{z} * sqrt(sum(conversion_rate * (1 - conversion_rate) / messages)) AS margin"),
+            F.expr(f"sum(total_cost) {sent} AS total_cost"),
+        )
+        .filter("lift IS NOT NULL")
+        .selectExpr("*", "try_divide(double(total_cost), greatest(lift, 0) * sent) AS cost_per_extra_conversion")
+    )
+
+
 def suppression_list(customers: DataFrame, events: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Customers to stop mailing: those who opted out, and Lost ones who ignored their last message.
 

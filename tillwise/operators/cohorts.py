@@ -63,3 +63,26 @@ def cohort_revenue(sales: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_month", "month_number")
     )
+
+
+def growth_accounting(sales: DataFrame) -> DataFrame:
+    """Each month's buyers split into new, retained and won back, and how many of last month's lapsed.
+
+    The change in buyers from one month to the next is new plus won back minus lapsed.
+    """
+    active = sales.filter("invoice_date IS NOT NULL").select("customer_id", month_start("invoice_date").alias("month"))
+    months = (
+        active.distinct()
+        .selectExpr("month", "months_between(month, lag(month) OVER (PARTITION BY customer_id ORDER BY month)) AS gap")
+        .selectExpr("gap", "stack(2, month, true, add_months(month, 1), false) AS (month, bought)")
+        .groupBy("month")
+        .agg(
+            F.expr("count_if(bought) AS buyers"),
+            F.expr("count_if(bought AND gap IS NULL) AS new_buyers"),
+            F.expr("count_if(bought AND gap = 1) AS retained"),
+            F.expr("count_if(bought AND gap > 1) AS won_back"),
+            F.expr("count_if(NOT bought) - count_if(bought AND gap = 1) AS lapsed"),
+        )
+    )
+    # The month after the latest sale has not happened yet, so nobody has lapsed in it.
+    return months.selectExpr("*", "max(month) OVER () AS ahead").filter("month < ahead").drop("ahead").orderBy("month")

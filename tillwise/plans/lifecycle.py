@@ -55,3 +55,8 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment mix over the next two years, if the moves of the last 90 days go on."""
     return movement.segment_mix_projection(segment_migration(spark, data_dir))
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, won-back and lapsed buyers of each month."""
+    return cohorts.growth_accounting(inputs.sales(spark, data_dir))

@@ -1,10 +1,10 @@
-"""Which products to offer, and which go together."""
+"""Which products to offer, which go together, and how they are priced and returned."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, bundles, families, offers
+from tillwise.operators import baskets, bundles, families, offers, pricing
 from tillwise.plans import inputs
 from tillwise.sources.tables import read_table
 
@@ -34,3 +34,14 @@ def product_families(spark: SparkSession, data_dir: str) -> DataFrame:
 def starter_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent sets of products that span several categories."""
     return bundles.starter_bundles(inputs.sales(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def discount_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The discounts that each segment really takes, as a check on the calendar-based dependency score."""
+    products = read_table(spark, data_dir, "products")
+    return pricing.discount_reliance(inputs.features(spark, data_dir), inputs.sales(spark, data_dir), products)
+
+
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product comes back, next to its category."""
+    return pricing.product_returns(inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "products"))

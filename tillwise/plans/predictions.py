@@ -59,3 +59,8 @@ def campaign_uplift_model(spark: SparkSession, data_dir: str, output_dir: str |
     """How much a message raises each customer's chance of buying, and whether offers can stop."""
     run = uplift.campaign_uplift(read_table(spark, data_dir, "campaign_events"), inputs.sales(spark, data_dir))
     return _reported("campaign_uplift_model", run, output_dir)
+
+
+def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying nothing, and their typical spend, in the 90 days after the snapshot."""
+    return forecasts.customer_outlook(inputs.sales(spark, data_dir))

@@ -70,3 +70,8 @@ def suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers to take off the mailing lists, and why."""
     events = read_table(spark, data_dir, "campaign_events")
     return campaigns.suppression_list(inputs.features(spark, data_dir), events, inputs.sales(spark, data_dir))
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each campaign raised conversion over its control group, and at what cost."""
+    return campaigns.campaign_lift(campaign_outcomes(spark, data_dir))

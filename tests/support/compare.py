@@ -6,6 +6,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillwise.plans import sql
@@ -30,6 +31,11 @@ def sql_rows(data_dir: str, name: str) -> list[dict]:
         return [dict(zip(names, row, strict=True)) for row in result.fetchall()]
 
 
+def exact_features(data_dir: str) -> pd.DataFrame:
+    """The feature table according to its SQL, by customer."""
+    return pd.DataFrame(sql_rows(data_dir, "customer_features")).set_index("customer_id").sort_index()
+
+
 def _sort_key(row: dict) -> tuple[list[str], list[float]]:
     """Exact values come first, so that noise in a double cannot reorder rows."""
     values = [value.normalize() if isinstance(value, Decimal) else value for value in row.values()]

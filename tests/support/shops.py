@@ -127,7 +127,8 @@ def awkward(seed: int = 1) -> dict[str, list[dict]]:
         }
         for code in [*CODES, "never sold", "W100"]
     ]
-    return {"invoice_lines": _lines(draw, customers), "campaign_events": _events(draw, customers), "products": products} | _advice()
+    lines, events = _lines(draw, customers), _events(draw, customers)
+    return {"invoice_lines": lines, "campaign_events": events, "products": products} | _advice()
 
 
 def single_sale() -> dict[str, list[dict]]:

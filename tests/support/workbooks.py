@@ -111,7 +111,9 @@ def sheet_of(content: bytes) -> tuple[str, dict[int, list]]:
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str, tag: str) -> list[ElementTree.Element]:
-        return ElementTree.fromstring(archive.read(part)).findall(f".//{{*}}{tag}") if part in archive.namelist() else []
+        if part not in archive.namelist():
+            return []
+        return ElementTree.fromstring(archive.read(part)).findall(f".//{{*}}{tag}")
 
     tabs = {sheet.get("name"): sheet.get(f"{{{_LINKS}}}id") for sheet in elements("xl/workbook.xml", "sheet")}
     name = DEFAULT_SHEET if DEFAULT_SHEET in tabs else next(iter(tabs))

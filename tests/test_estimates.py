@@ -6,10 +6,9 @@ import math
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, exact_features, rows_of, sql_rows
 from tillwise.operators import audiences
 from tillwise.plans import customers, dashboards, inputs, retention
 
@@ -19,10 +18,6 @@ def folder(request, data_folder):
     return data_folder(request.param)
 
 
-def exact_features(folder):
-    return pd.DataFrame(sql_rows(folder, "customer_features")).set_index("customer_id").sort_index()
-
-
 def test_cut_points_are_within_a_thousandth_of_their_rank(spark, folder):
     exact = exact_features(folder)
     cuts = rows_of(dashboards.approx_feature_cutpoints(spark, folder))

@@ -17,6 +17,7 @@ from tillwise.jobs import full_run
 from tillwise.jobs.history import SegmentHistory
 from tillwise.jobs.layout import OutputFolder
 from tillwise.jobs.refresh import FeatureRefresh
+from tillwise.operators.questions import RETENTION_ORDER
 from tillwise.plans import deliverables, inputs, loading, steps
 from tillwise.policy import SEGMENTS
 from tillwise.sources import files, saved, tables
@@ -29,8 +30,9 @@ def uploads(tmp_path):
     advice = shops.single_sale()
     write_folder(folder, ["playbook", "plan_steps"], **advice)
     north = [[1, "A", 2, 40544.5, 10, 1], [2, "A", 1, 40600, 5, 2], ["C3", "A", -1, 40601, 5, 2], [4, "A", "two"]]
+    south = [[5, "B", 1, 40870, 7, 1], [6, "B", 1, 40871, 7, 3]]
     (folder / "north.xlsx").write_bytes(workbook({"Till": [HEADER, *north]}))
-    (folder / "south.xlsx").write_bytes(workbook({"Till": [HEADER, [5, "B", 1, 40870, 7, 1], [6, "B", 1, 40871, 7, 3]]}))
+    (folder / "south.xlsx").write_bytes(workbook({"Till": [HEADER, *south]}))
     (folder / "junk.xlsx").write_bytes(b"no workbook")
     return str(folder)
 
@@ -47,7 +49,7 @@ def test_a_full_run_from_a_folder_of_files(spark, uploads, tmp_path):
     ]
     assert all(row["size_bytes"] > 0 for row in listing)
     assert json.loads((out / "line_counts.json").read_text()) == {"raw_rows": 5, "sale_rows": 4, "return_rows": 1}
-    quarantine = spark.read.parquet(str(out / "workbook_quarantine"))
+    quarantine = spark.read.parquet(str(out / "workbook_lines" / "outcome=quarantined"))
     assert column_by(quarantine, "file_name", "reason") == {"junk.xlsx": "unreadable", "north.xlsx": "bad_quantity"}
 
     playbook = (out / "playbook.md").read_text().splitlines()
@@ -72,6 +74,14 @@ def test_a_stopped_run_names_its_stage_and_can_be_continued(spark, uploads, tmp_
     assert_same_rows(full_run.run_stages(spark, uploads, outputs).drop("size_bytes"), continued)
 
 
+def test_starter_tables_cover_every_segment_and_replace_nothing(spark, tmp_path):
+    folder = write_folder(tmp_path, ["plan_steps"])
+    assert cli.main(["init", folder]) == 0
+    advice = tables.read_table(spark, folder, "playbook").dropna()
+    assert column_by(advice, "segment", "retention_priority") == {name: n for n, name in enumerate(RETENTION_ORDER, 1)}
+    assert tables.read_table(spark, folder, "plan_steps").isEmpty()
+
+
 def test_workbook_features_are_those_of_the_loaded_lines(spark, sample_dir, tmp_path):
     folder = write_folder(tmp_path, invoice_lines=rows_of(loading.read_workbooks(spark, sample_dir)))
     assert_same_rows(deliverables.workbooks_to_features(spark, sample_dir), sql_rows(folder, "customer_features"))
@@ -91,7 +101,15 @@ def test_the_feature_csv_is_read_by_heading(spark, awkward_dir, tmp_path):
     assert as_text.columns == list(schemas.FEATURES)
     rearranged = as_text.select(*[F.col(name).alias(name.upper()) for name in reversed(as_text.columns)])
     rearranged.write.csv(str(tmp_path / "rearranged"), header=True)
-    assert_same_rows(saved.read_features(spark, str(tmp_path / "rearranged")), sql_rows(awkward_dir, "customer_features"))
+    features = saved.read_features(spark, str(tmp_path / "rearranged"))
+    assert_same_rows(features, sql_rows(awkward_dir, "customer_features"))
+
+
+def test_only_a_table_is_ever_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        tables.save_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_missing_column_is_an_error(spark, awkward_dir, tmp_path):

@@ -15,7 +15,7 @@ from tests.support.compare import assert_same_rows, column_by, rows_of
 from tests.support.tables import frame, stored_rows
 from tests.support.workbooks import HEADER, RawCell, csv_record, sheet_of, standard_names, typed_line, workbook
 from tillwise import schemas
-from tillwise.plans import loading, steps
+from tillwise.plans import loading
 from tillwise.sources import csv_exports, workbooks
 from tillwise.sources.workbooks import DEFAULT_SHEET
 
@@ -73,7 +73,6 @@ def test_sample_exports_match_a_plain_reading(spark, data_folder):
     folder = data_folder("sf0.1")
     expected = plain_export_load(stored_rows(folder, "export_rows"))
     assert_same_rows(loading.read_csv_exports(spark, folder), expected)
-    assert_same_rows(steps.coerce_types(spark, folder), expected)
 
 
 def test_sample_headers_match_a_plain_reading(spark, data_folder):
@@ -103,7 +102,8 @@ def test_odd_export_values_match_a_plain_reading(spark):
     times = ["2011-02-29 10:00:00", "2012-02-29 23:59:59", "2011-03-13 02:30:00", "2011-01-01 24:00:00", "NaN"]
     times += ["2011-01-01 10:00:60", "2011-1-1 10:00:00", "2011-01-01", "0000-01-01 00:00:00", "1582-10-10 00:00:00"]
     times += ["3/4/2011 9:05", "03/04/2011 09:05", "13/4/2011 9:05", "3/4/11 9:05", "3/4/2011 9:5", "3/4/2011 9:05:00"]
-    texts = ['"a,b"', '"say ""hi"""', '""""', '"open', 'in"side', '"a"b', " x ", "NaN", "\\", '"' + 'é"",' * 50_000 + '"']
+    texts = ['"a,b"', '"say ""hi"""', '""""', '"open', 'in"side', '"a"b', " x ", "NaN", "\\"]
+    texts += ['"' + 'é"",' * 50_000 + '"']
     rows = export(
         "odd.csv",
         ",".join(HEADER),
@@ -154,7 +154,8 @@ def test_the_named_sheet_is_read_or_else_the_first(spark):
         mirrored=workbook({"Till": [row[::-1] for row in data]}),
     )
     assert load.lines.select(*schemas.LINE).collect() == [GOOD_LINE] * 3
-    assert column_by(load.audit, "file_name", "sheet_name") == {"named": DEFAULT_SHEET, "first": "Till", "mirrored": "Till"}
+    sheets = column_by(load.audit, "file_name", "sheet_name")
+    assert sheets == {"named": DEFAULT_SHEET, "first": "Till", "mirrored": "Till"}
 
 
 def test_bad_workbooks_are_quarantined_whole(spark):

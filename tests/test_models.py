@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, sql_rows
+from tests.support.compare import assert_same_rows, exact_features, rows_of, sql_rows
 from tests.support.tables import frame, line, stored_rows, write_folder
 from tillwise.models import repeat_buying, uplift
 from tillwise.plans import predictions
@@ -62,7 +62,8 @@ def test_churn_scores_keep_up_with_days_of_quiet(spark, sample_dir, tmp_path):
     model, baseline = auc(scores["churn_probability"], scores["churned"]), auc(scores["days_quiet"], scores["churned"])
     assert scores["churn_probability"].between(0, 1).all()
     assert model > baseline - 0.01
-    assert report(tmp_path, "churn_risk_model") == pytest.approx({"model_auc": model, "baseline_auc": baseline}, abs=1e-3)
+    expected = {"model_auc": model, "baseline_auc": baseline}
+    assert report(tmp_path, "churn_risk_model") == pytest.approx(expected, abs=1e-3)
 
 
 def test_predicted_revenue_beats_the_period_before(spark, sample_dir, tmp_path):
@@ -108,10 +109,10 @@ def test_lines_from_the_cutoff_on_change_no_prediction(spark, awkward_dir, tmp_p
 def test_early_revenue_and_labels_are_exact_and_no_score_sees_its_own_label(spark, awkward_dir, tmp_path):
     sales, _ = dated_sales(awkward_dir)
     first = sales.groupby("customer_id")["invoice_date"].transform("min")
-    features = pd.DataFrame(sql_rows(awkward_dir, "customer_features")).set_index("customer_id").dropna(subset="recency")
+    features = exact_features(awkward_dir).dropna(subset="recency")
     mature = features[features["tenure_days"] >= 180]
     scores = by_customer(predictions.high_value_early_model(spark, awkward_dir))
-    assert list(scores["early_revenue"]) == spend(sales[sales["invoice_date"] < first + timedelta(30)], sorted(features.index))
+    assert list(scores["early_revenue"]) == spend(sales[sales["invoice_date"] < first + timedelta(30)], features.index)
     assert scores["is_high"].dropna().to_dict() == (mature["value_tier"] == "High").to_dict()
 
     # A late purchase lifts one customer to exactly the lowest High spend, so no other label moves.
@@ -139,7 +140,8 @@ def test_recommendations_are_new_products_in_order_of_score(spark, data_folder,
     sales = sales[sales["stock_code"].isin([row["stock_code"] for row in stored_rows(folder, "products")])]
     history, later = sales[sales["invoice_date"] < cutoff], sales[sales["invoice_date"] >= cutoff]
     bought_later = set(zip(later["customer_id"], later["stock_code"], strict=True))
-    best_sellers = list(history.groupby("stock_code")["customer_id"].nunique().sort_values(key=np.negative, kind="stable").index)
+    buyers = history.groupby("stock_code")["customer_id"].nunique()
+    best_sellers = sorted(buyers.index, key=lambda code: (-buyers[code], code))
     picks = {}
     for pick in sorted(predictions.product_recommendations(spark, folder, str(tmp_path)).collect()):
         picks.setdefault(pick.customer_id, []).append(pick)
@@ -160,7 +162,7 @@ def test_recommendations_are_new_products_in_order_of_score(spark, data_folder,
 
 def test_clusters_are_settled_and_tighter_than_segments(spark, sample_dir):
     found = by_customer(predictions.rfm_clusters(spark, sample_dir))
-    features = pd.DataFrame(sql_rows(sample_dir, "customer_features")).set_index("customer_id").sort_index()
+    features = exact_features(sample_dir)
     logs = np.log1p(features[["recency", "frequency", "monetary"]].dropna().astype(float))
     points = found[["z_recency", "z_frequency", "z_monetary"]]
     np.testing.assert_allclose(points, (logs - logs.mean()) / logs.std(ddof=0), atol=1e-9)
@@ -169,8 +171,8 @@ def test_clusters_are_settled_and_tighter_than_segments(spark, sample_dir):
     nearest = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2).argmin(axis=1) + 1
     assert list(centres.index) == list(range(1, 9))
     assert (nearest == found["cluster_no"]).mean() > 0.97
-    spread = {by: ((points - points.groupby(found[by]).transform("mean")) ** 2).sum().sum() for by in ("cluster_no", "segment")}
-    assert spread["cluster_no"] < spread["segment"]
+    offsets = {by: points - points.groupby(found[by]).transform("mean") for by in ("cluster_no", "segment")}
+    assert np.linalg.norm(offsets["cluster_no"]) < np.linalg.norm(offsets["segment"])
 
 
 def textbook_log_likelihood(histories, r, alpha, a, b):
@@ -234,6 +236,13 @@ def test_uplift_finds_the_customers_whom_a_message_moves(spark):
     assert (run.report["lift_if_kept"], run.report["lift_if_stopped"]) == (1, 0)
 
 
+def test_messages_do_less_for_unseen_customers_whose_offers_can_stop(spark, data_folder, tmp_path):
+    scores = by_customer(predictions.campaign_uplift_model(spark, data_folder("sf0.1"), str(tmp_path)))
+    lifts = report(tmp_path, "campaign_uplift_model")
+    assert set(scores["advice"]) == {"keep_offers", "stop_offers"}
+    assert lifts["lift_if_stopped"] < lifts["lift_of_all"] < lifts["lift_if_kept"]
+
+
 @pytest.mark.parametrize(
     ("model", "rows"),
     [

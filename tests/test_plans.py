@@ -6,10 +6,11 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, sql_rows
 from tillwise import customer_features
-from tillwise.operators import joins, orders, ranking, selection
+from tillwise.operators import joins, ranking, selection
 from tillwise.plans import customers, dashboards, deliverables, inputs, lifecycle, merchandising, retention, streams
 from tillwise.sources import scratch
 
@@ -35,7 +36,7 @@ def test_cleaning_reaches_the_scan(spark, sample_dir, plan_of):
     assert not re.search("description|country|loaded_on", re.search("ReadSchema: .*", plan).group())
 
 
-@pytest.mark.parametrize("query", [dashboards.pareto_curve, lifecycle.customer_orders, lifecycle.lifecycle_triggers])
+@pytest.mark.parametrize("query", [dashboards.pareto_curve, dashboards.pareto_with_ties, lifecycle.customer_orders])
 def test_every_window_works_within_or_on_slices(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
@@ -50,7 +51,6 @@ def as_if_huge(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(selection, "MAX_SORTED_ROWS", 5)
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 10)
-    monkeypatch.setattr(orders, "ORDERS_PER_JOIN_KEY", 3)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -60,6 +60,15 @@ def test_a_lookup_table_that_is_too_large_is_not_broadcast(as_if_huge, awkward_d
     assert "Broadcast" not in plan_of(retention.priority_assignments(as_if_huge, awkward_dir))
 
 
+def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(as_if_huge):
+    as_if_huge.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = as_if_huge.range(30_000).selectExpr("id", "if(id < 10000, 0, id DIV 4) AS key")
+    joined = joins.salted_join(rows, as_if_huge.range(7500).selectExpr("id AS key", "-id AS value"), "key")
+    tasks = joined.filter("value = -key").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(task["count"] for task in tasks) == 30_000
+    assert max(task["count"] for task in tasks) < 10_000
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -67,6 +76,7 @@ def test_a_lookup_table_that_is_too_large_is_not_broadcast(as_if_huge, awkward_d
         customers.sql_rfm_segments,
         customers.country_segments,
         lifecycle.segment_order_habits,
+        lifecycle.lifecycle_triggers,
         merchandising.category_upsell,
         deliverables.incremental_feature_refresh,
         streams.stream_silence_alerts,

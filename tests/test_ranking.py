@@ -60,8 +60,8 @@ def test_one_huge_group_is_ranked_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(ranking, "ROWS_PER_SLICE", 10_000)
     one_group = spark.range(1_500_000).selectExpr("'hot' AS team", "xxhash64(id) AS id")
     ranked = ranking.with_running(one_group, ["id"], {"place": "1"}, by=["team"])
-    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n"), F.sum("place").alias("places")).collect()
-    assert sum(task.places for task in tasks) == 1_500_000 * 1_500_001 // 2
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(F.expr("count(*) AS n"), F.expr("sum(place) AS sum")).collect()
+    assert sum(task.sum for task in tasks) == 1_500_000 * 1_500_001 // 2
     assert max(task.n for task in tasks) < 500_000
 
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import arrow_table, day, event, frame, line, stored_rows
@@ -44,33 +45,32 @@ class Deliveries:
 
 
 @pytest.mark.parametrize(
-    ("job_type", "last_table", "statement"),
+    ("job_type", "statement"),
     [
-        (LineRouter, "quarantine", "stream_clean_lines"),
-        (RunningTotals, "totals", "stream_customer_totals"),
-        (DailyRevenue, "daily", "stream_daily_revenue"),
-        (SilenceAlerts, "spells", "stream_silence_alerts"),
-        (CampaignConversions, "conversions", "stream_campaign_conversions"),
+        (LineRouter, "stream_clean_lines"),
+        (RunningTotals, "stream_customer_totals"),
+        (DailyRevenue, "stream_daily_revenue"),
+        (SilenceAlerts, "stream_silence_alerts"),
+        (CampaignConversions, "stream_campaign_conversions"),
     ],
 )
-def test_shuffled_arrivals_and_a_crash_change_nothing(
-    spark, awkward_dir, tmp_path, monkeypatch, job_type, last_table, statement
-):
+def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, job_type, statement):
     lines, events = stored_rows(awkward_dir, "invoice_lines"), stored_rows(awkward_dir, "campaign_events")
     random.Random(5).shuffle(lines)
     random.Random(5).shuffle(events)
-    write = batches.AppendTable.write
+    for_each_batch = DataStreamWriter.foreachBatch
 
-    def write_and_crash(table, rows, batch):
-        stored = write(table, rows, batch)
-        if table.path.endswith(last_table):
+    def crash_after(writer, apply_batch):
+        def apply_and_crash(rows, batch):
+            apply_batch(rows, batch)
             raise OSError("lost the cluster before the batch was recorded")
-        return stored
+
+        return for_each_batch(writer, apply_and_crash)
 
     deliveries = Deliveries(spark, tmp_path, job_type)
     deliveries.deliver(lines=lines[:900], events=events[:700])
     with monkeypatch.context() as broken:
-        broken.setattr(batches.AppendTable, "write", write_and_crash)
+        broken.setattr(DataStreamWriter, "foreachBatch", crash_after)
         with pytest.raises(StreamingQueryException):
             deliveries.deliver(lines=lines[900:-40], events=events[700:-10])
     job = deliveries.deliver(lines=lines[-40:], events=events[-10:])

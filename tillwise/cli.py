@@ -18,6 +18,7 @@ from tillwise.operators.tiled_rfm import rfm_base
 from tillwise.session import build_session
 from tillwise.sources.tables import read_parquet, read_table, save_table
 from tillwise.sources.views import register_views
+from tillwise.starter import write_starter_tables
 from tillwise.streaming.conversions import CampaignConversions
 from tillwise.streaming.daily_revenue import DailyRevenue
 from tillwise.streaming.routing import LineRouter
@@ -60,6 +61,10 @@ def _sql(args: argparse.Namespace) -> None:
     _preview(spark.sql(args.statement))
 
 
+def _init(args: argparse.Namespace) -> None:
+    write_starter_tables(build_session(args.master), args.data)
+
+
 def _run(args: argparse.Namespace) -> None:
     _preview(run_stages(build_session(args.master), args.input, OutputFolder(args.output), args.stages))
 
@@ -100,6 +105,10 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.set_defaults(command=_sql)
 
+    init = commands.add_parser("init", help="add a starter playbook and plan to a folder that lacks them")
+    init.add_argument("data")
+    init.set_defaults(command=_init)
+
     run = commands.add_parser("run", help="go from workbooks to features, profile, playbook and brief")
     run.add_argument("input", help="folder with the workbooks and the tables playbook and plan_steps")
     run.add_argument("output")

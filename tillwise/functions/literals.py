@@ -35,6 +35,11 @@ def constants(single_row: DataFrame) -> dict[str, Column]:
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: Schema) -> DataFrame:
-    """A DataFrame of a few rows of numbers and text, built without starting a Python worker."""
+    """A DataFrame of a few rows of JSON-like values, built without starting a Python worker."""
     text = json.dumps([dict(zip(schema, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(typed_literal(text, f"array<struct<{ddl(schema)}>>")))
+
+
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A DataFrame without rows, which Catalyst drops from any plan."""
+    return literal_table(spark, [], schema).limit(0)

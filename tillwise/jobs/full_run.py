@@ -61,6 +61,13 @@ def _finished(spark: SparkSession, outputs: OutputFolder) -> list[str]:
     return [name for name in STAGE_OF_OUTPUT if files.is_complete(spark, outputs.table(name))]
 
 
+def _require_earlier_outputs(spark: SparkSession, outputs: OutputFolder, stage: int) -> None:
+    finished = _finished(spark, outputs)
+    missing = [name for name, made_in in STAGE_OF_OUTPUT.items() if made_in < stage and name not in finished]
+    if missing:
+        raise FileNotFoundError(f"Earlier stages have not finished: {', '.join(missing)}")
+
+
 def list_outputs(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
     """The finished outputs with their stage, rows, customers and stored size, documents included."""
     readers = {"features": read_features, "profile": read_profile}
@@ -87,10 +94,7 @@ def run_stages(
         name, work = STAGES[stage]
         log.info("Starting stage %d (%s)", stage, name)
         try:
-            finished = _finished(spark, outputs)
-            missing = [output for output, made_in in STAGE_OF_OUTPUT.items() if made_in < stage and output not in finished]
-            if missing:
-                raise FileNotFoundError(f"Earlier stages have not finished: {', '.join(missing)}")
+            _require_earlier_outputs(spark, outputs, stage)
             work(spark, input_dir, outputs)
         except Exception as error:
             raise StageFailedError(stage, name) from error

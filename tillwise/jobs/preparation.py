@@ -13,7 +13,6 @@ from tillwise.operators.features import score_activity
 from tillwise.operators.totals import customer_activity, with_item_counts
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources import files
-from tillwise.sources.records import Load
 from tillwise.sources.saved import read_features, write_features
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import save_table
@@ -22,12 +21,6 @@ from tillwise.sources.workbooks import DEFAULT_SHEET, read_workbooks
 log = logging.getLogger(__name__)
 
 
-def save_load(load: Load, outputs: OutputFolder, name: str) -> DataFrame:
-    """Save a load as the tables ``<name>_lines`` and ``<name>_quarantine``, and return the lines."""
-    save_table(load.quarantine, outputs.table(f"{name}_quarantine"))
-    return save_table(load.lines, outputs.table(f"{name}_lines"))
-
-
 def _counted_features(lines: DataFrame, outputs: OutputFolder, policy: Policy) -> DataFrame:
     """The feature table. The numbers of raw lines, sales and returns are logged and saved on the way."""
     cleaned = clean_lines(lines, policy)
@@ -48,6 +41,6 @@ def workbooks_to_features(
     workbooks: DataFrame, outputs: OutputFolder, sheet: str = DEFAULT_SHEET, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """Load workbooks as one population of customers, and replace the CSV ``features`` with their features."""
-    lines = save_load(read_workbooks(workbooks, sheet), outputs, "workbook")
+    lines = read_workbooks(workbooks, outputs.table("workbook_lines"), sheet).lines
     write_features(_counted_features(lines, outputs, policy), outputs.table("features"))
     return read_features(workbooks.sparkSession, outputs.table("features"))

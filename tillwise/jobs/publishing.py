@@ -9,10 +9,12 @@ from functools import partial, reduce
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import schemas
 from tillwise.jobs.layout import OutputFolder
 from tillwise.operators import concentration, distributions, profiles, questions
 from tillwise.sources.saved import read_features, read_profile, write_profile
-from tillwise.sources.tables import save_table
+from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import read_parquet, save_table
 from tillwise.sources.views import register_views
 
 # Most of these tables are small, so several are computed at a time to keep the cluster busy.
@@ -48,8 +50,12 @@ def save_profile(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
     return read_profile(spark, outputs.table("profile"))
 
 
-def publish_dashboards(features: DataFrame, outputs: OutputFolder) -> DataFrame:
-    """Replace one table per dashboard dataset under ``dashboards``, and list them with their row counts."""
+def publish_dashboards(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
+    """Read the table ``customer_features`` and replace one table per dataset under ``dashboards``.
+
+    Returns each dataset's number of rows.
+    """
+    features = read_parquet(spark, outputs.table("customer_features"), schemas.FEATURES)
     saved = _save_all(DASHBOARD_DATASETS, features, outputs.table("dashboards"))
     listing = [table.selectExpr(f"'{name}' AS dataset", "count(*) AS row_count") for name, table in saved.items()]
     return reduce(DataFrame.union, listing)
@@ -67,12 +73,13 @@ def answer_questions(features: DataFrame, lines: DataFrame, outputs: OutputFolde
     """
     register_views(features, lines)
     spark = features.sparkSession
+    countries = materialize(spark.sql("SELECT DISTINCT customer_id, country FROM invoice_lines"), "countries")
     datasets = {
         "loyalty_classes": questions.loyalty_classes,
         "loyal_revenue_quintiles": questions.loyal_revenue_quintiles,
         "ideal_customer_profile": questions.ideal_customer_profile,
-        "country_demand": partial(questions.country_demand, lines=spark.table("invoice_lines")),
-        "country_opportunity": partial(questions.country_opportunity, lines=spark.table("invoice_lines")),
+        "country_demand": partial(questions.country_demand, lines=countries),
+        "country_opportunity": partial(questions.country_opportunity, lines=countries),
         "value_tier_profile": questions.value_tier_profile,
         "high_value_warnings": questions.high_value_warnings,
         "promo_sunset_candidates": questions.promo_sunset_candidates,

@@ -94,7 +94,8 @@ def save_executive_summary(plan_steps: DataFrame, outputs: OutputFolder) -> Data
         .selectExpr("step_no", "timing", "action_text", "array_join(segments, ', ') AS audience")
         .orderBy("step_no")
     )
-    kpis = executive_kpis(read_features(spark, outputs.table("features")), read_profile(spark, outputs.table("profile")))
+    features = read_features(spark, outputs.table("features"))
+    kpis = executive_kpis(features, read_profile(spark, outputs.table("profile")))
     counted = kpis.withColumn("recommendations", F.lit(len(recommendations)).cast("bigint"))
     summary = save_table(counted, outputs.table("summary"))
     files.write_text(spark, outputs.document("summary"), _brief(summary.first(), recommendations))

@@ -17,9 +17,13 @@ SETTLED = 0.02
 def standardized(features: DataFrame) -> DataFrame:
     """Customers with a recency, with the z-score of the logarithm of each measure; 0 for a constant."""
     dated = features.filter("recency IS NOT NULL")
-    moments = [f"struct(avg(log1p({name})) AS mean, stddev_pop(log1p({name})) AS spread) AS all_{name}" for name in MEASURES]
-    z_scores = [f"coalesce(try_divide(log1p({name}) - all_{name}.mean, all_{name}.spread), 0) AS z_{name}" for name in MEASURES]
-    return dated.withColumns(constants(dated.selectExpr(*moments))).selectExpr("customer_id", "segment", *z_scores)
+    means = [f"avg(log1p({name})) AS mean_{name}" for name in MEASURES]
+    spreads = [f"stddev_pop(log1p({name})) AS spread_{name}" for name in MEASURES]
+    return dated.withColumns(constants(dated.selectExpr(*means, *spreads))).selectExpr(
+        "customer_id",
+        "segment",
+        *[f"coalesce(try_divide(log1p({name}) - mean_{name}, spread_{name}), 0) AS z_{name}" for name in MEASURES],
+    )
 
 
 def rfm_clusters(features: DataFrame, clusters: int = 8, seed: int = 7) -> DataFrame:

@@ -11,6 +11,7 @@ from tillwise.functions.exact import money_sum
 from tillwise.models.regression import ModelRun, areas_under_roc, fit_logistic
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE
 from tillwise.operators.features import value_tier
+from tillwise.operators.joins import salted_join
 from tillwise.operators.totals import in_promotion, tenure, with_snapshot
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources.scratch import materialize
@@ -24,8 +25,6 @@ FEATURES = {
     "return_share": "return_rows / (sale_rows + return_rows)",
     "promo_share": "promo_rows / sale_rows",
 }
-# A customer's rows are joined in this many lanes, which adaptive execution may split further.
-JOIN_LANES = 4
 
 
 def _moments(cleaned: DataFrame, policy: Policy) -> DataFrame:
@@ -60,11 +59,9 @@ def _labelled_customers(moments: DataFrame, mature_days: int, policy: Policy) ->
 
 def _early_behaviour(moments: DataFrame, customers: DataFrame, days: int) -> DataFrame:
     """The customers with the totals of all that is dated before their first purchase plus ``days``."""
-    lanes = customers.selectExpr("*", f"explode(sequence(0, {JOIN_LANES - 1})) AS lane")
     sums = [F.expr(f"sum({name}) AS {name}") for name in ("sale_rows", "return_rows", "promo_rows", "units", "revenue")]
     return (
-        moments.selectExpr("*", f"pmod(hash(invoice_date), {JOIN_LANES}) AS lane")
-        .join(lanes, ["customer_id", "lane"])
+        salted_join(moments, customers, "customer_id")
         .filter(f"invoice_date < first_purchase + INTERVAL '{days}' DAY")
         .groupBy("customer_id", "is_high", F.expr("date(invoice_date)"))
         .agg(*sums)
@@ -94,7 +91,8 @@ def high_value_early(
     probability = F.get(F.array(*[model.probability() if model else untrained for model in models]), "fold")
     scores = examples.select("customer_id", "early_revenue", "is_high", probability.alias("high_probability"))
 
-    report = areas_under_roc(scores, "is_high", {"model_auc": "high_probability", "baseline_auc": "log1p(early_revenue)"})
+    rivals = {"model_auc": "high_probability", "baseline_auc": "log1p(early_revenue)"}
+    report = areas_under_roc(scores, "is_high", rivals)
     spread = labelled.agg(*[F.stddev_pop(name).alias(name) for name in FEATURES]).collect()[0]
     for name in FEATURES:
         weights = [model.weights[name] for model in models if model]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import typed_literal
 from tillwise.operators.totals import with_snapshot
+from tillwise.schemas import ddl
 from tillwise.sources.scratch import materialize
 
 PARAMETERS = ("r", "alpha", "a", "b")
@@ -24,6 +25,9 @@ LOG_BOUND = 20.0
 MAX_STEPS = 200
 # The search ends when a step gains less mean log-likelihood than this.
 MIN_GAIN = 1e-6
+# A mean chance of leaving below this counts as none.
+NO_DROPOUT = 1e-4
+# Derivatives are measured over this distance, and each step is tried at these lengths.
 PROBE = 1e-3
 STEP_SCALES = (2.0, 1.0, 0.5, 0.1, 0.01)
 
@@ -52,27 +56,37 @@ def buying_histories(sales: DataFrame) -> DataFrame:
     )
 
 
+def _timing_log_likelihoods(tally: DataFrame, candidates: np.ndarray) -> np.ndarray:
+    """For each row of parameters, the part of the log-likelihood that depends on when customers bought."""
+    listed = json.dumps([dict(zip(PARAMETERS, row, strict=True)) for row in candidates])
+    array_type = f"array<struct<{ddl(dict.fromkeys(PARAMETERS, 'double'))}>>"
+    stayed_or_gone = "greatest(gone, 0) + log1p(exp(-abs(gone)))"
+    totals = (
+        tally.select("*", F.posexplode(typed_literal(listed, array_type)).alias("place", "candidate"))
+        .select("*", "candidate.*")
+        .selectExpr("*", f"if(repeats > 0, {_LOG_ODDS_GONE}, double('-inf')) AS gone")
+        .groupBy("place")
+        .agg(F.expr(f"sum(count * ({stayed_or_gone} - (r + repeats) * log1p(age_days / alpha)))"))
+    )
+    return np.array([total for _, total in sorted(totals.collect())])
+
+
 def mean_log_likelihood(histories: DataFrame) -> Objective:
     """A function that rates many rows of log-parameters in one Spark pass over the distinct histories."""
-    tally = materialize(histories.groupBy("repeats", "last_day", "age_days").count(), "history-tally")
+    # The tally is small but costly per row, so it is stored in as many parts as there are cores.
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    tally = materialize(histories.groupBy("repeats", "last_day", "age_days").count().repartition(cores), "histories")
     # A customer repeats once a day at most, so the calendar bounds the length of this list.
     repeats, customers = np.array(tally.groupBy("repeats").sum("count").collect()).T
     share_beyond = 1 - np.cumsum(np.bincount(repeats, customers)) / customers.sum()
-    step = np.arange(len(share_beyond))
+    earlier = np.arange(len(share_beyond))
 
     def rate(points: np.ndarray) -> np.ndarray:
         candidates = np.exp(points)
-        listed = json.dumps([dict(zip(PARAMETERS, row, strict=True), place=i) for i, row in enumerate(candidates)])
-        timing = (
-            tally.select("*", F.inline(typed_literal(listed, "array<struct<place:int,r:double,alpha:double,a:double,b:double>>")))
-            .selectExpr("*", f"if(repeats > 0, {_LOG_ODDS_GONE}, double('-inf')) AS gone")
-            .groupBy("place")
-            .agg(F.expr("sum(count * (greatest(gone, 0) + log1p(exp(-abs(gone))) - (r + repeats) * log1p(age_days / alpha)))"))
-        )
-        # The gamma and beta functions reduce to one factor per repeat purchase, whenever it was made.
         r, alpha, a, b = candidates.T[:, :, None]
-        counting = np.log((r + step) / alpha * (b + step) / (a + b + step)) @ share_beyond
-        return counting + np.array([total for _, total in sorted(timing.collect())]) / customers.sum()
+        # The gamma and beta functions reduce to one factor per repeat purchase, whenever it was made.
+        counting = np.log((r + earlier) / alpha * (b + earlier) / (a + b + earlier)) @ share_beyond
+        return counting + _timing_log_likelihoods(tally, candidates) / customers.sum()
 
     return rate
 
@@ -81,8 +95,9 @@ def _newton_step(values: np.ndarray, size: int) -> np.ndarray:
     """An uphill step from the values at the probes around a point, in the order that ``maximize`` uses."""
     centre, above, below = values[0], values[1 : size + 1], values[size + 1 : 2 * size + 1]
     curvature = np.diag(above - 2 * centre + below)
-    for (i, j), both_up, both_down in zip(combinations(range(size), 2), *values[2 * size + 1 :].reshape(2, -1), strict=True):
-        curvature[i, j] = curvature[j, i] = (both_up + both_down - 2 * centre - curvature[i, i] - curvature[j, j]) / 2
+    along_diagonals = values[2 * size + 1 :].reshape(2, -1).sum(axis=0) - 2 * centre
+    for (i, j), along_both in zip(combinations(range(size), 2), along_diagonals, strict=True):
+        curvature[i, j] = curvature[j, i] = (along_both - curvature[i, i] - curvature[j, j]) / 2
     bends, axes = np.linalg.eigh(curvature / PROBE**2)
     along_axes = axes.T @ (above - below) / (2 * PROBE) / np.maximum(np.abs(bends), 1e-7)
     return axes @ np.clip(along_axes, -2, 2)
@@ -111,7 +126,13 @@ def fit_parameters(histories: DataFrame) -> dict[str, float]:
     days_per_repeat = histories.selectExpr("sum(age_days) / (sum(repeats) + 1)").collect()[0][0]
     if days_per_repeat is None:
         return dict.fromkeys(PARAMETERS, 1.0)
-    best = maximize(mean_log_likelihood(histories), np.log([1.0, days_per_repeat, 1.0, 3.0]))
+    objective = mean_log_likelihood(histories)
+    best = maximize(objective, np.log([1.0, days_per_repeat, 1.0, 3.0]))
+    r, alpha, a, b = np.exp(best)
+    if a / (a + b) < NO_DROPOUT:
+        # Without dropout the likelihood is flat in a and b, which can hide a peak where a few leave at once.
+        rivals = np.array([best, maximize(objective, np.log([r, alpha, 0.001, 0.01]))])
+        best = rivals[objective(rivals).argmax()]
     return dict(zip(PARAMETERS, np.exp(best).tolist(), strict=True))
 
 

@@ -1,7 +1,8 @@
 """Who buys because of a message, and who would have bought anyway.
 
-One model learns conversion from the messages that were sent, another from those withheld as a
-control. A customer's *uplift* is the difference between the two chances.
+One logistic model learns conversion from purchase history, from whether the message was sent or
+withheld as a control, and from how the two interact. A customer's *uplift* is the difference that
+sending makes to their chance.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import constants
 from tillwise.functions.times import elapsed_days
-from tillwise.models.regression import ModelRun, fit_logistic
+from tillwise.models.regression import LinearModel, ModelRun, fit_logistic
 from tillwise.operators.campaigns import CONVERSION_DAYS, campaign_messages, purchases_of, with_converted
 from tillwise.operators.ranking import with_running
 from tillwise.operators.totals import snapshot_date
 from tillwise.sources.scratch import materialize
 
+ARMS = ("sent", "held_out")
 FEATURES = {
     "is_buyer": "int(purchases > 0)",
     "log_purchases": "log1p(purchases)",
@@ -24,6 +26,9 @@ FEATURES = {
     "log_days_quiet": "log1p(coalesce(days_quiet, 0))",
     "years_quiet": "least(coalesce(days_quiet, 0) / 365, 5)",
 }
+# Control groups are small. Scaling the interactions down lets the ridge penalty hold them back
+# unless the evidence for them is strong.
+INTERACTION_SCALE = 0.1
 # One in this many customers is kept out of training, to test the model on.
 TEST_ONE_IN = 4
 
@@ -36,9 +41,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each message with its outcome, and with what its customer had bought up to its time."""
-    timeline = messages.selectExpr("customer_id", "message_time AS at", "arm", "int(converted) AS converted").unionByName(
-        purchases.selectExpr("customer_id", "invoice_date AS at", "revenue"), allowMissingColumns=True
-    )
+    mailed = messages.selectExpr("customer_id", "message_time AS at", "arm", "int(converted) AS converted")
+    timeline = mailed.unionByName(purchases.withColumnRenamed("invoice_date", "at"), allowMissingColumns=True)
     history = with_running(
         materialize(timeline, "uplift-timeline"),
         by=["customer_id"],
@@ -52,16 +56,42 @@ def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
     return materialize(examples, "uplift-examples")
 
 
-def _conversion_chance(training: DataFrame, arm: str) -> Column:
-    """The chance of a purchase in one arm. With nothing to learn, its plain rate or else that of all."""
-    model = fit_logistic(training.filter(F.col("arm") == arm), list(FEATURES), "converted")
-    if model:
-        return model.probability()
-    rate = f"coalesce(avg(if(arm = '{arm}', converted, NULL)), avg(converted), 0) AS rate"
-    return constants(training.selectExpr(rate))["rate"]
+def _conversion_chances(training: DataFrame) -> dict[str, Column]:
+    """A customer's chance of buying with and without a message.
 
+    Unless both arms and both outcomes occur there is nothing to learn, and both are the plain rate.
+    """
+    arms, rate = training.selectExpr("count(DISTINCT arm)", "coalesce(avg(converted), 0)").collect()[0]
+    effects = {f"sent_{name}": F.expr(f"sent * {INTERACTION_SCALE}D * {name}") for name in FEATURES}
+    rows = training.selectExpr("*", "int(arm = 'sent') AS sent").withColumns(effects)
+    model = fit_logistic(rows, [*FEATURES, "sent", *effects], "converted") if arms == len(ARMS) else None
+    if model is None:
+        return {"p_if_sent": F.lit(rate), "p_if_held_out": F.lit(rate)}
+    without = {name: model.weights[name] for name in FEATURES}
+    mailed = {name: weight + INTERACTION_SCALE * model.weights[f"sent_{name}"] for name, weight in without.items()}
+    return {
+        "p_if_sent": LinearModel(model.intercept + model.weights["sent"], mailed).probability(),
+        "p_if_held_out": LinearModel(model.intercept, without).probability(),
+    }
+
+
+def _measured_lifts(advised_examples: DataFrame) -> dict[str, float | None]:
+    """The conversion rate of sent messages less that of withheld ones, overall and by advice."""
 
-def campaign_uplift(events: DataFrame, sales: DataFrame, min_uplift: float = 0.01, days: int = CONVERSION_DAYS) -> ModelRun:
+    def lift(among: str) -> str:
+        return " - ".join(f"avg(converted) FILTER (WHERE arm = '{arm}' AND {among})" for arm in ARMS)
+
+    measured = advised_examples.selectExpr(
+        lift("true") + " AS lift_of_all",
+        lift("advice = 'keep_offers'") + " AS lift_if_kept",
+        lift("advice = 'stop_offers'") + " AS lift_if_stopped",
+    )
+    return measured.collect()[0].asDict()
+
+
+def campaign_uplift(
+    events: DataFrame, sales: DataFrame, min_uplift: float = 0.01, days: int = CONVERSION_DAYS
+) -> ModelRun:
     """Every buyer's chance of buying with and without a message at the snapshot, and what to do.
 
     ``advice`` is ``keep_offers`` from ``min_uplift`` up, else ``stop_offers``. Only messages whose
@@ -72,19 +102,15 @@ def campaign_uplift(events: DataFrame, sales: DataFrame, min_uplift: float = 0.0
     snapshot = constants(snapshot_date(purchases))["snapshot"]
     settled = campaign_messages(events).filter(F.expr(f"message_time + INTERVAL '{days}' DAY") <= snapshot)
     examples = _examples(with_converted(settled, purchases, days), purchases)
-    chances = {f"p_if_{arm}": _conversion_chance(examples.filter("NOT for_testing"), arm) for arm in ("sent", "held_out")}
+    chances = _conversion_chances(examples.filter("NOT for_testing"))
 
     def advised(rows: DataFrame) -> DataFrame:
         with_uplift = rows.withColumns(chances).selectExpr("*", "p_if_sent - p_if_held_out AS uplift")
         return with_uplift.selectExpr("*", f"if(uplift >= {min_uplift}, 'keep_offers', 'stop_offers') AS advice")
 
-    def lift(among: str) -> str:
-        return " - ".join(f"avg(if(arm = '{arm}' AND {among}, converted, NULL))" for arm in ("sent", "held_out"))
-
-    groups = {"lift_of_all": "true", "lift_if_kept": "advice = 'keep_offers'", "lift_if_stopped": "advice = 'stop_offers'"}
-    measured = advised(examples.filter("for_testing")).selectExpr(*[f"{lift(among)} AS {name}" for name, among in groups.items()])
     customers = purchases.groupBy("customer_id").agg(
         F.expr("count(*) AS purchases"), F.expr("sum(revenue) AS spend"), F.expr("max(invoice_date) AS last_purchase")
     )
     scores = advised(_with_features(customers.withColumn("at", snapshot)))
-    return ModelRun(scores.select("customer_id", *chances, "uplift", "advice"), measured.collect()[0].asDict())
+    report = _measured_lifts(advised(examples.filter("for_testing")))
+    return ModelRun(scores.select("customer_id", *chances, "uplift", "advice"), report)

@@ -164,7 +164,8 @@ def complementary_products(sales: DataFrame, picks: int = 3) -> DataFrame:
     if baskets.any_large:
         # Large baskets only add to counts, so the last pick from small ones is a floor for the true one.
         small = materialize(pairs, "small-pairs")
-        floors = _best(small, "stock_code", picks).filter(f"pick_no = {picks}").selectExpr("stock_code", "together AS bar")
+        last_picks = _best(small, "stock_code", picks).filter(F.col("pick_no") == picks)
+        floors = last_picks.selectExpr("stock_code", "together AS bar")
         codes = materialize(baskets.codes.join(floors, "stock_code", "left").fillna({"bar": 1}), "bars")
         pairs = _partners(baskets, small, codes, best=picks)
     return _with_basket_counts(_best(pairs, "stock_code", picks), baskets).selectExpr(

@@ -47,17 +47,13 @@ def with_converted(messages: DataFrame, sales: DataFrame, days: int = CONVERSION
     With time cut into periods of ``days``, two sales decide it: the last of the message's own period
     and the first of the next. So a message meets one row, however much its customer buys.
     """
-    spans = (
-        sales.filter("invoice_date IS NOT NULL")
-        .groupBy("customer_id", period_of("invoice_date", days).alias("period"))
-        .agg(F.expr("min(invoice_date) AS first_sale"), F.expr("max(invoice_date) AS last_sale"))
-    )
     deciding_sales = (
-        spans.selectExpr("*", "explode(array(0, 1)) AS ahead")
-        .groupBy("customer_id", F.expr("period - ahead AS period"))
+        sales.filter("invoice_date IS NOT NULL")
+        .selectExpr("customer_id", "invoice_date", "explode(array(0, 1)) AS ahead")
+        .groupBy("customer_id", (period_of("invoice_date", days) - F.col("ahead")).alias("period"))
         .agg(
-            F.expr("max(if(ahead = 0, last_sale, NULL)) AS last_of_period"),
-            F.expr("min(if(ahead = 1, first_sale, NULL)) AS first_of_next"),
+            F.expr("max(if(ahead = 0, invoice_date, NULL)) AS last_of_period"),
+            F.expr("min(if(ahead = 1, invoice_date, NULL)) AS first_of_next"),
         )
     )
     converted = f"last_of_period > message_time OR first_of_next <= message_time + INTERVAL '{days}' DAY"
@@ -150,7 +146,9 @@ def campaign_lift(outcomes: DataFrame, z: float = 1.96) -> DataFrame:
     )
 
 
-def suppression_list(customers: DataFrame, events: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+def suppression_list(
+    customers: DataFrame, events: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS
+) -> DataFrame:
     """Customers to stop mailing: those who opted out, and Lost ones who ignored their last message.
 
     ``customers`` needs ``segment`` and ``snapshot``. A message counts as ignored only once its
@@ -162,11 +160,16 @@ def suppression_list(customers: DataFrame, events: DataFrame, sales: DataFrame,
         .groupBy("customer_id")
         .agg(F.expr("max(message_time) AS message_time"))
     )
-    opted_out = events.filter("event_type = 'unsubscribed' AND customer_id IS NOT NULL")
-    lost = customers.filter("segment = 'Lost'").selectExpr("customer_id", "snapshot AS lost_at")
-    contacts = last_messages.join(opted_out.selectExpr("customer_id", "true AS opted_out").distinct(), "customer_id", "full")
+    opt_outs = (
+        events.filter("event_type = 'unsubscribed' AND customer_id IS NOT NULL")
+        .selectExpr("customer_id", "true AS opted_out")
+        .distinct()
+    )
+    lost = customers.filter("segment = 'Lost'").selectExpr("customer_id", "snapshot AS lost_as_of")
+    contacts = last_messages.join(lost, "customer_id", "left").join(opt_outs, "customer_id", "full")
     return (
-        with_converted(contacts.join(lost, "customer_id", "left"), sales, days)
-        .filter(f"opted_out OR NOT converted AND message_time + INTERVAL '{days}' DAY <= lost_at")
-        .selectExpr("customer_id", "if(opted_out, 'unsubscribed', 'no_response') AS reason", "message_time AS last_sent")
+        with_converted(contacts, sales, days)
+        .filter(f"opted_out OR (NOT converted AND message_time + INTERVAL '{days}' DAY <= lost_as_of)")
+        .withColumn("reason", F.expr("if(opted_out, 'unsubscribed', 'no_response')"))
+        .selectExpr("customer_id", "reason", "message_time AS last_sent")
     )

@@ -43,7 +43,9 @@ def cohort_revenue(sales: DataFrame) -> DataFrame:
         .groupBy("customer_id", month_start("invoice_date").alias("month"))
         .agg(F.expr("sum(revenue) AS revenue"))
     )
-    cells = _with_cohort(spend).groupBy("cohort", "month").agg(F.expr("count(*) AS n"), money_sum("revenue").alias("sold"))
+    cells = (
+        _with_cohort(spend).groupBy("cohort", "month").agg(F.expr("count(*) AS n"), money_sum("revenue").alias("sold"))
+    )
     # Each cell also stands in for the empty months between it and the cohort's next cell.
     filled = cells.selectExpr(
         "*", "coalesce(lead(month) OVER (PARTITION BY cohort ORDER BY month) - 1, max(month) OVER ()) AS until"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.literals import literal_table
+from tillwise.operators.joins import salted_join
 from tillwise.operators.ranking import with_running
 from tillwise.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def _with_spend_ranks(features: DataFrame, columns: Sequence[str]) -> DataFrame:
         "monetary",
         *[f"{_centred_rank(name, f'{name}_so_far', f'{name}_total')} AS {name}_spend_rank" for name in columns],
     )
-    return features.join(ranks, "monetary")
+    return salted_join(features, ranks, "monetary")
 
 
 def _spearman(features: DataFrame, columns: Sequence[str]) -> DataFrame:

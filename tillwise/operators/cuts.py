@@ -116,7 +116,8 @@ def _overall_cuts(rows: DataFrame, requests: Sequence[Cuts]) -> dict[str, Column
     columns = {}
     for request in requests:
         n = counts[request.order]
-        columns[request.name] = request.literal(n, [keys[request.order, point.rank(n)] for point in request.points if n])
+        found = [keys[request.order, point.rank(n)] for point in request.points] if n else []
+        columns[request.name] = request.literal(n, found)
     return columns
 
 
@@ -135,7 +136,9 @@ def _cells_holding(stacked: DataFrame, by: Sequence[str], ranks: Iterable[str])
         stacked.groupBy(*by, "_order", "_bin")
         .agg(F.expr("count(*) AS _size"))
         .selectExpr(
-            "*", f"sum(_size) OVER ({population} ORDER BY _bin) - _size AS _before", f"sum(_size) OVER ({population}) AS n"
+            "*",
+            f"sum(_size) OVER ({population} ORDER BY _bin) - _size AS _before",
+            f"sum(_size) OVER ({population}) AS n",
         )
         .filter(" OR ".join(f"{rank} - _before BETWEEN 1 AND _size" for rank in ranks))
     )

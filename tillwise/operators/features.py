@@ -38,7 +38,8 @@ def satisfaction_flag(customers: DataFrame, policy: Policy = DEFAULT_POLICY) ->
 def value_tier(customers: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add ``value_tier``: High, Mid or Low by spend. Equal spend means equal tier."""
     cuts = _tier_cuts(policy)
-    tier = f"CASE WHEN monetary >= {cuts.value(1)} THEN 'High' WHEN monetary >= {cuts.value(0)} THEN 'Mid' ELSE 'Low' END"
+    mid_from, high_from = cuts.value(0), cuts.value(1)
+    tier = f"CASE WHEN monetary >= {high_from} THEN 'High' WHEN monetary >= {mid_from} THEN 'Mid' ELSE 'Low' END"
     return with_cuts(customers, [cuts]).withColumn("value_tier", F.expr(tier)).drop(cuts.name)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _HASH_ROW_BYTES = 16
+MAX_SALTS = 2048
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -32,6 +33,19 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
 
 
+def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner-join stored rows to a table with one row per ``key``, spreading the rows of hot keys.
+
+    One pass without a shuffle finds every key that would fill half a shuffle partition by itself.
+    Only these keys' table rows are copied, once per salt.
+    """
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    is_hot = F.col(key).isin(rows.stat.freqItems([key], support=0.5 / salts).collect()[0][0])
+    spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return spread.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which a null key is a value like any other."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -26,4 +26,5 @@ def country_segments(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataF
     """Score customers against others of their home country. Those without one form a group too."""
     activity = customer_activity(sales, policy).join(home_countries(sales), "customer_id", "left")
     scored = rfm_scores(customer_measures(materialize(activity, "activity")), by=["home_country"])
-    return assign_segments(scored, policy.segment_rules).select("customer_id", "home_country", *SCORE_COLUMNS, "segment")
+    segmented = assign_segments(scored, policy.segment_rules)
+    return segmented.select("customer_id", "home_country", *SCORE_COLUMNS, "segment")

@@ -11,25 +11,40 @@ from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import constants
 from tillwise.functions.times import elapsed_days, month_start
 from tillwise.operators.cuts import group_percentiles
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import broadcast_if_small, salted_join
 from tillwise.operators.ranking import with_running
 from tillwise.operators.totals import snapshot_date
 from tillwise.sources.scratch import materialize
 
-# Orders are joined to their customer in runs of this many, so a large account is spread out.
-ORDERS_PER_JOIN_KEY = 100_000
 
-
-def customer_orders(sales: DataFrame) -> DataFrame:
-    """Roll sales up to dated orders, numbered per customer, with the gap and the spend so far."""
+def _dated_orders(sales: DataFrame, with_value: bool = True) -> DataFrame:
+    """A stored table with a row per customer and invoice number, timed by its earliest sale."""
     orders = (
         sales.filter("invoice_no IS NOT NULL")
         .groupBy("customer_id", "invoice_no")
         .agg(F.expr("min(invoice_date) AS order_time"), money_sum("revenue").alias("order_value"))
         .filter("order_time IS NOT NULL")
     )
+    return materialize(orders if with_value else orders.select("customer_id", "order_time"), "orders")
+
+
+def _first_order_times(orders: DataFrame, count: int) -> DataFrame:
+    """Per customer, ``first_times``: the times of their first ``count`` orders, or of all if fewer.
+
+    Spark applies such a limit within each partition before the shuffle, so a large account is safe.
+    """
+    return (
+        orders.selectExpr("*", "row_number() OVER (PARTITION BY customer_id ORDER BY order_time) AS order_no")
+        .filter(F.col("order_no") <= count)
+        .groupBy("customer_id")
+        .agg(F.expr("sort_array(collect_list(order_time)) AS first_times"))
+    )
+
+
+def customer_orders(sales: DataFrame) -> DataFrame:
+    """Roll sales up to dated orders, numbered per customer, with the gap and the spend so far."""
     return with_running(
-        materialize(orders, "orders"),
+        _dated_orders(sales),
         by=["customer_id"],
         order=["order_time", "invoice_no"],
         sums={"order_no": "1", "running_value": "order_value"},
@@ -45,21 +60,21 @@ def customer_orders(sales: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_kpis(orders: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
+def repeat_purchase_kpis(sales: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
     """Per monthly cohort of first orders: how many ordered again, and how soon.
 
-    Retention within a window of days counts only customers whose first order is at least that old.
+    Retention within a window of days counts only customers whose first order came at least that long
+    before the latest order of all.
     """
-    customers = materialize(
-        orders.groupBy("customer_id").agg(
-            F.date_format(month_start("min(order_time)"), "yyyy-MM").alias("cohort_month"),
-            F.expr("count(*) AS orders"),
-            F.expr("min(order_time) AS first_time"),
-            F.expr("max(order_time) AS last_time"),
-            F.expr("max(if(order_no = 2, gap_days, NULL)) AS days_to_second"),
-        ),
-        "first-orders",
+    orders = _dated_orders(sales, with_value=False)
+    beginnings = _first_order_times(orders, 3).select(
+        "customer_id",
+        F.date_format(month_start("first_times[0]"), "yyyy-MM").alias("cohort_month"),
+        F.expr("first_times[0] AS first_time"),
+        F.expr("size(first_times) AS orders"),
+        elapsed_days("first_times[0]", "get(first_times, 1)").alias("days_to_second"),
     )
+    customers = materialize(beginnings, "first-orders")
     retention = []
     for days in windows:
         eligible = f"first_time + INTERVAL '{days}' DAY <= latest"
@@ -68,7 +83,7 @@ def repeat_purchase_kpis(orders: DataFrame, windows: Sequence[int] = (30, 90)) -
             F.expr(f"avg(if(days_to_second <= {days}, 1, 0)) FILTER (WHERE {eligible}) AS retention_{days}"),
         ]
     rates = (
-        customers.withColumns(constants(customers.selectExpr("max(last_time) AS latest")))
+        customers.withColumns(constants(orders.selectExpr("max(order_time) AS latest")))
         .groupBy("cohort_month")
         .agg(
             F.expr("count(*) AS customers"),
@@ -83,54 +98,50 @@ def repeat_purchase_kpis(orders: DataFrame, windows: Sequence[int] = (30, 90)) -
     return rates.join(medians, "cohort_month", "left").orderBy("cohort_month")
 
 
-def _with_customer_columns(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Join orders to a table with each customer's ``frequency``, salted by runs of order numbers."""
-    spread = customers.selectExpr("*", f"explode(sequence(0, frequency DIV {ORDERS_PER_JOIN_KEY})) AS run")
-    return orders.selectExpr("*", f"order_no DIV {ORDERS_PER_JOIN_KEY} AS run").join(spread, ["customer_id", "run"])
+def _ordering_by_segment(customers: DataFrame, sales: DataFrame, recent_days: int, repeat_orders: int) -> DataFrame:
+    """Per segment with orders: its ``repeaters``, the median gap, and the growth of the order value."""
+    since = constants(customers.selectExpr(f"max(snapshot) - INTERVAL '{recent_days}' DAY AS since"))["since"]
+    orders = customer_orders(sales).withColumn("recent", F.col("order_time") >= since)
+    orders = materialize(orders.select("customer_id", "order_no", "order_value", "gap_days", "recent"), "order-gaps")
+    orders = salted_join(orders, materialize(customers.select("customer_id", "segment"), "segments"), "customer_id")
 
+    def mean_value(condition: str) -> str:
+        return f"double(sum(spend) FILTER (WHERE {condition})) / sum(orders) FILTER (WHERE {condition})"
 
-def segment_order_habits(
-    customers: DataFrame, sales: DataFrame, products: DataFrame, recent_days: int = 365, repeat_orders: int = 3
-) -> DataFrame:
-    """Per segment of ``scored_customers``: repeat rate, gap between orders, growth and category breadth."""
-    orders = materialize(
-        _with_customer_columns(customer_orders(sales), customers).selectExpr(
-            "segment",
-            "customer_id",
-            "order_no",
-            "order_value",
-            "gap_days",
-            f"order_time >= snapshot - INTERVAL '{recent_days}' DAY AS recent",
-        ),
-        "segment-orders",
-    )
     habits = (
         orders.groupBy("segment", "customer_id", "recent")
         .agg(F.expr("count(*) AS orders"), F.expr("sum(order_value) AS spend"))
         .groupBy("segment")
         .agg(
             F.expr(f"count_if(recent AND orders >= {repeat_orders}) AS repeaters"),
-            F.expr("double(sum(if(recent, spend, NULL))) / sum(if(recent, orders, NULL)) AS recent_value"),
-            F.expr("double(sum(if(recent, NULL, spend))) / sum(if(recent, NULL, orders)) AS earlier_value"),
+            F.expr(f"try_divide({mean_value('recent')}, {mean_value('NOT recent')}) - 1 AS order_value_growth"),
         )
     )
-    gaps = group_percentiles(orders, ("gap_days", "xxhash64(customer_id, order_no)"), {"median_gap_days": 50}, ["segment"])
+    by_gap = ("gap_days", "xxhash64(customer_id, order_no)")
+    return habits.join(group_percentiles(orders, by_gap, {"median_gap_days": 50}, by=["segment"]), "segment", "left")
+
+
+def segment_order_habits(
+    customers: DataFrame, sales: DataFrame, products: DataFrame, recent_days: int = 365, repeat_orders: int = 3
+) -> DataFrame:
+    """Per segment: repeat rate, time between orders, growth of the order value, and category breadth.
+
+    ``customers`` needs ``segment`` and ``snapshot``. A repeater placed at least ``repeat_orders``
+    orders in the last ``recent_days``, and growth compares those days with all earlier ones.
+    """
     categories = broadcast_if_small(products.select("stock_code", "category"))
     breadth = sales.join(categories, "stock_code").groupBy("customer_id").agg(F.expr("count(DISTINCT category) AS n"))
-    segments = (
+    return (
         customers.join(breadth, "customer_id", "left")
         .groupBy("segment")
         .agg(F.expr("count(*) AS customers"), F.expr("avg(coalesce(n, 0)) AS category_breadth"))
-    )
-    return (
-        segments.join(habits, "segment", "left")
-        .join(gaps, "segment", "left")
+        .join(_ordering_by_segment(customers, sales, recent_days, repeat_orders), "segment", "left")
         .selectExpr(
             "segment",
             "customers",
             "coalesce(repeaters, 0) / customers AS repeat_rate",
             "median_gap_days",
-            "try_divide(recent_value, earlier_value) - 1 AS order_value_growth",
+            "order_value_growth",
             "category_breadth",
         )
     )
@@ -144,31 +155,27 @@ def lifecycle_triggers(
 ) -> DataFrame:
     """When each customer reached the timed mails, up to the snapshot, and with how many orders.
 
-    Triggers and orders go on one timeline per customer, so a running count replaces a range join.
+    The nudge towards a second purchase is left out for customers who had made one by then.
     """
-    delays = {
-        **{f"welcome_{days}": f"'{days}' DAY" for days in welcome_days},
-        "second_purchase": f"'{nudge_days}' DAY",
-        **{f"anniversary_{months}": f"'{months}' MONTH" for months in anniversary_months},
+    due_times = {
+        **{f"welcome_{days}": f"first_times[0] + INTERVAL '{days}' DAY" for days in welcome_days},
+        "second_purchase": f"first_times[0] + INTERVAL '{nudge_days}' DAY",
+        **{f"anniversary_{months}": f"first_times[0] + INTERVAL '{months}' MONTH" for months in anniversary_months},
+        "tenth_order": "get(first_times, 9)",
     }
-
-    def entry(name: str, due_at: str = "order_time") -> str:
-        return f"struct('{name}' AS trigger_name, {due_at} AS due_at)"
-
-    from_the_start = ", ".join(entry(name, f"order_time + INTERVAL {delay}") for name, delay in delays.items())
-    timeline = customer_orders(sales).selectExpr(
-        "customer_id",
-        f"""inline(CASE order_no
-                WHEN 1 THEN array({entry("order")}, {from_the_start})
-                WHEN 10 THEN array({entry("order")}, {entry("tenth_order")})
-                ELSE array({entry("order")}) END)""",
+    orders = _dated_orders(sales, with_value=False)
+    schedules = _first_order_times(orders, 10).selectExpr(
+        "customer_id", *[f"{due_at} AS {trigger}" for trigger, due_at in due_times.items()]
     )
-    counted = with_running(
-        materialize(timeline, "lifecycle"),
-        by=["customer_id"],
-        order=["due_at", "trigger_name != 'order'"],
-        sums={"orders_so_far": "int(trigger_name = 'order')"},
+    entries = ", ".join(
+        f"struct('{name}' AS trigger_name, max({name}) AS due_at, count_if(order_time <= {name}) AS orders_so_far)"
+        for name in due_times
     )
-    return counted.filter(F.col("due_at") <= constants(snapshot_date(sales))["snapshot"]).filter(
-        "trigger_name != 'order' AND (trigger_name != 'second_purchase' OR orders_so_far = 1)"
+    return (
+        salted_join(orders, materialize(schedules, "schedules"), "customer_id")
+        .groupBy("customer_id")
+        .agg(F.expr(f"array({entries}) AS triggers"))
+        .select("customer_id", F.inline("triggers"))
+        .filter(F.col("due_at") <= constants(snapshot_date(sales))["snapshot"])
+        .filter("trigger_name != 'second_purchase' OR orders_so_far = 1")
     )

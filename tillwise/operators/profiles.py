@@ -69,7 +69,8 @@ def overview_kpis(features: DataFrame) -> DataFrame:
 
 def tier_counts(features: DataFrame) -> DataFrame:
     """Customers per value tier, largest first."""
-    return features.groupBy("value_tier").agg(F.expr("count(*) AS customers")).orderBy(F.desc("customers"), "value_tier")
+    counted = features.groupBy("value_tier").agg(F.expr("count(*) AS customers"))
+    return counted.orderBy(F.desc("customers"), "value_tier")
 
 
 def segment_overview(features: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:

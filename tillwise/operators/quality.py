@@ -21,6 +21,7 @@ def load_quality_report(
     """
     catalogue = broadcast_if_small(products.selectExpr("stock_code", "true AS listed"))
     incomplete = " OR ".join(f"{column} IS NULL" for column in ESSENTIAL_COLUMNS)
+    unknown = F.expr("stock_code IS NOT NULL AND listed IS NULL") & ~is_service(policy)
     faults = (
         lines.join(catalogue, "stock_code", "left")
         .groupBy("loaded_on")
@@ -28,7 +29,7 @@ def load_quality_report(
             F.expr("count(*) AS line_count"),
             F.expr(f"count_if({incomplete}) AS incomplete"),
             F.expr(f"count_if(datediff(loaded_on, invoice_date) > {grace_days}) AS late"),
-            F.count_if(F.expr("stock_code IS NOT NULL AND listed IS NULL") & ~is_service(policy)).alias("unknown_codes"),
+            F.count_if(unknown).alias("unknown_codes"),
         )
     )
     originals = (

@@ -79,7 +79,7 @@ def rule_table_segments(segmented: DataFrame, rule_table: DataFrame) -> DataFram
     cells = rule_table
     for score in SCORE_COLUMNS:
         cells = cells.withColumn(score, F.explode(F.lit(list(SCORES))))
-    fits = " AND ".join(f"{s}_score BETWEEN coalesce({s}_min, {s}_score) AND coalesce({s}_max, {s}_score)" for s in "rfm")
+    fits = " AND ".join(f"{part}_score BETWEEN coalesce({part}_min, 1) AND coalesce({part}_max, 5)" for part in "rfm")
     decisions = cells.groupBy("rule_set", *SCORE_COLUMNS).agg(
         F.expr(f"min(struct(rule_no, segment)) FILTER (WHERE {fits}) AS winner")
     )

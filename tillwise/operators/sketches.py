@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -107,19 +108,25 @@ def approx_rfm_scores(customers: DataFrame) -> DataFrame:
 def approx_active_customers(sales: DataFrame, windows: Sequence[int] = (30, 90)) -> DataFrame:
     """For each day with sales, about how many customers bought in the windows of days that end on it.
 
-    The sales are read once into a sketch per day; the windows only merge sketches.
+    The sales are read once into a sketch per day. Sketches are merged into blocks of days, and those
+    into windows, which takes far fewer merges than going from days to windows directly.
     """
-    daily = (
+    block = math.gcd(*windows, 10)
+    blocks = (
         sales.filter("invoice_date IS NOT NULL")
-        .groupBy(F.expr("date(invoice_date) AS day"), "customer_id")
-        .agg(F.expr("count(*) AS sale_rows"))
-        .groupBy("day")
-        .agg(F.expr("sum(sale_rows) AS sale_rows"), F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("buyers"))
+        .groupBy(F.expr("date(invoice_date) AS day"))
+        .agg(F.expr("count(*) AS sale_rows"), F.hll_sketch_agg("customer_id", HLL_LOG_REGISTERS).alias("buyers"))
+        .selectExpr("*", f"explode(sequence(0, {block - 1})) AS age")
+        .groupBy(F.expr("day + age AS last_day"))
+        .agg(F.expr("max(if(age = 0, sale_rows, NULL)) AS sale_rows"), F.expr("hll_union_agg(buyers) AS buyers"))
     )
-    estimates = [f"hll_sketch_estimate(hll_union_agg(if(age < {days}, buyers, NULL))) AS active_{days}" for days in windows]
+    estimates = [
+        F.expr(f"hll_sketch_estimate(hll_union_agg(buyers) FILTER (WHERE age < {days})) AS active_{days}")
+        for days in windows
+    ]
     return (
-        daily.selectExpr("*", f"explode(sequence(0, {max(windows) - 1})) AS age")
-        .groupBy(F.expr("day + age AS trade_day"))
-        .agg(F.expr("max(if(age = 0, sale_rows, NULL)) AS sale_rows"), *map(F.expr, estimates))
+        blocks.selectExpr("*", f"explode(sequence(0, {max(windows) - 1}, {block})) AS age")
+        .groupBy(F.expr("last_day + age AS trade_day"))
+        .agg(F.expr("max(if(age = 0, sale_rows, NULL)) AS sale_rows"), *estimates)
         .filter("sale_rows IS NOT NULL")
     )

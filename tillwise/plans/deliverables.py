@@ -44,7 +44,8 @@ def executive_summary(spark: SparkSession, data_dir: str, output_dir: str | None
 def dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the feature table, and from it the nine tables behind the dashboards."""
     outputs = OutputFolder.at(spark, output_dir)
-    return publishing.publish_dashboards(preparation.save_feature_table(inputs.lines(spark, data_dir), outputs), outputs)
+    preparation.save_feature_table(inputs.lines(spark, data_dir), outputs)
+    return publishing.publish_dashboards(spark, outputs)
 
 
 def sql_question_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

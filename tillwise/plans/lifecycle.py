@@ -18,7 +18,7 @@ def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second and third order rates and early retention of each cohort."""
-    return orders.repeat_purchase_kpis(orders.customer_orders(inputs.sales(spark, data_dir)))
+    return orders.repeat_purchase_kpis(inputs.sales(spark, data_dir))
 
 
 def segment_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:

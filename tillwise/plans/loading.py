@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import schemas
 from tillwise.jobs.layout import OutputFolder
-from tillwise.jobs.preparation import save_load
 from tillwise.operators import cleaning, quality
 from tillwise.plans import inputs
 from tillwise.sources import csv_exports, workbooks
@@ -15,8 +14,8 @@ from tillwise.sources.tables import read_table
 
 def read_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load XLSX workbooks into one typed table, and quarantine bad files and rows."""
-    load = workbooks.read_workbooks(workbooks.find_workbooks(spark, data_dir))
-    return save_load(load, OutputFolder.at(spark, output_dir), "workbook")
+    path = OutputFolder.at(spark, output_dir).table("workbook_lines")
+    return workbooks.read_workbooks(workbooks.find_workbooks(spark, data_dir), path).lines
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +30,8 @@ def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV exports into one typed table, and quarantine every other line."""
-    load = csv_exports.read_csv_exports(csv_exports.find_exports(spark, data_dir))
-    return save_load(load, OutputFolder.at(spark, output_dir), "export")
+    path = OutputFolder.at(spark, output_dir).table("export_lines")
+    return csv_exports.read_csv_exports(csv_exports.find_exports(spark, data_dir), path).lines
 
 
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from tillwise import schemas
 from tillwise.jobs.layout import OutputFolder
 from tillwise.operators import cleaning, features, playbook, profiles, scoring, tiled_rfm, totals
 from tillwise.plans import dashboards, inputs
-from tillwise.sources import csv_exports, saved, views
+from tillwise.sources import saved, views
 from tillwise.sources.scratch import materialize
-from tillwise.sources.tables import read_table
+from tillwise.sources.tables import read_table, table_path
 
 
 def drop_anonymous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +46,9 @@ def split_sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strict typing of the text in the accepted CSV export lines; it fails on any value it cannot type."""
-    return cleaning.coerce_types(csv_exports.accepted_text(csv_exports.find_exports(spark, data_dir)))
+    """The invoice lines under standard names and types, even if the table was stored with others."""
+    as_stored = spark.read.parquet(table_path(data_dir, "invoice_lines"))
+    return cleaning.coerce_types(cleaning.normalize_columns(as_stored)).select(*schemas.LINE)
 
 
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:

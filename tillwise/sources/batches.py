@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import literal_table
+from tillwise.functions.literals import empty_table
 from tillwise.schemas import Schema, ddl
 from tillwise.sources import files
 from tillwise.sources.tables import save_table
@@ -38,7 +38,8 @@ class AppendTable:
         names = files.list_names(self.spark, self.path)
         numbers = sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
         earlier = [number for number in numbers if before is None or number < before]
-        return [number for number in earlier if files.is_complete(self.spark, self._folder(number))]
+        # Batches are written in order, so only the last can be unfinished.
+        return earlier[:-1] if earlier and not files.is_complete(self.spark, self._folder(earlier[-1])) else earlier
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a batch."""
@@ -48,7 +49,7 @@ class AppendTable:
         """The rows stored by some batches, each with its ``batch`` number."""
         schema = {**self.schema, "batch": "bigint"}
         if not batches:
-            return literal_table(self.spark, [], schema).limit(0)
+            return empty_table(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*map(self._folder, batches))
 
     def _folder(self, batch: int) -> str:

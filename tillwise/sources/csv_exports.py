@@ -14,7 +14,7 @@ from tillwise.functions import text
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.ranking import with_running
 from tillwise.sources import files
-from tillwise.sources.records import Load, column_places, name_headers, type_fields
+from tillwise.sources.records import Load, column_places, name_headers, store_load, type_fields
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 
@@ -73,20 +73,9 @@ def _checked_lines(export_rows: DataFrame) -> DataFrame:
     return type_fields(fields, faults)
 
 
-def accepted_text(export_rows: DataFrame) -> DataFrame:
-    """The standard columns of the acceptable lines, still written as in their files."""
-    as_text = [f"{name}_text AS {name}" for name in schemas.LINE]
-    checked = materialize(_checked_lines(export_rows).selectExpr("file_name", "line_no", *as_text, "reason"), "texts")
-    return checked.filter("reason IS NULL").drop("reason")
-
-
-def read_csv_exports(export_rows: DataFrame) -> Load:
-    """Type the lines of all exports. Every line after a header is either loaded or quarantined."""
+def read_csv_exports(export_rows: DataFrame, path: str | None = None) -> Load:
+    """Type the lines of all exports into a table. Every line after a header is either loaded or quarantined."""
     checked = _checked_lines(export_rows).selectExpr(
         "file_name", "line_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, line_text) AS content"
     )
-    checked = materialize(checked, "checked-lines")
-    return Load(
-        lines=checked.filter("reason IS NULL").drop("reason", "content"),
-        quarantine=checked.filter("reason IS NOT NULL").select("file_name", "line_no", "reason", "content"),
-    )
+    return store_load(checked, path)

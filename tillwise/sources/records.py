@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.functions import text
 from tillwise.functions.labels import first_match
+from tillwise.sources.scratch import scratch_path
+from tillwise.sources.tables import save_table
 
 OPTIONAL_COLUMNS = ("country",)
 
@@ -61,3 +63,16 @@ def type_fields(
     typed = values.withColumns({**fields, **{name: parse(fields[name]) for name, parse in parsers.items()}})
     untypable = {f"bad_{name}": F.expr(f"{name}_text IS NOT NULL AND {name} IS NULL") for name in parsers}
     return typed.withColumn("reason", first_match({**faults, **untypable}))
+
+
+def store_load(checked: DataFrame, path: str | None) -> Load:
+    """Save checked rows in one pass, as the partitions ``outcome=loaded`` and ``outcome=quarantined``.
+
+    Without a ``path``, they are kept only as long as the application runs.
+    """
+    routed = checked.withColumn("outcome", F.expr("if(reason IS NULL, 'loaded', 'quarantined')"))
+    stored = save_table(routed, path or scratch_path(checked.sparkSession, "load"), partition_by="outcome")
+    return Load(
+        lines=stored.filter("outcome = 'loaded'").drop("outcome", "reason", "content"),
+        quarantine=stored.filter("outcome = 'quarantined'").drop("outcome", *schemas.LINE),
+    )

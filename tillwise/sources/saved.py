@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import schemas
 from tillwise.functions.labels import position_in
 from tillwise.policy import SEGMENTS
-from tillwise.sources.tables import replacing
+from tillwise.sources.tables import table_writer
 
 # The one profile column whose heading in the file differs from its name.
 PROFILE_HEADINGS = {"revenue_share_pct": "revenue_share_%"}
@@ -30,7 +30,7 @@ def _read_csv(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFra
 
 def write_features(features: DataFrame, path: str) -> None:
     """Replace the feature CSV, writing the 21 columns in order and in parallel."""
-    replacing(features.selectExpr(*schemas.FEATURES)).csv(path, header=True, escape='"')
+    table_writer(features.selectExpr(*schemas.FEATURES), path).csv(path, header=True, escape='"')
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -41,7 +41,7 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 def write_profile(profile: DataFrame, path: str, segments: Sequence[str] = SEGMENTS) -> None:
     """Replace the profile CSV: a single part file, with one row per segment in segment order."""
     in_order = profile.select(*schemas.PROFILE).coalesce(1).sortWithinPartitions(position_in("segment", segments))
-    replacing(in_order.withColumnsRenamed(PROFILE_HEADINGS)).csv(path, header=True, escape='"')
+    table_writer(in_order.withColumnsRenamed(PROFILE_HEADINGS), path).csv(path, header=True, escape='"')
 
 
 def read_profile(spark: SparkSession, path: str) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tillwise import schemas
+from tillwise.sources import files
 
 INPUT_TABLES = {
     "invoice_lines": schemas.INVOICE_LINES,
@@ -16,6 +19,8 @@ INPUT_TABLES = {
     "plan_steps": schemas.PLAN_STEPS,
     "segment_rules": schemas.SEGMENT_RULES,
 }
+# What Spark puts in a table's folder: part files, its own bookkeeping and partition folders.
+_TABLE_ENTRY = re.compile(r"part-|_temporary|\.spark-staging|\w+=")
 
 
 def read_parquet(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
@@ -34,12 +39,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), INPUT_TABLES[name])
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the earlier table and marks the new one as complete."""
+def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces the table at ``path`` and marks the new one as complete.
+
+    Only a table, finished or not, is ever replaced. Anything else at that path is an error.
+    """
+    spark = rows.sparkSession
+    if not files.is_complete(spark, path) and not all(map(_TABLE_ENTRY.match, files.list_names(spark, path))):
+        raise FileExistsError(f"{path} holds something other than a table")
     return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
-def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` and return what it now holds."""
-    replacing(rows).parquet(path)
+def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the Parquet table at ``path`` and return what it now holds."""
+    table_writer(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

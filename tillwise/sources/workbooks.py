@@ -12,9 +12,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwise import schemas
 from tillwise.functions import text
+from tillwise.functions.labels import first_match
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.sources import files, xlsx
-from tillwise.sources.records import Load, column_places, name_headers, type_fields
+from tillwise.sources.records import Load, column_places, name_headers, store_load, type_fields
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 
@@ -42,30 +43,57 @@ def find_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """Decode the files in parallel. One cannot be split, but the format ends a sheet at 2**20 rows."""
-    uploads = workbooks.select("file_name", "file_bytes")
-    cores = workbooks.sparkSession.sparkContext.defaultParallelism
-    if len(uploads.inputFiles()) < cores:
-        uploads = uploads.repartition(cores, "file_name")
+    """Decode the files in parallel. One cannot be split, but the format ends a sheet at 2**20 rows.
+
+    Decoding costs far more than moving the compressed bytes, so these are dealt out evenly first.
+    """
+    spark = workbooks.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    uploads = workbooks.select("file_name", "file_bytes").repartition(tasks, "file_name")
     rows = uploads.mapInArrow(partial(xlsx.decode_sheets, preferred=sheet), from_arrow_schema(xlsx.SHEET_ROWS))
     return materialize(rows, "sheet-rows")
 
 
+def _sheets(rows: DataFrame) -> DataFrame:
+    """One row per file, with its sheet, its ``status`` and the places of the standard columns."""
+    headers = name_headers(rows.filter("row_no = 1").selectExpr("file_name", "sheet_name", "cells AS header"))
+    status = first_match({"unreadable": F.isnull("sheet_name"), "loaded": F.col("usable")}, otherwise="bad_header")
+    sheets = headers.select("file_name", "sheet_name", "header", status.alias("status"), *column_places())
+    return materialize(sheets, "sheets")
+
+
 def _parse_cell_time(value: Column) -> Column:
     is_serial = F.expr("get(numeric, invoice_date_at)")
     return F.when(is_serial, text.parse_serial_time(value)).otherwise(text.parse_time(value))
 
 
-def _audit(workbooks: DataFrame, sheets: DataFrame, checked: DataFrame) -> DataFrame:
-    counts = checked.groupBy("file_name").agg(
-        F.expr("count_if(reason IS NULL) AS accepted_rows"), F.expr("count(reason) AS rejected_rows")
+def _checked_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The data rows of the usable files, typed or rejected, and one rejected row for each other file."""
+    layouts = sheets.filter("status = 'loaded'").drop("sheet_name", "header", "status")
+    fields = (
+        rows.filter("row_no > 1")
+        .join(broadcast_if_small(layouts), "file_name")
+        .selectExpr("*", *[f"get(cells, {name}_at) AS {name}_text" for name in schemas.LINE])
+    )
+    typed = type_fields(fields, faults={}, parsers={**text.PARSERS, "invoice_date": _parse_cell_time}).selectExpr(
+        "file_name", "row_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, array_join(cells, '|')) AS content"
+    )
+    unusable = sheets.filter("status != 'loaded'").selectExpr(
+        "file_name", "status AS reason", "array_join(header, '|') AS content"
     )
+    return typed.unionByName(unusable, allowMissingColumns=True)
+
+
+def _audit(workbooks: DataFrame, sheets: DataFrame, load: Load) -> DataFrame:
+    accepted = load.lines.groupBy("file_name").agg(F.expr("count(*) AS accepted_rows"))
+    rejected = load.quarantine.groupBy("file_name").agg(F.expr("count(row_no) AS rejected_rows"))
     digests = workbooks.selectExpr("file_name", "sha2(file_bytes, 256) AS digest")
     originals = digests.groupBy("digest").agg(F.expr("min(file_name) AS original"), F.expr("count(*) AS uploads"))
     return (
         digests.join(originals.filter("uploads > 1"), "digest", "left")
         .join(sheets, "file_name")
-        .join(counts, "file_name", "left")
+        .join(accepted, "file_name", "left")
+        .join(rejected, "file_name", "left")
         .selectExpr(
             "file_name",
             "status",
@@ -77,32 +105,12 @@ def _audit(workbooks: DataFrame, sheets: DataFrame, checked: DataFrame) -> DataF
     )
 
 
-def read_workbooks(workbooks: DataFrame, sheet: str = DEFAULT_SHEET) -> WorkbookLoad:
-    """Load the named sheet of every workbook, or its first if there is no such sheet.
+def read_workbooks(workbooks: DataFrame, path: str | None = None, sheet: str = DEFAULT_SHEET) -> WorkbookLoad:
+    """Load the named sheet of every workbook into a table, or its first if there is no such sheet.
 
     No bad file or row stops the load. An unusable file is quarantined whole, with a null ``row_no``.
     """
     rows = _sheet_rows(workbooks, sheet)
-    sheets = name_headers(rows.filter("row_no = 1").selectExpr("file_name", "sheet_name", "cells AS header")).withColumn(
-        "status", F.expr("CASE WHEN sheet_name IS NULL THEN 'unreadable' WHEN usable THEN 'loaded' ELSE 'bad_header' END")
-    )
-    sheets = materialize(sheets.select("file_name", "sheet_name", "header", "status", *column_places()), "sheets")
-    layouts = sheets.filter("status = 'loaded'").drop("sheet_name", "header", "status")
-    fields = (
-        rows.filter("row_no > 1")
-        .join(broadcast_if_small(layouts), "file_name")
-        .selectExpr("*", *[f"get(cells, {name}_at) AS {name}_text" for name in schemas.LINE])
-    )
-    checked = materialize(
-        type_fields(fields, faults={}, parsers={**text.PARSERS, "invoice_date": _parse_cell_time}).selectExpr(
-            "file_name", "row_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, cells) AS cells"
-        ),
-        "checked-rows",
-    )
-    bad_rows = checked.filter("reason IS NOT NULL").selectExpr("file_name", "row_no", "reason", "to_json(cells) AS content")
-    bad_files = sheets.filter("status != 'loaded'").selectExpr("file_name", "NULL", "status", "to_json(header)")
-    return WorkbookLoad(
-        lines=checked.filter("reason IS NULL").drop("reason", "cells"),
-        quarantine=bad_rows.union(bad_files),
-        audit=_audit(workbooks, sheets, checked),
-    )
+    sheets = _sheets(rows)
+    load = store_load(_checked_rows(rows, sheets), path)
+    return WorkbookLoad(load.lines, load.quarantine, audit=_audit(workbooks, sheets, load))

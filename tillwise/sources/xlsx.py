@@ -7,11 +7,15 @@ types and rejections are all decided afterwards by native expressions.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
+import re
+import struct
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from functools import cache
 from itertools import islice
 from xml.etree import ElementTree
 
@@ -28,77 +32,79 @@ SHEET_ROWS = pa.schema(
     }
 )
 # What a cut-off, encrypted or otherwise broken archive or XML part can raise.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, EOFError, OSError, RuntimeError)
+_BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 _MAX_COLUMNS = 16_384
-
-
-def _tag(element: ElementTree.Element) -> str:
-    return element.tag.rpartition("}")[2]
+_EMPTY_CELL = ("", False)
+_WITH_EXPONENT = re.compile(r"-?[0-9]+(\.[0-9]*)?[eE][-+]?[0-9]{1,3}")
 
 
 def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements with one tag, each emptied once it has been used."""
+    """The elements with one tag in any namespace, each emptied once it has been used."""
+    qualified = "}" + tag
     with archive.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(tag) and _tag(element) == tag:
+            if element.tag.endswith(qualified) or element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: ElementTree.Element, namespace: str) -> str:
     """A shared or inline string: plain or in formatted runs, without its phonetic reading."""
-    pieces = (child if _tag(child) == "t" else child.find("{*}t") for child in item if _tag(child) in ("t", "r"))
-    return "".join(piece.text or "" for piece in pieces if piece is not None)
+    return "".join([piece.findtext(namespace + "t", "") for piece in [item, *item.findall(namespace + "r")]])
 
 
 def _written_out(number: str) -> str:
     """A stored number without exponent, and without a fraction if it is whole."""
-    if "e" in number.lower():
-        number = f"{Decimal(repr(float(number))):f}"
+    if number.isdigit():
+        return number
+    if _WITH_EXPONENT.fullmatch(number):
+        number = f"{Decimal(number):f}"
     whole, _, fraction = number.partition(".")
     return number if fraction.strip("0") else whole
 
 
-def _cell(cell: ElementTree.Element, shared: list[str]) -> tuple[str, bool]:
+def _cell(cell: ElementTree.Element, namespace: str, shared: list[str]) -> tuple[str, bool]:
     """A cell's text, empty if it has no value, and whether it is stored as a number."""
-    kind = cell.get("t", "n")
-    for child in cell:
-        if _tag(child) == "is":
-            return _string(child), False
-        if _tag(child) == "v" and child.text:
-            if kind == "n":
-                return _written_out(child.text), True
-            if kind == "s":
-                return shared[int(child.text)], False
-            if kind == "b":
-                return ("TRUE" if child.text == "1" else "FALSE"), False
-            return (child.text.replace("T", " ") if kind == "d" else child.text), False
-    return "", False
-
-
-def _column(address: str) -> int:
-    """The column of an address such as ``AB12``, counted from 0."""
+    kind, value = cell.get("t", "n"), cell.findtext(namespace + "v")
+    if not value:
+        inline = cell.find(namespace + "is")
+        return _EMPTY_CELL if inline is None else (_string(inline, namespace), False)
+    if kind == "n":
+        return _written_out(value), True
+    if kind == "s":
+        return shared[int(value)], False
+    if kind == "b":
+        return ("TRUE" if value == "1" else "FALSE"), False
+    return (value.replace("T", " ") if kind == "d" else value), False
+
+
+def _column(letters: str) -> int:
+    """The number, from 0, of a column such as ``AB``."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = 26 * number + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"No such cell: {address}")
+        raise ValueError(f"No such column: {letters}")
     return number - 1
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, list[str], list[bool]]]:
+def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, tuple, tuple]]:
     """Number, texts and numeric flags of each row that holds a value."""
-    row_no = 0
+    row_no, column_of = 0, cache(_column)
     for row in _stream(archive, part, "row"):
-        row_no = int(row.get("r", row_no + 1))
+        row_no, namespace = int(row.get("r", row_no + 1)), row.tag.removesuffix("row")
+        if not 0 < row_no < 2**63:
+            raise ValueError(f"No such row: {row_no}")
         values, column = {}, -1
         for cell in row:
-            column = _column(cell.attrib["r"]) if "r" in cell.attrib else column + 1
-            values[column] = _cell(cell, shared)
-        filled = [place for place, (text, _) in values.items() if text]
-        if filled:
-            cells = [values.get(place, ("", False)) for place in range(max(filled) + 1)]
-            yield row_no, [text for text, _ in cells], [numeric for _, numeric in cells]
+            address, value = cell.get("r"), _cell(cell, namespace, shared)
+            column = column_of(address.rstrip("0123456789")) if address else column + 1
+            if value[0]:
+                values[column] = value
+        if values:
+            texts, numeric = zip(*[values.get(place, _EMPTY_CELL) for place in range(max(values) + 1)], strict=True)
+            yield row_no, texts, numeric
 
 
 def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, list[str]]:
@@ -108,7 +114,7 @@ def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, lis
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
-            shared = [_string(item) for item in _stream(archive, part, "si")]
+            shared = [_string(item, item.tag.removesuffix("si")) for item in _stream(archive, part, "si")]
     sheets = {}
     for sheet in _stream(archive, "xl/workbook.xml", "sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
@@ -129,7 +135,7 @@ def _workbook_rows(file_name: str, content: bytes, preferred: str) -> Iterator[t
                 else:
                     yield file_name, None, row_no, cells, numeric
             sheet_name = name
-    except _DAMAGE:
+    except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
         header = []
     yield file_name, sheet_name, 1, header, None
 

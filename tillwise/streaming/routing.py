@@ -10,40 +10,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise import schemas
 from tillwise.functions.exact import money_sum
+from tillwise.functions.literals import empty_table
 from tillwise.operators.cleaning import line_outcome, line_revenue
 from tillwise.policy import DEFAULT_POLICY, Policy
-from tillwise.sources.batches import AppendTable
+from tillwise.sources import files
 from tillwise.streaming.runner import start_query
 
-ROUTED_LINES = {**schemas.INVOICE_LINES, "revenue": "decimal(38,4)", "outcome": "string"}
-ROUTES = {
-    "sales": "outcome = 'sale'",
-    "returns": "outcome = 'return'",
-    "quarantine": "outcome NOT IN ('sale', 'return')",
-}
+TABLES = ("sales", "returns", "quarantine")
+ROUTED_LINES = {**schemas.INVOICE_LINES, "revenue": "decimal(38,4)", "outcome": "string", "batch": "bigint"}
 
 
 class LineRouter:
-    """Keeps the tables ``sales``, ``returns`` and ``quarantine`` under a folder."""
+    """Keeps ``table=sales``, ``table=returns`` and ``table=quarantine`` under a folder's ``lines``."""
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+        self.spark = spark
         self.folder = folder
         self.policy = policy
-        self.tables = {name: AppendTable(spark, f"{folder}/{name}", ROUTED_LINES) for name in ROUTES}
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw invoice lines."""
         judged = line_revenue(lines).withColumn("outcome", line_outcome(self.policy))
-        return start_query(judged, self.folder, self._apply, every)
+        table = F.expr("CASE outcome WHEN 'sale' THEN 'sales' WHEN 'return' THEN 'returns' ELSE 'quarantine' END")
+        return start_query(judged.withColumn("table", table), self.folder, self._apply, every)
 
     def _apply(self, lines: DataFrame, batch: int) -> None:
-        for name, condition in ROUTES.items():
-            self.tables[name].write(lines.filter(condition), batch)
+        """One pass fills all three tables. A batch that comes again replaces only its own partitions."""
+        writer = lines.withColumn("batch", F.lit(batch)).write.partitionBy("table", "batch")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/lines")
+
+    def table(self, name: str) -> DataFrame:
+        """The lines in one of the ``TABLES``, each with its ``outcome``."""
+        path = f"{self.folder}/lines/table={name}"
+        if not files.exists(self.spark, path):
+            return empty_table(self.spark, ROUTED_LINES)
+        return self.spark.read.schema(schemas.ddl(ROUTED_LINES)).parquet(path)
 
     def result(self) -> DataFrame:
         """What the three tables hold: lines and amount per day of arrival and outcome."""
         return (
-            reduce(DataFrame.union, [table.read() for table in self.tables.values()])
+            reduce(DataFrame.union, map(self.table, TABLES))
             .groupBy("loaded_on", "outcome")
             .agg(F.expr("count(*) AS line_count"), money_sum("revenue").alias("amount"))
         )

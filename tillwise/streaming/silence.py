@@ -33,9 +33,10 @@ SPELLS = {
 def merge_spells(spans: DataFrame, quiet_days: int) -> DataFrame:
     """Join spans from ``active_from`` to ``quiet_since`` that overlap or lie at most ``quiet_days`` apart."""
     in_time = "PARTITION BY customer_id ORDER BY active_from, quiet_since"
+    earlier_spans = f"{in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     quiet = f"INTERVAL '{quiet_days}' DAY"
     return (
-        spans.selectExpr("*", f"max(quiet_since) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen")
+        spans.selectExpr("*", f"max(quiet_since) OVER ({earlier_spans}) AS seen")
         .selectExpr("*", f"count_if(active_from > seen + {quiet}) OVER ({in_time}) AS spell")
         .groupBy("customer_id", "spell")
         .agg(F.expr("min(active_from) AS active_from"), F.expr("max(quiet_since) AS quiet_since"))

@@ -12,8 +12,8 @@ import pytest
 
 from tests.support.compare import assert_same_rows, exact_features, rows_of, sql_rows
 from tests.support.tables import frame, line, stored_rows, write_folder
-from tillwise.models import repeat_buying, uplift
-from tillwise.plans import predictions
+from tillwise.models import lifetime_value, repeat_buying, uplift
+from tillwise.plans import inputs, predictions
 
 
 def dated_sales(folder):
@@ -214,6 +214,29 @@ def test_the_fit_recovers_the_parameters_of_simulated_customers(spark):
     assert fitted == pytest.approx({"r": 0.8, "alpha": 4000, "a": 1.2, "b": 4}, rel=0.12)
 
 
+@pytest.mark.parametrize(("repeats", "age_days"), [(0, 10), (4, 300), (200, 400)])
+def test_expected_visits_are_those_of_simulated_customers(spark, repeats, age_days):
+    r, alpha, a, b = 0.5, 30.0, 0.9, 6.0
+    draw = np.random.default_rng(6)
+    wishes = draw.poisson(365 * draw.gamma(r + repeats, 1 / (alpha + age_days), 400_000))
+    simulated = np.minimum(wishes, draw.geometric(draw.beta(a, b + repeats, 400_000))).mean()
+    customer = {"repeats": repeats, "age_days": age_days, "r": r, "alpha": alpha, "a": a, "b": b, "p_alive": 0.5}
+    found = lifetime_value.expected_visits(frame(spark, [customer], dict.fromkeys(customer, "double")), horizon=365)
+    assert found.first().expected_visits == pytest.approx(0.5 * simulated, rel=0.01)
+
+
+def test_lifetime_values_add_up_to_the_revenue_of_an_unseen_year(spark, sample_dir):
+    sales, _ = dated_sales(sample_dir)
+    cutoff = sales["invoice_date"].max() - timedelta(365)
+    known = inputs.sales(spark, sample_dir).filter(f"invoice_date < '{cutoff}'")
+    expected = by_customer(lifetime_value.lifetime_value(known))["expected_revenue"]
+    actual = pd.Series(spend(sales[sales["invoice_date"] >= cutoff], expected.index), expected.index, dtype=float)
+    households = expected.index != expected.idxmax()
+    assert expected.sum() == pytest.approx(actual.sum(), rel=0.2)
+    assert expected[households].sum() == pytest.approx(actual[households].sum(), rel=0.2)
+    assert expected.rank().corr(actual.rank()) > 0.5
+
+
 def test_uplift_finds_the_customers_whom_a_message_moves(spark):
     # Big spenders buy again whatever happens; small spenders only after a message.
     people = spark.range(2000).selectExpr("id AS customer_id", "id % 2 = 0 AS big", "id % 3 > 0 AS mailed")
@@ -253,6 +276,7 @@ def test_messages_do_less_for_unseen_customers_whose_offers_can_stop(spark, data
         (predictions.high_value_early_model, 1),
         (predictions.product_recommendations, 0),
         (predictions.campaign_uplift_model, 1),
+        (predictions.customer_lifetime_value, 1),
     ],
 )
 def test_models_cope_with_nothing_to_learn_from(spark, data_folder, model, rows):

@@ -12,7 +12,7 @@ from tests.support.compare import assert_same_rows, sql_rows
 from tillwise import customer_features
 from tillwise.operators import joins, ranking, selection
 from tillwise.plans import customers, dashboards, deliverables, inputs, lifecycle, merchandising, retention, streams
-from tillwise.sources import scratch
+from tillwise.sources import files, scratch
 
 
 @pytest.fixture
@@ -92,6 +92,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(scratch.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_short_lived_tables_go_when_their_block_ends_and_others_stay(spark):
+    lasting = scratch.materialize(spark.range(3), "numbers")
+    with scratch.short_lived_scratch(spark):
+        passing = scratch.materialize(lasting, "copy").inputFiles()
+    assert not any(files.exists(spark, path) for path in passing)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):

@@ -38,6 +38,14 @@ def test_means_are_rounded_from_their_exact_value(spark, amounts, away, even):
     assert rows.select(mean("monetary", 2), mean("monetary", 2, halves=Halves.TO_EVEN)).first() == (away, even)
 
 
+def test_amounts_too_large_for_exact_division_still_give_figures(spark):
+    rows = customers(spark, "monetary dependency_score", (10**30, 1.0), (3 * 10**30, 0.0), segment="Lost")
+    advice = questions.promo_sunset_candidates(rows).first()
+    assert (advice.avg_revenue, advice.at_risk_revenue) == pytest.approx((2e30, 2e30))
+    assert profiles.segment_profile(rows).first().revenue_share_pct == 100
+    assert [row.pct_revenue for row in concentration.pareto_with_ties(rows).collect()] == [75, 100]
+
+
 def test_revenue_at_risk_is_the_total_times_the_mean_dependency(spark):
     rows = customers(spark, "monetary dependency_score", (101, 1.0), (300, 0.0))
     assert questions.promo_sunset_candidates(rows).first().at_risk_revenue == 201

@@ -3,6 +3,9 @@
 Reports round their figures, and a mean such as 2.675 must not fall on either side of the half by
 floating-point accident. So amounts are added and divided as decimals, and only the rounded result
 becomes a double. Arguments are column names or SQL expressions with at most four decimal places.
+
+Spark keeps just six places when it multiplies or divides its widest decimals, so operands are
+narrowed first. Those too large for that, from 1e17 up, are worked out in doubles instead.
 """
 
 from __future__ import annotations
@@ -26,40 +29,43 @@ def money_sum(amount: str, where: str | None = None) -> Column:
     return F.expr(f"CAST(coalesce(sum({amount}){condition}, 0) AS DECIMAL(38, 4))")
 
 
-def quotient(numerator: str, denominator: str) -> str:
-    """SQL for a decimal division with so many places that later rounding sees no false half.
+def _decimal_sum(value: str) -> str:
+    return f"sum(CAST({value} AS DECIMAL(38, 4)))"
 
-    Spark keeps only six places when it divides the widest decimals, so the numerator is narrowed.
-    """
-    return f"CAST({numerator} AS DECIMAL(24, 4)) / nullif({denominator}, 0)"
 
+def rounded(value: str, places: int, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
+    """The value rounded to ``places``, as a double."""
+    return F.expr(f"double({halves}({value}, {places}))")
 
-def exact_mean(value: str, times: int = 1, per: float = 1) -> str:
-    """SQL for the mean of the non-null values, multiplied by ``times`` and divided by ``per``."""
-    return quotient(f"sum(CAST({value} AS DECIMAL(28, 4))) * {times}", f"count({value}) * {per}")
 
+def ratio(numerator: str, denominator: str, places: int, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
+    """The exact quotient rounded to ``places``; null if the denominator is 0."""
+    exact = f"try_divide(try_cast({numerator} AS DECIMAL(24, 4)), {denominator})"
+    huge = f"try_divide(double({numerator}), {denominator})"
+    return F.expr(f"coalesce(double({halves}({exact}, {places})), {halves}({huge}, {places}))")
 
-def rounded(value: str, places: int, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
-    """The value rounded to ``places``, as a double."""
-    return F.expr(f"CAST({halves}({value}, {places}) AS DOUBLE)")
 
+def mean(value: str, places: int = 15, per: float = 1, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
+    """The mean of the non-null values in units of ``per``, such as 365 for days shown as years.
 
-def mean(value: str, places: int, per: float = 1, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
-    """The rounded mean in units of ``per``, such as 365 for days shown as years; null over no values."""
-    return rounded(exact_mean(value, per=per), places, halves)
+    Without ``places`` it is precise enough to compare with a threshold.
+    """
+    return ratio(_decimal_sum(value), f"count({value}) * {per}", places, halves)
 
 
 def percentage(flag: str, places: int, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
     """The rounded percentage of rows in which a 0/1 flag is set."""
-    return rounded(exact_mean(flag, times=100), places, halves)
+    return ratio(f"100 * sum({flag})", f"count({flag})", places, halves)
 
 
 def share_of_total(amount: str, weight: str, per_row: bool = False) -> Column:
     """The summed amount times the mean weight, rounded to a whole number with halves going up.
 
-    With ``per_row`` the mean amount takes the place of the sum. Neither input may be negative. The
-    product is too wide for ``quotient``, so this counts whole halves instead of dividing.
+    With ``per_row`` the mean amount takes the place of the sum. Weights lie between 0 and 1 and
+    amounts are not negative. The product is too wide for ``ratio``, so this counts whole halves.
     """
-    product = f"CAST(sum({amount}) AS DECIMAL(21, 4)) * CAST(sum(CAST({weight} AS DECIMAL(8, 4))) AS DECIMAL(16, 4))"
-    half = "0.5 * count(*) * count(*)" if per_row else "0.5 * count(*)"
-    return F.expr(f"CAST((({product}) DIV ({half}) + 1) DIV 2 AS DOUBLE)")
+    rows = "count(*) * count(*)" if per_row else "count(*)"
+    product = f"try_cast(sum({amount}) AS DECIMAL(21, 4)) * try_cast({_decimal_sum(weight)} AS DECIMAL(16, 4))"
+    exact = f"(({product}) DIV (0.5 * {rows}) + 1) DIV 2"
+    huge = f"round(double(sum({amount})) * {_decimal_sum(weight)} / (1D * {rows}))"
+    return F.expr(f"coalesce(double({exact}), {huge})")

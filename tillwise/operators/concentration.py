@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillwise.functions.exact import quotient, rounded
+from tillwise.functions.exact import ratio
 from tillwise.operators.ranking import with_running
 
 
@@ -43,9 +43,8 @@ def pareto_threshold(customers: DataFrame, revenue_pct: int = 80) -> DataFrame:
 def pareto_with_ties(customers: DataFrame) -> DataFrame:
     """The revenue curve in which customers with equal spend share one running total.
 
-    That total is everything but the spend of strictly smaller customers. To read it off without
-    gathering a tied group, each amount gets a marker row that sorts ahead of its customers and
-    carries their whole spend.
+    To get that total without gathering a tied group, each amount gets a marker row that sorts ahead
+    of its customers and carries their whole spend.
     """
     members = customers.selectExpr("monetary", "customer_id", "1 AS heads", "CAST(0 AS DECIMAL(38, 4)) AS spend")
     markers = customers.groupBy("monetary").count().selectExpr("monetary", "NULL", "0", "monetary * count")
@@ -63,7 +62,7 @@ def pareto_with_ties(customers: DataFrame) -> DataFrame:
             "monetary",
             "cum_revenue",
             "total_revenue",
-            rounded(quotient("100 * rank_no", "all_customers"), 2).alias("pct_customers"),
-            rounded(quotient("100 * cum_revenue", "total_revenue"), 2).alias("pct_revenue"),
+            ratio("100 * rank_no", "all_customers", 2).alias("pct_customers"),
+            ratio("100 * cum_revenue", "total_revenue", 2).alias("pct_revenue"),
         )
     )

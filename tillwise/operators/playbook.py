@@ -77,7 +77,7 @@ def executive_kpis(features: DataFrame, profile: DataFrame) -> DataFrame:
     """The headline figures of the brief. In the two means every segment weighs the same."""
     return profile.agg(
         F.lit(features.count()).cast("bigint").alias("total_customers"),
-        F.expr("double(coalesce(sum(CAST(total_revenue AS DECIMAL(24, 2))), 0)) AS total_revenue"),
+        F.expr("double(coalesce(sum(CAST(total_revenue AS DECIMAL(38, 2))), 0)) AS total_revenue"),
         F.expr("avg(avg_dependency) AS avg_dependency"),
         F.expr("100 * avg(pct_satisfied) AS pct_satisfied"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import Halves, mean, money_sum, percentage, quotient, rounded
+from tillwise.functions.exact import Halves, mean, money_sum, percentage, ratio, rounded
 from tillwise.functions.labels import position_in
 from tillwise.functions.literals import literal_table
 from tillwise.policy import SCORES, SEGMENTS
@@ -25,13 +25,13 @@ def segment_profile(features: DataFrame, segments: Sequence[str] = SEGMENTS) ->
         mean("recency", 2, halves=even).alias("avg_recency"),
         mean("frequency", 2, halves=even).alias("avg_frequency"),
         mean("monetary", 2, halves=even).alias("avg_monetary"),
-        F.expr("CAST(bround(sum(monetary), 2) AS DECIMAL(20, 2)) AS total_revenue"),
+        F.expr("bround(sum(monetary), 2) AS total_revenue"),
         mean("dependency_score", 2, halves=even).alias("avg_dependency"),
         mean("satisfaction_flag", 2, halves=even).alias("pct_satisfied"),
         mean("loyal_defa", 2, halves=even).alias("loyal_defa_pct"),
         mean("loyal_defb", 2, halves=even).alias("loyal_defb_pct"),
     )
-    share = rounded(quotient("100 * total_revenue", "sum(total_revenue) OVER ()"), 1, even)
+    share = ratio("100 * total_revenue", "sum(total_revenue) OVER ()", 1, even)
     return (
         measured.withColumn("revenue_share_pct", share)
         .withColumn("total_revenue", F.expr("double(total_revenue)"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import exact_mean, mean, percentage, rounded, share_of_total
+from tillwise.functions.exact import mean, percentage, rounded, share_of_total
 from tillwise.functions.labels import first_match, position_in
 from tillwise.functions.literals import literal_table
 from tillwise.operators.cuts import Cuts, TileEnd, tile_cuts, with_cuts
@@ -145,7 +145,7 @@ def country_demand(
 
     A customer with several countries counts fully in each, so revenues can add up to more than all.
     """
-    dependency = F.expr(exact_mean("dependency_score"))
+    dependency = mean("dependency_score")
     demand_type = first_match(
         {"Organic Demand": dependency < organic_below, "Mixed": dependency < mixed_below}, otherwise="Promo Driven"
     )
@@ -196,7 +196,7 @@ def promo_sunset_candidates(
 
     The three limits ending in ``above`` and ``below`` apply to the group's mean dependency score.
     """
-    dependency, spend, orders = (F.expr(exact_mean(name)) for name in ("dependency_score", "monetary", "frequency"))
+    dependency, spend, orders = mean("dependency_score"), mean("monetary"), mean("frequency")
     promo_action = first_match(
         {
             "🔴 Phase Out Promos — Low loyalty signal": (dependency > phase_out_above) & (orders < few_orders),

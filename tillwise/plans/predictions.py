@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.layout import OutputFolder
-from tillwise.models import clusters, early_value, forecasts, recommendations, repeat_buying, uplift
+from tillwise.models import clusters, early_value, forecasts, lifetime_value, recommendations, repeat_buying, uplift
 from tillwise.models.regression import ModelRun
 from tillwise.plans import inputs
 from tillwise.sources import files
@@ -64,3 +64,8 @@ def campaign_uplift_model(spark: SparkSession, data_dir: str, output_dir: str |
 def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying nothing, and their typical spend, in the 90 days after the snapshot."""
     return forecasts.customer_outlook(inputs.sales(spark, data_dir))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's expected buying days and revenue in the next year, which add up to a budget."""
+    return lifetime_value.lifetime_value(inputs.sales(spark, data_dir))

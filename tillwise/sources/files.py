@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -54,10 +55,25 @@ def write_json(spark: SparkSession, path: str, figures: Mapping[str, object]) ->
     write_text(spark, path, json.dumps(dict(figures), indent=2) + "\n")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def _make_new_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    return file_system, location
+
+
+def make_folder_until_exit(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends."""
+    file_system, location = _make_new_folder(spark, path)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that goes away when the block ends."""
+    file_system, location = _make_new_folder(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)

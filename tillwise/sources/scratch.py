@@ -7,7 +7,9 @@ when the application ends.
 from __future__ import annotations
 
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -17,6 +19,9 @@ from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
@@ -28,16 +33,32 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent}/tillwise-{uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+def _application_folder(spark: SparkSession) -> str:
+    parent, application = shared_folder(spark), spark.sparkContext.applicationId
+    if (parent, application) not in _application_folders:
+        folder = f"{parent}/tillwise-{application}-{uuid4().hex}"
+        files.make_folder_until_exit(spark, folder)
+        _application_folders[parent, application] = folder
+    return _application_folders[parent, application]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing else uses, with ``label`` in its name for whoever looks at the folder."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block as it ends, so that a long-running job piles up none.
+
+    DataFrames built in the block may depend on them, so save what is needed before leaving it.
+    """
+    with files.temporary_folder(spark, scratch_path(spark, "block")) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.times import period_of
+from tillwise.functions.literals import constants
+from tillwise.functions.times import period_of, plus_days
 from tillwise.operators import campaigns
 from tillwise.operators.cleaning import sales_of
 from tillwise.operators.joins import prefilter
@@ -59,11 +60,16 @@ class CampaignConversions:
         sales = sales_of(lines, self.policy).select(*PURCHASES)
         return start_query(starts.unionByName(sales, allowMissingColumns=True), self.folder, self._apply, every)
 
-    def _near(self, rows: DataFrame, time: str, others: DataFrame, other_time: str, step: int) -> DataFrame:
-        """Narrow rows to those whose customer has one of ``others`` in the same period or ``step`` away."""
-        period = period_of(other_time, self.days)
-        keys = others.select("customer_id", F.explode(F.array(period, period - step)).alias("period"))
-        return prefilter(rows.withColumn("period", period_of(time, self.days)), keys).drop("period")
+    def _near(self, rows: DataFrame, time: str, others: DataFrame, other_time: str, days: int) -> DataFrame:
+        """Shed rows that lie within ``days`` after none of their customer's ``others``, or before if negative.
+
+        The overall span of time lets the scan skip old files, and the periods thin out the rest.
+        """
+        ends = others.select("customer_id", F.explode(F.array(other_time, plus_days(other_time, days))).alias("end"))
+        span = constants(ends.selectExpr("min(end) AS first", "max(end) AS last"))
+        in_span = rows.filter(F.col(time).between(span["first"], span["last"]))
+        periods = ends.select("customer_id", period_of("end", self.days).alias("period"))
+        return prefilter(in_span.withColumn("period", period_of(time, self.days)), periods).drop("period")
 
     def _apply(self, arrivals: DataFrame, batch: int) -> None:
         # An event redelivered in a later batch is logged again, but cannot change a message's earliest.
@@ -71,10 +77,10 @@ class CampaignConversions:
         new_purchases = self._purchases.write(campaigns.purchases_of(arrivals), batch)
 
         starts = self._starts.read()
-        followed = self._near(starts, "event_time", new_purchases, "invoice_date", step=1)
+        followed = self._near(starts, "event_time", new_purchases, "invoice_date", -self.days)
         affected = new_starts.select("message_id").union(followed.select("message_id"))
         messages = materialize(campaigns.all_messages(prefilter(starts, affected)).drop("opened"), "messages")
-        purchases = self._near(self._purchases.read(), "invoice_date", messages, "message_time", step=-1)
+        purchases = self._near(self._purchases.read(), "invoice_date", messages, "message_time", self.days)
         self.conversions.upsert(campaigns.with_following_sales(messages, purchases, self.days), batch)
 
     def result(self) -> DataFrame:

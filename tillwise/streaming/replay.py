@@ -14,6 +14,9 @@ from tillwise.functions.literals import constants
 from tillwise.sources.scratch import scratch_path
 from tillwise.streaming.runner import arriving
 
+# Smaller files let a batch use all cores, although few of the table's partitions hold its days.
+ROWS_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -41,7 +44,8 @@ def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], batches:
     period_of = _period_of_arrival(feeds, batches)
     landings = {scratch_path(spark, "landing"): feed for feed in feeds}
     for landing, feed in landings.items():
-        feed.rows.withColumn("period", period_of(feed.arrival)).write.partitionBy("period").parquet(landing)
+        writer = feed.rows.withColumn("period", period_of(feed.arrival)).write.partitionBy("period")
+        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(landing)
     for batch in range(batches):
         so_far = "period={" + ",".join(map(str, range(batch + 1))) + "}"
         streams = [arriving(spark, f"{landing}/{so_far}", dict(feed.rows.dtypes)) for landing, feed in landings.items()]

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schemas import Schema, ddl
+from tillwise.sources.scratch import short_lived_scratch
 
 # State that never expires belongs on disk rather than on the heap.
 STATE_DEFAULTS = {
@@ -49,7 +50,12 @@ def start_query(
     The query ends once it has caught up, unless ``every`` gives an interval such as ``"5 minutes"``.
     After a failure the unfinished batch comes again, with the same number and rows.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with short_lived_scratch(rows.sparkSession):
+            apply_batch(rows, batch)
+
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
     with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

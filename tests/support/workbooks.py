@@ -6,6 +6,7 @@ import csv
 import io
 import re
 import zipfile
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from xml.etree import ElementTree
@@ -26,8 +27,8 @@ class RawCell(str):
     """The attributes and content of a cell as XML, from just after its address to its closing tag."""
 
 
-def workbook(sheets: dict[str, list[list]], shared: bool = True) -> bytes:
-    """An XLSX file. ``None`` is an absent cell, and sheets are stored in reverse of their tab order."""
+def workbook(sheets: dict[str, list[list]], shared: bool = True, restyle: Callable[[str], str] = str) -> bytes:
+    """An XLSX file. ``None`` is an absent cell, and ``restyle`` may rewrite each sheet's XML."""
     strings = []
 
     def cell(address: str, value: object) -> str:
@@ -49,7 +50,8 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True) -> bytes:
         for tab, (name, rows) in enumerate(sheets.items()):
             part = f"worksheets/sheet{len(sheets) - tab}.xml"
             data = "".join(row(number, values) for number, values in enumerate(rows, start=1))
-            archive.writestr(f"xl/{part}", f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData></worksheet>')
+            sheet = f'<worksheet xmlns="{_MAIN}"><sheetData>{data}</sheetData><rowBreaks/></worksheet>'
+            archive.writestr(f"xl/{part}", restyle(sheet))
             tabs += f'<sheet name="{name}" sheetId="{tab + 1}" r:id="rId{tab}"/>'
             links += f'<Relationship Id="rId{tab}" Type="{_LINKS}/worksheet" Target="{part}"/>'
         if shared:

@@ -5,6 +5,7 @@ All damaged files and values here are made up for the tests.
 
 from __future__ import annotations
 
+import re
 import zipfile
 from datetime import datetime
 from decimal import Decimal
@@ -179,6 +180,25 @@ def test_bad_workbooks_are_quarantined_whole(spark):
     assert {name: row["copy_of"] for name, row in audit.items() if row["copy_of"]} == {"empty_too": "empty"}
 
 
+@pytest.mark.parametrize(
+    "restyle",
+    [
+        lambda xml: xml,
+        lambda xml: re.sub(r' r="\w+"', "", xml).replace("<row></row>", "<row/>"),
+        lambda xml: re.sub("<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x="),
+    ],
+    ids=["usual", "without addresses", "prefixed"],
+)
+def test_a_large_workbook_is_decoded_in_shares(spark, monkeypatch, restyle):
+    monkeypatch.setattr(workbooks, "BYTES_PER_SHARE", 20_000)
+    rows = [HEADER, *[[number, "narrow>", 1] if number % 7 else [] for number in range(2, 3000)]]
+    damaged = [*rows[:2000], [RawCell("><v>1</oops>")], *rows[2000:]]
+    load = load_workbooks(spark, large=workbook({"Till": rows}, restyle=restyle), damaged=workbook({"Till": damaged}))
+    expected = [(number, str(number)) for number in range(2, 3000) if number % 7]
+    assert sorted(load.lines.select("row_no", "invoice_no").collect()) == expected
+    assert column_by(load.quarantine, "file_name", "reason") == {"damaged": "unreadable"}
+
+
 def test_kinds_of_cells(spark):
     runs = RawCell('t="inlineStr"><is><r><t>85</t></r><r><t>123A</t></r><rPh><t>ignored</t></rPh></is>')
     formula = RawCell('t="str"><f>A1</f><v>Norvale</v>')

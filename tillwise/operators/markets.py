@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.scoring import SCORE_COLUMNS, assign_segments, rfm_scores
-from tillwise.operators.totals import customer_activity, customer_measures
+from tillwise.operators.totals import recency, rfm_totals, with_snapshot
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources.scratch import materialize
 
@@ -24,7 +24,7 @@ def home_countries(sales: DataFrame) -> DataFrame:
 
 def country_segments(sales: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Score customers against others of their home country. Those without one form a group too."""
-    activity = customer_activity(sales, policy).join(home_countries(sales), "customer_id", "left")
-    scored = rfm_scores(customer_measures(materialize(activity, "activity")), by=["home_country"])
+    totals = rfm_totals(sales).join(home_countries(sales), "customer_id", "left")
+    scored = rfm_scores(recency(with_snapshot(materialize(totals, "rfm-totals"))), by=["home_country"])
     segmented = assign_segments(scored, policy.segment_rules)
     return segmented.select("customer_id", "home_country", *SCORE_COLUMNS, "segment")

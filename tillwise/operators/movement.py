@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import constants, literal_table
 from tillwise.functions.times import plus_days, quarter_start
-from tillwise.operators.scoring import assign_segments, rfm_scores
-from tillwise.operators.totals import customer_activity, customer_measures, customer_spend, recency
+from tillwise.operators.scoring import assign_segments, rfm_scores, segment_customers
+from tillwise.operators.totals import customer_spend, recency
 from tillwise.policy import DEFAULT_POLICY, SEGMENTS, Policy
 from tillwise.sources.scratch import materialize
 
@@ -81,20 +81,15 @@ def merge_runs(history: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def _segments(sales: DataFrame, policy: Policy) -> DataFrame:
-    customers = customer_measures(materialize(customer_activity(sales, policy), "activity"))
-    return assign_segments(rfm_scores(customers), policy.segment_rules)
-
-
 def segment_migration(sales: DataFrame, days: int = 90, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Count the moves from the segments of ``days`` ago to today's, and who bought in between.
 
     The earlier segments are those that a run at that time would have given. Customers who had not
     bought by then come from ``None``.
     """
-    current = _segments(sales, policy)
+    current = segment_customers(sales, policy.segment_rules)
     cutoff = constants(current.agg(plus_days("max(snapshot)", -days).alias("cutoff")))["cutoff"]
-    earlier = _segments(sales.filter(F.col("invoice_date") < cutoff), policy)
+    earlier = segment_customers(sales.filter(F.col("invoice_date") < cutoff), policy.segment_rules)
     return (
         current.selectExpr("customer_id", "segment AS to_segment")
         .join(earlier.selectExpr("customer_id", "segment AS from_segment"), "customer_id", "left")

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tillwise.functions.literals import typed_literal
 from tillwise.operators.cuts import quintile_cuts, with_cuts
 from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.totals import recency, rfm_totals, with_snapshot
 from tillwise.policy import SCORES, STANDARD_RULES, SegmentRule
+from tillwise.sources.scratch import materialize
 
 SCORE_COLUMNS = ("r_score", "f_score", "m_score")
 
@@ -74,6 +76,16 @@ def assign_segments(scored: DataFrame, rules: Sequence[SegmentRule] = STANDARD_R
     return numbered.withColumn("segment", F.element_at(names, F.expr("rule_no")))
 
 
+def rfm_measures(sales: DataFrame) -> DataFrame:
+    """Each buyer's recency, frequency and spend as of the ``snapshot``, read from a stored table."""
+    return recency(with_snapshot(materialize(rfm_totals(sales), "rfm-totals")))
+
+
+def segment_customers(sales: DataFrame, rules: Sequence[SegmentRule] = STANDARD_RULES) -> DataFrame:
+    """``rfm_measures`` with scores and segment: the cheaper way when no other feature is wanted."""
+    return assign_segments(rfm_scores(rfm_measures(sales)), rules)
+
+
 def rule_table_segments(segmented: DataFrame, rule_table: DataFrame) -> DataFrame:
     """Segment every customer under each rule set of a table, and mark who would change segment."""
     cells = rule_table

@@ -62,6 +62,11 @@ def customer_spend(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(money_sum("revenue").alias("monetary"))
 
 
+def rfm_totals(sales: DataFrame) -> DataFrame:
+    """Just the totals that the three scores need."""
+    return customer_activity(sales).selectExpr("customer_id", "last_purchase", "frequency", "monetary")
+
+
 def with_item_counts(customers: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Add ``n_items``, the number of distinct products bought.
 

@@ -54,19 +54,17 @@ def tier_and_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quintile scores for recency, frequency and spend."""
-    scored = scoring.rfm_scores(inputs.measures(spark, data_dir))
-    return scored.select("customer_id", *scoring.SCORE_COLUMNS, "rfm_score", "rfm_total")
+    return inputs.segments(spark, data_dir).select("customer_id", *scoring.SCORE_COLUMNS, "rfm_score", "rfm_total")
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's segment, and the rule that gave it."""
-    return scoring.assign_segments(rfm_scores(spark, data_dir)).select("customer_id", "rule_no", "segment")
+    return inputs.segments(spark, data_dir).select("customer_id", "rule_no", "segment")
 
 
 def rule_table_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's segment under every rule set in the table ``segment_rules``."""
-    segmented = scoring.assign_segments(rfm_scores(spark, data_dir))
-    return scoring.rule_table_segments(segmented, read_table(spark, data_dir, "segment_rules"))
+    return scoring.rule_table_segments(inputs.segments(spark, data_dir), read_table(spark, data_dir, "segment_rules"))
 
 
 def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +74,7 @@ def country_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores and segments from sketched quintiles."""
-    segmented = scoring.assign_segments(sketches.approx_rfm_scores(inputs.measures(spark, data_dir)))
+    segmented = scoring.assign_segments(sketches.approx_rfm_scores(scoring.rfm_measures(inputs.sales(spark, data_dir))))
     return segmented.select("customer_id", "recency", "frequency", "monetary", *scoring.SCORE_COLUMNS, "segment")
 
 
@@ -94,4 +92,4 @@ def sql_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the main segments line up with the SQL-only ones."""
-    return tiled_rfm.scoring_agreement(inputs.features(spark, data_dir), sql_rfm_segments(spark, data_dir))
+    return tiled_rfm.scoring_agreement(inputs.segments(spark, data_dir), sql_rfm_segments(spark, data_dir))

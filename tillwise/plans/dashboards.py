@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import concentration, distributions, profiles, scoring, sketches, totals
+from tillwise.operators import concentration, distributions, profiles, sketches, totals
 from tillwise.operators.features import value_tier
 from tillwise.plans import inputs
 
@@ -21,12 +21,12 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, revenue and mean scores of all nine segments."""
-    return profiles.segment_overview(inputs.features(spark, data_dir))
+    return profiles.segment_overview(inputs.segments(spark, data_dir))
 
 
 def rf_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in the grid of recency and frequency scores."""
-    return profiles.rf_density(scoring.rfm_scores(inputs.measures(spark, data_dir)))
+    return profiles.rf_density(inputs.segments(spark, data_dir))
 
 
 def customer_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outliers of log revenue in the four key segments."""
-    return distributions.revenue_box_stats(inputs.features(spark, data_dir))
+    return distributions.revenue_box_stats(inputs.segments(spark, data_dir))
 
 
 def pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import clean_lines, sales_of
 from tillwise.operators.features import scored_customers
+from tillwise.operators.scoring import segment_customers
 from tillwise.operators.totals import customer_activity, customer_measures, customer_spend, with_item_counts
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table
@@ -31,6 +32,11 @@ def spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(customer_spend(sales(spark, data_dir)), "spend")
 
 
+def segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's recency, frequency and spend, with their scores and segment."""
+    return segment_customers(sales(spark, data_dir))
+
+
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's totals and measures, without anything that compares customers."""
     trade = cleaned(spark, data_dir)

@@ -24,7 +24,7 @@ def repeat_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat rate, time between orders, order growth and category breadth per segment."""
     products = read_table(spark, data_dir, "products")
-    return orders.segment_order_habits(inputs.features(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return orders.segment_order_habits(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def lifecycle_triggers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,13 @@ from tillwise.sources.tables import read_table
 def reactivation_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three new products for each at-risk customer, from the category they bought last."""
     products = read_table(spark, data_dir, "products")
-    return offers.reactivation_picks(inputs.features(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return offers.reactivation_picks(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def category_upsell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loyal customer's favourite category, and a premium product in it."""
     products = read_table(spark, data_dir, "products")
-    return offers.category_upsell(inputs.features(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return offers.category_upsell(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def complementary_products(spark: SparkSession, data_dir: str) -> DataFrame:

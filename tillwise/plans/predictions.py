@@ -25,7 +25,7 @@ def _reported(name: str, run: ModelRun, output_dir: str | None) -> DataFrame:
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight customer groups learned from recency, frequency and spend."""
-    return clusters.rfm_clusters(inputs.features(spark, data_dir))
+    return clusters.rfm_clusters(inputs.segments(spark, data_dir))
 
 
 def repeat_buying_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def lost_sunset_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookalike_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers outside the best tenth who resemble it."""
-    return audiences.lookalike_audience(inputs.features(spark, data_dir))
+    return audiences.lookalike_audience(inputs.segments(spark, data_dir))
 
 
 def promo_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,17 +48,17 @@ def promo_revenue_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the campaigns of their segment."""
-    return playbook.campaign_assignments(inputs.features(spark, data_dir), read_table(spark, data_dir, "playbook"))
+    return playbook.campaign_assignments(inputs.segments(spark, data_dir), read_table(spark, data_dir, "playbook"))
 
 
 def priority_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the rank, action group and urgency of their segment."""
-    return playbook.priority_assignments(inputs.features(spark, data_dir), read_table(spark, data_dir, "playbook"))
+    return playbook.priority_assignments(inputs.segments(spark, data_dir), read_table(spark, data_dir, "playbook"))
 
 
 def action_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer with the plan steps that apply to their segment."""
-    return playbook.action_schedule(inputs.features(spark, data_dir), read_table(spark, data_dir, "plan_steps"))
+    return playbook.action_schedule(inputs.segments(spark, data_dir), read_table(spark, data_dir, "plan_steps"))
 
 
 def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers to take off the mailing lists, and why."""
     events = read_table(spark, data_dir, "campaign_events")
-    return campaigns.suppression_list(inputs.features(spark, data_dir), events, inputs.sales(spark, data_dir))
+    return campaigns.suppression_list(inputs.segments(spark, data_dir), events, inputs.sales(spark, data_dir))
 
 
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,7 +116,7 @@ def monetary_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's three scores as a code and as a sum."""
-    return scoring.rfm_scores(inputs.measures(spark, data_dir)).select("customer_id", "rfm_score", "rfm_total")
+    return inputs.segments(spark, data_dir).select("customer_id", "rfm_score", "rfm_total")
 
 
 def ntile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,9 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 
 DEFAULT_SHEET = "Year 2010-2011"
+# A sheet has 2**20 rows at most, so even the largest leaves a task about 65,000.
+BYTES_PER_SHARE = 500_000
+MAX_SHARES = 16
 
 # The decoder travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -43,20 +46,31 @@ def find_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """Decode the files in parallel. One cannot be split, but the format ends a sheet at 2**20 rows.
+    """Decode the files in parallel, and a large one in several shares.
 
     Decoding costs far more than moving the compressed bytes, so these are dealt out evenly first.
     """
     spark = workbooks.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    uploads = workbooks.select("file_name", "file_bytes").repartition(tasks, "file_name")
+    uploads = (
+        workbooks.withColumn("shares", F.expr(f"least(length(file_bytes) DIV {BYTES_PER_SHARE} + 1, {MAX_SHARES})"))
+        .selectExpr("file_name", "file_bytes", "explode(sequence(0, shares - 1)) AS share", "shares")
+        .repartition(tasks, "file_name", "share")
+    )
     rows = uploads.mapInArrow(partial(xlsx.decode_sheets, preferred=sheet), from_arrow_schema(xlsx.SHEET_ROWS))
     return materialize(rows, "sheet-rows")
 
 
 def _sheets(rows: DataFrame) -> DataFrame:
     """One row per file, with its sheet, its ``status`` and the places of the standard columns."""
-    headers = name_headers(rows.filter("row_no = 1").selectExpr("file_name", "sheet_name", "cells AS header"))
+    headers = name_headers(
+        rows.filter("row_no = 1")
+        .groupBy("file_name")
+        .agg(
+            F.expr("if(bool_and(sheet_name IS NOT NULL), max(sheet_name), NULL) AS sheet_name"),
+            F.expr("max(cells) AS header"),
+        )
+    )
     status = first_match({"unreadable": F.isnull("sheet_name"), "loaded": F.col("usable")}, otherwise="bad_header")
     sheets = headers.select("file_name", "sheet_name", "header", status.alias("status"), *column_places())
     return materialize(sheets, "sheets")

@@ -21,6 +21,7 @@ from xml.etree import ElementTree
 
 import pyarrow as pa
 
+BLOCK_BYTES = 16_384
 ROWS_PER_BATCH = 10_000
 SHEET_ROWS = pa.schema(
     {
@@ -37,16 +38,47 @@ _BROKEN_CONTENT = (ElementTree.ParseError, LookupError, ValueError, OverflowErro
 _MAX_COLUMNS = 16_384
 _EMPTY_CELL = ("", False)
 _WITH_EXPONENT = re.compile(r"-?[0-9]+(\.[0-9]*)?[eE][-+]?[0-9]{1,3}")
+_ROW_TAG = re.compile(rb"(<(?:\w+:)?row(?:\s[^>]*?)?)/?>")
+_LAST_ROW_TAG = re.compile(rb".*" + _ROW_TAG.pattern, re.DOTALL)
+_UP_TO_LAST_ROW_END = re.compile(rb".*</(?:\w+:)?row>", re.DOTALL)
 
 
-def _stream(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    """The elements with one tag in any namespace, each emptied once it has been used."""
-    qualified = "}" + tag
+def _blocks(archive: zipfile.ZipFile, part: str) -> Iterator[bytes]:
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
+        while block := xml.read(BLOCK_BYTES):
+            yield block
+
+
+def _hollowed(rows: bytes) -> bytes:
+    """Whole rows without their cells. Just enough of them stays to keep later rows' numbers right."""
+    last_tag = _LAST_ROW_TAG.match(rows)[1]
+    tags = [last_tag] if b" r=" in last_tag else _ROW_TAG.findall(rows)
+    return rows[: _ROW_TAG.search(rows).start()] + b"".join(tag + b"/>" for tag in tags)
+
+
+def _own_share(blocks: Iterable[bytes], share: int, shares: int) -> Iterator[bytes]:
+    """A sheet's XML with the rows of all other shares hollowed out, which is far cheaper than parsing them."""
+    rest = b""
+    for number, block in enumerate(blocks):
+        if whole_rows := _UP_TO_LAST_ROW_END.match(block):
+            rows, rest = rest + whole_rows[0], block[whole_rows.end() :]
+            yield _hollowed(rows) if number % shares != share and _ROW_TAG.search(rows) else rows
+        else:
+            rest += block
+    yield rest
+
+
+def _elements(blocks: Iterable[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    """The elements with one tag in any namespace, each emptied once it has been used."""
+    parser, qualified = ElementTree.XMLPullParser(), "}" + tag
+    for block in blocks:
+        parser.feed(block)
+        parser.flush()
+        for _, element in parser.read_events():
             if element.tag.endswith(qualified) or element.tag == tag:
                 yield element
                 element.clear()
+    parser.close()
 
 
 def _string(item: ElementTree.Element, namespace: str) -> str:
@@ -89,10 +121,10 @@ def _column(letters: str) -> int:
     return number - 1
 
 
-def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tuple[int, tuple, tuple]]:
+def _rows(blocks: Iterable[bytes], shared: list[str]) -> Iterator[tuple[int, tuple, tuple]]:
     """Number, texts and numeric flags of each row that holds a value."""
     row_no, column_of = 0, cache(_column)
-    for row in _stream(archive, part, "row"):
+    for row in _elements(blocks, "row"):
         row_no, namespace = int(row.get("r", row_no + 1)), row.tag.removesuffix("row")
         if not 0 < row_no < 2**63:
             raise ValueError(f"No such row: {row_no}")
@@ -110,26 +142,26 @@ def _rows(archive: zipfile.ZipFile, part: str, shared: list[str]) -> Iterator[tu
 def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, list[str]]:
     """The name and archive part of the preferred sheet, or else of the first, and the shared strings."""
     parts, shared = {}, []
-    for link in _stream(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
+    for link in _elements(_blocks(archive, "xl/_rels/workbook.xml.rels"), "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
         parts[link.attrib["Id"]] = part
         if link.attrib["Type"].endswith("/sharedStrings") and part in archive.namelist():
-            shared = [_string(item, item.tag.removesuffix("si")) for item in _stream(archive, part, "si")]
+            shared = [_string(item, item.tag.removesuffix("si")) for item in _elements(_blocks(archive, part), "si")]
     sheets = {}
-    for sheet in _stream(archive, "xl/workbook.xml", "sheet"):
+    for sheet in _elements(_blocks(archive, "xl/workbook.xml"), "sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
         sheets[attributes["name"]] = attributes["id"]
     name = preferred if preferred in sheets else list(sheets)[0]
     return name, parts[sheets[name]], shared
 
 
-def _workbook_rows(file_name: str, content: bytes, preferred: str) -> Iterator[tuple]:
-    """The data rows, then always row 1. That one names the sheet only if all of it could be read."""
+def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, preferred: str) -> Iterator[tuple]:
+    """A share of the data rows, then always row 1. That names the sheet only if the share could be read."""
     sheet_name, header = None, []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             name, part, shared = _open_sheet(archive, preferred)
-            for row_no, cells, numeric in _rows(archive, part, shared):
+            for row_no, cells, numeric in _rows(_own_share(_blocks(archive, part), share, shares), shared):
                 if row_no == 1:
                     header = cells
                 else:
@@ -141,12 +173,12 @@ def _workbook_rows(file_name: str, content: bytes, preferred: str) -> Iterator[t
 
 
 def decode_sheets(batches: Iterable[pa.RecordBatch], preferred: str) -> Iterator[pa.RecordBatch]:
-    """Turn batches of ``file_name`` and ``file_bytes`` into batches of ``SHEET_ROWS``."""
+    """Turn batches of file name, file bytes, share number and share count into batches of ``SHEET_ROWS``."""
     rows = (
         row
         for batch in batches
-        for name, content in zip(batch["file_name"], batch["file_bytes"], strict=True)
-        for row in _workbook_rows(name.as_py(), content.as_py(), preferred)
+        for upload in zip(*batch.columns, strict=True)
+        for row in _workbook_rows(*[field.as_py() for field in upload], preferred)
     )
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=SHEET_ROWS)

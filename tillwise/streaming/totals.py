@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,6 +16,20 @@ from tillwise.sources.batches import AppendTable, KeyedTable
 from tillwise.streaming.runner import start_query
 
 
+def _thinned(keys: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch.
+
+    Streaming deduplication has no step before its shuffle, so all lines of one huge invoice would
+    otherwise meet in a single task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return keys.mapInArrow(distinct, keys.schema)
+
+
 class RunningTotals:
     """Keeps the table ``totals`` under a folder. Its rows are valid input for ``score_activity``."""
 
@@ -28,7 +45,7 @@ class RunningTotals:
         batch puts out only the customers whom it changed.
         """
         cleaned = clean_lines(lines, self.policy)
-        new_keys = ledger.ledger_keys(cleaned, self.policy).dropDuplicates()
+        new_keys = _thinned(ledger.ledger_keys(cleaned, self.policy)).dropDuplicates()
         changed = ledger.add_up(ledger.ledger_entries(cleaned, new_keys))
         return start_query(changed, self.folder, self.totals.upsert, every)
 

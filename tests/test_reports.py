@@ -111,12 +111,20 @@ def test_the_frequency_histogram_is_that_of_numpy(spark):
 
 
 def test_the_brief_weighs_every_segment_the_same(spark):
-    profile = [
-        {"customers": 3, "total_revenue": 0.1, "avg_dependency": 0.2, "pct_satisfied": 1.0},
-        {"customers": 1, "total_revenue": 0.2, "avg_dependency": 0.8, "pct_satisfied": 0.5},
+    # One year's profile of a shop with 4,334 customers: revenue, dependency and satisfaction per segment.
+    figures = [
+        (5846872.22, 0.35, 0.60),
+        (1767266.81, 0.19, 0.70),
+        (185939.58, 0.42, 0.33),
+        (56039.43, 0.96, 0.09),
+        (72777.00, 0.33, 0.64),
+        (216310.09, 0.18, 0.63),
+        (228270.21, 0.14, 0.42),
+        (394277.31, 0.13, 0.10),
     ]
-    rows = customers(spark, "monetary", *[(1,)] * 4)
-    assert playbook.executive_kpis(rows, frame(spark, profile, schemas.PROFILE)).first() == (4, 0.3, 0.5, 75)
+    profile = spark.createDataFrame(figures, ["total_revenue", "avg_dependency", "pct_satisfied"])
+    kpis = playbook.executive_kpis(spark.range(4334), profile).first()
+    assert tuple(kpis) == (4334, 8767752.65, pytest.approx(0.3375), pytest.approx(43.875))
 
 
 @pytest.fixture(scope="module")

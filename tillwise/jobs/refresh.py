@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
-from tillwise.functions.times import quarter_start
 from tillwise.jobs.layout import OutputFolder
 from tillwise.operators import ledger
 from tillwise.operators.cleaning import clean_lines
@@ -18,19 +16,13 @@ from tillwise.operators.features import score_activity
 from tillwise.operators.joins import prefilter
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources import files
+from tillwise.sources.arrivals import laid_out
 from tillwise.sources.batches import AppendTable
 from tillwise.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 
-def quarterly_batches(lines: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The name and the lines of each calendar quarter of ``loaded_on``, oldest first."""
-    for (start,) in sorted(lines.select(quarter_start("loaded_on")).distinct().collect()):
-        in_quarter = (F.col("loaded_on") >= start) & (F.col("loaded_on") < F.add_months(F.lit(start), 3))
-        yield f"{start.year}-Q{start.month // 3 + 1}", lines.filter(in_quarter)
-
-
 class FeatureRefresh:
     """Stored customer totals into which named batches of lines are merged, each exactly once.
 
@@ -73,6 +65,18 @@ class FeatureRefresh:
         log.info("Applied batch %s", name)
         return True
 
+    def backfill(self, lines: DataFrame) -> None:
+        """Apply a stored table as one batch per calendar quarter of ``loaded_on``, oldest first.
+
+        Batches are named like ``2011-Q4``. Like any batch a quarter is applied once, so it must be whole.
+        """
+        needed = lines.drop("description", "country")
+        with laid_out(needed, F.expr("concat(year(loaded_on), '-Q', quarter(loaded_on))")) as folder:
+            for entry in files.list_names(self.spark, folder):
+                if entry.startswith("delivery="):
+                    batch = self.spark.read.schema(needed.schema).parquet(f"{folder}/{entry}")
+                    self.apply(entry.removeprefix("delivery="), batch)
+
     def publish(self) -> DataFrame:
         """Rescore all customers from their totals, and replace the table ``current_features``."""
         features = score_activity(self.totals(), self.policy).selectExpr(*schemas.FEATURES, "last_loaded_on")

@@ -20,19 +20,25 @@ def expected_visits(fitted: DataFrame, horizon: int) -> DataFrame:
     That is the sum over k of the chances that a customer would buy more than k times, and does not
     leave after any of the first k. It is worked out once per distinct number of repeats and age.
     """
-    shape, odds = "(r + repeats)", f"({horizon} / (alpha + age_days))"
-    never = f"pow(1 + {odds}, -{shape})"
+    next_chance = "term.exactly * (shape + k) / (k + 1) * pace"
     series = f"""
         aggregate(
             sequence(0, {horizon - 1}),
-            struct({never} AS exactly, 1 - {never} AS more, 1D AS stays, 0D AS total),
-            (so_far, k) -> struct(
-                so_far.exactly * ({shape} + k) / (k + 1) * {odds} / (1 + {odds}) AS exactly,
-                so_far.more - so_far.exactly * ({shape} + k) / (k + 1) * {odds} / (1 + {odds}) AS more,
-                so_far.stays * (b + repeats + k) / (a + b + repeats + k) AS stays,
-                so_far.total + greatest(so_far.more, 0) * so_far.stays AS total),
-            so_far -> so_far.total)"""
-    kinds = fitted.select("repeats", "age_days", *PARAMETERS).distinct()
+            struct(pow(1 - pace, shape) AS exactly, 1 - pow(1 - pace, shape) AS more, 1D AS stays, 0D AS total),
+            (term, k) -> struct(
+                {next_chance} AS exactly,
+                term.more - {next_chance} AS more,
+                term.stays * (loyalty + k) / (a + loyalty + k) AS stays,
+                term.total + greatest(term.more, 0) * term.stays AS total),
+            term -> term.total)"""
+    kinds = (
+        fitted.select("repeats", "age_days", *PARAMETERS)
+        .distinct()
+        .repartition(fitted.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr(
+            "*", "r + repeats AS shape", f"{horizon} / (alpha + age_days + {horizon}) AS pace", "b + repeats AS loyalty"
+        )
+    )
     if_alive = materialize(kinds.selectExpr("repeats", "age_days", f"{series} AS if_alive"), "visits-if-alive")
     return fitted.join(if_alive, ["repeats", "age_days"]).selectExpr("*", "p_alive * if_alive AS expected_visits")
 

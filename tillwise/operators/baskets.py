@@ -153,8 +153,9 @@ def pairs_reaching(baskets: Baskets, bar: Column) -> DataFrame:
     ``bar`` may refer to the first code's number of ``baskets``. The result has that column too, and
     the second code's as ``other_baskets``.
     """
-    pairs = _partners(baskets, _small_counts(baskets), baskets.codes.withColumn("bar", bar))
-    return _with_basket_counts(pairs.filter("stock_code < other_code"), baskets)
+    in_order = "stock_code < other_code"
+    pairs = _partners(baskets, _small_counts(baskets).filter(in_order), baskets.codes.withColumn("bar", bar))
+    return _with_basket_counts(pairs.filter(in_order), baskets)
 
 
 def complementary_products(sales: DataFrame, picks: int = 3) -> DataFrame:

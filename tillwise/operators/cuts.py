@@ -6,7 +6,7 @@ known, a score is a few comparisons and the customer table is not shuffled at al
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import selection
 from tillwise.operators.joins import join_null_safe
 from tillwise.operators.ranking import sort_key, with_running
-from tillwise.operators.selection import Order, coarse_bin, select_keys, sql_number
+from tillwise.operators.selection import Key, Order, coarse_bin, select_keys, sql_number
 from tillwise.sources.scratch import materialize
 
 
@@ -72,21 +72,23 @@ class Cuts:
     def band(self) -> Column:
         """1 plus the number of cuts that the row sorts after. Equal values may differ in band."""
         value, tie_breaker = self.order
-        return self._count(f"{value} > {{cut}}.k0 OR {value} = {{cut}}.k0 AND {tie_breaker} > {{cut}}.k1")
+        return self._one_plus_count(
+            lambda cut: f"{value} > {cut}.k0 OR ({value} = {cut}.k0 AND {tie_breaker} > {cut}.k1)"
+        )
 
     def value_band(self) -> Column:
         """1 plus the number of cuts below the row's value. Equal values share a band."""
-        return self._count(f"{self.order[0]} > {{cut}}.k0")
+        return self._one_plus_count(lambda cut: f"{self.order[0]} > {cut}.k0")
 
-    def literal(self, n: int, keys: Sequence[tuple]) -> Column:
+    def literal(self, n: int, keys: Sequence[Key]) -> Column:
         """The column that carries these keys, one per point; none if no row is ranked."""
         found = [sort_key([sql_number(part) for part in key]) for key in keys]
         unknown = [sort_key(["bigint(NULL)", "bigint(NULL)"])] * len(self.points)
         return F.expr(f"struct({n}L AS n, array({', '.join(found or unknown)}) AS keys)")
 
-    def _count(self, test: str) -> Column:
-        tests = [test.format(cut=f"{self.name}.keys[{point}]") for point in range(len(self.points))]
-        return F.expr(" + ".join(["1", *[f"int({passed})" for passed in tests]]))
+    def _one_plus_count(self, is_past: Callable[[str], str]) -> Column:
+        tests = [is_past(f"{self.name}.keys[{point}]") for point in range(len(self.points))]
+        return F.expr(" + ".join(["1", *[f"int({test})" for test in tests]]))
 
 
 def quintile_cuts(name: str, order: Order) -> Cuts:

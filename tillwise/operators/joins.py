@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+MAX_SALTS = 1024
 _HASH_ROW_BYTES = 16
-MAX_SALTS = 2048
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

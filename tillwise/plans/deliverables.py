@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.jobs import preparation, publishing, retention
 from tillwise.jobs.full_run import run_stages
 from tillwise.jobs.layout import OutputFolder
-from tillwise.jobs.refresh import FeatureRefresh, quarterly_batches
+from tillwise.jobs.refresh import FeatureRefresh
 from tillwise.operators.features import customer_features
 from tillwise.plans import inputs
 from tillwise.sources.saved import write_features
@@ -62,6 +62,5 @@ def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge each quarter's arrivals into the stored totals, once, and publish the rescored features."""
     refresh = FeatureRefresh(spark, OutputFolder.at(spark, output_dir))
-    for name, batch in quarterly_batches(inputs.lines(spark, data_dir)):
-        refresh.apply(name, batch)
+    refresh.backfill(inputs.lines(spark, data_dir))
     return refresh.publish()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,12 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.literals import constants
-from tillwise.sources.scratch import scratch_path
+from tillwise.sources.arrivals import laid_out
 from tillwise.streaming.runner import arriving
 
-# Smaller files let a batch use all cores, although few of the table's partitions hold its days.
-ROWS_PER_FILE = 250_000
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,11 +40,9 @@ def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], batches:
     """
     spark = feeds[0].rows.sparkSession
     period_of = _period_of_arrival(feeds, batches)
-    landings = {scratch_path(spark, "landing"): feed for feed in feeds}
-    for landing, feed in landings.items():
-        writer = feed.rows.withColumn("period", period_of(feed.arrival)).write.partitionBy("period")
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(landing)
-    for batch in range(batches):
-        so_far = "period={" + ",".join(map(str, range(batch + 1))) + "}"
-        streams = [arriving(spark, f"{landing}/{so_far}", dict(feed.rows.dtypes)) for landing, feed in landings.items()]
-        start(*streams).awaitTermination()
+    with ExitStack() as stack:
+        landings = {stack.enter_context(laid_out(feed.rows, period_of(feed.arrival))): feed.rows for feed in feeds}
+        for batch in range(batches):
+            so_far = "delivery={" + ",".join(map(str, range(batch + 1))) + "}"
+            streams = [arriving(spark, f"{folder}/{so_far}", dict(rows.dtypes)) for folder, rows in landings.items()]
+            start(*streams).awaitTermination()

@@ -164,3 +164,12 @@ def test_the_command_line_saves_a_result_and_answers_sql(spark, awkward_dir, tmp
     assert_same_rows(result, sql_rows(awkward_dir, "cleaning_audit"))
     assert cli.main(["sql", awkward_dir, "SELECT DISTINCT segment FROM v_rfm JOIN rfm_base USING (customer_id)"]) == 0
     assert "Champions" in capsys.readouterr().out
+
+
+def test_the_command_line_lists_queries_and_never_reads_a_batch_twice(spark, awkward_dir, tmp_path, capsys):
+    assert cli.main(["list"]) == 0
+    assert "customer_features" in capsys.readouterr().out
+    for lines in (tables.table_path(awkward_dir, "invoice_lines"), str(tmp_path / "long gone")):
+        assert cli.main(["refresh", "day one", lines, str(tmp_path)]) == 0
+    published = spark.read.parquet(str(tmp_path / "current_features"))
+    assert_same_rows(published, sql_rows(awkward_dir, "incremental_feature_refresh"))

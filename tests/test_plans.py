@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, sql_rows
 from tillwise import customer_features
-from tillwise.operators import joins, ranking, selection
+from tillwise.operators import joins, orders, ranking, selection
 from tillwise.plans import customers, dashboards, deliverables, inputs, lifecycle, merchandising, retention, streams
 from tillwise.sources import files, scratch
 
@@ -45,6 +45,11 @@ def test_every_window_works_within_or_on_slices(spark, sample_dir, plan_of, quer
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_first_orders_are_picked_before_the_shuffle(spark, plan_of):
+    placed = spark.range(100).selectExpr("id % 3 AS customer_id", "id AS order_time")
+    assert re.search(r"row_number\(\), 10, Partial", plan_of(orders.first_order_times(placed, 10)))
+
+
 @pytest.fixture
 def as_if_huge(spark, monkeypatch):
     """A session and limits under which small data takes the paths meant for large data."""

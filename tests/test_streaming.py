@@ -14,7 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import arrow_table, day, event, frame, line, stored_rows
 from tillwise import schemas
+from tillwise.operators.features import score_activity
 from tillwise.sources import batches
+from tillwise.sources.scratch import materialize
+from tillwise.sources.tables import read_table
 from tillwise.streaming.conversions import CampaignConversions
 from tillwise.streaming.daily_revenue import DailyRevenue
 from tillwise.streaming.routing import LineRouter
@@ -77,6 +80,21 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(job.result(), sql_rows(awkward_dir, statement))
 
 
+def test_totals_of_a_query_that_keeps_running_can_be_scored(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    landing = str(tmp_path / "landing")
+    read_table(spark, awkward_dir, "invoice_lines").repartition(4).write.parquet(landing)
+    job = RunningTotals(spark, str(tmp_path / "out"))
+    query = job.start(arriving(spark, landing, schemas.INVOICE_LINES, files_per_batch=1), every="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.totals.log.batches() == [0, 1, 2, 3]
+    features = score_activity(materialize(job.totals.read(), "totals")).select(*schemas.FEATURES)
+    assert_same_rows(features, sql_rows(awkward_dir, "customer_features"))
+
+
 def test_an_idle_customer_is_alerted_and_a_late_sale_withdraws_the_alert(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, SilenceAlerts)
 

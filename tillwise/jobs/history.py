@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.jobs.layout import OutputFolder
-from tillwise.operators.movement import merge_runs, quarterly_segments, run_cutoff
+from tillwise.operators.movement import merge_runs, quarterly_segments
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources.batches import AppendTable
 
@@ -41,10 +41,10 @@ class SegmentHistory:
         its quarter may have been unfinished; earlier ones stand. Repeating an update changes nothing.
         """
         since = self.latest_run()
-        until = sales.select(run_cutoff("max(invoice_date)")).collect()[0][0]
-        if until is not None and (since is None or until >= since):
-            settled = self.read().filter(F.col("valid_from") < F.lit(since))
-            merged = merge_runs(settled, quarterly_segments(sales, since, self.policy))
+        runs = quarterly_segments(sales, since, self.policy)
+        until = runs.selectExpr("max(cutoff)").collect()[0][0]
+        if until is not None:
+            merged = merge_runs(self.read().filter(F.col("valid_from") < F.lit(since)), runs)
             version = max(self._versions.batches(), default=-1) + 1
             self._versions.write(merged.withColumn("latest_run", F.lit(until)), version)
         return self.read()

@@ -41,17 +41,20 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each message with its outcome, and with what its customer had bought up to its time."""
-    mailed = messages.selectExpr("customer_id", "message_time AS at", "arm", "int(converted) AS converted")
+    mailed = messages.withColumnRenamed("message_time", "at").drop("campaign", "opened")
     timeline = mailed.unionByName(purchases.withColumnRenamed("invoice_date", "at"), allowMissingColumns=True)
     history = with_running(
         materialize(timeline, "uplift-timeline"),
         by=["customer_id"],
-        order=["at", "arm"],
+        order=["at", "message_id"],
         sums={"purchases": "int(arm IS NULL)", "spend": "coalesce(revenue, 0)"},
         highest_before={"last_purchase": "if(arm IS NULL, at, NULL)"},
     )
     examples = _with_features(history.filter("arm IS NOT NULL")).selectExpr(
-        "arm", "converted", *FEATURES, f"pmod(xxhash64(customer_id), {TEST_ONE_IN}) = 0 AS for_testing"
+        "arm",
+        "int(converted) AS converted",
+        *FEATURES,
+        f"pmod(xxhash64(customer_id), {TEST_ONE_IN}) = 0 AS for_testing",
     )
     return materialize(examples, "uplift-examples")
 

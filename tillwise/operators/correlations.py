@@ -74,7 +74,7 @@ def _pearson(features: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def spend_correlations(features: DataFrame, columns: Sequence[str] = BEHAVIOUR) -> DataFrame:
     """Pearson and exact Spearman correlation of each column with ``monetary``; null for a constant."""
-    stored = materialize(features.select("monetary", *columns), "behaviour")
+    stored = materialize(features.select("customer_id", "monetary", *columns), "behaviour")
     return (
         literal_table(features.sparkSession, [(name,) for name in columns], {"feature": "string"})
         .join(_pearson(stored, columns), "feature", "left")

@@ -37,7 +37,8 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Inner-join stored rows to a table with one row per ``key``, spreading the rows of hot keys.
 
     One pass without a shuffle finds every key that would fill half a shuffle partition by itself.
-    Only these keys' table rows are copied, once per salt.
+    Only these keys' table rows are copied, once per salt. A row's salt comes from all its columns, so
+    they should tell it from the other rows of its key.
     """
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     is_hot = F.col(key).isin(rows.stat.freqItems([key], support=0.5 / salts).collect()[0][0])

@@ -18,14 +18,14 @@ from tillwise.policy import DEFAULT_POLICY, SEGMENTS, Policy
 from tillwise.sources.scratch import materialize
 
 
-def run_cutoff(time: str) -> Column:
+def _run_cutoff(time: str) -> Column:
     """The cutoff of the quarterly run that first sees a time: the first day of the next quarter."""
     return F.add_months(quarter_start(time), 3)
 
 
 def _quarterly_totals(sales: DataFrame) -> DataFrame:
     """Each customer's totals as of the ``cutoff`` that ends every quarter in which they bought."""
-    dated = sales.filter("invoice_date IS NOT NULL").withColumn("cutoff", run_cutoff("invoice_date"))
+    dated = sales.filter("invoice_date IS NOT NULL").withColumn("cutoff", _run_cutoff("invoice_date"))
     # An invoice whose lines straddle two quarters is an order of the first.
     orders = dated.groupBy("customer_id", "invoice_no").agg(F.expr("min(cutoff) AS cutoff"))
     changes = (

@@ -17,18 +17,17 @@ from tillwise.operators.totals import snapshot_date
 from tillwise.sources.scratch import materialize
 
 
-def _dated_orders(sales: DataFrame, with_value: bool = True) -> DataFrame:
-    """A stored table with a row per customer and invoice number, timed by its earliest sale."""
-    orders = (
+def _dated_orders(sales: DataFrame) -> DataFrame:
+    """One row per customer and invoice number, timed by its earliest sale."""
+    return (
         sales.filter("invoice_no IS NOT NULL")
         .groupBy("customer_id", "invoice_no")
         .agg(F.expr("min(invoice_date) AS order_time"), money_sum("revenue").alias("order_value"))
         .filter("order_time IS NOT NULL")
     )
-    return materialize(orders if with_value else orders.select("customer_id", "order_time"), "orders")
 
 
-def _first_order_times(orders: DataFrame, count: int) -> DataFrame:
+def first_order_times(orders: DataFrame, count: int) -> DataFrame:
     """Per customer, ``first_times``: the times of their first ``count`` orders, or of all if fewer.
 
     Spark applies such a limit within each partition before the shuffle, so a large account is safe.
@@ -44,7 +43,7 @@ def _first_order_times(orders: DataFrame, count: int) -> DataFrame:
 def customer_orders(sales: DataFrame) -> DataFrame:
     """Roll sales up to dated orders, numbered per customer, with the gap and the spend so far."""
     return with_running(
-        _dated_orders(sales),
+        materialize(_dated_orders(sales), "orders"),
         by=["customer_id"],
         order=["order_time", "invoice_no"],
         sums={"order_no": "1", "running_value": "order_value"},
@@ -66,8 +65,8 @@ def repeat_purchase_kpis(sales: DataFrame, windows: Sequence[int] = (30, 90)) ->
     Retention within a window of days counts only customers whose first order came at least that long
     before the latest order of all.
     """
-    orders = _dated_orders(sales, with_value=False)
-    beginnings = _first_order_times(orders, 3).select(
+    orders = materialize(_dated_orders(sales).drop("order_value"), "orders")
+    beginnings = first_order_times(orders, 3).select(
         "customer_id",
         F.date_format(month_start("first_times[0]"), "yyyy-MM").alias("cohort_month"),
         F.expr("first_times[0] AS first_time"),
@@ -163,8 +162,8 @@ def lifecycle_triggers(
         **{f"anniversary_{months}": f"first_times[0] + INTERVAL '{months}' MONTH" for months in anniversary_months},
         "tenth_order": "get(first_times, 9)",
     }
-    orders = _dated_orders(sales, with_value=False)
-    schedules = _first_order_times(orders, 10).selectExpr(
+    orders = materialize(_dated_orders(sales).drop("order_value"), "orders")
+    schedules = first_order_times(orders, 10).selectExpr(
         "customer_id", *[f"{due_at} AS {trigger}" for trigger, due_at in due_times.items()]
     )
     entries = ", ".join(

@@ -28,7 +28,7 @@ class RawCell(str):
 
 
 def workbook(sheets: dict[str, list[list]], shared: bool = True, restyle: Callable[[str], str] = str) -> bytes:
-    """An XLSX file. ``None`` is an absent cell, and ``restyle`` may rewrite each sheet's XML."""
+    """An XLSX file. ``None`` is an absent cell, and ``restyle`` may rewrite the XML of book and sheets."""
     strings = []
 
     def cell(address: str, value: object) -> str:
@@ -58,7 +58,7 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True, restyle: Callab
             links += f'<Relationship Id="text" Type="{_LINKS}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
             archive.writestr("xl/sharedStrings.xml", f'<sst xmlns="{_MAIN}">{"".join(strings)}</sst>')
         book = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>'
-        archive.writestr("xl/workbook.xml", book)
+        archive.writestr("xl/workbook.xml", restyle(book))
         archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
     return content.getvalue()
 

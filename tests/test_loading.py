@@ -199,6 +199,14 @@ def test_a_large_workbook_is_decoded_in_shares(spark, monkeypatch, restyle):
     assert column_by(load.quarantine, "file_name", "reason") == {"damaged": "unreadable"}
 
 
+def test_a_workbook_may_count_its_days_from_1904(spark):
+    def in_1904_system(xml):
+        return xml.replace("<sheets>", '<workbookPr date1904="1"/><sheets>').replace("40544.5", "39082.5")
+
+    load = load_workbooks(spark, old=workbook({"Till": [HEADER, GOOD_ROW]}, restyle=in_1904_system))
+    assert load.lines.select(*schemas.LINE).collect() == [GOOD_LINE]
+
+
 def test_kinds_of_cells(spark):
     runs = RawCell('t="inlineStr"><is><r><t>85</t></r><r><t>123A</t></r><rPh><t>ignored</t></rPh></is>')
     formula = RawCell('t="str"><f>A1</f><v>Norvale</v>')

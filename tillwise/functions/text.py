@@ -31,6 +31,7 @@ _MONTH_FIRST_TIME = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}
 # Spreadsheets count days from here. The bounds are the first and last second of years 1 to 9999.
 _SERIAL_ORIGIN = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
 _SERIAL_SECONDS = (-693_593 * 86_400, 2_958_466 * 86_400 - 1)
+_DAYS_UNTIL_1904 = 1462
 
 
 def standard_name(header: Column, aliases: Mapping[str, str] = HEADER_ALIASES) -> Column:
@@ -73,9 +74,10 @@ def parse_time(text: Column) -> Column:
     return iso.try_cast("timestamp_ntz")
 
 
-def parse_serial_time(text: Column) -> Column:
-    """A spreadsheet's count of days as a time, to the nearest second."""
-    seconds = F.round(text.try_cast("decimal(28,20)") * 86_400).cast("bigint")
+def parse_serial_time(text: Column, counts_from_1904: Column) -> Column:
+    """A spreadsheet's count of days as a time, to the nearest second, in either of its date systems."""
+    days = text.try_cast("decimal(28,20)") + F.when(counts_from_1904, _DAYS_UNTIL_1904).otherwise(0)
+    seconds = F.round(days * 86_400).cast("bigint")
     return F.when(seconds.between(*_SERIAL_SECONDS), F.expr(_SERIAL_ORIGIN) + seconds * F.expr("INTERVAL '1' SECOND"))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.session import shuffle_width
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SALTS = 1024
 _HASH_ROW_BYTES = 16
@@ -40,7 +42,7 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     Only these keys' table rows are copied, once per salt. A row's salt comes from all its columns, so
     they should tell it from the other rows of its key.
     """
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
     is_hot = F.col(key).isin(rows.stat.freqItems([key], support=0.5 / salts).collect()[0][0])
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +30,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions for a shuffle that adaptive execution cannot resize.
+
+    That is the session's setting. Left unset on one machine, Spark's default would mostly add
+    overhead, so the number of cores applies.
+    """
+    if on_one_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

@@ -14,6 +14,7 @@ from tillwise import schemas
 from tillwise.functions import text
 from tillwise.functions.labels import first_match
 from tillwise.operators.joins import broadcast_if_small
+from tillwise.session import shuffle_width
 from tillwise.sources import files, xlsx
 from tillwise.sources.records import Load, column_places, name_headers, store_load, type_fields
 from tillwise.sources.scratch import materialize
@@ -51,7 +52,7 @@ def _sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
     Decoding costs far more than moving the compressed bytes, so these are dealt out evenly first.
     """
     spark = workbooks.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
     uploads = (
         workbooks.withColumn("shares", F.expr(f"least(length(file_bytes) DIV {BYTES_PER_SHARE} + 1, {MAX_SHARES})"))
         .selectExpr("file_name", "file_bytes", "explode(sequence(0, shares - 1)) AS share", "shares")
@@ -69,16 +70,16 @@ def _sheets(rows: DataFrame) -> DataFrame:
         .agg(
             F.expr("if(bool_and(sheet_name IS NOT NULL), max(sheet_name), NULL) AS sheet_name"),
             F.expr("max(cells) AS header"),
+            F.expr("bool_or(counts_from_1904) AS counts_from_1904"),
         )
     )
     status = first_match({"unreadable": F.isnull("sheet_name"), "loaded": F.col("usable")}, otherwise="bad_header")
-    sheets = headers.select("file_name", "sheet_name", "header", status.alias("status"), *column_places())
-    return materialize(sheets, "sheets")
+    return materialize(headers.select("*", status.alias("status"), *column_places()).drop("names", "usable"), "sheets")
 
 
 def _parse_cell_time(value: Column) -> Column:
-    is_serial = F.expr("get(numeric, invoice_date_at)")
-    return F.when(is_serial, text.parse_serial_time(value)).otherwise(text.parse_time(value))
+    serial_time = text.parse_serial_time(value, F.col("counts_from_1904"))
+    return F.when(F.expr("get(numeric, invoice_date_at)"), serial_time).otherwise(text.parse_time(value))
 
 
 def _checked_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -86,6 +87,7 @@ def _checked_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     layouts = sheets.filter("status = 'loaded'").drop("sheet_name", "header", "status")
     fields = (
         rows.filter("row_no > 1")
+        .select("file_name", "row_no", "cells", "numeric")
         .join(broadcast_if_small(layouts), "file_name")
         .selectExpr("*", *[f"get(cells, {name}_at) AS {name}_text" for name in schemas.LINE])
     )

@@ -26,10 +26,11 @@ ROWS_PER_BATCH = 10_000
 SHEET_ROWS = pa.schema(
     {
         "file_name": pa.string(),
-        "sheet_name": pa.string(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
         "numeric": pa.list_(pa.bool_()),
+        "sheet_name": pa.string(),
+        "counts_from_1904": pa.bool_(),
     }
 )
 # What a cut-off, encrypted or otherwise broken archive or XML part can raise.
@@ -58,14 +59,14 @@ def _hollowed(rows: bytes) -> bytes:
 
 def _own_share(blocks: Iterable[bytes], share: int, shares: int) -> Iterator[bytes]:
     """A sheet's XML with the rows of all other shares hollowed out, which is far cheaper than parsing them."""
-    rest = b""
+    unfinished = []
     for number, block in enumerate(blocks):
         if whole_rows := _UP_TO_LAST_ROW_END.match(block):
-            rows, rest = rest + whole_rows[0], block[whole_rows.end() :]
+            rows, unfinished = b"".join([*unfinished, whole_rows[0]]), [block[whole_rows.end() :]]
             yield _hollowed(rows) if number % shares != share and _ROW_TAG.search(rows) else rows
         else:
-            rest += block
-    yield rest
+            unfinished.append(block)
+    yield from unfinished
 
 
 def _elements(blocks: Iterable[bytes], tag: str) -> Iterator[ElementTree.Element]:
@@ -155,9 +156,14 @@ def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, lis
     return name, parts[sheets[name]], shared
 
 
-def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, preferred: str) -> Iterator[tuple]:
+def _counts_from_1904(archive: zipfile.ZipFile) -> bool:
+    settings = _elements(_blocks(archive, "xl/workbook.xml"), "workbookPr")
+    return any(entry.get("date1904") in ("1", "true") for entry in settings)
+
+
+def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, preferred: str) -> Iterator[dict]:
     """A share of the data rows, then always row 1. That names the sheet only if the share could be read."""
-    sheet_name, header = None, []
+    header = []
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             name, part, shared = _open_sheet(archive, preferred)
@@ -165,11 +171,11 @@ def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, pref
                 if row_no == 1:
                     header = cells
                 else:
-                    yield file_name, None, row_no, cells, numeric
-            sheet_name = name
+                    yield {"file_name": file_name, "row_no": row_no, "cells": cells, "numeric": numeric}
+            sheet = {"cells": header, "sheet_name": name, "counts_from_1904": _counts_from_1904(archive)}
     except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
-        header = []
-    yield file_name, sheet_name, 1, header, None
+        sheet = {"cells": []}
+    yield {"file_name": file_name, "row_no": 1, **sheet}
 
 
 def decode_sheets(batches: Iterable[pa.RecordBatch], preferred: str) -> Iterator[pa.RecordBatch]:
@@ -181,4 +187,4 @@ def decode_sheets(batches: Iterable[pa.RecordBatch], preferred: str) -> Iterator
         for row in _workbook_rows(*[field.as_py() for field in upload], preferred)
     )
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*chunk, strict=True)], schema=SHEET_ROWS)
+        yield pa.RecordBatch.from_pylist(chunk, SHEET_ROWS)

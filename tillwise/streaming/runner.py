@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schemas import Schema, ddl
+from tillwise.session import SHUFFLE_PARTITIONS, shuffle_width
 from tillwise.sources.scratch import short_lived_scratch
 
 # State that never expires belongs on disk rather than on the heap.
@@ -32,9 +33,10 @@ def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves unset. A query copies them as it starts."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

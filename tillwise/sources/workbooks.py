@@ -21,7 +21,7 @@ from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table, table_path
 
 DEFAULT_SHEET = "Year 2010-2011"
-# A sheet has 2**20 rows at most, so even the largest leaves a task about 65,000.
+# Each share inflates the whole sheet, which has 2**20 rows at most, so more shares would gain little.
 BYTES_PER_SHARE = 500_000
 MAX_SHARES = 16
 
@@ -53,10 +53,11 @@ def _sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
     """
     spark = workbooks.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
+    shares = f"least(length(file_bytes) DIV {BYTES_PER_SHARE} + 1, {MAX_SHARES}, {tasks})"
     uploads = (
-        workbooks.withColumn("shares", F.expr(f"least(length(file_bytes) DIV {BYTES_PER_SHARE} + 1, {MAX_SHARES})"))
+        workbooks.withColumn("shares", F.expr(shares))
         .selectExpr("file_name", "file_bytes", "explode(sequence(0, shares - 1)) AS share", "shares")
-        .repartition(tasks, "file_name", "share")
+        .repartitionById(tasks, F.expr(f"int(pmod(hash(file_name) + share, {tasks}))"))
     )
     rows = uploads.mapInArrow(partial(xlsx.decode_sheets, preferred=sheet), from_arrow_schema(xlsx.SHEET_ROWS))
     return materialize(rows, "sheet-rows")

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, column_by, sql_rows
 from tests.support.tables import frame
-from tillwise.operators import baskets, families
+from tillwise.operators import baskets, components, families
 from tillwise.plans import merchandising
 
 
@@ -34,4 +34,4 @@ def test_long_chains_and_stars_become_components(spark):
     links = [*zip(chain, chain[1:], strict=False), *[(star[0], leaf) for leaf in star]] * 2
     table = frame(spark, [{"one": one, "other": other} for one, other in links], {"one": "string", "other": "string"})
     expected = {node: min(group) for group in (chain, star) for node in group if node != min(group)}
-    assert column_by(families.connected_components(table), "node", "root") == expected
+    assert column_by(components.connected_components(table), "node", "root") == expected

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +15,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and host that Spark assumes for it, for use by other libraries."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = _locate(spark, path)
@@ -69,11 +75,17 @@ def make_folder_until_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def make_removable_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder, and return the function that removes it again."""
+    file_system, location = _make_new_folder(spark, path)
+    return lambda: file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Create a new folder that goes away when the block ends."""
-    file_system, location = _make_new_folder(spark, path)
+    remove = make_removable_folder(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove()

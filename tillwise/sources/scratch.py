@@ -7,20 +7,23 @@ when the application ends.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.session import on_one_machine
+from tillwise.session import on_one_machine, setting
 from tillwise.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 _short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
@@ -66,9 +69,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and continue from the stored copy.
 
     Unlike a checkpoint, a Parquet table lets each later pass read only the columns it needs, and
-    tells the planner its true size.
+    tells the planner its true size. The shuffle files behind the table are freed once it is written.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    remove = files.make_removable_folder(spark, path)
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path, mode="append")
+    table = spark.read.schema(rows.schema).parquet(path)
+    _removers[table] = remove
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove spent tables that ``materialize`` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
+def supersede(spent: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Materialize ``rows``, then discard the table that they were computed from."""
+    table = materialize(rows, label)
+    discard(spent)
+    return table

@@ -6,6 +6,8 @@ Lists of lists are held flat, with *bounds*: list ``i`` is ``values[bounds[i]:bo
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +98,11 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def sha256_of(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The SHA-256 digest of each list's bytes."""
+    return pa.array([sha256(values[start:end]).digest() for start, end in pairwise(bounds.tolist())], pa.binary())
+
+
 def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
     """Cut lists into runs, as first and end, that hold ``size`` values at most or else a single list."""
     first = 0

@@ -2,17 +2,90 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.llm import corpus, lm_scoring, repeats
+from tillwise.llm import (
+    bpe,
+    corpus,
+    credentials,
+    decontamination,
+    exact_dedup,
+    jaccard,
+    kneser_ney,
+    lm_scoring,
+    quality,
+    repeats,
+    sharding,
+)
 
 HELD_OUT = "crc32(binary(string(doc_id))) % 10 = 0"
 
 
+def word_tokenizer(folder: str | None = None) -> str:
+    """The path of the standard vocabulary, in the given folder or the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.read(spark, data_dir, "documents")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text but for the case of A to Z."""
+    return exact_dedup.find_copies_within(_documents(spark, data_dir)).drop("in_history")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of well-rated ones, and whether that is low enough for its language."""
+    docs = _documents(spark, data_dir)
+    trusted = quality.trusted_sample(docs, corpus.read(spark, data_dir, "labels"))
+    return quality.classify(docs, kneser_ney.train(trusted))
+
+
+def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of equally many rows, clustered by language, source and length."""
+    docs = _documents(spark, data_dir)
+    placements = sharding.assign_shards(docs, ["lang", "source", "n_chars"], shards=8, law="rows")
+    checksums = corpus.texts(docs).selectExpr("doc_id", "crc32(binary(text)) AS text_crc32")
+    return placements.join(checksums, "doc_id").selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity between sets of four-word shingles."""
+    return jaccard.near_duplicate_groups(_documents(spark, data_dir), width=4, percent=85).drop("class_id")
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's numbers of strong findings with a digest of their spans, and the spans of all findings."""
+
+    def listed(findings: str) -> str:
+        return f"array_join(transform({findings}, found -> concat_ws(':', found.kind, found.start, found.end)), ',')"
+
+    counts = [
+        f"bigint(size(filter(findings, found -> found.kind = '{kind}'))) AS n_{kind}"
+        for kind in ("assign", "access", "hex")
+    ]
+    return credentials.find_credentials(_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        *counts,
+        f"sha2({listed('filter(findings, found -> found.strong)')}, 256) AS base_sha256",
+        f"{listed('findings')} AS spans",
+    )
+
+
+def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of the text that they decode to."""
+    return bpe.encode_with_checksums(_documents(spark, data_dir), word_tokenizer()).drop("ids")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeats of 400 bytes or more, with a digest of what is left."""
-    return repeats.remove_repeats(corpus.read(spark, data_dir, "documents"), min_length=400).selectExpr(
+    return repeats.remove_repeats(_documents(spark, data_dir), min_length=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
@@ -21,9 +94,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold 80% or more of a benchmark item's five-word shingles, once for each such item."""
+    return decontamination.find_leaks(_documents(spark, data_dir), corpus.read(spark, data_dir, "benchmark"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a trigram model of nine tenths of the corpus, and under its unigrams."""
-    docs = corpus.read(spark, data_dir, "documents")
+    docs = _documents(spark, data_dir)
     model = lm_scoring.train(docs.filter(~F.expr(HELD_OUT)))
     return lm_scoring.score(docs, model).selectExpr(
         "doc_id",

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, column_by, sql_rows
 from tests.support.tables import frame
-from tillwise.operators import baskets, components, families
+from tillwise.operators import baskets, components
 from tillwise.plans import merchandising
 
 

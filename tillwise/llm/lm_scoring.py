@@ -104,14 +104,16 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3, discount:
     if order < 2 or not 0 < discount < 1:
         raise ValueError("The order must be 2 or more, and the discount between 0 and 1")
     spark = docs.sparkSession
-    folder = files.full_uri(spark, folder or scratch_path(spark, "trie-model"))
+    folder = folder or scratch_path(spark, "trie-model")
     if files.list_names(spark, folder):
         raise FileExistsError(folder)
     blocks = word_blocks(corpus.texts(docs))
     word_shards = shard_count(blocks.groupBy().sum("n_words").first()[0] or 0, ENTRIES_PER_SHARD)
-    with files.temporary_folder(spark, files.full_uri(spark, scratch_path(spark, "word-counts"))) as counted:
+    with files.temporary_folder(spark, scratch_path(spark, "word-counts")) as draft:
+        counted = files.full_uri(spark, draft)
         tokens, words = count_words(blocks, counted, word_shards)
-        model = TrieModel(folder, order, discount, word_shards, shard_count(tokens, ENTRIES_PER_SHARD), tokens, words)
+        trie_shards = shard_count(tokens, ENTRIES_PER_SHARD)
+        model = TrieModel(files.full_uri(spark, folder), order, discount, word_shards, trie_shards, tokens, words)
         blocks = with_word_facts(blocks, counted, word_shards)
         windows = blocks.mapInArrow(partial(_deal_windows, model=model, with_counts=True), PACKETS)
         followers = for_each_shard(windows, model.trie_shards, partial(_write_trie, model=model), PACKETS)

@@ -65,14 +65,6 @@ def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(bounds_of(values)[bounds])
 
 
-def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of ``wanted`` are in the sorted array ``known``, and the places of those that are."""
-    places = np.searchsorted(known, wanted)
-    found = places < len(known)
-    found[found] = known[places[found]] == wanted[found]
-    return found, places[found]
-
-
 def eight_bytes_at(padded: bytes | np.ndarray) -> np.ndarray:
     """A view whose element ``i`` is the little-endian number in bytes ``i`` to ``i + 7``."""
     return np.ndarray(memoryview(padded).nbytes - 7, "<u8", padded, strides=(1,))

@@ -139,7 +139,7 @@ def _score_block(row: pa.Table, answers: pa.Table, model: TrieModel) -> pa.Table
     counts, backoffs = (fact[block.entries] for fact in block.facts)
     base = probability = (counts + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.words + 1))
     for lag in range(model.order - 1):
-        shares, next_backoffs = np.roll(codes[2 * lag : 2 * lag + 2, block.window_of_token], lag, axis=1)
+        shares, next_backoffs = (np.roll(code[block.window_of_token], lag) for code in codes[2 * lag : 2 * lag + 2])
         probability = PROBABILITIES[shares] + PROBABILITIES[np.roll(backoffs, 1)] * probability
         backoffs = next_backoffs
     return pa.table(

@@ -15,7 +15,7 @@ from itertools import batched
 
 import numpy as np
 
-from tillwise.llm.arrays import bounds_of, changes
+from tillwise.llm.arrays import bounds_of, changes, run_bounds
 from tillwise.llm.elias_fano import AscendingSequence, encode_ascending
 
 # Probabilities are stored in one byte, as multiples of this step in -log10. The last code is zero.
@@ -23,6 +23,9 @@ LOG_STEP = 0.05
 CERTAIN, IMPOSSIBLE = 0, 255
 PROBABILITIES = np.append(10 ** (-LOG_STEP * np.arange(IMPOSSIBLE)), 0.0)
 
+# Few enough for the arrays of a search to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 1 << 15
+
 
 def quantise(probabilities: np.ndarray) -> np.ndarray:
     """The codes of the nearest ``PROBABILITIES`` to positive ones."""
@@ -88,20 +91,28 @@ class Trie:
         ]
 
     def look_up(self, windows: Sequence[np.ndarray]) -> list[np.ndarray]:
-        """The codes of share and back-off weight for each window's first two words, first three, and so on.
-
-        Neighbouring windows that begin alike are searched once, so sorted ones are fastest.
-        """
+        """The codes of share and back-off weight for each window's first two words, first three, and so on."""
+        rows, numbers = distinct_windows(windows)
+        parts = np.array_split(rows, len(rows) // _WINDOWS_AT_ONCE + 1)
+        codes = [self._walk([column[part] for column in windows]) for part in parts]
+        return [np.concatenate(pieces)[numbers] for pieces in zip(*codes, strict=True)]
+
+    def _walk(self, windows: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """Follow sorted windows down the levels, opening each context and searching each child only once."""
         size = len(windows[0])
         rows, nodes = np.arange(size), np.zeros(size, np.int64)
         codes = []
         for column, (pointers, ids, shares, backoffs) in zip(windows, self._levels, strict=True):
             fresh = changes(nodes) | changes(column[rows])
-            contexts, wanted = nodes[fresh], column[rows[fresh]]
-            places, equal = ids.successor(ids.at(pointers.at(contexts)) + wanted)
-            found = equal & (wanted > 0) & (places <= pointers.at(contexts + 1))
+            searches = np.flatnonzero(fresh)
+            contexts, wanted = nodes[searches], column[rows[searches]]
+            siblings = run_bounds(contexts)
+            parents, counts = contexts[siblings[:-1]], np.diff(siblings)
+            places, equal = ids.successor(ids.at(pointers.at(parents)).repeat(counts) + wanted)
+            found = equal & (wanted > 0) & (places <= pointers.at(parents + 1).repeat(counts))
             search = np.cumsum(fresh) - 1
-            rows, nodes = rows[found[search]], places[search[found[search]]] - 1
+            onward = np.flatnonzero(found[search])
+            rows, nodes = rows[onward], places[search[onward]] - 1
             for stored, absent in ((shares, IMPOSSIBLE), (backoffs, CERTAIN)):
                 codes.append(np.full(size, absent, np.uint8))
                 if len(stored):

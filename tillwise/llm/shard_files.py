@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import Protocol
 from uuid import uuid4
 
@@ -12,12 +13,14 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tillwise.llm.arrays import list_array
+from tillwise.llm.arrays import bounds_of, list_array, run_bounds, slices
 from tillwise.llm.packets import PACKETS, opened, pack, packet_rows
 
+_QUESTION_BYTES = 6 << 20
+
 
 class Shard(Protocol):
-    """What answers a packet of questions with columns of answers."""
+    """What answers columns of questions with columns of answers, entry for entry."""
 
     def look_up(self, columns: Sequence[np.ndarray], /) -> Sequence[np.ndarray]: ...
 
@@ -52,14 +55,16 @@ def for_each_shard(
 def _answer(
     batches: Iterable[pa.RecordBatch], folder: str, reader: Callable[[list[np.ndarray]], Shard]
 ) -> Iterator[pa.RecordBatch]:
-    current, shard = None, None
-    for batch in batches:
-        targets, answers = batch["target"].to_pylist(), []
-        for target, columns in zip(targets, opened(batch), strict=True):
-            if target != current:
-                current, shard = target, reader(open_shard(folder, target))
-            answers.append(pack(*shard.look_up(columns)))
-        yield packet_rows(batch["source"].to_pylist(), targets, answers)
+    """Answer the packets to one shard together, since they ask much the same."""
+    for batch in slices(batches, _QUESTION_BYTES, "packet"):
+        targets = batch["target"].to_numpy()
+        for first, end in pairwise(run_bounds(targets).tolist()):
+            questions = list(opened(batch[first:end]))
+            bounds = bounds_of(np.array([len(columns[0]) for columns in questions]))
+            questions = [np.concatenate(column) for column in zip(*questions, strict=True)]
+            answers = reader(open_shard(folder, targets[first])).look_up(questions)
+            packets = [pack(*[column[start:stop] for column in answers]) for start, stop in pairwise(bounds)]
+            yield packet_rows(batch["source"][first:end].to_pylist(), targets[first:end].tolist(), packets)
 
 
 def ask(questions: DataFrame, folder: str, reader: Callable[[list[np.ndarray]], Shard]) -> DataFrame:

@@ -10,17 +10,18 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import find, slices
+from tillwise.llm.arrays import slices
 from tillwise.llm.packets import PACKETS, deal, gather, opened, pack, unpack
 from tillwise.llm.shard_files import ask, for_each_shard, save_shard
 from tillwise.llm.words import tokens
 from tillwise.sources.scratch import materialize, supersede
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 12 << 20
 
 
 def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,13 +87,13 @@ class _WordShard:
 
     def look_up(self, columns: Sequence[np.ndarray]) -> list[np.ndarray]:
         words, entries = columns
-        found, places = find(self._words, words)
-        return [entries[found], *[fact[places] for fact in self._facts]]
+        places = pd.Index(self._words).get_indexer(words)
+        return [entries, *[np.append(fact, 0)[places] for fact in self._facts]]
 
 
 def _attach_facts(block: pa.Table, answers: pa.Table) -> pa.Table:
     entries, *known = map(np.concatenate, zip(*opened(answers), strict=True))
-    facts = np.zeros((len(known), block["n_words"][0].as_py()), np.int64)
+    facts = np.empty((len(known), len(entries)), np.int64)
     facts[:, entries] = known
     return pa.table({"block": block["block"], "body": block["body"], "facts": [pack(*facts)]})
 
@@ -100,5 +101,5 @@ def _attach_facts(block: pa.Table, answers: pa.Table) -> pa.Table:
 def with_word_facts(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
     """Replace stored blocks by ones whose ``facts`` hold the vocabulary's columns per entry, or 0 if unknown."""
     answers = ask(_word_packets(blocks, shards, with_counts=False), folder, _WordShard)
-    paired = blocks.drop("words").groupBy("block").cogroup(answers.groupBy("target"))
+    paired = blocks.select("block", "body").groupBy("block").cogroup(answers.groupBy("target"))
     return supersede(blocks, paired.applyInArrow(_attach_facts, "block long, body binary, facts binary"), "id-blocks")

@@ -142,11 +142,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100")
     docs = corpus.texts(docs)
-    digest = F.expr("if(length(tokens) > 0, unhex(sha2(concat(binary(string(size) || ':'), tokens), 256)), NULL)")
+    # A set with a shingle of its own equals no other, so its id becomes part of its digest.
+    identity = "concat(tokens, binary(if(length(tokens) < 8 * size, format_string('%21d', doc_id), '')))"
+    digest = F.expr(f"if(length(tokens) > 0, unhex(sha2({identity}, 256)), NULL)")
     sets = materialize(ordered_sets(docs, width, percent).withColumn("digest", digest), "shingle-sets")
     candidates = sets.filter("digest IS NOT NULL")
     firsts = candidates.groupBy("digest").agg(F.expr("min(doc_id) AS class_id"))
-    classes = materialize(salted_join(candidates.select("doc_id", "digest"), firsts, "digest").drop("digest"), "classes")
+    classes = salted_join(candidates.select("doc_id", "digest"), firsts, "digest")
+    classes = materialize(classes.drop("digest"), "classes")
     distinct = materialize(corpus.only(candidates.drop("digest"), classes.filter("doc_id = class_id")), "distinct-sets")
     groups = _groups_of(distinct, percent)
 

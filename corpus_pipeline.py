@@ -19,7 +19,7 @@ def _dropping(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the tenth of each language that a model of well-rated documents finds most surprising."""
+    """Drop the documents that a model of well-rated ones finds far more surprising than most of their language."""
     model = kneser_ney.train(quality.trusted_sample(docs, corpus.read(spark, sf_dir, "labels")))
     return _dropping(docs, quality.classify(docs, model).filter("NOT kept"))
 

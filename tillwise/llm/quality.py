@@ -20,17 +20,19 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     return corpus.only(docs, materialize(drawn, "trusted-ids"))
 
 
-def classify(docs: DataFrame, model: KneserNey, keep_percent: int = 90) -> DataFrame:
+def classify(docs: DataFrame, model: KneserNey, percentile: int = 75, margin: float = 3.0) -> DataFrame:
     """Each document's ``perplexity``, the ``threshold`` of its ``lang``, and whether it is ``kept``.
 
-    The threshold is the first perplexity at or above the exact ``keep_percent`` percentile of all
-    documents in the language. Ties with it are kept, and so is every document of a tiny language.
-    A null language is one of its own, and a null text counts as empty. Rows without an id are left
-    out, and a repeated id counts once.
+    The threshold is ``margin`` times an exact percentile of all perplexities in the language. A margin
+    of 1 rejects a fixed share, however clean the corpus is; the default rejects only what stands out.
+
+    The percentile is the first value at or above it, and ties with the threshold are kept. A null
+    language is one of its own, and a null text counts as empty. Rows without an id are left out, and
+    a repeated id counts once.
     """
     languages = corpus.texts(docs, "lang").select("doc_id", "lang")
     scores = materialize(languages.join(perplexity(docs, model), "doc_id"), "perplexities")
-    cuts = Cuts("cuts", ("perplexity", "doc_id"), (Percentile(keep_percent, above=True),))
-    return with_cuts(scores, [cuts], by=["lang"]).selectExpr(
-        *scores.columns, f"{cuts.value(0)} AS threshold", f"perplexity <= {cuts.value(0)} AS kept"
-    )
+    cuts = Cuts("cuts", ("perplexity", "doc_id"), (Percentile(percentile, above=True),))
+    threshold = (margin * F.expr(cuts.value(0))).alias("threshold")
+    judged = with_cuts(scores, [cuts], by=["lang"]).select(*scores.columns, threshold)
+    return judged.withColumn("kept", F.expr("perplexity <= threshold"))

@@ -45,6 +45,8 @@ def data_folder(tmp_path_factory):
     def locate(name: str) -> str:
         if name in shops.SHOPS:
             return write_folder(tmp_path_factory.mktemp(name), **shops.SHOPS[name]())
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
         return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
     return locate

@@ -43,6 +43,11 @@ def month_start(time: str) -> Column:
     return F.expr(f"trunc(CAST({time} AS DATE), 'MONTH')")
 
 
+def month_label(time: str) -> Column:
+    """The time's month as ``2011-03``."""
+    return F.date_format(month_start(time), "yyyy-MM")
+
+
 def quarter_start(time: str) -> Column:
     """The first day of the time's calendar quarter."""
     return F.expr(f"trunc(CAST({time} AS DATE), 'QUARTER')")

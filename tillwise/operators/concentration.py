@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillwise.functions.exact import ratio
 from tillwise.operators.ranking import with_running
+from tillwise.sources.scratch import materialize
 
 
 def _from_the_top(customers: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def pareto_with_ties(customers: DataFrame) -> DataFrame:
     members = customers.selectExpr("monetary", "customer_id", "1 AS heads", "CAST(0 AS DECIMAL(38, 4)) AS spend")
     markers = customers.groupBy("monetary").count().selectExpr("monetary", "NULL", "0", "monetary * count")
     curve = with_running(
-        members.union(markers),
+        materialize(members.union(markers), "spend-with-markers"),
         order=["-monetary", "heads", "customer_id"],
         sums={"rank_no": "heads", "cum_revenue": "spend"},
         totals={"all_customers": "heads", "total_revenue": "spend"},

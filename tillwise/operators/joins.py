@@ -8,45 +8,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.session import shuffle_width
+from tillwise.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 MAX_SALTS = 1024
 _HASH_ROW_BYTES = 16
 
 
+def _is_small(table: DataFrame) -> bool:
+    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for broadcast if its size, measured as text, allows that.
 
     A larger one is joined by shuffle, where adaptive execution splits the partitions of hot keys.
     """
-    size = table.selectExpr("sum(octet_length(to_json(struct(*))))").collect()[0][0]
-    return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Shed rows that match none of ``keys`` during the scan, if the keys' hashes fit in a broadcast.
+    """Shed rows that match none of ``keys``: during the scan if the distinct keys fit in a broadcast, else by shuffle.
 
-    This only saves work, so callers must be right if other rows pass too. The rows of one key always
-    pass or go together.
+    Keys are compared by hash, so callers must be right if a few other rows pass too. The rows of one
+    key always pass or go together.
     """
-    if keys.count() * _HASH_ROW_BYTES > MAX_BROADCAST_BYTES:
-        return rows
     key_hash = F.xxhash64(*keys.columns)
-    return rows.join(F.broadcast(keys.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted"), "left_semi")
+    wanted = materialize(keys.select(key_hash.alias("_wanted")).distinct(), "wanted-keys")
+    fits = wanted.count() * _HASH_ROW_BYTES <= MAX_BROADCAST_BYTES
+    return rows.join(F.broadcast(wanted) if fits else wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner-join stored rows to a table with one row per ``key``, spreading the rows of hot keys.
+def salted_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Inner or left join of stored rows to a table with few rows per key, spreading the rows of hot keys.
 
     One pass without a shuffle finds every key that would fill half a shuffle partition by itself.
     Only these keys' table rows are copied, once per salt. A row's salt comes from all its columns, so
     they should tell it from the other rows of its key.
     """
-    salts = min(shuffle_width(rows.sparkSession), MAX_SALTS)
-    is_hot = F.col(key).isin(rows.stat.freqItems([key], support=0.5 / salts).collect()[0][0])
+    salts, key_hash = min(shuffle_width(rows.sparkSession), MAX_SALTS), f"xxhash64({', '.join(keys)})"
+    hot = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], support=0.5 / salts).collect()[0][0]
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return spread.join(copies, [key, "_salt"]).drop("_salt")
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """Inner or left join to a table that is broadcast if it is small, and else joined with salted hot keys."""
+    if _is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, *keys, how=how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

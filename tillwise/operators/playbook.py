@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import lookup_join
 
 
 def segment_value_map(profile: DataFrame, playbook: DataFrame, organic_below: float = 0.5) -> DataFrame:
@@ -50,7 +50,7 @@ def retention_playbook(profile: DataFrame, playbook: DataFrame) -> DataFrame:
 def campaign_assignments(features: DataFrame, playbook: DataFrame) -> DataFrame:
     """One row per customer and campaign of their segment, numbered in playbook order."""
     campaigns = playbook.selectExpr("segment", "posexplode(campaigns) AS (place, campaign)")
-    return features.join(broadcast_if_small(campaigns), "segment").selectExpr(
+    return lookup_join(features.select("customer_id", "segment"), campaigns, "segment").selectExpr(
         "customer_id", "place + 1 AS campaign_no", "segment", "campaign.title", "campaign.description"
     )
 
@@ -59,7 +59,7 @@ def priority_assignments(features: DataFrame, playbook: DataFrame, default_urgen
     """Tag every customer with their segment's retention rank, priority, action group and urgency."""
     rankings = playbook.select("segment", "retention_priority", "priority", "action_group", "urgency")
     return (
-        features.join(broadcast_if_small(rankings), "segment", "left")
+        lookup_join(features.select("customer_id", "segment"), rankings, "segment", how="left")
         .select("customer_id", *rankings.columns)
         .withColumn("urgency", F.coalesce(F.expr("nullif(urgency, '')"), F.lit(default_urgency)))
     )
@@ -70,7 +70,8 @@ def action_schedule(features: DataFrame, plan_steps: DataFrame) -> DataFrame:
     steps = plan_steps.selectExpr(
         "plan_name", "step_no", "explode(array_distinct(segments)) AS segment", "timing", "action_text"
     )
-    return features.join(broadcast_if_small(steps), "segment").select("customer_id", *steps.columns)
+    scheduled = lookup_join(features.select("customer_id", "segment"), steps, "segment")
+    return scheduled.select("customer_id", *steps.columns)
 
 
 def executive_kpis(features: DataFrame, profile: DataFrame) -> DataFrame:

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from itertools import batched
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 1_000
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with the scheme, host and working folder that Spark's readers assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with the scheme and host that Spark assumes for it, for use by other libraries."""
+    """The ``full_path`` with special characters escaped, for use by other libraries."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
@@ -46,19 +56,39 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace one UTF-8 file."""
+def completed_at(spark: SparkSession, table: str) -> int:
+    """When the write of a complete table ended, in milliseconds."""
+    file_system, location = _locate(spark, f"{table}/_SUCCESS")
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Create or replace one UTF-8 file, piece by piece."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    with closing(file_system.create(location, True)) as stream:
+        for some in batched(pieces, _PIECES_PER_WRITE):
+            stream.write("".join(some).encode())
 
 
 def write_json(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
     """Create or replace one JSON file of named figures."""
-    write_text(spark, path, json.dumps(dict(figures), indent=2) + "\n")
+    write_text(spark, path, [json.dumps(dict(figures), indent=2), "\n"])
+
+
+def publish_json(spark: SparkSession, path: str, figures: Mapping[str, object]) -> None:
+    """Create a new JSON file that appears whole or not at all."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_json(spark, draft, figures)
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The content of one small JSON file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def _make_new_folder(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

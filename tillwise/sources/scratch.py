@@ -10,6 +10,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -65,14 +66,8 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             _short_lived_folder.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and continue from the stored copy.
-
-    Unlike a checkpoint, a Parquet table lets each later pass read only the columns it needs, and
-    tells the planner its true size. The shuffle files behind the table are freed once it is written.
-    """
+def _store(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     remove = files.make_removable_folder(spark, path)
     with setting(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path, mode="append")
@@ -81,6 +76,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return table
 
 
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once and continue from the stored copy.
+
+    Unlike a checkpoint, a Parquet table lets each later pass read only the columns it needs, and
+    tells the planner its true size. The shuffle files behind the table are freed once it is written.
+    """
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and remove all intermediate tables behind it."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        path = scratch_path(rows.sparkSession, operator.__name__)
+        with short_lived_scratch(rows.sparkSession):
+            return _store(operator(rows, *arguments, **options), path)
+
+    return tidy
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove spent tables that ``materialize`` returned. Any other DataFrame is left alone."""
     for table in tables:

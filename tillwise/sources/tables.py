@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -47,10 +50,37 @@ def table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
     spark = rows.sparkSession
     if not files.is_complete(spark, path) and not all(map(_TABLE_ENTRY.match, files.list_names(spark, path))):
         raise FileExistsError(f"{path} holds something other than a table")
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def save_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
     table_writer(rows, path).parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows about buckets only through its catalog. Dropping the entry leaves the files alone."""
+    name = f"tillwise_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def save_bucketed(rows: DataFrame, path: str, column: str, buckets: int) -> None:
+    """Replace the Parquet table at ``path`` with one file per hash bucket of a column, sorted by it."""
+    writer = table_writer(rows.repartition(buckets, column), path).bucketBy(buckets, column).sortBy(column)
+    with _passing_name(rows.sparkSession) as name:
+        writer.saveAsTable(name, format="parquet", path=files.full_path(rows.sparkSession, path))
+
+
+def read_bucketed(spark: SparkSession, path: str, schema: schemas.Schema, column: str, buckets: int) -> DataFrame:
+    """Read a table of ``save_bucketed`` so that a join on the column does not shuffle it."""
+    location = files.full_path(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    layout = f"USING parquet CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION '{location}'"
+    with _passing_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({schemas.ddl(schema)}) {layout}")
+        return spark.table(name)

@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.support.compare import assert_same_rows, sql_rows
+from tests.support.compare import assert_same_rows, column_by, sql_rows
 from tests.support.tables import arrow_table, day, event, frame, line, stored_rows
 from tillwise import schemas
+from tillwise.operators import joins
 from tillwise.operators.features import score_activity
-from tillwise.sources import batches
+from tillwise.sources import state
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table
 from tillwise.streaming.conversions import CampaignConversions
@@ -61,6 +62,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
     lines, events = stored_rows(awkward_dir, "invoice_lines"), stored_rows(awkward_dir, "campaign_events")
     random.Random(5).shuffle(lines)
     random.Random(5).shuffle(events)
+    monkeypatch.setattr(state, "FAN_IN", 2)
     for_each_batch = DataStreamWriter.foreachBatch
 
     def crash_after(writer, apply_batch):
@@ -81,7 +83,7 @@ def test_shuffled_arrivals_and_a_crash_change_nothing(spark, awkward_dir, tmp_pa
 
 
 def test_totals_of_a_query_that_keeps_running_can_be_scored(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(state, "FAN_IN", 2)
     landing = str(tmp_path / "landing")
     read_table(spark, awkward_dir, "invoice_lines").repartition(4).write.parquet(landing)
     job = RunningTotals(spark, str(tmp_path / "out"))
@@ -90,7 +92,7 @@ def test_totals_of_a_query_that_keeps_running_can_be_scored(spark, awkward_dir,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert job.totals.log.batches() == [0, 1, 2, 3]
+    assert job.totals.runs() == [range(0, 2), range(2, 3), range(3, 4)]
     features = score_activity(materialize(job.totals.read(), "totals")).select(*schemas.FEATURES)
     assert_same_rows(features, sql_rows(awkward_dir, "customer_features"))
 
@@ -118,26 +120,54 @@ def test_an_earlier_send_that_arrives_late_withdraws_a_conversion(spark, tmp_pat
 
 
 def test_lines_for_closed_days_are_set_aside(spark, tmp_path):
-    arrived = [line(loaded_on=day(0).date() + timedelta(delay)) for delay in (7, 8)]
+    arrived = [line(loaded_on=day(0).date() + timedelta(delay), description="shirt") for delay in (7, 8)]
     job = Deliveries(spark, tmp_path, DailyRevenue).deliver(lines=[*arrived, line(invoice_date=None)])
     assert job.result().select("sale_rows", "buyers").collect() == [(1, 1)]
-    assert sorted(row.reason for row in job.set_aside.read().collect()) == ["too_late", "undated"]
+    assert column_by(job.set_aside.read(), "reason", "description") == {"too_late": "shirt", "undated": None}
 
 
 def test_only_changed_customers_are_written(spark, tmp_path):
     deliveries = Deliveries(spark, tmp_path, RunningTotals)
     deliveries.deliver(lines=[line(1), line(2)])
     job = deliveries.deliver(lines=[line(2)])
-    assert job.totals.log.read_batches([1]).select("customer_id", "frequency", "monetary").collect() == [(2, 1, 20)]
+    assert job.totals.written_by(1).select("customer_id", "frequency", "monetary").collect() == [(2, 1, 20)]
 
 
-def test_a_keyed_table_reads_from_its_last_whole_copy_and_skips_unfinished_batches(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", 2)
+@pytest.mark.parametrize("job_type", [RunningTotals, SilenceAlerts, CampaignConversions])
+def test_a_small_batch_writes_few_rows_after_a_large_history(spark, tmp_path, monkeypatch, job_type):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(state, "MAX_LISTED_KEYS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    deliveries = Deliveries(session, tmp_path, job_type)
+    customers = range(2_000)
+    sent = [event(number, number, event_time=day(-1), customer_id=number) for number in customers]
+    deliveries.deliver(lines=[line(number) for number in customers], events=sent)
+    deliveries.deliver(lines=[line(5, "2", invoice_date=day(1))], events=[event(-1, -1, customer_id=6)])
+    assert 0 < sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("out/*/batch=1/*.parquet")) <= 4
+
+
+def test_a_keyed_table_is_merged_in_tiers_and_skips_unfinished_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(state, "FAN_IN", 2)
     schema = {"key": "string", "value": "int"}
-    table = batches.KeyedTable(batches.AppendTable(spark, str(tmp_path), schema), ["key"])
-    for batch, keys in enumerate(["ab", "b", "c", "c"]):
-        table.upsert(frame(spark, [{"key": key, "value": batch} for key in keys], schema), batch)
-    (tmp_path / "batch=4").mkdir()
-    pq.write_table(arrow_table([{"key": "a", "value": 4}], schema), tmp_path / "batch=4" / "part.parquet")
-    assert sorted(table.read().collect()) == [("a", 0), ("b", 1), ("c", 3)]
-    assert {row.batch for row in table.versions().collect()} == {2, 3}
+    table = state.KeyedTable(spark, str(tmp_path), schema, ["key"])
+    for batch, keys in enumerate(["ab", "b", "c", "c", "d", "d"]):
+        table.write(frame(spark, [{"key": key, "value": batch} for key in keys], schema), batch)
+    (tmp_path / "batch=6").mkdir()
+    pq.write_table(arrow_table([{"key": "a", "value": 6}], schema), tmp_path / "batch=6" / "part.parquet")
+    assert sorted(table.read().collect()) == [("a", 0), ("b", 1), ("c", 3), ("d", 5)]
+    assert sorted(table.read(before=3).collect()) == [("a", 0), ("b", 1), ("c", 2)]
+    assert table.runs() == [range(0, 4), range(4, 5), range(5, 6)]
+    assert len(table.runs(before=1_000_000)) <= 21
+
+
+def test_a_lookup_filters_few_keys_in_the_scan_and_never_shuffles_the_state(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    log = state.BucketedLog(session, str(tmp_path / "it's a log"), {"id": "bigint"}, ["id"])
+    log.write(session.range(5_000), 0)
+    few, many = (log.lookup(session.range(4_998, end), before=1) for end in (5_001, 9_000))
+    assert "In(key_hash" in few._jdf.queryExecution().executedPlan().toString()
+    plan = many._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert sorted(few.collect()) == sorted(many.collect()) == [(4_998,), (4_999,)]

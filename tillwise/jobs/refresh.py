@@ -3,81 +3,130 @@
 from __future__ import annotations
 
 import logging
-from urllib.parse import quote, unquote
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.functions.times import quarter_start
 from tillwise.jobs.layout import OutputFolder
-from tillwise.operators import ledger
+from tillwise.jobs.stored_totals import StoredTotals
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.features import score_activity
-from tillwise.operators.joins import prefilter
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources import files
 from tillwise.sources.arrivals import laid_out
-from tillwise.sources.batches import AppendTable
+from tillwise.sources.scratch import materialize, short_lived_scratch
 from tillwise.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class _Batch:
+    """An applied batch. One from a backfill also records its last day of arrival and its number of lines."""
+
+    name: str
+    last_day: str | None = None
+    lines: int = 0
+
+
+def _quarter_of(day: str) -> date:
+    arrival = date.fromisoformat(day)
+    return date(arrival.year, arrival.month - (arrival.month - 1) % 3, 1)
+
+
 class FeatureRefresh:
     """Stored customer totals into which named batches of lines are merged, each exactly once.
 
-    A batch counts as applied once its marker file exists, which is written last. Whatever a stopped
-    run left behind is never read, and the next batch replaces it. One writer may run at a time.
+    A batch counts as applied once the journal lists it, which happens last. Whatever a stopped run
+    left behind is never read, and the next batch replaces it. One writer may run at a time.
     """
 
     def __init__(self, spark: SparkSession, outputs: OutputFolder, policy: Policy = DEFAULT_POLICY) -> None:
         self.spark = spark
         self.outputs = outputs
         self.policy = policy
-        self._markers = outputs.table("refresh/applied")
-        self._keys = AppendTable(spark, outputs.table("refresh/keys"), ledger.KEYS)
-        self._totals = AppendTable(spark, outputs.table("refresh/totals"), ledger.TOTALS)
+        self.stored = StoredTotals(spark, outputs.table("refresh"), policy)
+        self._journals = outputs.table("refresh/journal")
+
+    def _journal_names(self) -> list[str]:
+        return [name for name in files.list_names(self.spark, self._journals) if name.endswith(".json")]
+
+    def _journal(self) -> list[_Batch]:
+        names = self._journal_names()
+        entries = files.read_json(self.spark, f"{self._journals}/{names[-1]}")["applied"] if names else []
+        return [_Batch(**entry) for entry in entries]
+
+    def _record(self, journal: Sequence[_Batch]) -> None:
+        path = f"{self._journals}/{len(self._journal_names()):010}.json"
+        files.publish_json(self.spark, path, {"applied": [asdict(batch) for batch in journal]})
+
+    def _merge(self, batch: _Batch, lines: DataFrame) -> None:
+        journal = self._journal()
+        self.stored.merge(clean_lines(lines, self.policy), len(journal))
+        self._record([*journal, batch])
+        log.info("Applied batch %s", batch.name)
 
     def applied(self) -> set[str]:
         """The names of the batches merged so far."""
-        return {unquote(marker.removesuffix(".done")) for marker in files.list_names(self.spark, self._markers)}
+        return {batch.name for batch in self._journal()}
 
     def totals(self) -> DataFrame:
         """Every customer's totals over the applied batches, also of those who have only returned goods."""
-        applied = len(self.applied())
-        return self._totals.read_batches([applied - 1] if applied else []).drop("batch")
+        return self.stored.totals.read(before=len(self._journal()))
 
     def apply(self, name: str, lines: DataFrame) -> bool:
         """Merge a batch of raw lines. Returns false, without reading them, if it was applied before."""
-        applied = self.applied()
-        if name in applied:
+        if name in self.applied():
             log.info("Skipping batch %s, which is already applied", name)
             return False
-        batch = len(applied)
-        cleaned = clean_lines(lines, self.policy)
-        keys = ledger.ledger_keys(cleaned, self.policy).distinct()
-        if applied:
-            seen = prefilter(self._keys.read(before=batch), lines.select("customer_id"))
-            keys = keys.join(seen, keys.columns, "left_anti")
-        new_keys = self._keys.write(keys, batch)
-        self._totals.write(ledger.add_up(self.totals().unionByName(ledger.ledger_entries(cleaned, new_keys))), batch)
-        files.write_text(self.spark, f"{self._markers}/{quote(name, safe='')}.done", "")
-        log.info("Applied batch %s", name)
+        self._merge(_Batch(name), lines)
         return True
 
+    def _days_to_apply(self, lines: DataFrame) -> dict[str, int]:
+        """The number of lines on each day that no batch covers, after withdrawing any batch that has since grown."""
+        journal = self._journal()
+        if covered := [batch.last_day for batch in journal if batch.last_day]:
+            lines = lines.filter(F.col("loaded_on") >= _quarter_of(covered[-1]))
+        counts = {day.isoformat(): count for day, count in sorted(lines.groupBy("loaded_on").count().collect())}
+        for place, batch in enumerate(journal):
+            own = [day for day in counts if batch.last_day and day <= batch.last_day]
+            found = sum(counts[day] for day in own)
+            if found not in (0, batch.lines):
+                if found < batch.lines or not all(later.last_day for later in journal[place:]):
+                    raise ValueError(f"Batch {batch.name} went from {batch.lines} to {found} lines; it cannot be redone")
+                log.info("Withdrawing batch %s and those after it, since it has gained lines", batch.name)
+                self._record(journal[:place])
+                break
+            for day in own:
+                del counts[day]
+        return counts
+
     def backfill(self, lines: DataFrame) -> None:
-        """Apply a stored table as one batch per calendar quarter of ``loaded_on``, oldest first.
+        """Apply what is new in a growing table, as one batch per calendar quarter of ``loaded_on``, oldest first.
 
-        Batches are named like ``2011-Q4``. Like any batch a quarter is applied once, so it must be whole.
+        A quarter is closed, and never looked at again, once a later one has been applied. Later days of
+        the open quarter become a batch of their own. Its applied days are only counted, and are applied
+        anew if they have gained lines.
         """
-        needed = lines.drop("description", "country")
-        with laid_out(needed, F.expr("concat(year(loaded_on), '-Q', quarter(loaded_on))")) as folder:
-            for entry in files.list_names(self.spark, folder):
-                if entry.startswith("delivery="):
-                    batch = self.spark.read.schema(needed.schema).parquet(f"{folder}/{entry}")
-                    self.apply(entry.removeprefix("delivery="), batch)
+        counts = self._days_to_apply(lines)
+        if not counts:
+            return
+        new = lines.filter(F.col("loaded_on") >= date.fromisoformat(min(counts))).drop("description", "country")
+        with laid_out(new, quarter_start("loaded_on")) as folder:
+            for quarter, own in groupby(counts, _quarter_of):
+                days = list(own)
+                batch = _Batch(f"{days[0]} to {days[-1]}", days[-1], sum(counts[day] for day in days))
+                self._merge(batch, self.spark.read.schema(new.schema).parquet(f"{folder}/delivery={quarter}"))
 
     def publish(self) -> DataFrame:
         """Rescore all customers from their totals, and replace the table ``current_features``."""
-        features = score_activity(self.totals(), self.policy).selectExpr(*schemas.FEATURES, "last_loaded_on")
-        return save_table(features, self.outputs.table("current_features"))
+        with short_lived_scratch(self.spark):
+            features = score_activity(materialize(self.totals(), "totals"), self.policy)
+            published = features.selectExpr(*schemas.FEATURES, "last_loaded_on")
+            return save_table(published, self.outputs.table("current_features"))

@@ -1,0 +1,32 @@
+"""Customer totals that numbered batches of lines are merged into, for the refresh and the stream alike."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillwise.operators import ledger
+from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.sources.scratch import discard, materialize
+from tillwise.sources.state import BucketedLog, KeyedTable
+
+
+class StoredTotals:
+    """Keeps the tables ``totals`` and ``keys``, the orders and products seen so far, under a folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+        self.folder = folder
+        self.policy = policy
+        self.keys = BucketedLog(spark, f"{folder}/keys", ledger.KEYS, list(ledger.KEYS))
+        self.totals = KeyedTable(spark, f"{folder}/totals", ledger.TOTALS, ["customer_id"])
+
+    def merge(self, cleaned: DataFrame, batch: int) -> None:
+        """Store the keys that a batch of cleaned lines is the first to bring, and the totals that it changes."""
+        keys = ledger.ledger_keys(cleaned, self.policy).distinct()
+        if batch == 0:
+            self.totals.write(ledger.add_up(ledger.ledger_entries(cleaned, self.keys.write(keys, batch))), batch)
+            return
+        keys = materialize(keys, "batch-keys")
+        new_keys = self.keys.write(keys.join(self.keys.lookup(keys, before=batch), keys.columns, "left_anti"), batch)
+        changes = materialize(ledger.add_up(ledger.ledger_entries(cleaned, new_keys)), "batch-totals")
+        self.totals.write(ledger.add_up(self.totals.lookup(changes, before=batch).unionByName(changes)), batch)
+        discard(keys, changes)

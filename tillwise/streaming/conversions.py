@@ -12,8 +12,8 @@ from tillwise.operators import campaigns
 from tillwise.operators.cleaning import sales_of
 from tillwise.operators.joins import prefilter
 from tillwise.policy import DEFAULT_POLICY, Policy
-from tillwise.sources.batches import AppendTable, KeyedTable
 from tillwise.sources.scratch import materialize
+from tillwise.sources.state import KeyedTable, TimedLog
 from tillwise.streaming.runner import start_query
 
 STARTS = {
@@ -26,6 +26,7 @@ STARTS = {
 }
 PURCHASES = {"customer_id": "bigint", "invoice_date": "timestamp_ntz", "revenue": "decimal(38,4)"}
 CONVERSIONS = {
+    "event_id": "bigint",
     "message_id": "bigint",
     "customer_id": "bigint",
     "campaign": "string",
@@ -50,9 +51,9 @@ class CampaignConversions:
         self.folder = folder
         self.days = days
         self.policy = policy
-        self.conversions = KeyedTable(AppendTable(spark, f"{folder}/conversions", CONVERSIONS), ["message_id"])
-        self._starts = AppendTable(spark, f"{folder}/starts", STARTS)
-        self._purchases = AppendTable(spark, f"{folder}/purchases", PURCHASES)
+        self.conversions = KeyedTable(spark, f"{folder}/conversions", CONVERSIONS, ["message_id"])
+        self._starts = TimedLog(spark, f"{folder}/starts", STARTS, "event_time")
+        self._purchases = TimedLog(spark, f"{folder}/purchases", PURCHASES, "invoice_date")
 
     def start(self, events: DataFrame, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of campaign events and one of raw invoice lines."""
@@ -76,13 +77,21 @@ class CampaignConversions:
         new_starts = self._starts.write(arrivals.filter("event_id IS NOT NULL").select(*STARTS).distinct(), batch)
         new_purchases = self._purchases.write(campaigns.purchases_of(arrivals), batch)
 
-        starts = self._starts.read()
-        followed = self._near(starts, "event_time", new_purchases, "invoice_date", -self.days)
-        affected = new_starts.select("message_id").union(followed.select("message_id"))
-        messages = materialize(campaigns.all_messages(prefilter(starts, affected)).drop("opened"), "messages")
-        purchases = self._near(self._purchases.read(), "invoice_date", messages, "message_time", self.days)
-        self.conversions.upsert(campaigns.with_following_sales(messages, purchases, self.days), batch)
+        affected = new_starts.select("message_id")
+        if batch:
+            followed = self._near(self._starts.read(batch), "event_time", new_purchases, "invoice_date", -self.days)
+            affected = materialize(affected.union(followed.select("message_id")).distinct(), "affected")
+        known = self.conversions.lookup(affected, before=batch).drop("first_sale_time", "revenue")
+        earliest = (
+            known.union(new_starts)
+            .groupBy("message_id")
+            .agg(F.expr("min(struct(message_time, event_id, customer_id, campaign, arm)) AS start"))
+        )
+        messages = materialize(earliest.select("message_id", "start.*"), "messages")
+        purchases = self._near(self._purchases.read(batch + 1), "invoice_date", messages, "message_time", self.days)
+        self.conversions.write(campaigns.with_following_sales(messages, purchases, self.days), batch)
 
     def result(self) -> DataFrame:
         """The messages that have converted so far, with their first sale and their revenue."""
-        return self.conversions.read().filter(f"{campaigns.IS_ATTRIBUTABLE} AND first_sale_time IS NOT NULL")
+        converted = f"{campaigns.IS_ATTRIBUTABLE} AND first_sale_time IS NOT NULL"
+        return self.conversions.read().filter(converted).drop("event_id")

@@ -15,14 +15,15 @@ from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import constants
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE, clean_lines
 from tillwise.policy import DEFAULT_POLICY, Policy
-from tillwise.sources.batches import AppendTable, KeyedTable
+from tillwise.sources.batches import AppendTable
+from tillwise.sources.state import KeyedTable, TimedLog
 from tillwise.streaming.runner import start_query
 
 _DAY = {"trade_day": "date", "country": "string"}
 _AMOUNTS = {"revenue": "decimal(38,4)", "return_amount": "decimal(38,4)"}
 CUSTOMER_DAYS = {**_DAY, "customer_id": "bigint", "sale_rows": "bigint", **_AMOUNTS}
 DAILY_FIGURES = {**_DAY, "sale_rows": "bigint", "buyers": "bigint", **_AMOUNTS}
-SET_ASIDE = {**schemas.LINE, "loaded_on": "date", "kind": "string", "reason": "string"}
+SET_ASIDE = {**schemas.INVOICE_LINES, "kind": "string", "reason": "string"}
 
 
 class DailyRevenue:
@@ -32,9 +33,9 @@ class DailyRevenue:
         self.folder = folder
         self.open_days = open_days
         self.policy = policy
-        self.daily = KeyedTable(AppendTable(spark, f"{folder}/daily", DAILY_FIGURES), list(_DAY))
+        self.daily = KeyedTable(spark, f"{folder}/daily", DAILY_FIGURES, list(_DAY))
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", SET_ASIDE)
-        self._customer_days = AppendTable(spark, f"{folder}/customer_days", CUSTOMER_DAYS)
+        self._customer_days = TimedLog(spark, f"{folder}/customer_days", CUSTOMER_DAYS, "trade_day")
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw invoice lines."""
@@ -60,7 +61,7 @@ class DailyRevenue:
         # Only the days still open are added up again. The filter skips the files of closed ones.
         first_open = constants(added.selectExpr("min(trade_day) AS day"))["day"]
         figures = (
-            self._customer_days.read()
+            self._customer_days.read(before=batch + 1)
             .filter(F.col("trade_day") >= first_open)
             .groupBy(*_DAY)
             .agg(
@@ -69,7 +70,7 @@ class DailyRevenue:
                 *[money_sum(amount).alias(amount) for amount in _AMOUNTS],
             )
         )
-        self.daily.upsert(figures, batch)
+        self.daily.write(figures, batch)
 
     def result(self) -> DataFrame:
         """The current figures of every day and country, open days included."""

@@ -14,20 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.literals import constants
 from tillwise.functions.times import period_of
 from tillwise.operators.cleaning import sales_of
-from tillwise.operators.joins import prefilter
 from tillwise.policy import DEFAULT_POLICY, Policy
-from tillwise.sources.batches import AppendTable, KeyedTable
+from tillwise.sources.batches import AppendTable
 from tillwise.sources.scratch import materialize
+from tillwise.sources.state import KeyedTable, TimedLog
 from tillwise.streaming.runner import start_query
 
-SPELLS = {
-    "customer_id": "bigint",
-    "active_from": "timestamp_ntz",
-    "quiet_since": "timestamp_ntz",
-    "alert_at": "timestamp_ntz",
-    "returned_at": "timestamp_ntz",
-    "raised": "boolean",
-}
+SPANS = {"customer_id": "bigint", "active_from": "timestamp_ntz", "quiet_since": "timestamp_ntz"}
+SPELLS = {**SPANS, "alert_at": "timestamp_ntz", "returned_at": "timestamp_ntz", "raised": "boolean"}
+CLOCK = {"was": "timestamp_ntz", "now": "timestamp_ntz"}
 
 
 def merge_spells(spans: DataFrame, quiet_days: int) -> DataFrame:
@@ -51,7 +46,9 @@ class SilenceAlerts:
         self.folder = folder
         self.quiet_days = quiet_days
         self.policy = policy
-        self.spells = KeyedTable(AppendTable(spark, f"{folder}/spells", SPELLS), ["customer_id"])
+        self.spells = KeyedTable(spark, f"{folder}/spells", SPELLS, ["customer_id"])
+        self._spans = TimedLog(spark, f"{folder}/spans", SPANS, "quiet_since")
+        self._clock = AppendTable(spark, f"{folder}/clock", CLOCK)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume on a stream of raw invoice lines."""
@@ -62,18 +59,20 @@ class SilenceAlerts:
         # No silence fits within one quiet period, so its first and last sale stand for all of it.
         spans = sales.groupBy("customer_id", period_of("invoice_date", self.quiet_days).alias("period"))
         spans = spans.agg(F.expr("min(invoice_date) AS active_from"), F.expr("max(invoice_date) AS quiet_since"))
-        spans = materialize(spans.drop("period"), "sale-spans")
-        stored = self.spells.versions(before=batch)
+        spans = self._spans.write(spans, batch)
 
         # The clock is the latest sale of all. As it moves on, alerts of idle customers fall due.
-        ends = stored.selectExpr("quiet_since", "true AS known").union(spans.selectExpr("quiet_since", "false"))
-        clock = constants(ends.selectExpr("max(if(known, quiet_since, NULL)) AS was", "max(quiet_since) AS now"))
-        falling_due = stored.filter((F.col("alert_at") > clock["was"]) & (F.col("alert_at") <= clock["now"]))
-        affected = spans.select("customer_id").union(falling_due.select("customer_id"))
+        last_reading = self._clock.read_batches([batch - 1] if batch else []).selectExpr("now AS was", "now")
+        readings = last_reading.union(spans.selectExpr("NULL", "quiet_since"))
+        clock = constants(self._clock.write(readings.selectExpr("max(was) AS was", "max(now) AS now"), batch))
+        was_quiet, is_quiet = (time - F.expr(f"INTERVAL '{self.quiet_days}' DAY") for time in clock.values())
+        falling_due = self._spans.read(before=batch).filter(F.col("quiet_since") > was_quiet)
+        falling_due = falling_due.filter(F.col("quiet_since") <= is_quiet)
+        affected = materialize(spans.union(falling_due).select("customer_id").distinct(), "affected")
 
-        earlier = self.spells.newest(prefilter(stored, affected)).select(*spans.columns)
+        earlier = self.spells.lookup(affected, before=batch).select(*SPANS)
         merged = merge_spells(earlier.union(spans), self.quiet_days)
-        self.spells.upsert(merged.withColumn("raised", F.col("alert_at") <= clock["now"]), batch)
+        self.spells.write(merged.withColumn("raised", F.col("alert_at") <= clock["now"]), batch)
 
     def result(self) -> DataFrame:
         """The alerts that stand, each with the time at which the customer came back, if they did."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,25 +14,16 @@ from tillwise.sources import files
 from tillwise.sources.saved import read_features, read_profile
 from tillwise.sources.tables import save_table
 
-MAX_DOCUMENT_ROWS = 10_000
 MISSING = "n/a"
 
 
-def _document_rows(rows: DataFrame) -> list[Row]:
-    """All rows of a hand-maintained table. One too long to be a document is refused, never cut."""
-    collected = rows.take(MAX_DOCUMENT_ROWS + 1)
-    if len(collected) > MAX_DOCUMENT_ROWS:
-        raise ValueError(f"A document holds {MAX_DOCUMENT_ROWS} entries at most")
-    return collected
-
-
 def _shown(value: object, style: str = "") -> str:
     """A value on one line, safe to put in a Markdown table."""
     return MISSING if value is None else " ".join(format(value, style).split()).replace("|", r"\|")
 
 
-def _table(headings: Sequence[str], rows: Iterable[Sequence[str]]) -> str:
-    return "\n".join(f"| {' | '.join(cells)} |" for cells in [headings, ["---"] * len(headings), *rows])
+def _table(headings: Sequence[str], rows: Iterable[Sequence[str]]) -> Iterator[str]:
+    return (f"| {' | '.join(cells)} |\n" for cells in chain([headings, ["---"] * len(headings)], rows))
 
 
 def _segment_section(advice: Row) -> str:
@@ -48,7 +40,7 @@ def _segment_section(advice: Row) -> str:
     return "\n\n".join(
         [
             f"## {_shown(advice.segment)}",
-            _table(list(figures), [list(figures.values())]),
+            "".join(_table(list(figures), [list(figures.values())])).rstrip(),
             "\n".join(campaigns) or "No campaigns are planned.",
             f"Promotion policy: {_shown(advice.promo_action)}",
             f"Measure to watch: {_shown(advice.kpi)}",
@@ -61,42 +53,35 @@ def save_playbook_report(playbook: DataFrame, outputs: OutputFolder) -> DataFram
     """Join the playbook to the CSV ``profile``; replace the table ``playbook`` and ``playbook.md``."""
     spark = playbook.sparkSession
     report = retention_playbook(read_profile(spark, outputs.table("profile")), playbook)
-    sections = ["# Retention playbook", *map(_segment_section, _document_rows(report))]
-    files.write_text(spark, outputs.document("playbook"), "\n\n".join(sections) + "\n")
-    return save_table(report.drop("campaigns"), outputs.table("playbook"))
+    saved = save_table(report.drop("campaigns"), outputs.table("playbook"))
+    sections = (f"\n{_segment_section(advice)}\n" for advice in report.toLocalIterator())
+    files.write_text(spark, outputs.document("playbook"), chain(["# Retention playbook\n"], sections))
+    return saved
 
 
-def _brief(summary: Row, recommendations: Sequence[Row]) -> str:
+def _brief(summary: Row, recommendations: Iterable[Row]) -> Iterator[str]:
     figures = [
         ("Customers", _shown(summary.total_customers, ",")),
         ("Revenue", _shown(summary.total_revenue, ",.2f")),
         ("Promotion dependency, mean of segments", _shown(summary.avg_dependency, ".3f")),
         ("Satisfied customers in %, mean of segments", _shown(summary.pct_satisfied, ".1f")),
     ]
-    actions = [
-        [_shown(cell) for cell in (step.step_no, step.timing, step.action_text, step.audience)]
-        for step in recommendations
-    ]
-    parts = [
-        "# Executive summary",
-        _table(["Figure", "Value"], figures),
-        "## Recommendations",
-        _table(["Step", "When", "What", "For whom"], actions),
-    ]
-    return "\n\n".join(parts) + "\n"
+    yield "# Executive summary\n\n"
+    yield from _table(["Figure", "Value"], figures)
+    yield "\n## Recommendations\n\n"
+    yield from _table(["Step", "When", "What", "For whom"], ([*map(_shown, step)] for step in recommendations))
 
 
 def save_executive_summary(plan_steps: DataFrame, outputs: OutputFolder) -> DataFrame:
     """Sum up the CSVs ``features`` and ``profile``; replace the table ``summary`` and ``summary.md``."""
     spark = plan_steps.sparkSession
-    recommendations = _document_rows(
-        plan_steps.filter("plan_name = 'recommendation'")
-        .selectExpr("step_no", "timing", "action_text", "array_join(segments, ', ') AS audience")
-        .orderBy("step_no")
+    recommendations = plan_steps.filter("plan_name = 'recommendation'").selectExpr(
+        "step_no", "timing", "action_text", "array_join(segments, ', ') AS audience"
     )
     features = read_features(spark, outputs.table("features"))
     kpis = executive_kpis(features, read_profile(spark, outputs.table("profile")))
-    counted = kpis.withColumn("recommendations", F.lit(len(recommendations)).cast("bigint"))
+    counted = kpis.withColumn("recommendations", F.lit(recommendations.count()).cast("bigint"))
     summary = save_table(counted, outputs.table("summary"))
-    files.write_text(spark, outputs.document("summary"), _brief(summary.first(), recommendations))
+    in_order = recommendations.orderBy("step_no").toLocalIterator()
+    files.write_text(spark, outputs.document("summary"), _brief(summary.first(), in_order))
     return summary

@@ -8,8 +8,9 @@ import pytest
 
 from tests.support.compare import assert_same_rows, column_by, sql_rows
 from tests.support.tables import frame
-from tillwise.operators import baskets, components
+from tillwise.operators import baskets, bundles, components, families
 from tillwise.plans import merchandising
+from tillwise.sources import files, scratch
 
 
 @pytest.mark.parametrize("max_small_lines", [0, 4])
@@ -18,6 +19,7 @@ from tillwise.plans import merchandising
 )
 def test_the_size_limit_does_not_change_a_result(spark, awkward_dir, monkeypatch, query, max_small_lines):
     monkeypatch.setattr(baskets, "MAX_SMALL_LINES", max_small_lines)
+    monkeypatch.setattr(baskets, "CODES_PER_PART", 3)
     assert_same_rows(query(spark, awkward_dir), sql_rows(awkward_dir, query.__name__))
 
 
@@ -27,6 +29,46 @@ def test_a_basket_with_billions_of_pairs_is_counted_without_listing_them(spark):
     assert dict(picks.collect()) == {"000000": 99_999, "000001": 99_999, "000002": 99_999, "000003": 3}
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows of each intermediate table, by path."""
+    sizes, store = {}, scratch._store
+
+    def counting(rows, path):
+        table = store(rows, path)
+        sizes[path] = table.count()
+        return table
+
+    monkeypatch.setattr(scratch, "_store", counting)
+    return sizes
+
+
+def identical_baskets(spark, count, size):
+    lines = spark.range(count * size)
+    return lines.selectExpr(f"id DIV {size} AS customer_id", "'1' AS invoice_no", f"lpad(id % {size}, 4) AS stock_code")
+
+
+def test_identical_large_baskets_are_not_expanded_into_pairs(spark, stored):
+    sales = identical_baskets(spark, 40, 5_000)
+    assert baskets.complementary_products(sales).groupBy("together").count().collect() == [(40, 15_000)]
+    assert families.product_families(sales).groupBy("family_size").count().collect() == [(5_000, 5_000)]
+    assert max(stored.values()) == sales.count()
+    assert [rows for path, rows in stored.items() if "large-partners" in path] == [1, 1]
+    assert sum(files.exists(spark, path) for path in stored) == 2
+
+
+def test_bundles_store_counts_and_not_occurrences(spark, stored):
+    def run(count, size, categories):
+        stored.clear()
+        products = spark.range(size).selectExpr("lpad(id, 4) AS stock_code", f"id % {categories} AS category")
+        found = bundles.starter_bundles(identical_baskets(spark, count, size), products)
+        return found.filter(f"baskets = {count}").count(), sum(stored.values()) - count
+
+    few, many = run(100, 4, categories=2), run(10_000, 4, categories=2)
+    assert few == many and few[0] == 9
+    assert run(100, 40, categories=1)[0] == 0
+
+
 def test_long_chains_and_stars_become_components(spark):
     nodes = [f"{number:03}" for number in range(300)]
     random.Random(2).shuffle(nodes)

@@ -4,11 +4,12 @@ A basket is the set of stock codes on one customer's invoice. Only baskets of at
 ``MAX_SMALL_LINES`` lines are expanded into pairs, so a line yields a bounded number of rows. Larger
 baskets stay one row per code, and still count in full:
 
+* Equal large baskets are merged into one with a *weight*.
 * Every question sets a *bar*, the count that a partner of a code must reach to matter.
 * A code in fewer large baskets than its bar cannot gain a partner from them alone. Its few
   contenders from small baskets are looked up in its large ones.
 * The other codes are mostly rare ones. Those that lie in the very same large baskets have the same
-  partners there, so one of them is counted for all.
+  partners there, so one of them *stands in* for all, on both sides of a pair.
 """
 
 from __future__ import annotations
@@ -18,14 +19,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import broadcast_if_small
-from tillwise.sources.scratch import materialize
+from tillwise.operators.joins import broadcast_if_small, lookup_join
+from tillwise.sources.scratch import keeps_only_result, materialize
 
 MAX_SMALL_LINES = 200
-# A code in more large baskets than this is counted for itself, so that no list of baskets grows.
-MAX_SHARED_BASKETS = 32
-# The codes of a large basket are matched in this many separate parts.
-BASKET_PARTS = 16
+# The codes of a large basket are matched in separate parts of about this size.
+CODES_PER_PART = 200
 
 PAIR = ["stock_code", "other_code"]
 
@@ -36,8 +35,9 @@ class Baskets:
 
     Attributes:
         small: One row per small basket, with its sorted ``codes``.
-        large: One row per large ``basket`` and ``stock_code``.
-        codes: One row per ``stock_code``, with its number of ``baskets`` and of ``large_baskets``.
+        large: One row per distinct large ``basket`` and ``stock_code``, with the basket's ``weight``.
+        codes: One row per ``stock_code``, with its number of ``baskets`` and of ``large_baskets``, and
+            a fingerprint of these ``places``.
         total: The number of baskets.
         any_large: Whether ``large`` has rows.
     """
@@ -49,6 +49,18 @@ class Baskets:
     any_large: bool
 
 
+def _fingerprint(member: str) -> str:
+    """SQL that identifies a group's set of members without listing them, by two sums of 64-bit hashes."""
+    sums = [f"sum(CAST(xxhash64({seed}, {member}) AS DECIMAL(19))) AS sum{seed}" for seed in range(2)]
+    return f"struct({', '.join(sums)})"
+
+
+def _weighted(large: DataFrame) -> DataFrame:
+    contents = large.groupBy("basket").agg(F.expr(f"{_fingerprint('stock_code')} AS content"))
+    firsts = contents.groupBy("content").agg(F.expr("min(basket) AS basket"), F.expr("count(*) AS weight"))
+    return large.join(firsts.drop("content"), "basket")
+
+
 def collect_baskets(sales: DataFrame) -> Baskets:
     """Group sales into baskets. Sizes are measured first, so only small baskets become arrays."""
     key = ["customer_id", "invoice_no"]
@@ -56,20 +68,24 @@ def collect_baskets(sales: DataFrame) -> Baskets:
     oversized = lines.groupBy(*key).agg(F.expr(f"count(*) > {MAX_SMALL_LINES} AS is_large")).filter("is_large")
     oversized = materialize(oversized, "large-baskets")
     stored = materialize(
-        lines.join(broadcast_if_small(oversized), key, "left")
+        lookup_join(lines, oversized, *key, how="left")
         .groupBy(*key, F.expr("if(is_large, stock_code, NULL) AS member"))
         .agg(F.expr("sort_array(collect_set(stock_code)) AS codes"))
-        .selectExpr("if(member IS NULL, NULL, concat(customer_id, ' ', invoice_no)) AS basket", "codes"),
+        .selectExpr("concat(customer_id, ' ', invoice_no) AS basket", "member IS NOT NULL AS is_large", "codes"),
         "baskets",
     )
     codes = (
-        stored.selectExpr("basket", "explode(codes) AS stock_code")
+        stored.selectExpr("basket", "is_large", "explode(codes) AS stock_code")
         .groupBy("stock_code")
-        .agg(F.expr("count(*) AS baskets"), F.expr("count(basket) AS large_baskets"))
+        .agg(
+            F.expr("count(*) AS baskets"),
+            F.expr("count_if(is_large) AS large_baskets"),
+            F.expr(f"{_fingerprint('basket')} AS places"),
+        )
     )
-    small = stored.filter("basket IS NULL").select("codes")
-    large = stored.filter("basket IS NOT NULL").selectExpr("basket", "codes[0] AS stock_code")
-    large_count = oversized.count()
+    small, large_count = stored.filter("NOT is_large").select("codes"), oversized.count()
+    large = _weighted(stored.filter("is_large").selectExpr("basket", "codes[0] AS stock_code"))
+    large = materialize(large, "weighted-baskets") if large_count else large
     return Baskets(small, large, materialize(codes, "basket-codes"), small.count() + large_count, large_count > 0)
 
 
@@ -89,32 +105,37 @@ def _best(pairs: DataFrame, code: str, count: int) -> DataFrame:
     return pairs.selectExpr("*", pick_no).filter(F.col("pick_no") <= count)
 
 
-def _stand_ins(large: DataFrame, codes: DataFrame) -> DataFrame:
-    """Give each of ``codes`` a ``stand_in``: the first code that lies in exactly its large baskets."""
-    shareable = f"large_baskets <= {MAX_SHARED_BASKETS}"
-    places = (
-        large.join(codes.filter(shareable), "stock_code")
-        .groupBy("stock_code", "bar")
-        .agg(F.expr("sort_array(collect_list(basket)) AS places"))
-    )
+def _stand_ins(large: DataFrame) -> DataFrame:
+    """Give each code a ``stand_in``: the first code that lies in exactly its large baskets."""
+    places = large.groupBy("stock_code").agg(F.expr(f"{_fingerprint('basket')} AS places"))
     firsts = places.groupBy("places").agg(F.expr("min(stock_code) AS stand_in"))
-    alone = codes.filter(f"NOT {shareable}").selectExpr("stock_code", "bar", "stock_code AS stand_in")
-    return places.join(firsts, "places").drop("places").unionByName(alone)
+    return places.join(firsts, "places").drop("places")
+
+
+def _shared_by_stand_ins(large: DataFrame, stand_ins: DataFrame, asking: DataFrame) -> DataFrame:
+    """How many large baskets each ``asking`` stand-in shares with each stand-in, itself included."""
+    members = large.join(stand_ins.filter("stock_code = stand_in"), "stock_code").drop("stock_code")
+    members = members.join(members.groupBy("basket").agg(F.expr(f"count(*) DIV {CODES_PER_PART} AS last")), "basket")
+    probes = members.join(asking, "stand_in", "left_semi").selectExpr("*", "explode(sequence(0, last)) AS part")
+    others = members.selectExpr("basket", "pmod(hash(stand_in), last + 1) AS part", "stand_in AS other_code")
+    met = probes.join(others, ["basket", "part"])
+    return met.groupBy("stand_in", "other_code").agg(F.expr("sum(weight) AS together"))
 
 
 def _counted_in_large(large: DataFrame, codes: DataFrame, contenders: DataFrame, best: int | None) -> DataFrame:
     """Large-basket counts of ``codes`` with their contenders, and with partners met only there."""
-    stand_ins = materialize(_stand_ins(large, codes), "stand-ins")
-    probes = large.join(stand_ins.filter("stock_code = stand_in"), "stock_code").selectExpr(
-        "stand_in", "basket", f"explode(sequence(0, {BASKET_PARTS - 1})) AS part"
-    )
-    members = large.selectExpr("basket", f"pmod(hash(stock_code), {BASKET_PARTS}) AS part", "stock_code AS other_code")
-    shared = probes.join(members, ["basket", "part"]).groupBy("stand_in", "other_code")
-    shared = materialize(shared.agg(F.expr("count(*) AS together")), "large-partners")
-    # One more than asked for, because a code finds itself among its stand-in's partners.
-    leaders = shared if best is None else _best(shared, "stand_in", best + 1)
-    newcomers = stand_ins.join(leaders, "stand_in").filter("together >= bar AND stock_code != other_code")
-    known = contenders.select(PAIR).join(stand_ins, "stock_code").join(shared, ["stand_in", "other_code"])
+    stand_ins = materialize(_stand_ins(large), "stand-ins")
+    asking = stand_ins.join(codes.select("stock_code", "bar"), "stock_code")
+    shared = materialize(_shared_by_stand_ins(large, stand_ins, asking), "large-partners")
+    leaders, members = shared, stand_ins.selectExpr("stock_code AS other_code", "stand_in AS other_stand_in")
+    known = contenders.select(PAIR).join(asking, "stock_code").join(members, "other_code")
+    known = known.join(shared.withColumnRenamed("other_code", "other_stand_in"), ["stand_in", "other_stand_in"])
+    if best is not None:
+        # One more than asked for, because a code finds itself among its stand-in's partners.
+        leaders = _best(shared, "stand_in", best + 1)
+        members = _best(members.withColumn("together", F.lit(0)), "other_stand_in", best + 1).select(members.columns)
+    partners = leaders.withColumnRenamed("other_code", "other_stand_in").join(members, "other_stand_in")
+    newcomers = asking.join(partners, "stand_in").filter("together >= bar AND stock_code != other_code")
     return newcomers.select(*PAIR, "together").union(known.select(*PAIR, "together")).distinct()
 
 
@@ -127,8 +148,8 @@ def _partners(baskets: Baskets, small: DataFrame, codes: DataFrame, best: int |
     looked_up = (
         contenders.filter("large_baskets < bar")
         .join(baskets.large, "stock_code")
-        .join(baskets.large.withColumnRenamed("stock_code", "other_code"), ["basket", "other_code"])
-        .selectExpr(*PAIR, "1 AS together")
+        .join(baskets.large.selectExpr("basket", "stock_code AS other_code"), ["basket", "other_code"])
+        .selectExpr(*PAIR, "weight AS together")
     )
     return (
         contenders.select(*PAIR, "together")
@@ -158,6 +179,7 @@ def pairs_reaching(baskets: Baskets, bar: Column) -> DataFrame:
     return _with_basket_counts(pairs.filter(in_order), baskets)
 
 
+@keeps_only_result
 def complementary_products(sales: DataFrame, picks: int = 3) -> DataFrame:
     """For each product, the ``picks`` most often in a basket with it, with confidence and lift."""
     baskets = collect_baskets(sales)

@@ -1,4 +1,4 @@
-"""Sets of products that are often bought together, found level by level."""
+"""Sets of products that are often bought together, found level by level from counts alone."""
 
 from __future__ import annotations
 
@@ -7,47 +7,84 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import Baskets, collect_baskets, pairs_reaching
+from tillwise.operators.baskets import PAIR, Baskets, collect_baskets, pairs_reaching
 from tillwise.operators.joins import broadcast_if_small
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import keeps_only_result, materialize
 
 
-def _searchable_baskets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Baskets that could hold three frequent codes, as arrays. Large ones keep only the paired codes."""
-    paired = pairs.selectExpr("explode(array(stock_code, other_code)) AS stock_code")
-    trimmed = baskets.large.join(paired, "stock_code", "left_semi").groupBy("basket")
-    large = trimmed.agg(F.expr("collect_list(stock_code) AS codes")).select("codes")
-    return baskets.small.union(large).filter("size(codes) >= 3")
+def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets with one more code of which every subset at this ``level`` is frequent."""
+    grown = (
+        level.withColumn("stock_code", F.expr("element_at(stock_codes, -1)"))
+        .join(pairs, "stock_code")
+        .selectExpr("array_append(stock_codes, other_code) AS stock_codes")
+    )
+    subsets = grown.selectExpr("*", "explode(transform(stock_codes, code -> array_remove(stock_codes, code))) AS part")
+    frequent = subsets.join(level.selectExpr("stock_codes AS part"), "part").groupBy("stock_codes").count()
+    return frequent.filter("count = size(stock_codes)").selectExpr(
+        "stock_codes", "stock_codes[0] AS stock_code", "stock_codes[1] AS other_code"
+    )
 
 
-def _extended(held: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add to each set each later code of its basket that is a frequent pair with the set's last."""
+def _in_small(candidates: DataFrame, distinct_baskets: DataFrame) -> DataFrame:
+    """The ``weight`` of each small basket that holds a candidate. Only those with its first two codes are tried."""
     return (
-        held.withColumn("stock_code", F.expr("element_at(stock_codes, -1)"))
-        .join(pairs, "stock_code")
+        distinct_baskets.withColumn("stock_code", F.explode("codes"))
+        .join(broadcast_if_small(candidates.select(PAIR).distinct()), "stock_code")
         .filter("array_contains(codes, other_code)")
-        .selectExpr("codes", "concat(stock_codes, array(other_code)) AS stock_codes")
+        .join(broadcast_if_small(candidates), PAIR)
+        .filter("size(array_except(stock_codes, codes)) = 0")
+        .select("stock_codes", "weight")
+    )
+
+
+def _in_large(candidates: DataFrame, large: DataFrame) -> DataFrame:
+    """The same for large baskets, in which each code is looked up, so that none is gathered into one row."""
+    return (
+        candidates.join(large, "stock_code")
+        .selectExpr("stock_codes", "basket", "explode(stock_codes) AS stock_code")
+        .join(large, ["basket", "stock_code"])
+        .groupBy("stock_codes", "basket", "weight")
+        .count()
+        .filter("count = size(stock_codes)")
+        .select("stock_codes", "weight")
     )
 
 
 def frequent_sets(baskets: Baskets, pairs: DataFrame, min_baskets: int) -> DataFrame:
     """All sets of two or more codes in at least ``min_baskets`` baskets, grown from the frequent ``pairs``.
 
-    Only the places where a frequent set occurs are extended, so no basket's subsets are listed.
+    Equal baskets are merged into one with a weight, and only the sets and their counts are stored.
     """
-    pairs = materialize(pairs, "frequent-pairs")
+    pairs = materialize(pairs.select(*PAIR, "together"), "frequent-pairs")
+    distinct = baskets.small.filter("size(codes) >= 3").groupBy("codes").agg(F.expr("count(*) AS weight"))
+    distinct = materialize(distinct, "distinct-baskets")
     levels = [pairs.selectExpr("array(stock_code, other_code) AS stock_codes", "together AS baskets")]
-    steps = broadcast_if_small(pairs.select("stock_code", "other_code"))
-    singles = _searchable_baskets(baskets, pairs).selectExpr("codes", "explode(codes) AS code")
-    held = _extended(singles.selectExpr("codes", "array(code) AS stock_codes"), steps)
-    while not levels[-1].isEmpty():
-        grown = materialize(_extended(held, steps), "grown-sets")
-        counted = grown.groupBy("stock_codes").agg(F.expr("count(*) AS baskets"))
+    while not (candidates := materialize(_candidates(levels[-1], pairs), "candidates")).isEmpty():
+        holders = _in_small(candidates, distinct)
+        if baskets.any_large:
+            holders = holders.union(_in_large(candidates, baskets.large))
+        counted = holders.groupBy("stock_codes").agg(F.expr("sum(weight) AS baskets"))
         levels.append(materialize(counted.filter(F.col("baskets") >= min_baskets), "frequent-sets"))
-        held = grown.join(levels[-1], "stock_codes", "left_semi")
     return reduce(DataFrame.union, levels)
 
 
+def _promising(pairs: DataFrame, products: DataFrame, min_categories: int) -> DataFrame:
+    """The pairs of catalogue products that each reach enough categories together with their frequent partners."""
+    reach = "stack(4, stock_code, stock_code, stock_code, other_code, other_code, other_code, other_code, stock_code)"
+    codes = (
+        pairs.selectExpr(f"{reach} AS (code, stock_code)")
+        .join(products, "stock_code")
+        .groupBy("code")
+        .agg(F.expr(f"bool_or(code = stock_code) AND count(DISTINCT category) >= {min_categories} AS promising"))
+        .filter("promising")
+    )
+    for side in PAIR:
+        pairs = pairs.join(codes.selectExpr(f"code AS {side}"), side, "left_semi")
+    return pairs
+
+
+@keeps_only_result
 def starter_bundles(
     sales: DataFrame, products: DataFrame, min_baskets: int = 5, one_in: int = 1000, min_categories: int = 2
 ) -> DataFrame:
@@ -57,11 +94,7 @@ def starter_bundles(
     """
     baskets = collect_baskets(sales)
     needed = max(min_baskets, (baskets.total + one_in - 1) // one_in)
-    pairs = (
-        pairs_reaching(baskets, F.lit(needed))
-        .join(products, "stock_code", "left_semi")
-        .join(products.selectExpr("stock_code AS other_code"), "other_code", "left_semi")
-    )
+    pairs = _promising(materialize(pairs_reaching(baskets, F.lit(needed)), "pairs"), products, min_categories)
     return (
         frequent_sets(baskets, pairs, needed)
         .withColumn("stock_code", F.explode("stock_codes"))

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.operators.baskets import collect_baskets, pairs_reaching
+from tillwise.operators.baskets import PAIR, collect_baskets, pairs_reaching
 from tillwise.operators.components import connected_components
+from tillwise.sources.scratch import keeps_only_result, materialize
 
 
+@keeps_only_result
 def product_families(sales: DataFrame, min_together: int = 3, one_in: int = 20) -> DataFrame:
     """Every product's family, named after its first stock code, and that family's size.
 
     Two products are linked if at least ``min_together`` baskets hold both, and at least one in
-    ``one_in`` of the baskets that hold either.
+    ``one_in`` of the baskets that hold either. *Twins*, which lie in the very same baskets, have the
+    same links, so only the first of them is paired with other products.
     """
     baskets = collect_baskets(sales)
+    firsts = baskets.codes.groupBy("places").agg(F.expr("min(stock_code) AS first_twin"))
+    codes = materialize(baskets.codes.join(firsts, "places"), "twins")
+    distinct = codes.filter("stock_code = first_twin")
+    without_twins = replace(baskets, codes=distinct, large=baskets.large.join(distinct, "stock_code", "left_semi"))
+
     bar = F.expr(f"greatest({min_together}, (baskets + {one_in - 1}) DIV {one_in})")
-    links = pairs_reaching(baskets, bar).filter(f"{one_in} * together >= baskets + other_baskets - together")
-    roots = connected_components(links.select("stock_code", "other_code")).toDF("stock_code", "family")
+    links = pairs_reaching(without_twins, bar).filter(f"{one_in} * together >= baskets + other_baskets - together")
+    twin_links = codes.filter(F.col("baskets") >= min_together).select("stock_code", "first_twin")
+    roots = connected_components(links.select(PAIR).union(twin_links)).toDF("stock_code", "family")
     sizes = roots.groupBy("family").agg(F.expr("count(*) + 1 AS family_size"))
     return (
-        baskets.codes.join(roots, "stock_code", "left")
+        codes.join(roots, "stock_code", "left")
         .selectExpr("stock_code", "coalesce(family, stock_code) AS family")
         .join(sizes, "family", "left")
         .selectExpr("stock_code", "family", "coalesce(family_size, 1) AS family_size")

@@ -16,6 +16,7 @@ from tests.support.compare import assert_same_rows, column_by, rows_of
 from tests.support.tables import frame, stored_rows
 from tests.support.workbooks import HEADER, RawCell, csv_record, sheet_of, standard_names, typed_line, workbook
 from tillwise import schemas
+from tillwise.operators import cleaning
 from tillwise.plans import loading
 from tillwise.sources import csv_exports, workbooks
 from tillwise.sources.workbooks import DEFAULT_SHEET
@@ -229,3 +230,14 @@ def test_kinds_of_cells(spark):
 def test_a_missing_folder_is_an_error(spark, tmp_path, find):
     with pytest.raises(FileNotFoundError):
         find(spark, str(tmp_path / "nowhere"))
+
+
+def test_codes_stored_as_numbers_keep_their_digits(spark):
+    raw = spark.createDataFrame([(536365.0, 85123000.0), (float("nan"), 1.5)], "invoice_no double, stock_code double")
+    assert cleaning.coerce_types(raw).collect() == [("536365", "85123000"), (None, "1.5")]
+
+
+def test_a_stored_table_may_hold_times_in_any_ordinary_form(spark):
+    texts = ["2010-12-01T08:26:00", "2010-12-01 08:26", "12/1/2010 8:26", "2010-12-01"]
+    typed = cleaning.coerce_types(spark.createDataFrame([[text] for text in texts], "invoice_date string"))
+    assert [row.invoice_date for row in typed.collect()] == [datetime(2010, 12, 1, 8, 26)] * 3 + [datetime(2010, 12, 1)]

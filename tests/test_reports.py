@@ -12,6 +12,7 @@ from tests.support.tables import frame, line
 from tillwise import customer_features, schemas
 from tillwise.functions.exact import Halves, mean
 from tillwise.operators import audiences, concentration, distributions, playbook, profiles, questions
+from tillwise.plans import insights, lifecycle, retention
 from tillwise.policy import SEGMENTS
 from tillwise.sources.tables import read_table
 
@@ -152,3 +153,27 @@ def test_reports_come_sorted(sample_features, report, key):
     keys = [key(row) for row in report(sample_features).collect()]
     assert len(keys) > 2
     assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize(
+    ("query", "key"),
+    [
+        (insights.country_demand, lambda row: -row.total_revenue),
+        (lifecycle.cohort_retention, lambda row: (row.cohort_month, row.month_number)),
+        (retention.promo_revenue_exposure, lambda row: row.exposure),
+    ],
+)
+def test_queries_come_sorted(spark, sample_dir, query, key):
+    keys = [key(row) for row in query(spark, sample_dir).collect()]
+    assert len(keys) > 2
+    assert keys == sorted(keys)
+
+
+@pytest.mark.parametrize("orders", [[["10.00"], ["10.01"]], [["10", "10", "10.01"], ["10", "10", "10.02"]]])
+def test_a_mean_order_value_of_exactly_half_a_cent_rounds_up(spark, orders):
+    lines = [
+        line(customer, f"{number}", unit_price=price)
+        for customer, prices in enumerate(orders)
+        for number, price in enumerate(prices)
+    ]
+    assert questions.kpi_summary(customer_features(frame(spark, lines))).first().avg_order_value == 10.01

@@ -53,6 +53,15 @@ def mean(value: str, places: int = 15, per: float = 1, halves: Halves = Halves.A
     return ratio(_decimal_sum(value), f"count({value}) * {per}", places, halves)
 
 
+def mean_of_quotients(value: str, places: int) -> Column:
+    """The rounded mean of doubles that stand for exact quotients, such as each customer's own mean.
+
+    They are added with fourteen decimal places. Rounding the mean to ten first sheds what the doubles
+    and those places lost, so that an exact half is seen as one.
+    """
+    return rounded(f"round(try_divide(sum(CAST({value} AS DECIMAL(38, 14))), count({value})), 10)", places)
+
+
 def percentage(flag: str, places: int, halves: Halves = Halves.AWAY_FROM_ZERO) -> Column:
     """The rounded percentage of rows in which a 0/1 flag is set."""
     return ratio(f"100 * sum({flag})", f"count({flag})", places, halves)

@@ -10,6 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tillwise import schemas
 from tillwise.functions import text
@@ -22,24 +23,33 @@ IS_RETURN = "kind = 'return'"
 
 def normalize_columns(raw: DataFrame, aliases: Mapping[str, str] = text.HEADER_ALIASES) -> DataFrame:
     """Give a DataFrame's columns their standard names. Unknown columns pass through."""
-    names = F.transform(F.lit(raw.columns), lambda header: text.standard_name(header, aliases))
-    return raw.toDF(*raw.sparkSession.range(1, numPartitions=1).select(names).first()[0])
+    names = [header.strip().lower().replace(" ", "_").replace("-", "_") for header in raw.columns]
+    return raw.toDF(*[aliases.get(name, name) for name in names])
 
 
 def coerce_types(lines: DataFrame) -> DataFrame:
     """Give the standard columns their declared types, with null for NaN.
 
-    Text that cannot be typed fails the job. The file loaders quarantine such lines instead.
+    A whole number in a text column becomes its digits. Times may be in either export format or in
+    any that Spark can cast. Text that cannot be typed fails the job; the file loaders quarantine
+    such lines instead.
     """
     found = dict(lines.dtypes)
+    parsers = {
+        **text.PARSERS,
+        "invoice_date": lambda value: F.coalesce(text.parse_time(value), value.try_cast("timestamp_ntz")),
+    }
 
     def typed(name: str) -> Column:
         value = F.col(name)
-        if found[name] in ("float", "double"):
+        if isinstance(lines.schema[name].dataType, FractionalType):
             value = F.when(~F.isnan(value), value)
-        elif found[name] == "string" and name in text.PARSERS:
+            if schemas.LINE[name] == "string":
+                whole = value.try_cast("decimal(38,0)")
+                value = F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
+        elif found[name] == "string" and name in parsers:
             failure = F.raise_error(F.concat(F.lit(f"Not a valid {name}: "), value))
-            value = F.when(text.present(name, value).isNotNull(), F.coalesce(text.PARSERS[name](value), failure))
+            value = F.when(text.present(name, value).isNotNull(), F.coalesce(parsers[name](value), failure))
         return value.cast(schemas.LINE[name])
 
     return lines.withColumns({name: typed(name) for name in schemas.LINE if name in found})

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.exact import mean, percentage, rounded, share_of_total
+from tillwise.functions.exact import mean, mean_of_quotients, percentage, rounded, share_of_total
 from tillwise.functions.labels import first_match, position_in
 from tillwise.functions.literals import literal_table
 from tillwise.operators.cuts import Cuts, TileEnd, tile_cuts, with_cuts
@@ -303,7 +303,7 @@ def kpi_summary(features: DataFrame) -> DataFrame:
         F.expr("count(*) AS total_customers"),
         rounded("sum(monetary)", 0).alias("total_revenue"),
         mean("monetary", 2).alias("avg_customer_revenue"),
-        rounded("avg(avg_order_val)", 2).alias("avg_order_value"),
+        mean_of_quotients("avg_order_val", 2).alias("avg_order_value"),
         mean("frequency", 1).alias("avg_order_frequency"),
         mean("recency", 0).alias("avg_recency_days"),
         mean("dependency_score", 3).alias("avg_promo_dependency"),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise import schemas
+from tillwise.functions.literals import literal_table
 from tillwise.jobs.layout import OutputFolder
 from tillwise.operators import cleaning, features, playbook, profiles, scoring, tiled_rfm, totals
 from tillwise.plans import dashboards, inputs
@@ -40,9 +42,10 @@ def drop_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, units and revenue on each side of the split into sales and returns."""
-    sales, returns = cleaning.split_sales_returns(inputs.lines(spark, data_dir))
-    figures = ["count(*) AS line_count", "sum(quantity) AS units", "sum(revenue) AS revenue"]
-    return sales.selectExpr("'sale' AS kind", *figures).union(returns.selectExpr("'return' AS kind", *figures))
+    kinds = literal_table(spark, [["sale"], ["return"]], {"kind": "string"})
+    figures = ["count(customer_id) AS line_count", "sum(quantity) AS units", "sum(revenue) AS revenue"]
+    both_sides = inputs.cleaned(spark, data_dir).unionByName(kinds, allowMissingColumns=True)
+    return both_sides.groupBy("kind").agg(*map(F.expr, figures))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:

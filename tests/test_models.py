@@ -225,6 +225,16 @@ def test_expected_visits_are_those_of_simulated_customers(spark, repeats, age_da
     assert found.first().expected_visits == pytest.approx(0.5 * simulated, rel=0.01)
 
 
+def test_the_visits_of_a_daily_buyer_are_summed_past_the_horizon(spark):
+    r, alpha, a, b = 0.5, 30.0, 0.9, 6.0
+    draw = np.random.default_rng(6)
+    wishes = draw.poisson(365 * draw.gamma(r + 730, 1 / (alpha + 738), 2_000_000))
+    simulated = np.minimum(wishes, draw.geometric(draw.beta(a, b + 730, 2_000_000))).mean()
+    customer = {"repeats": 730, "age_days": 738, "r": r, "alpha": alpha, "a": a, "b": b, "p_alive": 1}
+    found = lifetime_value.expected_visits(frame(spark, [customer], dict.fromkeys(customer, "double")), horizon=365)
+    assert found.first().expected_visits == pytest.approx(simulated, rel=0.002)
+
+
 def test_lifetime_values_add_up_to_the_revenue_of_an_unseen_year(spark, sample_dir):
     sales, _ = dated_sales(sample_dir)
     cutoff = sales["invoice_date"].max() - timedelta(365)
@@ -259,6 +269,38 @@ def test_uplift_finds_the_customers_whom_a_message_moves(spark):
     assert (run.report["lift_if_kept"], run.report["lift_if_stopped"]) == (1, 0)
 
 
+def test_only_the_campaign_that_moves_nobody_is_stopped(spark):
+    people = spark.range(4000).selectExpr(
+        "id AS customer_id", "if(id % 2 = 0, 'Works', 'Idle') AS campaign", "id % 3 > 0 AS mailed"
+    )
+
+    def purchases(condition, date):
+        buyers = people.filter(condition)
+        return buyers.selectExpr("customer_id", f"TIMESTAMP_NTZ '{date}' AS invoice_date", "5 AS revenue")
+
+    moved = "customer_id % 5 = 0 OR (mailed AND campaign = 'Works' AND customer_id % 5 = 1)"
+    sales = purchases("true", "2011-01-01").union(purchases(moved, "2011-03-05"))
+    events = people.selectExpr(
+        "*",
+        "customer_id AS event_id",
+        "customer_id AS message_id",
+        "if(mailed, 'sent', 'held_out') AS event_type",
+        "TIMESTAMP_NTZ '2011-03-01' AS event_time",
+    )
+    assignments = people.selectExpr(
+        "customer_id", "'Lost' AS segment", "posexplode(array('Works', 'Idle', 'New', NULL)) AS (campaign_no, title)"
+    )
+    sales = sales.union(purchases("customer_id = 0", "2011-05-01"))
+    run = uplift.campaign_stop_list(assignments, events, sales, min_uplift=0.1)
+    assert set(run.scores.groupBy("title", "advice").count().collect()) == {
+        ("Works", "keep_offers", 4000),
+        ("Idle", "stop_offers", 4000),
+        ("New", "untested", 4000),
+        (None, "untested", 4000),
+    }
+    assert run.report["lift_if_stopped"] < 0.1 < run.report["lift_if_kept"]
+
+
 def test_messages_do_less_for_unseen_customers_whose_offers_can_stop(spark, data_folder, tmp_path):
     scores = by_customer(predictions.campaign_uplift_model(spark, data_folder("sf0.1"), str(tmp_path)))
     lifts = report(tmp_path, "campaign_uplift_model")

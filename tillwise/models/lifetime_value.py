@@ -18,16 +18,18 @@ def expected_visits(fitted: DataFrame, horizon: int) -> DataFrame:
     """To the result of ``repeat_buying``, add the expected number of buying days in ``horizon`` days.
 
     That is the sum over k of the chances that a customer would buy more than k times, and does not
-    leave after any of the first k. It is worked out once per distinct number of repeats and age.
+    leave after any of the first k. The sum runs so far into the tail of that negative binomial count
+    that the remaining terms vanish. It is worked out once per distinct number of repeats and age.
     """
-    next_chance = "term.exactly * (shape + k) / (k + 1) * pace"
+    last_term = "int(ceil((shape * pace + 10 * sqrt(shape * pace) + 30) / (1 - pace)))"
+    log_next = "term.log_exactly + ln((shape + k) / (k + 1) * pace)"
     series = f"""
         aggregate(
-            sequence(0, {horizon - 1}),
-            struct(pow(1 - pace, shape) AS exactly, 1 - pow(1 - pace, shape) AS more, 1D AS stays, 0D AS total),
+            sequence(0, {last_term}),
+            struct(shape * log1p(-pace) AS log_exactly, 1 - pow(1 - pace, shape) AS more, 1D AS stays, 0D AS total),
             (term, k) -> struct(
-                {next_chance} AS exactly,
-                term.more - {next_chance} AS more,
+                {log_next} AS log_exactly,
+                term.more - exp({log_next}) AS more,
                 term.stays * (loyalty + k) / (a + loyalty + k) AS stays,
                 term.total + greatest(term.more, 0) * term.stays AS total),
             term -> term.total)"""

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.literals import constants
+from tillwise.functions.literals import constants, empty_table
 from tillwise.functions.times import elapsed_days
-from tillwise.models.regression import LinearModel, ModelRun, fit_logistic
+from tillwise.models.regression import WEIGHT_PLACES, LinearModel, ModelRun, fit_logistic
 from tillwise.operators.campaigns import CONVERSION_DAYS, campaign_messages, purchases_of, with_converted
+from tillwise.operators.joins import lookup_join
 from tillwise.operators.ranking import with_running
 from tillwise.operators.totals import snapshot_date
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, supersede
 
 ARMS = ("sent", "held_out")
 FEATURES = {
@@ -31,6 +32,10 @@ FEATURES = {
 INTERACTION_SCALE = 0.1
 # One in this many customers is kept out of training, to test the model on.
 TEST_ONE_IN = 4
+# Ridge penalties on how far a campaign's log-odds differ from those of all campaigns: in both arms,
+# and in the sent arm alone. They match standard deviations of 0.5 and 0.2 between campaigns.
+LEVEL_PENALTY, EFFECT_PENALTY = 4, 25
+NEWTON_STEPS = 3
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each message with its outcome, and with what its customer had bought up to its time."""
-    mailed = messages.withColumnRenamed("message_time", "at").drop("campaign", "opened")
+    mailed = messages.withColumnRenamed("message_time", "at").drop("opened")
     timeline = mailed.unionByName(purchases.withColumnRenamed("invoice_date", "at"), allowMissingColumns=True)
     history = with_running(
         materialize(timeline, "uplift-timeline"),
@@ -51,6 +56,7 @@ def _examples(messages: DataFrame, purchases: DataFrame) -> DataFrame:
         highest_before={"last_purchase": "if(arm IS NULL, at, NULL)"},
     )
     examples = _with_features(history.filter("arm IS NOT NULL")).selectExpr(
+        "campaign",
         "arm",
         "int(converted) AS converted",
         *FEATURES,
@@ -92,6 +98,23 @@ def _measured_lifts(advised_examples: DataFrame) -> dict[str, float | None]:
     return measured.collect()[0].asDict()
 
 
+def _examples_and_customers(events: DataFrame, sales: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
+    """The messages whose ``days`` have passed, and every dated buyer's features at the snapshot."""
+    purchases = materialize(purchases_of(sales), "purchases")
+    snapshot = constants(snapshot_date(purchases))["snapshot"]
+    settled = campaign_messages(events).filter(F.expr(f"message_time + INTERVAL '{days}' DAY") <= snapshot)
+    customers = purchases.groupBy("customer_id").agg(
+        F.expr("count(*) AS purchases"), F.expr("sum(revenue) AS spend"), F.expr("max(invoice_date) AS last_purchase")
+    )
+    examples = _examples(with_converted(settled, purchases, days), purchases)
+    return examples, _with_features(customers.withColumn("at", snapshot))
+
+
+def _advised(rows: DataFrame, min_uplift: float) -> DataFrame:
+    with_uplift = rows.selectExpr("*", "p_if_sent - p_if_held_out AS uplift")
+    return with_uplift.selectExpr("*", f"if(uplift >= {min_uplift}, 'keep_offers', 'stop_offers') AS advice")
+
+
 def campaign_uplift(
     events: DataFrame, sales: DataFrame, min_uplift: float = 0.01, days: int = CONVERSION_DAYS
 ) -> ModelRun:
@@ -101,19 +124,75 @@ def campaign_uplift(
     ``days`` have passed are learned from. For the test customers, the report gives the lift measured
     among all, which is the baseline, and among those advised each way.
     """
-    purchases = materialize(purchases_of(sales), "purchases")
-    snapshot = constants(snapshot_date(purchases))["snapshot"]
-    settled = campaign_messages(events).filter(F.expr(f"message_time + INTERVAL '{days}' DAY") <= snapshot)
-    examples = _examples(with_converted(settled, purchases, days), purchases)
+    examples, customers = _examples_and_customers(events, sales, days)
     chances = _conversion_chances(examples.filter("NOT for_testing"))
+    scores = _advised(customers.withColumns(chances), min_uplift)
+    report = _measured_lifts(_advised(examples.filter("for_testing").withColumns(chances), min_uplift))
+    return ModelRun(scores.select("customer_id", *chances, "uplift", "advice"), report)
 
-    def advised(rows: DataFrame) -> DataFrame:
-        with_uplift = rows.withColumns(chances).selectExpr("*", "p_if_sent - p_if_held_out AS uplift")
-        return with_uplift.selectExpr("*", f"if(uplift >= {min_uplift}, 'keep_offers', 'stop_offers') AS advice")
 
-    customers = purchases.groupBy("customer_id").agg(
-        F.expr("count(*) AS purchases"), F.expr("sum(revenue) AS spend"), F.expr("max(invoice_date) AS last_purchase")
+def _for_campaign(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Move the chances under any message to those under the row's ``campaign``."""
+
+    def moved(chance: str, log_odds: str) -> Column:
+        return F.expr(f"{chance} / ({chance} + (1 - {chance}) * exp(-({log_odds})))")
+
+    known = lookup_join(rows, offsets, "campaign", how="left").fillna({"level": 0.0, "effect": 0.0, "tested": False})
+    return known.withColumns(
+        {"p_if_sent": moved("p_if_sent", "level + effect"), "p_if_held_out": moved("p_if_held_out", "level")}
     )
-    scores = advised(_with_features(customers.withColumn("at", snapshot)))
-    report = _measured_lifts(advised(examples.filter("for_testing")))
-    return ModelRun(scores.select("customer_id", *chances, "uplift", "advice"), report)
+
+
+def _campaign_offsets(training: DataFrame) -> DataFrame:
+    """Each campaign's ``level`` and ``effect`` on the log-odds, and whether it was ``tested`` with both arms.
+
+    These are small penalised logistic regressions, all fitted at once by grouped Newton steps.
+    """
+    schema = {"campaign": "string", "level": "double", "effect": "double", "tested": "boolean"}
+    offsets = empty_table(training.sparkSession, schema)
+    for _ in range(NEWTON_STEPS):
+        sums = (
+            _for_campaign(training, offsets)
+            .selectExpr("*", "int(arm = 'sent') AS sent", "if(arm = 'sent', p_if_sent, p_if_held_out) AS p")
+            .groupBy("campaign", "level", "effect")
+            .agg(
+                F.expr(f"sum(converted - p) - {LEVEL_PENALTY} * level AS level_slope"),
+                F.expr(f"sum(sent * (converted - p)) - {EFFECT_PENALTY} * effect AS effect_slope"),
+                F.expr(f"sum(p * (1 - p)) + {LEVEL_PENALTY} AS level_bend"),
+                F.expr("sum(sent * p * (1 - p)) AS shared_bend"),
+                F.expr("min(sent) < max(sent) AS tested"),
+            )
+            .withColumn("effect_bend", F.col("shared_bend") + EFFECT_PENALTY)
+        )
+        steps = [
+            f"""round({own} + ({other}_bend * {own}_slope - shared_bend * {other}_slope)
+                / (level_bend * effect_bend - shared_bend * shared_bend), {WEIGHT_PLACES}) AS {own}"""
+            for own, other in (("level", "effect"), ("effect", "level"))
+        ]
+        offsets = supersede(offsets, sums.selectExpr("campaign", *steps, "tested"), "campaign-offsets")
+    return offsets
+
+
+def campaign_stop_list(
+    assignments: DataFrame, events: DataFrame, sales: DataFrame, min_uplift: float = 0.01, days: int = CONVERSION_DAYS
+) -> ModelRun:
+    """For each customer and assigned campaign, the uplift of that very campaign, and whether to stop it.
+
+    Campaigns share the model of who responds, and differ from it as far as their own messages show.
+    ``advice`` is as in ``campaign_uplift``, or ``untested`` for a campaign that lacks an arm and for a
+    customer without a dated purchase. The report covers the test customers' messages.
+    """
+    examples, customers = _examples_and_customers(events, sales, days)
+    training = examples.filter("NOT for_testing")
+    chances = _conversion_chances(training)
+    offsets = _campaign_offsets(training.withColumns(chances))
+
+    def advised(rows: DataFrame) -> DataFrame:
+        advice = F.expr("if(tested AND uplift IS NOT NULL, advice, 'untested')")
+        return _advised(_for_campaign(rows, offsets), min_uplift).withColumn("advice", advice)
+
+    planned = assignments.join(customers.withColumns(chances), "customer_id", "left")
+    scores = advised(planned.withColumn("campaign", F.col("title")))
+    report = _measured_lifts(advised(examples.filter("for_testing").withColumns(chances)))
+    columns = ["customer_id", "campaign_no", "segment", "title", *chances, "uplift", "advice"]
+    return ModelRun(scores.select(columns), report)

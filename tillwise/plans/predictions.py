@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.jobs.layout import OutputFolder
 from tillwise.models import clusters, early_value, forecasts, lifetime_value, recommendations, repeat_buying, uplift
 from tillwise.models.regression import ModelRun
-from tillwise.plans import inputs
+from tillwise.plans import inputs, retention
 from tillwise.sources import files
 from tillwise.sources.tables import read_table
 
@@ -61,6 +61,13 @@ def campaign_uplift_model(spark: SparkSession, data_dir: str, output_dir: str |
     return _reported("campaign_uplift_model", run, output_dir)
 
 
+def campaign_stop_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The uplift of each campaign assigned to a customer, and which of them to stop."""
+    assignments = retention.campaign_assignments(spark, data_dir)
+    events, sales = read_table(spark, data_dir, "campaign_events"), inputs.sales(spark, data_dir)
+    return _reported("campaign_stop_list", uplift.campaign_stop_list(assignments, events, sales), output_dir)
+
+
 def customer_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of buying nothing, and their typical spend, in the 90 days after the snapshot."""
     return forecasts.customer_outlook(inputs.sales(spark, data_dir))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
 from tillwise.functions.times import MICROSECOND, micros, period_of
+from tillwise.operators.joins import prefilter, salted_join
+from tillwise.operators.playbook import campaign_assignments
 from tillwise.operators.ranking import with_running
 from tillwise.sources.scratch import materialize
 
@@ -57,11 +59,9 @@ def with_converted(messages: DataFrame, sales: DataFrame, days: int = CONVERSION
         )
     )
     converted = f"last_of_period > message_time OR first_of_next <= message_time + INTERVAL '{days}' DAY"
-    # Against a stored table, adaptive execution can split the messages of one very large account.
-    return (
-        messages.withColumn("period", period_of("message_time", days))
-        .join(materialize(deciding_sales, "deciding-sales"), ["customer_id", "period"], "left")
-        .selectExpr(*messages.columns, f"coalesce({converted}, false) AS converted")
+    timed = materialize(messages.withColumn("period", period_of("message_time", days)), "timed-messages")
+    return salted_join(timed, deciding_sales, "customer_id", "period", how="left").selectExpr(
+        *messages.columns, f"coalesce({converted}, false) AS converted"
     )
 
 
@@ -168,8 +168,31 @@ def suppression_list(
     lost = customers.filter("segment = 'Lost'").selectExpr("customer_id", "snapshot AS lost_as_of")
     contacts = last_messages.join(lost, "customer_id", "left").join(opt_outs, "customer_id", "full")
     return (
-        with_converted(contacts, sales, days)
+        with_converted(contacts, prefilter(sales, lost.select("customer_id")), days)
         .filter(f"opted_out OR (NOT converted AND message_time + INTERVAL '{days}' DAY <= lost_as_of)")
         .withColumn("reason", F.expr("if(opted_out, 'unsubscribed', 'no_response')"))
         .selectExpr("customer_id", "reason", "message_time AS last_sent")
     )
+
+
+def next_campaigns(customers: DataFrame, playbook: DataFrame, events: DataFrame, sales: DataFrame) -> DataFrame:
+    """Every customer's ``status``: ``suppressed``, ``nothing_left``, or ``send`` with the campaign to send.
+
+    That is the first campaign of their segment that they have no message of. Withheld messages count
+    too, so control groups stay unmailed. ``customers`` needs ``segment`` and ``snapshot``.
+    """
+    had = campaign_messages(events).selectExpr("customer_id", "campaign AS title").distinct()
+    first_open = (
+        campaign_assignments(customers, playbook)
+        .filter("title IS NOT NULL")
+        .join(had, ["customer_id", "title"], "left_anti")
+        .groupBy("customer_id")
+        .agg(F.expr("min(struct(campaign_no, title)) AS next"))
+    )
+    status = "CASE WHEN reason IS NOT NULL THEN 'suppressed' WHEN next IS NULL THEN 'nothing_left' ELSE 'send' END"
+    return (
+        customers.join(first_open, "customer_id", "left")
+        .join(suppression_list(customers, events, sales), "customer_id", "left")
+        .withColumn("chosen", F.expr("if(reason IS NULL, next, NULL)"))
+        .selectExpr("customer_id", "segment", f"{status} AS status", "chosen.campaign_no", "chosen.title")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import constants
-from tillwise.functions.times import elapsed_days, month_start
+from tillwise.functions.times import elapsed_days, month_label
 from tillwise.operators.cuts import group_percentiles
 from tillwise.operators.joins import broadcast_if_small, salted_join
 from tillwise.operators.ranking import with_running
@@ -17,7 +17,7 @@ from tillwise.operators.totals import snapshot_date
 from tillwise.sources.scratch import materialize
 
 
-def _dated_orders(sales: DataFrame) -> DataFrame:
+def dated_orders(sales: DataFrame) -> DataFrame:
     """One row per customer and invoice number, timed by its earliest sale."""
     return (
         sales.filter("invoice_no IS NOT NULL")
@@ -43,7 +43,7 @@ def first_order_times(orders: DataFrame, count: int) -> DataFrame:
 def customer_orders(sales: DataFrame) -> DataFrame:
     """Roll sales up to dated orders, numbered per customer, with the gap and the spend so far."""
     return with_running(
-        materialize(_dated_orders(sales), "orders"),
+        materialize(dated_orders(sales), "orders"),
         by=["customer_id"],
         order=["order_time", "invoice_no"],
         sums={"order_no": "1", "running_value": "order_value"},
@@ -65,10 +65,10 @@ def repeat_purchase_kpis(sales: DataFrame, windows: Sequence[int] = (30, 90)) ->
     Retention within a window of days counts only customers whose first order came at least that long
     before the latest order of all.
     """
-    orders = materialize(_dated_orders(sales).drop("order_value"), "orders")
+    orders = materialize(dated_orders(sales).drop("order_value"), "orders")
     beginnings = first_order_times(orders, 3).select(
         "customer_id",
-        F.date_format(month_start("first_times[0]"), "yyyy-MM").alias("cohort_month"),
+        month_label("first_times[0]").alias("cohort_month"),
         F.expr("first_times[0] AS first_time"),
         F.expr("size(first_times) AS orders"),
         elapsed_days("first_times[0]", "get(first_times, 1)").alias("days_to_second"),
@@ -162,7 +162,7 @@ def lifecycle_triggers(
         **{f"anniversary_{months}": f"first_times[0] + INTERVAL '{months}' MONTH" for months in anniversary_months},
         "tenth_order": "get(first_times, 9)",
     }
-    orders = materialize(_dated_orders(sales).drop("order_value"), "orders")
+    orders = materialize(dated_orders(sales).drop("order_value"), "orders")
     schedules = first_order_times(orders, 10).selectExpr(
         "customer_id", *[f"{due_at} AS {trigger}" for trigger, due_at in due_times.items()]
     )

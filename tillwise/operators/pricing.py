@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
+from tillwise.functions.times import month_label
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE
-from tillwise.operators.joins import broadcast_if_small
+from tillwise.operators.joins import broadcast_if_small, salted_join
+
+IS_DISCOUNTED = "unit_price < list_price"
+
+# The deepest discount, in percent, that the playbook allows for each segment.
+DISCOUNT_CEILINGS = {
+    "Champions": 0,
+    "Loyal Customers": 0,
+    "Potential Loyalists": 10,
+    "New Customers": 10,
+    "Promising": 0,
+    "At Risk": 15,
+    "Can't Lose Them": 20,
+    "Need Attention": 10,
+    "Lost": 20,
+}
+
+
+def comparable_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """The priced sales of products that have a ``list_price``, with that price."""
+    list_prices = broadcast_if_small(products.filter("list_price IS NOT NULL").select("stock_code", "list_price"))
+    return sales.filter("unit_price IS NOT NULL").join(list_prices, "stock_code")
 
 
 def discount_reliance(features: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -16,15 +40,13 @@ def discount_reliance(features: DataFrame, sales: DataFrame, products: DataFrame
     Only priced sales of products with a list price count. ``discounted_share`` is the part of their
     revenue that came from lines below list price, and ``discount_given`` what these lines saved.
     """
-    list_prices = broadcast_if_small(products.filter("list_price IS NOT NULL").select("stock_code", "list_price"))
-    reduced = "unit_price < list_price"
     taken = (
-        sales.join(list_prices, "stock_code")
+        comparable_sales(sales, products)
         .groupBy("customer_id")
         .agg(
             money_sum("revenue").alias("revenue"),
-            money_sum("revenue", reduced).alias("discounted_revenue"),
-            money_sum("quantity * (list_price - unit_price)", reduced).alias("discount_given"),
+            money_sum("revenue", IS_DISCOUNTED).alias("discounted_revenue"),
+            money_sum("quantity * (list_price - unit_price)", IS_DISCOUNTED).alias("discount_given"),
         )
     )
     return (
@@ -40,6 +62,33 @@ def discount_reliance(features: DataFrame, sales: DataFrame, products: DataFrame
     )
 
 
+def discount_ceiling_audit(
+    history: DataFrame, sales: DataFrame, products: DataFrame, ceilings: Mapping[str, int] = DISCOUNT_CEILINGS
+) -> DataFrame:
+    """Per month and segment, the sales discounted beyond the segment's ceiling, and what that gave away.
+
+    A sale belongs to the segment that the ``history`` gives its customer on its day; one from before
+    their first is left out. A breach is a cent or more below the floor, so rounded prices are none.
+    """
+    dated = comparable_sales(sales, products).filter("invoice_date IS NOT NULL")
+    priced = dated.select("customer_id", "invoice_date", "quantity", "unit_price", "list_price")
+    ceiling = F.map_from_arrays(F.lit(list(ceilings)), F.lit(list(ceilings.values())))[F.col("segment")]
+    shortfall = "CAST(list_price * (100 - ceiling_pct) AS DECIMAL(21, 4)) * 0.01 - unit_price"
+    breaches = "FILTER (WHERE shortfall >= 0.01)"
+    return (
+        salted_join(priced, history.withColumn("ceiling_pct", ceiling), "customer_id")
+        .filter("date(invoice_date) >= valid_from AND (valid_to IS NULL OR date(invoice_date) < valid_to)")
+        .withColumn("shortfall", F.expr(shortfall))
+        .groupBy(month_label("invoice_date").alias("trade_month"), "segment", "ceiling_pct")
+        .agg(
+            F.expr("count(*) AS sale_rows"),
+            F.expr(f"count(*) {breaches} AS breach_rows"),
+            F.expr("count(DISTINCT if(shortfall >= 0.01, customer_id, NULL)) AS breach_customers"),
+            F.expr(f"CAST(coalesce(sum(quantity * shortfall) {breaches}, 0) AS DECIMAL(38, 6)) AS excess_discount"),
+        )
+    )
+
+
 def product_returns(cleaned: DataFrame, products: DataFrame) -> DataFrame:
     """Each traded catalogue product's returned units per unit sold, next to those of its category."""
     traded = cleaned.groupBy("stock_code").agg(

@@ -59,7 +59,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's segment, and the rule that gave it."""
-    return inputs.segments(spark, data_dir).select("customer_id", "rule_no", "segment")
+    return inputs.dated_segments(spark, data_dir).select("customer_id", "rule_no", "segment")
 
 
 def rule_table_segments(spark: SparkSession, data_dir: str) -> DataFrame:

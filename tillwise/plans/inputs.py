@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators.cleaning import clean_lines, sales_of
 from tillwise.operators.features import scored_customers
 from tillwise.operators.scoring import segment_customers
 from tillwise.operators.totals import customer_activity, customer_measures, customer_spend, with_item_counts
+from tillwise.sources.saved import load_features
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_table
 
+_saved_features: ContextVar[str | None] = ContextVar("saved_features", default=None)
+
+
+@contextmanager
+def saved_features(path: str | None) -> Iterator[None]:
+    """Within the block, queries take spend, segments and features from this saved table instead of the lines."""
+    token = _saved_features.set(path)
+    try:
+        yield
+    finally:
+        _saved_features.reset(token)
+
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice lines."""
@@ -29,11 +46,20 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each buyer's spend."""
+    if saved := _saved_features.get():
+        return load_features(spark, saved).select("customer_id", "monetary")
     return materialize(customer_spend(sales(spark, data_dir)), "spend")
 
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, with their scores and segment."""
+    if saved := _saved_features.get():
+        return load_features(spark, saved)
+    return dated_segments(spark, data_dir)
+
+
+def dated_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments along with what no saved table has: ``snapshot``, ``last_purchase`` and ``rule_no``."""
     return segment_customers(sales(spark, data_dir))
 
 
@@ -44,5 +70,7 @@ def measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's features, along with the totals behind them."""
+    """Each buyer's features."""
+    if saved := _saved_features.get():
+        return load_features(spark, saved)
     return scored_customers(lines(spark, data_dir))

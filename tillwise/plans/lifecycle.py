@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.history import SegmentHistory
 from tillwise.jobs.layout import OutputFolder
-from tillwise.operators import cohorts, movement, orders
+from tillwise.operators import cohorts, movement, orders, reviews
 from tillwise.plans import inputs
 from tillwise.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def repeat_purchase_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_order_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat rate, time between orders, order growth and category breadth per segment."""
     products = read_table(spark, data_dir, "products")
-    return orders.segment_order_habits(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return orders.segment_order_habits(inputs.dated_segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def lifecycle_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +60,14 @@ def segment_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, retained, won-back and lapsed buyers of each month."""
     return cohorts.growth_accounting(inputs.sales(spark, data_dir))
+
+
+def success_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day review: four success metrics against their targets and their values one period earlier."""
+    return reviews.success_scorecard(inputs.sales(spark, data_dir))
+
+
+def winback_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many at-risk customers come back, order again within 90 days, and then pay full price."""
+    products = read_table(spark, data_dir, "products")
+    return reviews.winback_retention(segment_history(spark, data_dir), inputs.sales(spark, data_dir), products)

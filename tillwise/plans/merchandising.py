@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import baskets, bundles, families, offers, pricing
-from tillwise.plans import inputs
+from tillwise.operators import baskets, bundles, families, offers, pricing, returns
+from tillwise.plans import inputs, lifecycle
 from tillwise.sources.tables import read_table
 
 
 def reactivation_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three new products for each at-risk customer, from the category they bought last."""
     products = read_table(spark, data_dir, "products")
-    return offers.reactivation_picks(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return offers.reactivation_picks(inputs.dated_segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def category_upsell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loyal customer's favourite category, and a premium product in it."""
     products = read_table(spark, data_dir, "products")
-    return offers.category_upsell(inputs.segments(spark, data_dir), inputs.sales(spark, data_dir), products)
+    return offers.category_upsell(inputs.dated_segments(spark, data_dir), inputs.sales(spark, data_dir), products)
 
 
 def complementary_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +45,14 @@ def discount_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product comes back, next to its category."""
     return pricing.product_returns(inputs.cleaned(spark, data_dir), read_table(spark, data_dir, "products"))
+
+
+def discount_ceiling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales discounted beyond the ceiling of their customer's segment at the time, by month."""
+    history, products = lifecycle.segment_history(spark, data_dir), read_table(spark, data_dir, "products")
+    return pricing.discount_ceiling_audit(history, inputs.sales(spark, data_dir), products)
+
+
+def return_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units tied to the purchases that they undo, latest first."""
+    return returns.return_matching(inputs.cleaned(spark, data_dir))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.jobs.layout import OutputFolder
+from tillwise.jobs.mailing import save_send_lists
 from tillwise.operators import audiences, campaigns, playbook
 from tillwise.operators.profiles import segment_profile
 from tillwise.plans import inputs
@@ -69,9 +71,16 @@ def campaign_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def suppression_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers to take off the mailing lists, and why."""
     events = read_table(spark, data_dir, "campaign_events")
-    return campaigns.suppression_list(inputs.segments(spark, data_dir), events, inputs.sales(spark, data_dir))
+    return campaigns.suppression_list(inputs.dated_segments(spark, data_dir), events, inputs.sales(spark, data_dir))
 
 
 def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each campaign raised conversion over its control group, and at what cost."""
     return campaigns.campaign_lift(campaign_outcomes(spark, data_dir))
+
+
+def campaign_send_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose each customer's next campaign, and save one recipient list per campaign."""
+    advice, events = (read_table(spark, data_dir, name) for name in ("playbook", "campaign_events"))
+    customers, sales = inputs.dated_segments(spark, data_dir), inputs.sales(spark, data_dir)
+    return save_send_lists(customers, advice, events, sales, OutputFolder.at(spark, output_dir))

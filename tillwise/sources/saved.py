@@ -8,24 +8,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise import schemas
 from tillwise.functions.labels import position_in
+from tillwise.functions.text import parse_whole
 from tillwise.policy import SEGMENTS
-from tillwise.sources.tables import table_writer
+from tillwise.sources import files
+from tillwise.sources.tables import read_parquet, table_writer
 
 # The one profile column whose heading in the file differs from its name.
 PROFILE_HEADINGS = {"revenue_share_pct": "revenue_share_%"}
 
 
+def _whole_number(name: str, kind: str) -> Column:
+    value = F.col(name)
+    failure = F.raise_error(F.concat(F.lit(f"Not a valid {name}: "), value))
+    return F.when(value.isNotNull(), F.coalesce(parse_whole(value), failure)).cast(kind).alias(name)
+
+
 def _read_csv(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """Read columns by heading, in any order. A missing column or a bad value is an error."""
+    """Read columns by heading, in any order and case. A missing column or a bad value is an error.
+
+    A whole number may be written ``1.0``, as tools without a nullable integer type do.
+    """
     headings = [heading.lower() for heading in spark.read.csv(path, header=True).columns]
     schemas.require_columns(headings, schema, path)
-    in_file_order = schemas.ddl({heading: schema.get(heading, "string") for heading in headings})
+    as_read = {name: "string" if kind in ("int", "bigint") else kind for name, kind in schema.items()}
+    in_file_order = schemas.ddl({heading: as_read.get(heading, "string") for heading in headings})
     rows = spark.read.csv(path, schema=in_file_order, header=True, enforceSchema=False, mode="FAILFAST", escape='"')
-    return rows.select(*schema)
+    return rows.select([name if kind == as_read[name] else _whole_number(name, kind) for name, kind in schema.items()])
 
 
 def write_features(features: DataFrame, path: str) -> None:
@@ -38,6 +51,13 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     return _read_csv(spark, path, schemas.FEATURES)
 
 
+def load_features(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved feature table, whether a job wrote it as Parquet or as CSV."""
+    if any(name.endswith(".parquet") for name in files.list_names(spark, path)):
+        return read_parquet(spark, path, schemas.FEATURES)
+    return read_features(spark, path)
+
+
 def write_profile(profile: DataFrame, path: str, segments: Sequence[str] = SEGMENTS) -> None:
     """Replace the profile CSV: a single part file, with one row per segment in segment order."""
     in_order = profile.select(*schemas.PROFILE).coalesce(1).sortWithinPartitions(position_in("segment", segments))

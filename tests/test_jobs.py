@@ -10,17 +10,20 @@ from pyspark.sql import functions as F
 
 from tests.support import shops
 from tests.support.compare import assert_same_rows, column_by, rows_of, sql_rows
-from tests.support.tables import line, write_folder
+from tests.support.tables import day, line, write_folder
 from tests.support.workbooks import HEADER, workbook
-from tillwise import cli, schemas
+from tillwise import cli, customer_features, schemas
 from tillwise.jobs import full_run
+from tillwise.jobs import refresh as refresh_job
 from tillwise.jobs.history import SegmentHistory
 from tillwise.jobs.layout import OutputFolder
+from tillwise.jobs.preparation import RunSettings
 from tillwise.jobs.refresh import FeatureRefresh
 from tillwise.operators.questions import RETENTION_ORDER
-from tillwise.plans import deliverables, inputs, loading, steps
+from tillwise.plans import dashboards, deliverables, inputs, insights, loading, steps
 from tillwise.policy import SEGMENTS
 from tillwise.sources import files, saved, tables
+from tillwise.sources.workbooks import DEFAULT_SHEET
 
 
 @pytest.fixture
@@ -74,6 +77,56 @@ def test_a_stopped_run_names_its_stage_and_can_be_continued(spark, uploads, tmp_
     assert_same_rows(full_run.run_stages(spark, uploads, outputs).drop("size_bytes"), continued)
 
 
+def test_the_last_stage_refuses_a_profile_older_than_the_features(spark, uploads, tmp_path):
+    outputs = OutputFolder(str(tmp_path / "out"))
+    full_run.run_stages(spark, uploads, outputs, stages=[1, 2])
+    assert cli.main(["run", uploads, outputs.root, "--stages", "1", "--service-codes", "b", "--promo-months", "1"]) == 0
+    features = saved.read_features(spark, outputs.table("features"))
+    assert column_by(features, "customer_id", "promo_orders") == {1: 1, 2: 0}
+    with pytest.raises(full_run.StageFailedError) as failure:
+        full_run.run_stages(spark, uploads, outputs, stages=[3])
+    assert "older than the features" in str(failure.value.__cause__)
+
+
+def test_other_settings_read_every_named_sheet_by_its_own_header(spark, tmp_path):
+    prior = [HEADER[::-1], ["Norvale", 1, 5, 40544.5, 1, "A", 2], ["Norvale", 3, 9, 40600, 1, "A", 3]]
+    current = [HEADER, [1, "A", 1, 40700, 10, 1], [4, "wrap", 1, 40700, 2, 2]]
+    books = {
+        "both": {"Notes": [HEADER, [9, "A", 1, 40700, 99, 9]], "Prior year": prior, DEFAULT_SHEET: current},
+        "one is unusable": {"Prior year": [["no header"], [1]], DEFAULT_SHEET: current[:2]},
+    }
+    uploads = [{"file_name": name, "file_bytes": workbook(sheets)} for name, sheets in books.items()]
+    folder = write_folder(tmp_path / "data", ["workbooks"], workbooks=uploads)
+    impact = deliverables.policy_change_impact(spark, folder, str(tmp_path / "out"))
+    figures = impact.select("customer_id", "old_monetary", "new_monetary", "new_dependency_score")
+    assert sorted(figures.collect()) == [(1, 20, 25, 0.5), (2, 2, None, None), (3, None, 9, 0.0)]
+    assert impact.filter("customer_id > 1 AND changed").count() == 2
+    assert not (tmp_path / "out" / "features").exists()
+    assert deliverables.policy_change_impact(spark, folder, settings=RunSettings()).filter("changed").isEmpty()
+
+
+def test_the_ledger_accounts_for_the_lines_of_every_channel(spark, sample_dir, tmp_path):
+    deliverables.all_channel_ledger(spark, sample_dir, str(tmp_path / "out"))
+    book = workbook({"Till": [HEADER, [1, "A", 2, 40544.5, 10, 1], [1, "POST", 1, 40544.5, 3, 1], [2, "A", "two"]]})
+    export = [",".join(HEADER), "C7,A,-1,2/3/2011 9:05,4,8,", "too,short"]
+    folder = write_folder(
+        tmp_path / "data",
+        invoice_lines=[line(1), line(1), line(None), line(2, unit_price=None, invoice_date=None)],
+        workbooks=[{"file_name": name, "file_bytes": data} for name, data in [("a", book), ("b", book), ("c", b"")]],
+        export_rows=[{"file_name": "x", "line_no": number, "line_text": text} for number, text in enumerate(export, 1)],
+    )
+    assert set(deliverables.all_channel_ledger(spark, folder, str(tmp_path / "out")).collect()) == {
+        ("web", "2011-01", 3, 0, 1, 2, 0, 1, 20, 0),
+        ("web", None, 1, 0, 0, 1, 0, 1, 0, 0),
+        ("store", "2011-01", 4, 2, 1, 1, 0, 1, 20, 0),
+        ("reseller", "2011-02", 1, 0, 0, 0, 1, 0, 0, -4),
+    }
+    ledger, quarantine = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("ledger", "ledger_quarantine"))
+    assert ledger.columns == [*schemas.LINE, "kind", "revenue", "channel"] and ledger.count() == 5
+    reasons = ["anonymous", "bad_quantity", "bad_quantity", "copy", "copy", "service_code", "unreadable"]
+    assert sorted(row.reason for row in quarantine.collect()) == [*reasons, "wrong_field_count"]
+
+
 def test_starter_tables_cover_every_segment_and_replace_nothing(spark, tmp_path):
     folder = write_folder(tmp_path, ["plan_steps"])
     assert cli.main(["init", folder]) == 0
@@ -105,6 +158,32 @@ def test_the_feature_csv_is_read_by_heading(spark, awkward_dir, tmp_path):
     assert_same_rows(features, sql_rows(awkward_dir, "customer_features"))
 
 
+def test_whole_numbers_may_be_written_with_a_zero_fraction_only(spark, tmp_path):
+    def promo_orders(text):
+        row = dict.fromkeys(schemas.FEATURES, "") | {"customer_id": "17850.0", "promo_orders": text}
+        (tmp_path / f"{text}.csv").write_text(f"{','.join(row)}\n{','.join(row.values())}\n")
+        return column_by(saved.load_features(spark, str(tmp_path / f"{text}.csv")), "customer_id", "promo_orders")
+
+    assert promo_orders("1.0") == {17850: 1}
+    with pytest.raises(Exception, match="Not a valid promo_orders"):
+        promo_orders("1.5")
+
+
+def test_questions_are_answered_from_saved_features_without_any_lines(spark, awkward_dir, tmp_path):
+    features = customer_features(inputs.lines(spark, awkward_dir))
+    as_csv, as_parquet, no_data = (str(tmp_path / name) for name in ("csv", "table", "nothing here"))
+    saved.write_features(tables.save_table(features, as_parquet), as_csv)
+    with inputs.saved_features(as_parquet):
+        for query in (insights.kpi_summary, dashboards.segment_overview, dashboards.pareto_curve):
+            answer = query(spark, no_data)
+            assert "invoice_lines" not in answer._jdf.queryExecution().executedPlan().toString()
+            assert_same_rows(answer, sql_rows(awkward_dir, query.__name__))
+
+    assert cli.main(["query", "winback_list", "--features", as_csv]) == 0
+    assert cli.main(["sql", "SELECT * FROM rfm_features", "--features", as_csv, "--output", str(tmp_path / "all")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "all")), sql_rows(awkward_dir, "customer_features"))
+
+
 def test_only_a_table_is_ever_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
@@ -148,6 +227,41 @@ def test_a_refresh_survives_a_stop_and_skips_a_replay(spark, awkward_dir, tmp_pa
     assert_same_rows(refresh.publish(), sql_rows(awkward_dir, "incremental_feature_refresh"))
 
 
+def test_a_backfill_picks_up_every_line_added_to_the_open_quarter(spark, tmp_path, monkeypatch):
+    copied, lay_out = [], refresh_job.laid_out
+
+    def counting(rows, delivery):
+        assert "GreaterThanOrEqual(loaded_on" in rows._jdf.queryExecution().executedPlan().toString()
+        copied.append(rows.count())
+        return lay_out(rows, delivery)
+
+    monkeypatch.setattr(refresh_job, "laid_out", counting)
+    lines = []
+    # New days, nothing, a day that is applied already, and a new quarter.
+    for run, days in enumerate([[-40, 0, 5], [6, 7], [], [7], [120]]):
+        lines += [line(number % 4, f"{run}", invoice_date=day(number)) for number in days]
+        folder = write_folder(tmp_path / f"run{run}", ["invoice_lines"], invoice_lines=lines)
+        published = deliverables.incremental_feature_refresh(spark, folder, str(tmp_path / "out"))
+        assert_same_rows(published.drop("last_loaded_on"), rows_of(customer_features(inputs.lines(spark, folder))))
+    assert copied == [3, 2, 3, 1]
+
+
+def test_documents_list_any_number_of_rows(spark, tmp_path):
+    numbers = range(10_001)
+    folder = write_folder(
+        tmp_path / "data",
+        workbooks=shops.single_sale()["workbooks"],
+        playbook=[{"segment": f"Group {number}", "playbook_order": -number} for number in numbers],
+        plan_steps=[{"plan_name": "recommendation", "step_no": number} for number in numbers],
+    )
+    listing = deliverables.full_run(spark, folder, str(tmp_path / "out"))
+    assert column_by(listing, "output_name", "record_count")["playbook"] == len(numbers)
+    headings = [text for text in (tmp_path / "out" / "playbook.md").read_text().splitlines() if text.startswith("## ")]
+    assert headings == [f"## Group {number}" for number in reversed(numbers)]
+    assert spark.read.parquet(str(tmp_path / "out" / "summary")).first().recommendations == len(numbers)
+    assert (tmp_path / "out" / "summary.md").read_text().endswith("| 10000 | n/a | n/a | n/a |\n")
+
+
 def test_a_history_kept_up_step_by_step_equals_the_backfill(spark, awkward_dir, tmp_path):
     sales = inputs.sales(spark, awkward_dir)
     until_mid_quarter = sales.filter(f"invoice_date < '{datetime(2010, 11, 10)}'")

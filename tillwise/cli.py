@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 from tillwise import plans, schemas
 from tillwise.jobs.full_run import STAGES, StageFailedError, run_stages
 from tillwise.jobs.layout import OutputFolder
+from tillwise.jobs.preparation import RunSettings
 from tillwise.jobs.refresh import FeatureRefresh
 from tillwise.operators.features import customer_features
 from tillwise.operators.tiled_rfm import rfm_base
+from tillwise.plans import inputs
+from tillwise.plans.deliverables import policy_change_impact
+from tillwise.policy import Policy
 from tillwise.session import build_session
-from tillwise.sources.tables import read_parquet, read_table, save_table
+from tillwise.sources.saved import load_features
+from tillwise.sources.tables import read_parquet, save_table
 from tillwise.sources.views import register_views
 from tillwise.starter import write_starter_tables
 from tillwise.streaming.conversions import CampaignConversions
@@ -41,6 +46,17 @@ def _preview(result: DataFrame) -> None:
     result.show(truncate=40)
 
 
+def _data_folder(args: argparse.Namespace) -> str:
+    if not (args.data or args.features):
+        raise SystemExit("Give a data folder, --features, or both")
+    return args.data or "."
+
+
+def _settings(args: argparse.Namespace) -> RunSettings:
+    codes = tuple(code.upper() for code in args.service_codes)
+    return RunSettings(args.sheets, Policy(service_codes=codes, promo_months=tuple(args.promo_months)))
+
+
 def _list(_: argparse.Namespace) -> None:
     for name, query in plans.by_name().items():
         print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
@@ -49,16 +65,19 @@ def _list(_: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     query = plans.by_name()[args.name]
     options = {"output_dir": args.output} if "output_dir" in inspect.signature(query).parameters else {}
-    result = query(build_session(args.master), args.data, **options)
+    with inputs.saved_features(args.features):
+        result = query(build_session(args.master), _data_folder(args), **options)
     _preview(save_table(result, OutputFolder(args.output).table(f"results/{args.name}")) if args.output else result)
 
 
 def _sql(args: argparse.Namespace) -> None:
-    spark = build_session(args.master)
-    lines = read_table(spark, args.data, "invoice_lines")
-    register_views(customer_features(lines), lines)
-    rfm_base(lines).createOrReplaceTempView("rfm_base")
-    _preview(spark.sql(args.statement))
+    spark, data_dir, lines = build_session(args.master), _data_folder(args), None
+    if args.data:
+        lines = inputs.lines(spark, data_dir)
+        rfm_base(lines).createOrReplaceTempView("rfm_base")
+    register_views(load_features(spark, args.features) if args.features else customer_features(lines), lines)
+    answer = spark.sql(args.statement)
+    _preview(save_table(answer, args.output) if args.output else answer)
 
 
 def _init(args: argparse.Namespace) -> None:
@@ -66,7 +85,13 @@ def _init(args: argparse.Namespace) -> None:
 
 
 def _run(args: argparse.Namespace) -> None:
-    _preview(run_stages(build_session(args.master), args.input, OutputFolder(args.output), args.stages))
+    spark = build_session(args.master)
+    _preview(run_stages(spark, args.input, OutputFolder(args.output), args.stages, _settings(args)))
+
+
+def _compare(args: argparse.Namespace) -> None:
+    impact = policy_change_impact(build_session(args.master), args.input, args.output, _settings(args))
+    _preview(save_table(impact, OutputFolder(args.output).table("comparison/impact")).filter("changed"))
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -87,6 +112,18 @@ def _stream(args: argparse.Namespace) -> None:
     _preview(job.result())
 
 
+def _add_sources(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data", nargs="?", help="folder of input tables")
+    command.add_argument("--features", help="saved feature table, CSV or Parquet, to use instead of rebuilding it")
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    usual = RunSettings()
+    command.add_argument("--sheets", nargs="+", default=usual.sheets, help="sheets to read; else a file's first")
+    command.add_argument("--service-codes", nargs="*", default=usual.policy.service_codes, help="stock codes to drop")
+    command.add_argument("--promo-months", nargs="*", type=int, choices=range(1, 13), default=usual.policy.promo_months)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise", description="Customer segmentation and retention analytics")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or this machine")
@@ -96,13 +133,14 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", help="run one query on a data folder")
     query.add_argument("name", choices=plans.by_name(), metavar="name")
-    query.add_argument("data", help="folder of input tables")
+    _add_sources(query)
     query.add_argument("--output", help="folder in which to save the result and whatever the query writes")
     query.set_defaults(command=_query)
 
     sql = commands.add_parser("sql", help="run SQL on the views v_rfm, rfm_features, rfm_base and invoice_lines")
-    sql.add_argument("data", help="folder of input tables")
+    _add_sources(sql)
     sql.add_argument("statement")
+    sql.add_argument("--output", help="Parquet table in which to save the whole answer")
     sql.set_defaults(command=_sql)
 
     init = commands.add_parser("init", help="add a starter playbook and plan to a folder that lacks them")
@@ -113,8 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="folder with the workbooks and the tables playbook and plan_steps")
     run.add_argument("output")
     run.add_argument("--stages", type=int, nargs="+", choices=STAGES, default=list(STAGES))
+    _add_settings(run)
     run.set_defaults(command=_run)
 
+    compare = commands.add_parser("compare", help="show which customers would move under other sheets or rules")
+    compare.add_argument("input", help="folder with the workbooks")
+    compare.add_argument("output")
+    _add_settings(compare)
+    compare.set_defaults(command=_compare)
+
     refresh = commands.add_parser("refresh", help="merge one batch of lines and publish the features")
     refresh.add_argument("name", help="name of the batch; one that was applied before is skipped")
     refresh.add_argument("lines", help="Parquet table of the batch's invoice lines")

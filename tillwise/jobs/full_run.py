@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.literals import literal_table
 from tillwise.jobs.layout import OutputFolder
-from tillwise.jobs.preparation import workbooks_to_features
+from tillwise.jobs.preparation import RunSettings, workbooks_to_features
 from tillwise.jobs.publishing import save_profile
 from tillwise.jobs.retention import save_executive_summary, save_playbook_report
 from tillwise.sources import files
@@ -41,15 +42,15 @@ class StageFailedError(RuntimeError):
         self.stage = stage
 
 
-def _preparation(spark: SparkSession, input_dir: str, outputs: OutputFolder) -> None:
-    workbooks_to_features(find_workbooks(spark, input_dir), outputs)
+def _preparation(spark: SparkSession, input_dir: str, outputs: OutputFolder, settings: RunSettings) -> None:
+    workbooks_to_features(find_workbooks(spark, input_dir), outputs, settings)
 
 
-def _segmentation(spark: SparkSession, _input_dir: str, outputs: OutputFolder) -> None:
+def _segmentation(spark: SparkSession, _input_dir: str, outputs: OutputFolder, _settings: RunSettings) -> None:
     save_profile(spark, outputs)
 
 
-def _retention(spark: SparkSession, input_dir: str, outputs: OutputFolder) -> None:
+def _retention(spark: SparkSession, input_dir: str, outputs: OutputFolder, _settings: RunSettings) -> None:
     save_playbook_report(read_table(spark, input_dir, "playbook"), outputs)
     save_executive_summary(read_table(spark, input_dir, "plan_steps"), outputs)
 
@@ -66,6 +67,10 @@ def _require_earlier_outputs(spark: SparkSession, outputs: OutputFolder, stage:
     missing = [name for name, made_in in STAGE_OF_OUTPUT.items() if made_in < stage and name not in finished]
     if missing:
         raise FileNotFoundError(f"Earlier stages have not finished: {', '.join(missing)}")
+    earlier = [name for name, made_in in STAGE_OF_OUTPUT.items() if made_in < stage]
+    for source, derived in pairwise(earlier):
+        if files.completed_at(spark, outputs.table(derived)) < files.completed_at(spark, outputs.table(source)):
+            raise ValueError(f"The {derived} is older than the {source}; run stage {STAGE_OF_OUTPUT[derived]} again")
 
 
 def list_outputs(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
@@ -83,7 +88,11 @@ def list_outputs(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
 
 
 def run_stages(
-    spark: SparkSession, input_dir: str, outputs: OutputFolder, stages: Collection[int] = tuple(STAGES)
+    spark: SparkSession,
+    input_dir: str,
+    outputs: OutputFolder,
+    stages: Collection[int] = tuple(STAGES),
+    settings: RunSettings = RunSettings(),
 ) -> DataFrame:
     """Run the chosen stages in order, stop at the first that fails, and list the outputs.
 
@@ -95,7 +104,7 @@ def run_stages(
         log.info("Starting stage %d (%s)", stage, name)
         try:
             _require_earlier_outputs(spark, outputs, stage)
-            work(spark, input_dir, outputs)
+            work(spark, input_dir, outputs, settings)
         except Exception as error:
             raise StageFailedError(stage, name) from error
     return list_outputs(spark, outputs)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +39,36 @@ def save_feature_table(lines: DataFrame, outputs: OutputFolder, policy: Policy =
     return save_table(_counted_features(lines, outputs, policy), outputs.table("customer_features"))
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """What a run from workbooks reads, and the rules that it applies."""
+
+    sheets: Collection[str] = (DEFAULT_SHEET,)
+    policy: Policy = DEFAULT_POLICY
+
+
 def workbooks_to_features(
-    workbooks: DataFrame, outputs: OutputFolder, sheet: str = DEFAULT_SHEET, policy: Policy = DEFAULT_POLICY
+    workbooks: DataFrame, outputs: OutputFolder, settings: RunSettings = RunSettings()
 ) -> DataFrame:
     """Load workbooks as one population of customers, and replace the CSV ``features`` with their features."""
-    lines = read_workbooks(workbooks, outputs.table("workbook_lines"), sheet).lines
-    write_features(_counted_features(lines, outputs, policy), outputs.table("features"))
+    lines = read_workbooks(workbooks, outputs.table("workbook_lines"), settings.sheets).lines
+    write_features(_counted_features(lines, outputs, settings.policy), outputs.table("features"))
     return read_features(workbooks.sparkSession, outputs.table("features"))
+
+
+def compare_settings(
+    workbooks: DataFrame, outputs: OutputFolder, new: RunSettings, old: RunSettings = RunSettings()
+) -> DataFrame:
+    """Each customer's standing under two settings, and whether tier, loyalty or segment has ``changed``.
+
+    Both runs are saved under ``comparison``, so the features in use stay untouched.
+    """
+    figures, labels = ["monetary", "dependency_score"], ["value_tier", "loyal_defa", "loyal_defb", "segment"]
+    before, after = (
+        workbooks_to_features(workbooks, OutputFolder(outputs.table(f"comparison/{run}")), settings).alias(run)
+        for run, settings in (("old", old), ("new", new))
+    )
+    unchanged = " AND ".join(f"old.{label} <=> new.{label}" for label in labels)
+    side_by_side = [f"{run}.{name} AS {run}_{name}" for name in figures + labels for run in ("old", "new")]
+    both = before.join(after, "customer_id", "full")
+    return both.selectExpr("customer_id", *side_by_side, f"NOT ({unchanged}) AS changed")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import schemas
 from tillwise.jobs.layout import OutputFolder
 from tillwise.operators import concentration, distributions, profiles, questions
-from tillwise.sources.saved import read_features, read_profile, write_profile
+from tillwise.sources.saved import load_features, read_features, read_profile, write_profile
 from tillwise.sources.scratch import materialize
 from tillwise.sources.tables import read_parquet, save_table
 from tillwise.sources.views import register_views
@@ -61,6 +61,12 @@ def publish_dashboards(spark: SparkSession, outputs: OutputFolder) -> DataFrame:
     return reduce(DataFrame.union, listing)
 
 
+def answer_from_saved_features(spark: SparkSession, features_path: str, statement: str, answer_path: str) -> DataFrame:
+    """Answer SQL on ``rfm_features`` and ``v_rfm`` from a saved feature table alone, and save every row."""
+    register_views(load_features(spark, features_path))
+    return save_table(spark.sql(statement), answer_path)
+
+
 def _customers_in(answer: DataFrame) -> str:
     """SQL for how many customers a row of an answer stands for."""
     return next((column for column in ("customers", "n", "total_customers") if column in answer.columns), "1")

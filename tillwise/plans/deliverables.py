@@ -4,15 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import preparation, publishing, retention
+from tillwise.jobs import channels, preparation, publishing, retention
 from tillwise.jobs.full_run import run_stages
 from tillwise.jobs.layout import OutputFolder
 from tillwise.jobs.refresh import FeatureRefresh
 from tillwise.operators.features import customer_features
 from tillwise.plans import inputs
+from tillwise.policy import SERVICE_CODES, Policy
+from tillwise.sources.csv_exports import find_exports
 from tillwise.sources.saved import write_features
-from tillwise.sources.tables import read_table
-from tillwise.sources.workbooks import find_workbooks
+from tillwise.sources.tables import read_table, table_path
+from tillwise.sources.workbooks import DEFAULT_SHEET, find_workbooks
+
+# A change under consideration: read last year's sheet too, drop gift wrap, and count the January sales.
+PROPOSED_SETTINGS = preparation.RunSettings(
+    (DEFAULT_SHEET, "Prior year"), Policy(service_codes=(*SERVICE_CODES, "WRAP"), promo_months=(11, 12, 1))
+)
 
 
 def workbooks_to_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -64,3 +71,20 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir:
     refresh = FeatureRefresh(spark, OutputFolder.at(spark, output_dir))
     refresh.backfill(inputs.lines(spark, data_dir))
     return refresh.publish()
+
+
+def all_channel_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save one cleaned ledger of web, store and reseller lines, and reconcile it by channel and month."""
+    web = spark.read.parquet(table_path(data_dir, "invoice_lines"))
+    sources = web, find_workbooks(spark, data_dir), find_exports(spark, data_dir)
+    return channels.save_ledger(*sources, OutputFolder.at(spark, output_dir))
+
+
+def policy_change_impact(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: preparation.RunSettings = PROPOSED_SETTINGS,
+) -> DataFrame:
+    """Which customers would change tier, loyalty or segment under other sheets or rules."""
+    return preparation.compare_settings(find_workbooks(spark, data_dir), OutputFolder.at(spark, output_dir), settings)

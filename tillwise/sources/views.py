@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 HIDDEN_FROM_VIEW = ("n_items", "promo_orders", "n_orders", "rfm_score")
 
 
-def register_views(features: DataFrame, lines: DataFrame) -> None:
-    """Create or replace the views ``rfm_features``, ``v_rfm`` and ``invoice_lines``."""
+def register_views(features: DataFrame, lines: DataFrame | None = None) -> None:
+    """Create or replace the views ``rfm_features`` and ``v_rfm`` and, given the lines, ``invoice_lines``."""
     features.createOrReplaceTempView("rfm_features")
     features.drop(*HIDDEN_FROM_VIEW).createOrReplaceTempView("v_rfm")
-    lines.createOrReplaceTempView("invoice_lines")
+    if lines is not None:
+        lines.createOrReplaceTempView("invoice_lines")

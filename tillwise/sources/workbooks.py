@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +18,7 @@ from tillwise.operators.joins import broadcast_if_small
 from tillwise.session import shuffle_width
 from tillwise.sources import files, xlsx
 from tillwise.sources.records import Load, column_places, name_headers, store_load, type_fields
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import discard, materialize
 from tillwise.sources.tables import read_table, table_path
 
 DEFAULT_SHEET = "Year 2010-2011"
@@ -25,13 +26,15 @@ DEFAULT_SHEET = "Year 2010-2011"
 BYTES_PER_SHARE = 500_000
 MAX_SHARES = 16
 
+_SHEET = ["file_name", "sheet_no"]
+
 # The decoder travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
 @dataclass(frozen=True)
 class WorkbookLoad(Load):
-    """A load of workbooks. Its ``audit`` has one row per file, with sheet, status and row counts."""
+    """A load of workbooks. Its ``audit`` has a row per chosen sheet or unreadable file, with status and counts."""
 
     audit: DataFrame
 
@@ -46,28 +49,29 @@ def find_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     return uploads.selectExpr("substring_index(path, '/', -1) AS file_name", "content AS file_bytes")
 
 
-def _sheet_rows(workbooks: DataFrame, sheet: str) -> DataFrame:
-    """Decode the files in parallel, and a large one in several shares.
+def _sheet_rows(workbooks: DataFrame, wanted: Collection[str]) -> DataFrame:
+    """Decode the files in parallel, and one that exceeds a task's fair part of all bytes in several shares.
 
     Decoding costs far more than moving the compressed bytes, so these are dealt out evenly first.
     """
     spark = workbooks.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_width(spark))
-    shares = f"least(length(file_bytes) DIV {BYTES_PER_SHARE} + 1, {MAX_SHARES}, {tasks})"
+    fair_part = workbooks.selectExpr(f"greatest(sum(length(file_bytes)) / {tasks}, {BYTES_PER_SHARE})").scalar()
+    shares = F.least(F.greatest(F.ceil(F.length("file_bytes") / fair_part), F.lit(1)), F.lit(MAX_SHARES))
     uploads = (
-        workbooks.withColumn("shares", F.expr(shares))
+        workbooks.withColumn("shares", shares)
         .selectExpr("file_name", "file_bytes", "explode(sequence(0, shares - 1)) AS share", "shares")
         .repartitionById(tasks, F.expr(f"int(pmod(hash(file_name) + share, {tasks}))"))
     )
-    rows = uploads.mapInArrow(partial(xlsx.decode_sheets, preferred=sheet), from_arrow_schema(xlsx.SHEET_ROWS))
+    rows = uploads.mapInArrow(partial(xlsx.decode_sheets, wanted=set(wanted)), from_arrow_schema(xlsx.SHEET_ROWS))
     return materialize(rows, "sheet-rows")
 
 
 def _sheets(rows: DataFrame) -> DataFrame:
-    """One row per file, with its sheet, its ``status`` and the places of the standard columns."""
+    """One row per chosen sheet, with its name, its ``status`` and the places of the standard columns."""
     headers = name_headers(
         rows.filter("row_no = 1")
-        .groupBy("file_name")
+        .groupBy(_SHEET)
         .agg(
             F.expr("if(bool_and(sheet_name IS NOT NULL), max(sheet_name), NULL) AS sheet_name"),
             F.expr("max(cells) AS header"),
@@ -84,50 +88,59 @@ def _parse_cell_time(value: Column) -> Column:
 
 
 def _checked_rows(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The data rows of the usable files, typed or rejected, and one rejected row for each other file."""
+    """The data rows of the usable sheets, typed or rejected, and one rejected row for each other sheet."""
     layouts = sheets.filter("status = 'loaded'").drop("sheet_name", "header", "status")
     fields = (
         rows.filter("row_no > 1")
-        .select("file_name", "row_no", "cells", "numeric")
-        .join(broadcast_if_small(layouts), "file_name")
+        .select(*_SHEET, "row_no", "cells", "numeric")
+        .join(broadcast_if_small(layouts), _SHEET)
         .selectExpr("*", *[f"get(cells, {name}_at) AS {name}_text" for name in schemas.LINE])
     )
     typed = type_fields(fields, faults={}, parsers={**text.PARSERS, "invoice_date": _parse_cell_time}).selectExpr(
-        "file_name", "row_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, array_join(cells, '|')) AS content"
+        *_SHEET, "row_no", *schemas.LINE, "reason", "if(reason IS NULL, NULL, array_join(cells, '|')) AS content"
     )
     unusable = sheets.filter("status != 'loaded'").selectExpr(
-        "file_name", "status AS reason", "array_join(header, '|') AS content"
+        *_SHEET, "status AS reason", "array_join(header, '|') AS content"
     )
     return typed.unionByName(unusable, allowMissingColumns=True)
 
 
-def _audit(workbooks: DataFrame, sheets: DataFrame, load: Load) -> DataFrame:
-    accepted = load.lines.groupBy("file_name").agg(F.expr("count(*) AS accepted_rows"))
-    rejected = load.quarantine.groupBy("file_name").agg(F.expr("count(row_no) AS rejected_rows"))
+def find_copies(workbooks: DataFrame) -> DataFrame:
+    """Each file whose bytes equal those of a file with an earlier name, and as ``copy_of`` the first of these."""
     digests = workbooks.selectExpr("file_name", "sha2(file_bytes, 256) AS digest")
-    originals = digests.groupBy("digest").agg(F.expr("min(file_name) AS original"), F.expr("count(*) AS uploads"))
+    originals = digests.groupBy("digest").agg(F.expr("min(file_name) AS copy_of"), F.expr("count(*) AS uploads"))
+    copies = digests.join(originals.filter("uploads > 1"), "digest").filter("file_name != copy_of")
+    return copies.select("file_name", "copy_of")
+
+
+def _audit(workbooks: DataFrame, sheets: DataFrame, load: Load) -> DataFrame:
+    accepted = load.lines.groupBy(_SHEET).agg(F.expr("count(*) AS accepted_rows"))
+    rejected = load.quarantine.groupBy(_SHEET).agg(F.expr("count(row_no) AS rejected_rows"))
     return (
-        digests.join(originals.filter("uploads > 1"), "digest", "left")
-        .join(sheets, "file_name")
-        .join(accepted, "file_name", "left")
-        .join(rejected, "file_name", "left")
+        sheets.join(accepted, _SHEET, "left")
+        .join(rejected, _SHEET, "left")
+        .join(find_copies(workbooks), "file_name", "left")
         .selectExpr(
             "file_name",
             "status",
             "sheet_name",
             "coalesce(accepted_rows, 0) AS accepted_rows",
             "coalesce(rejected_rows, 0) AS rejected_rows",
-            "nullif(original, file_name) AS copy_of",
+            "copy_of",
         )
     )
 
 
-def read_workbooks(workbooks: DataFrame, path: str | None = None, sheet: str = DEFAULT_SHEET) -> WorkbookLoad:
-    """Load the named sheet of every workbook into a table, or its first if there is no such sheet.
+def read_workbooks(
+    workbooks: DataFrame, path: str | None = None, sheets: Collection[str] = (DEFAULT_SHEET,)
+) -> WorkbookLoad:
+    """Load the named sheets of every workbook into a table, or its first if it has none of them.
 
-    No bad file or row stops the load. An unusable file is quarantined whole, with a null ``row_no``.
+    Each sheet has its own header. No bad file, sheet or row stops the load: an unusable sheet is
+    quarantined whole, with a null ``row_no``. The saved table tells a file's sheets apart by ``sheet_no``.
     """
-    rows = _sheet_rows(workbooks, sheet)
-    sheets = _sheets(rows)
-    load = store_load(_checked_rows(rows, sheets), path)
-    return WorkbookLoad(load.lines, load.quarantine, audit=_audit(workbooks, sheets, load))
+    rows = _sheet_rows(workbooks, sheets)
+    found = _sheets(rows)
+    load = store_load(_checked_rows(rows, found), path)
+    discard(rows)
+    return WorkbookLoad(load.lines.drop("sheet_no"), load.quarantine, audit=_audit(workbooks, found, load))

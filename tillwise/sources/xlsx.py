@@ -1,4 +1,4 @@
-"""The cell values of one XLSX sheet, streamed as Arrow batches.
+"""The cell values of XLSX sheets, streamed as Arrow batches.
 
 This is the only part of loading that Spark cannot express. It knows nothing about invoices: headers,
 types and rejections are all decided afterwards by native expressions.
@@ -13,7 +13,7 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from decimal import Decimal
 from functools import cache
 from itertools import islice
@@ -26,6 +26,7 @@ ROWS_PER_BATCH = 10_000
 SHEET_ROWS = pa.schema(
     {
         "file_name": pa.string(),
+        "sheet_no": pa.int32(),
         "row_no": pa.int64(),
         "cells": pa.list_(pa.string()),
         "numeric": pa.list_(pa.bool_()),
@@ -140,8 +141,8 @@ def _rows(blocks: Iterable[bytes], shared: list[str]) -> Iterator[tuple[int, tup
             yield row_no, texts, numeric
 
 
-def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, list[str]]:
-    """The name and archive part of the preferred sheet, or else of the first, and the shared strings."""
+def _open_sheets(archive: zipfile.ZipFile, wanted: Collection[str]) -> tuple[dict[str, str], list[str]]:
+    """The archive part of each wanted sheet by name, or else of the first, and the shared strings."""
     parts, shared = {}, []
     for link in _elements(_blocks(archive, "xl/_rels/workbook.xml.rels"), "Relationship"):
         part = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"])).lstrip("/")
@@ -152,8 +153,8 @@ def _open_sheet(archive: zipfile.ZipFile, preferred: str) -> tuple[str, str, lis
     for sheet in _elements(_blocks(archive, "xl/workbook.xml"), "sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
         sheets[attributes["name"]] = attributes["id"]
-    name = preferred if preferred in sheets else list(sheets)[0]
-    return name, parts[sheets[name]], shared
+    names = [name for name in sheets if name in wanted] or [list(sheets)[0]]
+    return {name: parts[sheets[name]] for name in names}, shared
 
 
 def _counts_from_1904(archive: zipfile.ZipFile) -> bool:
@@ -161,30 +162,33 @@ def _counts_from_1904(archive: zipfile.ZipFile) -> bool:
     return any(entry.get("date1904") in ("1", "true") for entry in settings)
 
 
-def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, preferred: str) -> Iterator[dict]:
-    """A share of the data rows, then always row 1. That names the sheet only if the share could be read."""
-    header = []
+def _workbook_rows(file_name: str, content: bytes, share: int, shares: int, wanted: Collection[str]) -> Iterator[dict]:
+    """A share of each sheet's data rows, then always its row 1. That names the sheet only if all could be read."""
+    chosen, headers = {}, {}
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            name, part, shared = _open_sheet(archive, preferred)
-            for row_no, cells, numeric in _rows(_own_share(_blocks(archive, part), share, shares), shared):
-                if row_no == 1:
-                    header = cells
-                else:
-                    yield {"file_name": file_name, "row_no": row_no, "cells": cells, "numeric": numeric}
-            sheet = {"cells": header, "sheet_name": name, "counts_from_1904": _counts_from_1904(archive)}
+            chosen, shared = _open_sheets(archive, wanted)
+            for sheet_no, part in enumerate(chosen.values()):
+                sheet = {"file_name": file_name, "sheet_no": sheet_no}
+                for row_no, cells, numeric in _rows(_own_share(_blocks(archive, part), share, shares), shared):
+                    if row_no == 1:
+                        headers[sheet_no] = cells
+                    else:
+                        yield {**sheet, "row_no": row_no, "cells": cells, "numeric": numeric}
+            sheets = [{"sheet_name": name, "counts_from_1904": _counts_from_1904(archive)} for name in chosen]
     except _BROKEN_ARCHIVE + _BROKEN_CONTENT:
-        sheet = {"cells": []}
-    yield {"file_name": file_name, "row_no": 1, **sheet}
+        sheets, headers = [{}] * max(len(chosen), 1), {}
+    for sheet_no, sheet in enumerate(sheets):
+        yield {"file_name": file_name, "sheet_no": sheet_no, "row_no": 1, "cells": headers.get(sheet_no, []), **sheet}
 
 
-def decode_sheets(batches: Iterable[pa.RecordBatch], preferred: str) -> Iterator[pa.RecordBatch]:
+def decode_sheets(batches: Iterable[pa.RecordBatch], wanted: Collection[str]) -> Iterator[pa.RecordBatch]:
     """Turn batches of file name, file bytes, share number and share count into batches of ``SHEET_ROWS``."""
     rows = (
         row
         for batch in batches
         for upload in zip(*batch.columns, strict=True)
-        for row in _workbook_rows(*[field.as_py() for field in upload], preferred)
+        for row in _workbook_rows(*[field.as_py() for field in upload], wanted)
     )
     while chunk := list(islice(rows, ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, SHEET_ROWS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillwise.functions.literals import literal_table
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 # Names that the operators use for their own columns.
 CLASHING = ("count", "size", "digest", "version", "chosen_id", "shard", "start", "kept", "target", "_salt", "axis0")
-VOCABULARY = [f"{onset}{vowel}{coda}" for onset in "bdfgklmnprst" for vowel in "aeiouéß" for coda in ("", "n", "stration")]
+VOCABULARY = ["".join(sounds) for sounds in product("bdfgklmnprst", "aeiouéß", ("", "n", "stration"))]
 
 
 def prose(seed: int, words: int) -> str:

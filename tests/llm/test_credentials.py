@@ -10,8 +10,8 @@ from tests.support.compare import rows_of
 from tillwise.llm import corpus, credentials
 
 ACCESS = "AKIA" + "MADEUP0000000000"
-PIECES = ["token", "API_KEY", "Passwd", "ſecret", " = ", ":", '"', "'", " ", "\n", "\n\n", "😀", "AKIA", "MADEUP0", "abcdef12"]
-PIECES += ["password=abcd ", "user=bob ", "https://a.example ", "secret: ", ACCESS, "-" * 25]
+PIECES = ["token", "API_KEY", "Passwd", "ſecret", " = ", ":", '"', "'", " ", "\n", "\n\n", "😀", "AKIA"]
+PIECES += ["MADEUP0", "abcdef12", "password=abcd ", "user=bob ", "https://a.example ", "secret: ", ACCESS, "-" * 25]
 
 
 def random_texts():

@@ -21,7 +21,7 @@ from tillwise.llm.byte_pairs import BytePairs
 from tillwise.llm.queries import word_tokenizer
 
 TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
-PIECES = [*" \n\t\r\x0b\x1c\x85  　\0aAs'é1٣!İΣßǅ漢😀́​", "  ", "'re", "'LL", "the", "</w>"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\0aAs'é1٣!İΣßǅ漢😀\u0301\u200b", "  ", "'re", "'LL", "the", "</w>"]
 PIECES += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "internationalisation" * 4, "a" * 99, "=" * 70]
 
 

@@ -129,5 +129,6 @@ def test_held_out_clean_documents_stay_and_most_junk_goes(spark, sample_dir):
     trusted = quality.trusted_sample(docs, labels, max_documents=150)
     assert trusted.count() == 150
     held_out = quality.classify(docs, kneser_ney.train(trusted)).join(trusted, "doc_id", "left_anti")
-    kept = dict(held_out.join(labels, "doc_id").selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
+    labelled = held_out.join(labels, "doc_id").selectExpr("quality", "int(kept)")
+    kept = dict(labelled.groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.35

@@ -33,7 +33,9 @@ _SUMMARIES_PER_BATCH = 1_000
 # Sorts like the turn number, role and text, without making a long text part of a sort key.
 _TURN_ORDER = ["turn IS NULL", "turn", "role", "left(text, 100)", "md5(text)"]
 _PARTS = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
-_SUMMARIES = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_SUMMARIES = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 @dataclass(frozen=True)

@@ -158,7 +158,8 @@ def _task_tables(model: KneserNey, size: int) -> Broadcast:
     word = F.expr(f"shiftright(key, 6) & {len(present) - 1} AS word")
     marks = model.ngrams.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(key & 63))) AS bits")).toArrow()
     present[marks["word"].to_numpy()] = marks["bits"].to_numpy()
-    return model.ngrams.sparkSession.sparkContext.broadcast((head["key"].to_numpy(), head["weight"].to_numpy(), present))
+    tables = head["key"].to_numpy(), head["weight"].to_numpy(), present
+    return model.ngrams.sparkSession.sparkContext.broadcast(tables)
 
 
 def _deal_ngrams(

@@ -126,7 +126,7 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3, discount:
 
 def load(spark: SparkSession, folder: str) -> TrieModel:
     """The model that ``train`` saved in a folder."""
-    saved = spark.read.json(f"{folder}/model.json", multiLine=True).first().asDict()
+    saved = files.read_json(spark, f"{folder}/model.json")
     return TrieModel(**{**saved, "folder": files.full_uri(spark, folder)})
 
 

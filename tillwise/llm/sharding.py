@@ -81,12 +81,13 @@ def assign_shards(
 
     axes = [f"axis{number}" for number in range(len(dimensions))]
     size = F.expr("coalesce(octet_length(text), 0) + 1L")
-    facts = materialize(corpus.documents(docs).select("doc_id", size, *dimensions).toDF("doc_id", "size", *axes), "axes")
+    facts = corpus.documents(docs).select("doc_id", size, *dimensions)
+    facts = materialize(facts.toDF("doc_id", "size", *axes), "axes")
     index = curve_index(*[_cell(facts, axis, bits) for axis in axes])
     points = supersede(facts, facts.select("doc_id", "size", index.alias("curve_index")), "curve")
 
-    weight = _WEIGHTS[law]
-    running = with_running(points, ["curve_index", "doc_id"], {"place": "1", "so_far": weight}, totals={"total": weight})
+    weight, along_curve = _WEIGHTS[law], ["curve_index", "doc_id"]
+    running = with_running(points, along_curve, {"place": "1", "so_far": weight}, totals={"total": weight})
     shard = f"int(CAST(so_far - {weight} AS decimal(25)) * {shards} DIV total) AS shard"
     placed = supersede(points, running.selectExpr(*points.columns, shard, "place"), "placements")
     firsts = placed.groupBy("shard").agg(F.expr("min(place) AS first"))

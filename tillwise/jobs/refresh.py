@@ -99,7 +99,7 @@ class FeatureRefresh:
             found = sum(counts[day] for day in own)
             if found not in (0, batch.lines):
                 if found < batch.lines or not all(later.last_day for later in journal[place:]):
-                    raise ValueError(f"Batch {batch.name} went from {batch.lines} to {found} lines; it cannot be redone")
+                    raise ValueError(f"Cannot redo batch {batch.name}: it had {batch.lines} lines, now {found}")
                 log.info("Withdrawing batch %s and those after it, since it has gained lines", batch.name)
                 self._record(journal[:place])
                 break

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import materialize, supersede
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's larger neighbours on the smallest node around it."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.expr("min(root) AS smallest"))
-    return edges.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return salted_join(edges, smallest, "root", how="left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one setting of the session for the length of a block."""
+    """Change one setting of the session for the length of a block. Blocks with the same value may overlap."""
     before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
@@ -43,7 +43,7 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     finally:
         if before is None:
             spark.conf.unset(name)
-        else:
+        elif before != value:
             spark.conf.set(name, before)
 
 

@@ -13,7 +13,9 @@ from tillwise.llm import corpus, kneser_ney, lm_scoring, quality, vocabulary
 from tillwise.llm.ngram_trie import LOG_STEP
 
 TRAINING = {seed: prose(seed, seed % 50) for seed in range(200)} | {200: None, 201: "One"}
-SCORED = {seed: f"{prose(seed, seed % 50)} {'unseen ba' * (seed % 2)}" for seed in range(170, 230)} | awkward_texts()
+TRAINING[202] = " hot pair ".join(prose(202, 900).split())
+SCORED = {seed: f"{prose(seed, seed % 50)} {'hot pair new ba' * (seed % 2)}" for seed in range(170, 230)}
+SCORED |= {300: " hot pair ".join(prose(300, 99).split()), **awkward_texts()}
 
 
 def raw_counts(order):
@@ -49,6 +51,7 @@ def test_trie_scores_are_those_of_quantised_absolute_discounting(spark, monkeypa
 
     model = lm_scoring.train(table(spark, TRAINING), str(tmp_path / "a model"), order)
     assert lm_scoring.load(spark, str(tmp_path / "a model")) == model
+    assert model.hot_pairs().counts.tolist() == [899]
     assert (model.tokens, model.words) == (totals[()], len(followers[()]))
     found = by_id(lm_scoring.score(table(spark, SCORED), model))
     assert found.keys() == SCORED.keys()

@@ -6,7 +6,8 @@ The model is interpolated absolute discounting over an additively smoothed unigr
 
 Every n-gram of the training texts is kept, so the model grows with them and is never gathered in one
 place. N-grams are sharded by their first *two* words, which spreads those of a frequent word over all
-shards. Blocks of text send their distinct windows to the shards and combine the answers.
+shards, and ``hot_pairs`` does the same for a frequent pair. Blocks of text send their distinct windows
+to the shards and combine the answers.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import corpus
-from tillwise.llm.arrays import GOLDEN, changes, list_sums, mix
+from tillwise.llm.arrays import changes, list_sums
+from tillwise.llm.hot_pairs import HotPairs, find_hot_pairs, pair_keys
 from tillwise.llm.ngram_trie import PROBABILITIES, Trie, build_trie, distinct_windows, quantise
-from tillwise.llm.packets import PACKETS, deal, gather, shard_count, unpack
+from tillwise.llm.packets import PACKETS, deal, gather, opened, shard_count, unpack
 from tillwise.llm.shard_files import ask, for_each_shard, open_shard, save_shard
 from tillwise.llm.vocabulary import count_words, shard_of_id, with_word_facts, word_blocks
 from tillwise.sources import files
@@ -46,6 +49,10 @@ class TrieModel:
     tokens: int
     words: int
 
+    def hot_pairs(self) -> HotPairs:
+        """The pairs whose continuations are spread over all shards."""
+        return HotPairs(*open_shard(f"{self.folder}/pairs", 0))
+
 
 class _Block:
     """The tokens of a block, and the distinct windows that begin one token before each."""
@@ -62,8 +69,11 @@ class _Block:
             columns.append(np.where(ended, 0, np.roll(columns[-1], -1)))
         self.places, self.window_of_token = distinct_windows(columns)
         self.windows = [id_of_rank[column[self.places]] for column in columns]
-        first, second = (column.view(np.uint64) for column in self.windows[:2])
-        self.shards = (mix(first * GOLDEN + second) % model.trie_shards).astype(np.min_scalar_type(model.trie_shards))
+        keys = pair_keys(*self.windows[:2])
+        self.hot_windows, self.hot_rows = model.hot_pairs().find(keys)
+        if model.order > 2:
+            keys[self.hot_windows] = pair_keys(keys[self.hot_windows], self.windows[2][self.hot_windows])
+        self.shards = (keys % model.trie_shards).astype(np.min_scalar_type(model.trie_shards))
 
 
 def _deal_windows(batches: Iterable[pa.RecordBatch], model: TrieModel, with_counts: bool) -> Iterator[pa.RecordBatch]:
@@ -81,16 +91,23 @@ def _write_trie(shard: int, packets: pa.Table, model: TrieModel) -> pa.RecordBat
     rows, numbers = distinct_windows(windows)
     windows, first_counts = [column[rows] for column in windows], first_counts[rows]
     counts = np.bincount(numbers, counts).astype(np.int64)
-    save_shard(f"{model.folder}/tries", shard, build_trie(windows, counts, first_counts, model.discount))
-    ids, followers = np.unique(windows[0][changes(windows[0]) | changes(windows[1])], return_counts=True)
+    hot, pair_counts = model.hot_pairs(), np.zeros_like(counts)
+    hot_windows, hot_rows = hot.find(pair_keys(*windows[:2]))
+    pair_counts[hot_windows] = hot.counts[hot_rows]
+    save_shard(f"{model.folder}/tries", shard, build_trie(windows, counts, [first_counts, pair_counts], model.discount))
+    own_pairs = (changes(windows[0]) | changes(windows[1])) & (pair_counts == 0)
+    ids, followers = np.unique(windows[0][own_pairs], return_counts=True)
     return deal(shard_of_id(ids, model.word_shards), ids, followers)
 
 
 def _write_words(shard: int, packets: pa.Table, model: TrieModel, counted: str) -> pa.RecordBatch:
     """Save one shard of the vocabulary, now with the back-off weight of each word."""
     words, ids, counts = open_shard(counted, shard)
-    first_ids, followers = gather(packets, 2)
-    followers = np.bincount((first_ids - 1) // model.word_shards, followers)[(ids - 1) // model.word_shards]
+    hot_ids = model.hot_pairs().first_ids
+    by_rank = np.zeros(len(ids), np.int64)
+    for first_ids, followers in chain(opened(packets), [(hot_ids[np.isin(hot_ids, ids)], 1)]):
+        np.add.at(by_rank, (first_ids - 1) // model.word_shards, followers)
+    followers = by_rank[(ids - 1) // model.word_shards]
     save_shard(f"{model.folder}/words", shard, [words, ids, counts, quantise(model.discount * followers / counts)])
     return pa.record_batch({"shard": [shard]})
 
@@ -115,6 +132,7 @@ def train(docs: DataFrame, folder: str | None = None, order: int = 3, discount:
         trie_shards = shard_count(tokens, ENTRIES_PER_SHARD)
         model = TrieModel(files.full_uri(spark, folder), order, discount, word_shards, trie_shards, tokens, words)
         blocks = with_word_facts(blocks, counted, word_shards)
+        save_shard(f"{model.folder}/pairs", 0, find_hot_pairs(blocks, ENTRIES_PER_SHARD, discount))
         windows = blocks.mapInArrow(partial(_deal_windows, model=model, with_counts=True), PACKETS)
         followers = for_each_shard(windows, model.trie_shards, partial(_write_trie, model=model), PACKETS)
         write_words = partial(_write_words, model=model, counted=counted)
@@ -135,6 +153,8 @@ def _score_block(row: pa.Table, answers: pa.Table, model: TrieModel) -> pa.Table
     # Each shard answers its windows in the order in which they were dealt.
     codes = np.empty((2 * model.order - 2, len(block.shards)), np.uint8)
     codes[:, np.argsort(block.shards, kind="stable")] = gather(answers.sort_by("source"), len(codes))
+    hot = model.hot_pairs()
+    codes[:2, block.hot_windows] = hot.shares[block.hot_rows], hot.backoffs[block.hot_rows]
 
     counts, backoffs = (fact[block.entries] for fact in block.facts)
     base = probability = (counts + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.words + 1))

@@ -48,13 +48,14 @@ def distinct_windows(windows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndar
 
 
 def build_trie(
-    windows: Sequence[np.ndarray], counts: np.ndarray, first_counts: np.ndarray, discount: float
+    windows: Sequence[np.ndarray], counts: np.ndarray, totals: Sequence[np.ndarray], discount: float
 ) -> list[np.ndarray]:
     """Pointers, ids, shares and back-off weights of each level, from sorted distinct windows.
 
     A node's share is its discounted count over the count of its context. Its back-off weight is the
-    mass taken from its children. ``first_counts`` says how often each window's first word occurs in
-    all shards together. The first level only leads on; its probabilities are in the vocabulary.
+    mass taken from its children. ``totals`` say how often each window's first word, and its first two,
+    occur in all shards together, or 0 if only here. The first level only leads on; its probabilities
+    are in the vocabulary.
     """
     running = bounds_of(counts)
     fresh = np.zeros(len(counts), bool)
@@ -65,6 +66,8 @@ def build_trie(
         starts = np.flatnonzero(fresh)
         is_word = column[starts] > 0
         nodes, node_counts = starts[is_word], np.diff(running[np.append(starts, len(counts))])[is_word]
+        if depth < len(totals):
+            node_counts = np.maximum(node_counts, totals[depth][nodes])
         pointers = np.append(np.searchsorted(nodes, parents), len(nodes))
         children = np.diff(pointers)
 
@@ -77,7 +80,7 @@ def build_trie(
         if depth > 1:
             arrays[-1] = quantise(np.where(children > 0, discount * children / parent_counts, 1.0))
         arrays += [encode_ascending(pointers), encode_ascending(bounds_of(gaps)), shares, backoffs]
-        parents, parent_counts = nodes, node_counts if depth else first_counts[nodes]
+        parents, parent_counts = nodes, node_counts
     return arrays
 
 

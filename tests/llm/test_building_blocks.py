@@ -59,9 +59,10 @@ def test_an_elias_fano_sequence_is_read_and_searched_like_a_list(gaps):
     sequence = AscendingSequence(encode_ascending(values))
     assert sequence.at(np.arange(len(values))).tolist() == values.tolist()
     targets = np.concatenate([values, values + 1, values // 2, [2**60]])
-    places, equal = sequence.successor(targets)
-    assert places.tolist() == [bisect_left(values, target) for target in targets]
-    assert equal.tolist() == np.isin(targets, values).tolist()
+    for first, end in [(0, len(values)), (len(values) // 3, len(values) // 2)]:
+        places, equal = sequence.successor(targets, np.full_like(targets, first), np.full_like(targets, end))
+        assert places.tolist() == [bisect_left(values, target, first, end) for target in targets]
+        assert equal.tolist() == np.isin(targets, values[first:end]).tolist()
 
 
 def test_windows_of_large_ids_sort_without_overflow():

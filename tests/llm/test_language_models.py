@@ -62,7 +62,7 @@ def test_trie_scores_are_those_of_quantised_absolute_discounting(spark, monkeypa
                 "n_tokens": len(grams),
                 "n_known": sum(gram[-1] in followers[()] for gram in grams),
                 "base_score": sum(log10(probability(gram[-1:])) for gram in grams),
-                "score": sum(log10(probability(gram)) for gram in grams),
+                "score": sum(log10(min(probability(gram), 1)) for gram in grams),
             }
         )
 

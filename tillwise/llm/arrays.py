@@ -28,6 +28,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in 32 bits if they all fit."""
+    return values.astype(np.int32) if values.max(initial=0) < 2**31 else values
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of consecutive lists with these lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
@@ -60,6 +65,13 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(values)), len(values))
 
 
+def run_numbers(marks: np.ndarray) -> np.ndarray:
+    """For the marks of ``changes``, the number of each value's run."""
+    numbers = marks.astype(np.int64)
+    numbers[:1] = 0
+    return np.cumsum(numbers)
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list of integers; 0 for an empty one."""
     return np.diff(bounds_of(values)[bounds])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tillwise.llm.arrays import bounds_of, eight_bytes_at
+from tillwise.llm.arrays import bounds_of, eight_bytes_at, run_bounds
 
 _MAX_LOW_BITS = 56
 _EACH_BYTE = np.uint64(0x0101010101010101)
@@ -17,22 +17,26 @@ _TOP_OF_EACH_BYTE = np.uint64(0x8080808080808080)
 _BIT_OF_BYTE = np.argsort(1 - (np.arange(256)[:, None] >> np.arange(8) & 1), axis=1, kind="stable").ravel()
 
 
-def _pack_bits(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
-    """64-bit words for ``size`` bits and some padding, holding values that do not overlap at bit ``places``."""
-    words = np.zeros(size // 64 + 2, np.uint64)
-    word, shift = places >> 6, (places & 63).view(np.uint64)
-    np.add.at(words, word, values.view(np.uint64) << shift)
-    np.add.at(words, word + 1, values.view(np.uint64) >> 1 >> (63 - shift))
-    return words
+def _pack_lows(lows: np.ndarray, width: int) -> np.ndarray:
+    """Values of ``width`` bits side by side, and some padding. Every 64 of them fill ``width`` words."""
+    columns = np.append(lows, np.zeros(128 - len(lows) % 64, np.int64)).view(np.uint64).reshape(-1, 64).T
+    words = np.zeros((width + 1, columns.shape[1]), np.uint64)
+    for place, column in enumerate(columns):
+        word, shift = divmod(place * width, 64)
+        words[word] |= column << shift
+        if shift + width > 64:
+            words[word + 1] = column >> 64 - shift
+    return np.append(words[:width].T, np.uint64(0))
 
 
 def encode_ascending(values: np.ndarray) -> np.ndarray:
     """The code of one or more non-negative integers that never fall, as 64-bit words."""
     count, largest = len(values), int(values[-1])
     low_bits = min(max((largest // count).bit_length() - 1, 0), _MAX_LOW_BITS)
-    numbers = np.arange(count)
-    lows = _pack_bits(values & ((1 << low_bits) - 1), numbers * low_bits, count * low_bits)
-    highs = _pack_bits(np.ones(count, np.int64), (values >> low_bits) + numbers, (largest >> low_bits) + count)
+    lows = _pack_lows(values & ((1 << low_bits) - 1), low_bits)
+    marks = np.zeros(64 * (((largest >> low_bits) + count) // 64 + 2), bool)
+    marks[(values >> low_bits) + np.arange(count)] = True
+    highs = np.packbits(marks, bitorder="little").view(np.uint64)
     return np.concatenate([np.array([largest, low_bits, len(lows)], np.uint64), lows, highs])
 
 
@@ -58,6 +62,8 @@ class AscendingSequence:
         self._zeros_before = 64 * np.arange(len(self._ones_before)) - self._ones_before
 
     def _low(self, places: np.ndarray) -> np.ndarray:
+        if not self._low_bits:
+            return np.zeros_like(places)
         bits = places * self._low_bits
         return self._lows[bits >> 3].view(np.int64) >> (bits & 7) & self._low_mask
 
@@ -72,20 +78,20 @@ class AscendingSequence:
         highs = 64 * word + _bit_of_rank(self._highs[word], places - self._ones_before[word]) - places
         return highs << self._low_bits | self._low(places)
 
-    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of the first value at or above each target, and whether it equals the target."""
+    def successor(self, targets: np.ndarray, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first place in each range with a value at or above the target, or its end, and whether they are equal."""
         targets = np.minimum(targets, self._largest + 1)
         highs, lows = targets >> self._low_bits, targets & self._low_mask
-        first = np.where(highs > 0, self._count_up_to(np.maximum(highs - 1, 0)), 0)
-        end = self._count_up_to(highs)
-        searching = np.flatnonzero(first < end)
-        limit = end[searching]
-        while len(searching):
-            start = first[searching]
-            middle = (start + limit) >> 1
-            below = self._low(middle) < lows[searching]
-            start, limit = np.where(below, middle + 1, start), np.where(below, limit, middle)
-            first[searching] = start
-            unsettled = np.flatnonzero(start < limit)
-            searching, limit = searching[unsettled], limit[unsettled]
+        runs = run_bounds(highs)
+        highs, repeats = highs[runs[:-1]], np.diff(runs)
+        lower = np.where(highs > 0, self._count_up_to(np.maximum(highs - 1, 0)), 0)
+        first, end = (count.repeat(repeats).clip(first, end) for count in (lower, self._count_up_to(highs)))
+        # What is left has the target's high part. Ranges of like size are bisected together, in fixed steps.
+        steps = np.frexp(end - first)[1].astype(np.uint8)
+        order = np.argsort(steps, kind="stable")
+        places, limits, wanted = first[order], end[order], lows[order]
+        for step, skipped in reversed(list(enumerate(np.cumsum(np.bincount(steps))[:-1]))):
+            probes = np.minimum(places[skipped:] + (1 << step), limits[skipped:])
+            places[skipped:] += (probes - places[skipped:]) * (self._low(probes - 1) < wanted[skipped:])
+        first[order] = places
         return first, (first < end) & (self._low(first) == lows)

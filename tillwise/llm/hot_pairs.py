@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import GOLDEN, mix
+from tillwise.llm.arrays import GOLDEN
 from tillwise.llm.ngram_trie import quantise
 from tillwise.llm.packets import unpack
 
@@ -37,13 +37,16 @@ class HotPairs(NamedTuple):
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the hot ones among these keys, and their rows in the table."""
-        rows = pd.Index(self.keys).get_indexer(keys)
+        rows = pd.Index(self.keys).get_indexer(keys if len(self.keys) else [])
         return np.flatnonzero(rows >= 0), rows[rows >= 0]
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Non-negative fingerprints of pairs of integers."""
-    return (mix(first.view(np.uint64) * GOLDEN + second.view(np.uint64)) >> 1).view(np.int64)
+    """Fingerprints of pairs of integers, whose upper halves are spread evenly."""
+    keys = first * GOLDEN.view(np.int64)
+    keys += second
+    keys *= GOLDEN.view(np.int64)
+    return keys
 
 
 def _continued_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:

@@ -4,6 +4,7 @@ The model is interpolated absolute discounting over an additively smoothed unigr
 
     p(word | context) = share(context, word) + backoff(context) * p(word | shorter context)
 
+Both factors are rounded to one byte, so a sum that comes out above 1 counts as 1.
 Every n-gram of the training texts is kept, so the model grows with them and is never gathered in one
 place. N-grams are sharded by their first *two* words, which spreads those of a frequent word over all
 shards, and ``hot_pairs`` does the same for a frequent pair. Blocks of text send their distinct windows
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import corpus
-from tillwise.llm.arrays import changes, list_sums
+from tillwise.llm.arrays import changes, narrowed
 from tillwise.llm.hot_pairs import HotPairs, find_hot_pairs, pair_keys
 from tillwise.llm.ngram_trie import PROBABILITIES, Trie, build_trie, distinct_windows, quantise
 from tillwise.llm.packets import PACKETS, deal, gather, opened, shard_count, unpack
@@ -64,16 +65,18 @@ class _Block:
         id_of_rank, ranks = np.unique(np.append(ids, 0), return_inverse=True)
         ended = np.zeros(len(self.entries), bool)
         ended[self.bounds[1:] - 1] = True
-        columns = [np.roll(ranks[self.entries], 1), ranks[self.entries]]
+        tokens = narrowed(ranks)[self.entries]
+        columns = [np.roll(tokens, 1), tokens]
         while len(columns) < model.order:
             columns.append(np.where(ended, 0, np.roll(columns[-1], -1)))
         self.places, self.window_of_token = distinct_windows(columns)
-        self.windows = [id_of_rank[column[self.places]] for column in columns]
+        self.windows = [narrowed(id_of_rank)[column[self.places]] for column in columns]
         keys = pair_keys(*self.windows[:2])
         self.hot_windows, self.hot_rows = model.hot_pairs().find(keys)
         if model.order > 2:
             keys[self.hot_windows] = pair_keys(keys[self.hot_windows], self.windows[2][self.hot_windows])
-        self.shards = (keys % model.trie_shards).astype(np.min_scalar_type(model.trie_shards))
+        shards = (keys.view(np.uint64) >> 32) * model.trie_shards >> 32
+        self.shards = shards.astype(np.min_scalar_type(model.trie_shards))
 
 
 def _deal_windows(batches: Iterable[pa.RecordBatch], model: TrieModel, with_counts: bool) -> Iterator[pa.RecordBatch]:
@@ -152,22 +155,25 @@ def _score_block(row: pa.Table, answers: pa.Table, model: TrieModel) -> pa.Table
     block = _Block(row["body"][0], row["facts"][0], model)
     # Each shard answers its windows in the order in which they were dealt.
     codes = np.empty((2 * model.order - 2, len(block.shards)), np.uint8)
-    codes[:, np.argsort(block.shards, kind="stable")] = gather(answers.sort_by("source"), len(codes))
+    in_dealt_order = np.hstack([np.array(columns, np.uint8) for columns in opened(answers.sort_by("source"))])
+    codes[:, np.argsort(block.shards, kind="stable")] = in_dealt_order
     hot = model.hot_pairs()
     codes[:2, block.hot_windows] = hot.shares[block.hot_rows], hot.backoffs[block.hot_rows]
 
-    counts, backoffs = (fact[block.entries] for fact in block.facts)
-    base = probability = (counts + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.words + 1))
+    counts, backoffs = block.facts
+    base = (counts + PSEUDO_COUNT) / (model.tokens + PSEUDO_COUNT * (model.words + 1))
+    probability, backoffs = base[block.entries], backoffs.astype(np.uint8)[block.entries]
     for lag in range(model.order - 1):
         shares, next_backoffs = (np.roll(code[block.window_of_token], lag) for code in codes[2 * lag : 2 * lag + 2])
-        probability = PROBABILITIES[shares] + PROBABILITIES[np.roll(backoffs, 1)] * probability
+        probability *= PROBABILITIES[np.roll(backoffs, 1)]
+        probability += PROBABILITIES[shares]
         backoffs = next_backoffs
     return pa.table(
         {
             "doc_id": block.doc_ids,
             "n_tokens": np.diff(block.bounds),
-            "n_known": list_sums(counts > 0, block.bounds),
-            "base_score": np.add.reduceat(np.log10(base), block.bounds[:-1]),
+            "n_known": np.add.reduceat((counts > 0)[block.entries], block.bounds[:-1]),
+            "base_score": np.add.reduceat(np.log10(base)[block.entries], block.bounds[:-1]),
             "score": np.add.reduceat(np.log10(np.minimum(probability, 1)), block.bounds[:-1]),
         }
     )

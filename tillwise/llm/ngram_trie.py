@@ -15,7 +15,7 @@ from itertools import batched
 
 import numpy as np
 
-from tillwise.llm.arrays import bounds_of, changes, run_bounds
+from tillwise.llm.arrays import bounds_of, changes, run_bounds, run_numbers
 from tillwise.llm.elias_fano import AscendingSequence, encode_ascending
 
 # Probabilities are stored in one byte, as multiples of this step in -log10. The last code is zero.
@@ -34,17 +34,18 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
 
 def distinct_windows(windows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """One row for each distinct window, in sorted order, and for every row the number of its window."""
-    keys = windows[0]
+    keys = windows[0].astype(np.int64)
     for column in windows[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * radix >= 1 << 63:
             keys = distinct_windows([keys])[1]
-        keys = keys * radix + column
+        keys *= radix
+        keys += column
     order = np.argsort(keys)
     fresh = changes(keys[order])
     numbers = np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(fresh) - 1
-    return order[fresh], numbers
+    numbers[order] = run_numbers(fresh)
+    return order.compress(fresh), numbers
 
 
 def build_trie(
@@ -111,9 +112,10 @@ class Trie:
             contexts, wanted = nodes[searches], column[rows[searches]]
             siblings = run_bounds(contexts)
             parents, counts = contexts[siblings[:-1]], np.diff(siblings)
-            places, equal = ids.successor(ids.at(pointers.at(parents)).repeat(counts) + wanted)
-            found = equal & (wanted > 0) & (places <= pointers.at(parents + 1).repeat(counts))
-            search = np.cumsum(fresh) - 1
+            before, last = pointers.at(parents), pointers.at(parents + 1)
+            bases, first, end = (values.repeat(counts) for values in (ids.at(before), before + 1, last + 1))
+            places, found = ids.successor(bases + wanted, first, end)
+            search = run_numbers(fresh)
             onward = np.flatnonzero(found[search])
             rows, nodes = rows[onward], places[search[onward]] - 1
             for stored, absent in ((shares, IMPOSSIBLE), (backoffs, CERTAIN)):

@@ -39,8 +39,9 @@ def _compressed(compressor: zstandard.ZstdCompressor, columns: tuple[np.ndarray,
         width = (int(stored.max(initial=0)).bit_length() + 7) // 8
         output.append(stream.compress(struct.pack(_COLUMN_HEADER, len(stored), width, bool(stepwise))))
         for byte in range(width):
-            output.append(stream.compress((stored >> 8 * byte).astype(np.uint8)))
+            output.append(stream.compress(stored.astype(np.uint8)))
             output.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            stored >>= 8
     return b"".join([*output, stream.flush()])
 
 

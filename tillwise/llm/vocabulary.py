@@ -15,13 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import slices
+from tillwise.llm.arrays import narrowed, slices
 from tillwise.llm.packets import PACKETS, deal, gather, opened, pack, unpack
 from tillwise.llm.shard_files import ask, for_each_shard, save_shard
 from tillwise.llm.words import tokens
 from tillwise.sources.scratch import materialize, supersede
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def _cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,7 +65,7 @@ def _count_shard(shard: int, packets: pa.Table, shards: int, folder: str) -> pa.
     counts = np.bincount(entries, listed_counts).astype(np.int64)
     # Shards take turns, most frequent words first, which orders ids by frequency without a global sort.
     ids = np.argsort(np.argsort(-counts, kind="stable")) * shards + shard + 1
-    save_shard(folder, shard, [words, ids, counts])
+    save_shard(folder, shard, [words, narrowed(ids), narrowed(counts)])
     return pa.record_batch({"tokens": [int(counts.sum())], "words": [len(words)]})
 
 

@@ -35,6 +35,7 @@ from tillwise.llm.arrays import (
     string_array,
 )
 from tillwise.llm.burrows_wheeler import repeat_starts
+from tillwise.operators.joins import salted_join
 from tillwise.session import shuffle_width
 from tillwise.sources.scratch import discard, materialize
 
@@ -135,7 +136,7 @@ def _contested(pieces: DataFrame, variants: DataFrame) -> DataFrame:
         .filter("undecided")
     )
     wanted = (
-        variants.join(anchors.hint("shuffle_hash"), "anchor")
+        salted_join(variants.select("anchor", "doc_id", "base", "start", "length"), anchors, "anchor")
         .groupBy("doc_id", "base")
         .agg(F.expr("collect_list(struct(start, length, anchor, crowded)) AS wanted"))
     )
@@ -191,7 +192,7 @@ def _search(pieces: DataFrame, min_length: int, slack: int) -> tuple[DataFrame,
         .sortWithinPartitions("anchor")
         .mapInArrow(partial(_compare, min_length=min_length), _SPANS)
     )
-    copied = segments.join(variants.filter("copies > 1").select("digest").hint("shuffle_hash"), "digest", "left_semi")
+    copied = salted_join(segments.drop("anchor", "periodic"), variants.filter("copies > 1").select("digest"), "digest")
     spans = materialize(compared.union(copied.selectExpr("doc_id", "base + start", "base + start + length")), "spans")
     left = materialize(contested.filter(postponed).select(pieces.columns), "crowded-segments")
     discard(segments, variants, contested, pieces)

@@ -97,9 +97,10 @@ def _first_seats(members: DataFrame) -> DataFrame:
 def _second_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
     """A grid per tiled bucket, in which each row of sets outside the pivot's group meets each tile."""
     tiled = members.filter("tiles > 1")
+    mains = tiled.filter("doc_id = pivot").join(groups.toDF("pivot", "main"), "pivot", "left").select("bucket", "main")
     outsiders = (
-        tiled.join(groups.toDF("doc_id", "own"), "doc_id", "left")
-        .join(groups.toDF("pivot", "main"), "pivot", "left")
+        salted_join(tiled, mains, "bucket")
+        .join(groups.toDF("doc_id", "own"), "doc_id", "left")
         .filter("coalesce(own, doc_id) != coalesce(main, pivot)")
     )
     grids = (
@@ -111,7 +112,7 @@ def _second_seats(members: DataFrame, groups: DataFrame) -> DataFrame:
     across = "transform(sequence(0, tiles - 1), column -> pmod(hash(doc_id), height) * tiles + column)"
     down = "transform(sequence(0, height - 1), row -> row * tiles + pmod(xxhash64(doc_id), tiles))"
     rows, columns = (
-        side.join(grids, "bucket").selectExpr("bucket", f"explode({cells}) AS tile", "doc_id")
+        salted_join(side, grids, "bucket").selectExpr("bucket", f"explode({cells}) AS tile", "doc_id")
         for side, cells in ((outsiders, across), (tiled, down))
     )
     return rows.union(columns).distinct()

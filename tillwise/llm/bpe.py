@@ -2,7 +2,7 @@
 
 Texts are cut before white space into *chunks*, and each distinct chunk of a batch is encoded once. The
 file's own normaliser and word splitter turn it into words, which ``byte_pairs`` merges between forced
-boundaries. Nothing is shuffled, and the vocabulary is read by the driver and broadcast.
+boundaries. Nothing is shuffled, and the vocabulary is read once and broadcast.
 """
 
 from __future__ import annotations

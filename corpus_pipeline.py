@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The
 filtering stages return the documents that stay, with all their columns. They leave out rows without
-a ``doc_id``, keep one row of a repeated id, and judge a null text as an empty one.
+a ``doc_id``, keep one row of a repeated id, and treat a null text as an empty one.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import concentration, distributions, profiles, sketches, totals
+from tillwise.operators import concentration, distributions, profiles, sketches
 from tillwise.operators.features import value_tier
 from tillwise.plans import inputs
 
@@ -36,12 +36,12 @@ def customer_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dependency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of promotion dependency within each value tier."""
-    return distributions.dependency_histogram(value_tier(inputs.measures(spark, data_dir)))
+    return distributions.dependency_histogram(value_tier(inputs.behaviour(spark, data_dir)))
 
 
 def frequency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of order counts, with the median."""
-    return distributions.frequency_histogram(totals.customer_activity(inputs.sales(spark, data_dir)))
+    return distributions.frequency_histogram(inputs.order_counts(spark, data_dir))
 
 
 def revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def pareto_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched percentiles behind the scores, tiers and flags."""
-    return sketches.approx_feature_cutpoints(inputs.measures(spark, data_dir))
+    return sketches.approx_feature_cutpoints(inputs.behaviour(spark, data_dir))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

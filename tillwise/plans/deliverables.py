@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import schemas
 from tillwise.jobs import channels, preparation, publishing, retention
 from tillwise.jobs.full_run import run_stages
 from tillwise.jobs.layout import OutputFolder
 from tillwise.jobs.refresh import FeatureRefresh
-from tillwise.operators.features import customer_features
 from tillwise.plans import inputs
 from tillwise.policy import SERVICE_CODES, Policy
 from tillwise.sources.csv_exports import find_exports
@@ -57,8 +57,8 @@ def dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def sql_question_pack(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the SQL views, and save the answers to all eleven business questions."""
-    lines = inputs.lines(spark, data_dir)
-    return publishing.answer_questions(customer_features(lines), lines, OutputFolder.at(spark, output_dir))
+    features = inputs.features(spark, data_dir).select(*schemas.FEATURES)
+    return publishing.answer_questions(features, inputs.lines(spark, data_dir), OutputFolder.at(spark, output_dir))
 
 
 def full_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

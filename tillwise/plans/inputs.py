@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +30,17 @@ def saved_features(path: str | None) -> Iterator[None]:
         _saved_features.reset(token)
 
 
+def _unless_saved(build: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Mark a starting point for which a saved feature table can stand in."""
+
+    @wraps(build)
+    def start(spark: SparkSession, data_dir: str) -> DataFrame:
+        path = _saved_features.get()
+        return load_features(spark, path) if path else build(spark, data_dir)
+
+    return start
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw invoice lines."""
     return read_table(spark, data_dir, "invoice_lines")
@@ -44,33 +56,42 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_of(lines(spark, data_dir))
 
 
+@_unless_saved
 def spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of each buyer's spend."""
-    if saved := _saved_features.get():
-        return load_features(spark, saved).select("customer_id", "monetary")
     return materialize(customer_spend(sales(spark, data_dir)), "spend")
 
 
-def segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each buyer's recency, frequency and spend, with their scores and segment."""
-    if saved := _saved_features.get():
-        return load_features(spark, saved)
-    return dated_segments(spark, data_dir)
+@_unless_saved
+def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's frequency."""
+    return customer_activity(sales(spark, data_dir))
 
 
 def dated_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The segments along with what no saved table has: ``snapshot``, ``last_purchase`` and ``rule_no``."""
+    """The ``segments`` along with what no saved table has: ``snapshot``, ``last_purchase`` and ``rule_no``."""
     return segment_customers(sales(spark, data_dir))
 
 
+@_unless_saved
+def segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's recency, frequency and spend, with their scores and segment."""
+    return dated_segments(spark, data_dir)
+
+
 def measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's totals and measures, without anything that compares customers."""
     trade = cleaned(spark, data_dir)
     return with_item_counts(customer_measures(materialize(customer_activity(trade), "activity")), trade)
 
 
+@_unless_saved
+def behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those of the ``measures`` that are features too."""
+    return measures(spark, data_dir)
+
+
+@_unless_saved
 def features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's features."""
-    if saved := _saved_features.get():
-        return load_features(spark, saved)
     return scored_customers(lines(spark, data_dir))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import correlations, questions
-from tillwise.operators.features import scored_customers
 from tillwise.plans import inputs
 
 
@@ -31,14 +30,12 @@ def high_value_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries with organic demand, and those driven by promotions."""
-    lines = inputs.lines(spark, data_dir)
-    return questions.country_demand(scored_customers(lines), lines)
+    return questions.country_demand(inputs.features(spark, data_dir), inputs.lines(spark, data_dir))
 
 
 def country_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 countries that best combine high spend with little need for promotions."""
-    lines = inputs.lines(spark, data_dir)
-    return questions.country_opportunity(scored_customers(lines), lines)
+    return questions.country_opportunity(inputs.features(spark, data_dir), inputs.lines(spark, data_dir))
 
 
 def promo_sunset_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +65,4 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_driver_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each behavioural feature goes with spend."""
-    return correlations.spend_correlations(inputs.measures(spark, data_dir))
+    return correlations.spend_correlations(inputs.behaviour(spark, data_dir))

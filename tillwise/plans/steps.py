@@ -88,7 +88,7 @@ def satisfaction_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's spend and tier."""
-    return features.value_tier(inputs.spend(spark, data_dir))
+    return features.value_tier(inputs.spend(spark, data_dir)).select("customer_id", "monetary", "value_tier")
 
 
 def loyal_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ class Baskets:
     Attributes:
         small: One row per small basket, with its sorted ``codes``.
         large: One row per distinct large ``basket`` and ``stock_code``, with the basket's ``weight``.
-        codes: One row per ``stock_code``, with its number of ``baskets`` and of ``large_baskets``, and
-            a fingerprint of these ``places``.
+        codes: One row per ``stock_code``, with its number of ``baskets`` and of ``large_baskets``.
+        places: One row per ``stock_code``, with a fingerprint of the baskets that hold it. Not stored.
         total: The number of baskets.
         any_large: Whether ``large`` has rows.
     """
@@ -45,6 +45,7 @@ class Baskets:
     small: DataFrame
     large: DataFrame
     codes: DataFrame
+    places: DataFrame
     total: int
     any_large: bool
 
@@ -74,19 +75,14 @@ def collect_baskets(sales: DataFrame) -> Baskets:
         .selectExpr("concat(customer_id, ' ', invoice_no) AS basket", "member IS NOT NULL AS is_large", "codes"),
         "baskets",
     )
-    codes = (
-        stored.selectExpr("basket", "is_large", "explode(codes) AS stock_code")
-        .groupBy("stock_code")
-        .agg(
-            F.expr("count(*) AS baskets"),
-            F.expr("count_if(is_large) AS large_baskets"),
-            F.expr(f"{_fingerprint('basket')} AS places"),
-        )
-    )
+    by_code = stored.selectExpr("basket", "is_large", "explode(codes) AS stock_code").groupBy("stock_code")
+    codes = by_code.agg(F.expr("count(*) AS baskets"), F.expr("count_if(is_large) AS large_baskets"))
+    places = by_code.agg(F.expr(f"{_fingerprint('basket')} AS places"))
     small, large_count = stored.filter("NOT is_large").select("codes"), oversized.count()
     large = _weighted(stored.filter("is_large").selectExpr("basket", "codes[0] AS stock_code"))
     large = materialize(large, "weighted-baskets") if large_count else large
-    return Baskets(small, large, materialize(codes, "basket-codes"), small.count() + large_count, large_count > 0)
+    total = small.count() + large_count
+    return Baskets(small, large, materialize(codes, "basket-codes"), places, total, large_count > 0)
 
 
 def _small_counts(baskets: Baskets) -> DataFrame:

@@ -21,8 +21,8 @@ def product_families(sales: DataFrame, min_together: int = 3, one_in: int = 20)
     same links, so only the first of them is paired with other products.
     """
     baskets = collect_baskets(sales)
-    firsts = baskets.codes.groupBy("places").agg(F.expr("min(stock_code) AS first_twin"))
-    codes = materialize(baskets.codes.join(firsts, "places"), "twins")
+    firsts = baskets.places.groupBy("places").agg(F.expr("min(stock_code) AS first_twin"))
+    codes = materialize(baskets.places.join(firsts, "places").join(baskets.codes, "stock_code").drop("places"), "twins")
     distinct = codes.filter("stock_code = first_twin")
     without_twins = replace(baskets, codes=distinct, large=baskets.large.join(distinct, "stock_code", "left_semi"))
 

@@ -11,7 +11,7 @@ import pytest
 from tests.llm.support import awkward_texts, by_id, edited, prose, shingles_of, table
 from tests.support.compare import rows_of
 from tillwise.functions.literals import literal_table
-from tillwise.llm import decontamination, exact_dedup, jaccard, ordered_sets, repeats
+from tillwise.llm import decontamination, exact_dedup, jaccard, ordered_sets, packets, repeats
 from tillwise.sources.tables import save_table
 
 ITEMS = {"item_id": "bigint", "text": "string"}
@@ -65,7 +65,8 @@ def expected_groups(texts, width, percent):
 @pytest.mark.parametrize(("width", "percent", "sets_per_tile"), [(4, 85, 1000), (5, 80, 5)])
 def test_near_duplicate_groups_are_those_of_all_pairs(spark, monkeypatch, width, percent, sets_per_tile):
     monkeypatch.setattr(jaccard, "SETS_PER_TILE", sets_per_tile)
-    monkeypatch.setattr(ordered_sets, "TEXT_BYTES_PER_SHARD", 50_000)
+    monkeypatch.setattr(packets, "FAN_OUT", sets_per_tile)
+    monkeypatch.setattr(ordered_sets, "TEXT_BYTES_PER_SHARD", 10_000)
     base, drifting, numbers = prose(1, 150), prose(2, 400).split(), [str(number) for number in range(23)]
     crowd = [edited(base, seed, seed % 5) for seed in range(60)]
     offshoots = [edited(text, 100 + seed, 1) for seed, text in enumerate(crowd)]

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import DOCUMENTS, awkward_texts, by_id, ngrams_of, prose, table
 from tillwise.functions.literals import literal_table
-from tillwise.llm import corpus, kneser_ney, lm_scoring, quality, vocabulary
+from tillwise.llm import corpus, kneser_ney, lm_scoring, packets, quality, vocabulary
 from tillwise.llm.ngram_trie import LOG_STEP
 
 TRAINING = {seed: prose(seed, seed % 50) for seed in range(200)} | {200: None, 201: "One"}
@@ -30,8 +30,9 @@ def by_context(counts):
     return followers
 
 
-@pytest.mark.parametrize("order", [2, 4])
-def test_trie_scores_are_those_of_quantised_absolute_discounting(spark, monkeypatch, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 256), (4, 5)])
+def test_trie_scores_are_those_of_quantised_absolute_discounting(spark, monkeypatch, tmp_path, order, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
     monkeypatch.setattr(lm_scoring, "ENTRIES_PER_SHARD", 500)
     monkeypatch.setattr(vocabulary, "BLOCK_BYTES", 4_000)
     followers = by_context(raw_counts(order))
@@ -67,11 +68,12 @@ def test_trie_scores_are_those_of_quantised_absolute_discounting(spark, monkeypa
         )
 
 
-@pytest.mark.parametrize(("order", "head"), [(3, 40), (4, 100_000)])
-def test_perplexities_are_those_of_the_kneser_ney_recursion(spark, monkeypatch, order, head):
+@pytest.mark.parametrize(("order", "head", "fan_out"), [(3, 40, 2), (4, 100_000, 256)])
+def test_perplexities_are_those_of_the_kneser_ney_recursion(spark, monkeypatch, order, head, fan_out):
+    monkeypatch.setattr(packets, "FAN_OUT", fan_out)
     monkeypatch.setattr(kneser_ney, "HEAD_NGRAMS", head)
     monkeypatch.setattr(kneser_ney, "NGRAMS_PER_SHARD", 2_000)
-    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_TASK", 20_000)
+    monkeypatch.setattr(kneser_ney, "TEXT_BYTES_PER_TASK", 9_000)
     raw = raw_counts(order)
     preceded = Counter(gram[1:] for gram in raw)
     counts = {gram: raw[gram] if len(gram) == order or gram[0] == "start" else preceded[gram] for gram in raw}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import corpus
 from tillwise.llm.arrays import flat_bytes, sha256_of
-from tillwise.llm.packets import shard_count
+from tillwise.llm.packets import in_every_lane, shard_count
 from tillwise.llm.perfect_hash import PerfectHash
 from tillwise.operators.joins import salted_join
 from tillwise.sources.scratch import discard, materialize
@@ -97,7 +97,7 @@ def _resolved(classes: DataFrame, index: DataFrame) -> DataFrame:
     shards = index.groupBy().max("shards").first()[0] or 1
     lanes = shard_count(classes.count(), shards * DIGESTS_PER_SHARD)
     probes = classes.withColumns({"shard": _shard(shards), "lane": F.expr(f"pmod(hash(digest), {lanes})")})
-    copies = index.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    copies = in_every_lane(index, lanes)
     return probes.groupBy("shard", "lane").cogroup(copies.groupBy("shard", "lane")).applyInArrow(_look_up, _CLASSES)
 
 

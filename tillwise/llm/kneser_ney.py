@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import corpus
 from tillwise.llm.arrays import GOLDEN, list_sums, mix, owners, run_bounds, slices
-from tillwise.llm.packets import PACKETS, deal, gather, opened, shard_count
+from tillwise.llm.packets import PACKETS, deal, deliver, gather, in_every_lane, opened, shard_count
 from tillwise.llm.words import tokens
 from tillwise.sources.scratch import discard, materialize
 
@@ -163,15 +163,14 @@ def _task_tables(model: KneserNey, size: int) -> Broadcast:
 
 
 def _deal_ngrams(
-    batches: Iterable[pa.RecordBatch], order: int, tables: Broadcast, shards: int, lanes: int
+    batches: Iterable[pa.RecordBatch], order: int, tables: Broadcast, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Add up each document's head n-grams, and send the others to the shards of its lane."""
+    """Add up each document's head n-grams, and send the others to their shards."""
     head_keys, head_weights, present = tables.value
     head, head_weights = pd.Index(head_keys), np.append(head_weights, 0)
     for batch in slices(batches, _SLICE_BYTES):
         words, bounds = tokens(batch["text"])
         doc_ids, rows = batch["doc_id"].to_numpy(), owners(bounds)
-        homes = (mix(doc_ids) % (lanes * shards)).view(np.int64)
         place = np.arange(len(words)) - bounds[rows]
         subtotals = np.zeros(len(doc_ids), np.int64)
         for n, keys in enumerate(_ngram_keys(words, order), 1):
@@ -179,15 +178,14 @@ def _deal_ngrams(
             slots = head.get_indexer(keys[likely])
             subtotals += list_sums(head_weights[slots], np.searchsorted(likely, bounds))
             tail = likely[slots < 0]
-            targets = homes[rows[tail]] // shards * shards + keys[tail] % shards
-            yield deal(targets, doc_ids[rows[tail]], keys[tail], source=_LOOKUPS)
-        yield deal(homes, doc_ids, np.diff(bounds), subtotals, source=_SUBTOTALS)
+            yield deal(keys[tail] % shards, shards, doc_ids[rows[tail]], keys[tail], kind=_LOOKUPS)
+        yield deal(mix(doc_ids) % shards, shards, doc_ids, np.diff(bounds), subtotals, kind=_SUBTOTALS)
 
 
 def _deal_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys = batch["key"].to_numpy()
-        yield deal(keys % shards, keys, batch["weight"].to_numpy(), source=_WEIGHTS)
+        yield deal(keys % shards, shards, keys, batch["weight"].to_numpy(), kind=_WEIGHTS)
 
 
 def _join_shard(packets: pa.Table) -> pa.Table:
@@ -213,10 +211,11 @@ def perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
     docs, size = corpus.texts(docs), model.ngrams.count()
     shards = shard_count(size, NGRAMS_PER_SHARD)
     lanes = shard_count(corpus.text_size(docs), shards * TEXT_BYTES_PER_TASK)
-    dealer = partial(_deal_ngrams, order=model.order, tables=_task_tables(model, size), shards=shards, lanes=lanes)
+    dealer = partial(_deal_ngrams, order=model.order, tables=_task_tables(model, size), shards=shards)
+    lookups = deliver(docs.mapInArrow(dealer, PACKETS), shards).withColumn("lane", F.spark_partition_id() % lanes)
     weights = model.ngrams.select("key", "weight").mapInArrow(partial(_deal_weights, shards=shards), PACKETS)
-    in_every_lane = weights.withColumn("target", F.expr(f"explode(sequence(target, {lanes * shards - 1}, {shards}))"))
-    sums = docs.mapInArrow(dealer, PACKETS).union(in_every_lane).groupBy("target").applyInArrow(_join_shard, _SUMS)
+    cells = lookups.union(in_every_lane(deliver(weights, shards), lanes)).groupBy("target", "lane")
+    sums = cells.applyInArrow(_join_shard, _SUMS)
     return (
         sums.groupBy("doc_id")
         .agg(

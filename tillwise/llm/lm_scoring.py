@@ -82,10 +82,13 @@ class _Block:
 def _deal_windows(batches: Iterable[pa.RecordBatch], model: TrieModel, with_counts: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, body, facts in zip(batch["block"].to_pylist(), batch["body"], batch["facts"], strict=True):
-            block, counts = _Block(body, facts, model), []
+            block = _Block(body, facts, model)
             if with_counts:
-                counts = [np.bincount(block.window_of_token), block.facts[0][block.entries[block.places - 1]]]
-            yield deal(block.shards, *block.windows, *counts, source=number)
+                first_counts = block.facts[0][block.entries[block.places - 1]]
+                columns = *block.windows, np.bincount(block.window_of_token), first_counts
+            else:
+                columns = np.broadcast_to(number, len(block.shards)), *block.windows
+            yield deal(block.shards, model.trie_shards, *columns)
 
 
 def _write_trie(shard: int, packets: pa.Table, model: TrieModel) -> pa.RecordBatch:
@@ -100,7 +103,7 @@ def _write_trie(shard: int, packets: pa.Table, model: TrieModel) -> pa.RecordBat
     save_shard(f"{model.folder}/tries", shard, build_trie(windows, counts, [first_counts, pair_counts], model.discount))
     own_pairs = (changes(windows[0]) | changes(windows[1])) & (pair_counts == 0)
     ids, followers = np.unique(windows[0][own_pairs], return_counts=True)
-    return deal(shard_of_id(ids, model.word_shards), ids, followers)
+    return deal(shard_of_id(ids, model.word_shards), model.word_shards, ids, followers)
 
 
 def _write_words(shard: int, packets: pa.Table, model: TrieModel, counted: str) -> pa.RecordBatch:
@@ -154,9 +157,10 @@ def load(spark: SparkSession, folder: str) -> TrieModel:
 def _score_block(row: pa.Table, answers: pa.Table, model: TrieModel) -> pa.Table:
     block = _Block(row["body"][0], row["facts"][0], model)
     # Each shard answers its windows in the order in which they were dealt.
-    codes = np.empty((2 * model.order - 2, len(block.shards)), np.uint8)
-    in_dealt_order = np.hstack([np.array(columns, np.uint8) for columns in opened(answers.sort_by("source"))])
-    codes[:, np.argsort(block.shards, kind="stable")] = in_dealt_order
+    shards, *answered = gather(answers)
+    places = np.empty(len(shards), np.int64)
+    places[np.argsort(block.shards, kind="stable")] = np.argsort(shards.astype(block.shards.dtype), kind="stable")
+    codes = np.array(answered, np.uint8).take(places, axis=1)
     hot = model.hot_pairs()
     codes[:2, block.hot_windows] = hot.shares[block.hot_rows], hot.backoffs[block.hot_rows]
 
@@ -187,7 +191,8 @@ def score(docs: DataFrame, model: TrieModel) -> DataFrame:
     """
     blocks = with_word_facts(word_blocks(corpus.texts(docs)), f"{model.folder}/words", model.word_shards)
     windows = blocks.mapInArrow(partial(_deal_windows, model=model, with_counts=False), PACKETS)
-    answers = materialize(ask(windows, f"{model.folder}/tries", Trie), "trie-answers")
+    senders = blocks.selectExpr("coalesce(max(block), 0) + 1").first()[0]
+    answers = materialize(ask(windows, f"{model.folder}/tries", Trie, model.trie_shards, senders), "trie-answers")
     paired = blocks.groupBy("block").cogroup(answers.groupBy("target"))
     scores = materialize(paired.applyInArrow(lambda row, found: _score_block(row, found, model), _SCORES), "scores")
     discard(blocks, answers)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import corpus
 from tillwise.llm.arrays import bounds_of, list_sums, mix, owners, run_bounds, slices, string_array
-from tillwise.llm.packets import PACKETS, deal, gather, shard_count
+from tillwise.llm.packets import PACKETS, deal, deliver, gather, shard_count
 from tillwise.llm.words import shingle_sets, sort_lists
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -60,7 +60,7 @@ def _deal_shingles(
         salted = np.flatnonzero(hot_shingles.get_indexer(shingles.view(np.int64)) >= 0)
         keys = shingles >> 32
         keys[salted] = mix(doc_ids[salted]) >> 32
-        yield deal(keys * shards >> 32, doc_ids, shingles)
+        yield deal(keys * shards >> 32, shards, doc_ids, shingles)
 
 
 def _count_shard(packets: pa.Table, hot: Broadcast, homes: int) -> pa.Table:
@@ -83,8 +83,8 @@ def _count_shard(packets: pa.Table, hot: Broadcast, homes: int) -> pa.Table:
     listed = doc_ids[documents[:-1]]
     return pa.Table.from_batches(
         [
-            deal(mix(listed) % homes, listed, np.diff(documents), source=_SIZES),
-            deal(mix(doc_ids[shared]) % homes, doc_ids[shared], tokens, source=_TOKENS),
+            deal(mix(listed) % homes, homes, listed, np.diff(documents), kind=_SIZES),
+            deal(mix(doc_ids[shared]) % homes, homes, doc_ids[shared], tokens, kind=_TOKENS),
         ]
     )
 
@@ -111,10 +111,7 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     shards = shard_count(corpus.text_size(docs), TEXT_BYTES_PER_SHARD)
     homes, hot = shard_count(shards, _SHARDS_PER_HOME), _hot_shingles(docs, width)
-    return (
-        docs.mapInArrow(partial(_deal_shingles, width=width, hot=hot, shards=shards), PACKETS)
-        .groupBy("target")
-        .applyInArrow(lambda packets: _count_shard(packets, hot, homes), PACKETS)
-        .groupBy("target")
-        .applyInArrow(lambda packets: _assemble(packets, percent), "doc_id long, size long, tokens binary")
-    )
+    shingles = deliver(docs.mapInArrow(partial(_deal_shingles, width=width, hot=hot, shards=shards), PACKETS), shards)
+    counted = shingles.groupBy("target").applyInArrow(lambda packets: _count_shard(packets, hot, homes), PACKETS)
+    by_home = deliver(counted, homes).groupBy("target")
+    return by_home.applyInArrow(lambda packets: _assemble(packets, percent), "doc_id long, size long, tokens binary")

@@ -2,24 +2,34 @@
 
 A corpus has about one n-gram for every six bytes, so a Spark row for each would cost many times the
 text. Tasks instead put all that they hold for one ``target`` shard into one compressed *packet*,
-and Spark shuffles and groups the packets. ``source`` says who sent a packet or what kind it is.
+and Spark shuffles and groups the packets. ``kind`` tells packets with different columns apart.
+
+With very many shards such packets would be nearly empty. So a task deals to ``FAN_OUT`` ranges of
+shards at most, and each further shuffle merges the packets of a range and deals them to narrower
+ones. Three shuffles reach sixteen million shards, and packets stay large at any size.
 """
 
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.llm.arrays import run_bounds
+from tillwise.llm.arrays import run_bounds, slices
+from tillwise.session import shuffle_width
 
-PACKETS = "target long, source long, packet binary"
+PACKETS = "target long, kind int, packet binary"
+FAN_OUT = 256
 
 _COLUMN_HEADER = "<qB?"
+_BUNDLE_BYTES = 6 << 20
 
 
 def shard_count(amount: int, per_shard: int) -> int:
@@ -65,14 +75,14 @@ def unpack(packet: bytes | pa.Buffer) -> list[np.ndarray]:
     return columns
 
 
-def packet_rows(targets: list[int], sources: list[int], packets: list[bytes]) -> pa.RecordBatch:
-    """Rows of the schema ``PACKETS``."""
-    columns = [pa.array(targets, pa.int64()), pa.array(sources, pa.int64()), pa.array(packets, pa.binary())]
-    return pa.record_batch(columns, ["target", "source", "packet"])
+def _spans(shards: int) -> list[int]:
+    """How many shards a packet is meant for at each shuffle on its way."""
+    return [1] if shards <= FAN_OUT else [*(FAN_OUT * span for span in _spans(shard_count(shards, FAN_OUT))), 1]
 
 
-def deal(targets: np.ndarray, *columns: np.ndarray, source: int = 0) -> pa.RecordBatch:
-    """One packet for each target, with that target's entries in their given order."""
+def _dealt(targets: np.ndarray, columns: Iterable[np.ndarray], span: int, kind: int) -> pa.RecordBatch:
+    if span > 1:
+        targets, columns = targets // span, [targets, *columns]
     order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
     bounds = run_bounds(targets[order])
     compressor = zstandard.ZstdCompressor(level=1)
@@ -80,17 +90,64 @@ def deal(targets: np.ndarray, *columns: np.ndarray, source: int = 0) -> pa.Recor
         _compressed(compressor, tuple(column[order[start:end]] for column in columns))
         for start, end in pairwise(bounds.tolist())
     ]
-    return packet_rows(targets[order[bounds[:-1]]].tolist(), [source] * len(packets), packets)
+    return pa.record_batch(
+        {
+            "target": targets[order[bounds[:-1]]].astype(np.int64),
+            "kind": np.full(len(packets), kind, np.int32),
+            "packet": pa.array(packets, pa.binary()),
+        }
+    )
+
 
+def deal(targets: np.ndarray, shards: int, *columns: np.ndarray, kind: int = 0) -> pa.RecordBatch:
+    """Packets for ``deliver`` that take each entry to its target. The entries of one target keep their order."""
+    return _dealt(targets, columns, _spans(shards)[0], kind)
 
-def opened(packets: pa.Table | pa.RecordBatch, source: int | None = None) -> Iterator[list[np.ndarray]]:
-    """The columns of each packet in turn, or of each from one source."""
-    for sender, packet in zip(packets["source"].to_pylist(), packets["packet"], strict=True):
-        if packet.is_valid and source in (None, sender):
+
+def opened(packets: pa.Table | pa.RecordBatch, kind: int = 0) -> Iterator[list[np.ndarray]]:
+    """The columns of each packet of a kind in turn."""
+    for own_kind, packet in zip(packets["kind"].to_pylist(), packets["packet"], strict=True):
+        if own_kind == kind:
             yield unpack(packet.as_buffer())
 
 
-def gather(packets: pa.Table, width: int, source: int | None = None) -> list[np.ndarray]:
-    """The ``width`` columns of all packets, or of all from one source, concatenated."""
-    pieces = list(zip([np.empty(0, np.int64)] * width, *opened(packets, source), strict=True))
-    return [np.concatenate(pieces.pop(0)) for _ in range(width)]
+def gather(packets: pa.Table | pa.RecordBatch, width: int = 0, kind: int = 0) -> list[np.ndarray]:
+    """The columns of all packets of a kind, concatenated. Without any, there are ``width`` empty ones."""
+    pieces = list(zip(*opened(packets, kind), strict=True)) or [[np.empty(0, np.int64)]] * width
+    return [np.concatenate(pieces.pop(0)) for _ in range(len(pieces))]
+
+
+def by_target(packets: DataFrame) -> DataFrame:
+    """Bring the packets of each target together, leaving Spark free to split those of a large one."""
+    return packets.hint("rebalance", "target").sortWithinPartitions("target")
+
+
+def bundles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Each target of packets that come ``by_target``, with a few megabytes of its packets at a time."""
+    for batch in slices(batches, _BUNDLE_BYTES, "packet"):
+        for first, end in pairwise(run_bounds(batch["target"].to_numpy()).tolist()):
+            yield batch["target"][first].as_py(), batch[first:end]
+
+
+def _relay(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    for _, bundle in bundles(batches):
+        for kind in bundle["kind"].unique().to_pylist():
+            targets, *columns = gather(bundle, kind=kind)
+            yield _dealt(targets, columns, span, kind)
+
+
+def deliver(packets: DataFrame, shards: int) -> DataFrame:
+    """Relay dealt packets until each is for a single shard, ready to be grouped by ``target``."""
+    for span in _spans(shards)[1:]:
+        packets = by_target(packets).mapInArrow(partial(_relay, span=span), PACKETS)
+    return packets
+
+
+def in_every_lane(rows: DataFrame, lanes: int) -> DataFrame:
+    """Each row once per ``lane``. Many copies are made in steps, so that no task has to make them all."""
+    rows, width = rows.withColumn("lane", F.lit(0)), lanes
+    for span in _spans(lanes):
+        rows = rows.withColumn("lane", F.expr(f"explode(sequence(lane, least(lane + {width}, {lanes}) - 1, {span}))"))
+        if span > 1:
+            rows, width = rows.repartition(shuffle_width(rows.sparkSession), "lane"), span
+    return rows

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import Protocol
 from uuid import uuid4
 
@@ -13,10 +12,8 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from tillwise.llm.arrays import bounds_of, list_array, run_bounds, slices
-from tillwise.llm.packets import PACKETS, opened, pack, packet_rows
-
-_QUESTION_BYTES = 6 << 20
+from tillwise.llm.arrays import list_array
+from tillwise.llm.packets import PACKETS, bundles, by_target, deal, deliver, gather
 
 
 class Shard(Protocol):
@@ -46,32 +43,28 @@ def open_shard(folder: str, shard: int) -> list[np.ndarray]:
 def for_each_shard(
     packets: DataFrame, shards: int, build: Callable[[int, pa.Table], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``build`` with the number and the packets of every shard, also of one that got none."""
+    """Call ``build`` with the number and the dealt packets of every shard, also of one that got none."""
     numbers = packets.sparkSession.range(shards).selectExpr("id AS target")
-    groups = packets.unionByName(numbers, allowMissingColumns=True).groupBy("target")
+    groups = deliver(packets, shards).unionByName(numbers, allowMissingColumns=True).groupBy("target")
     return groups.applyInArrow(lambda key, group: pa.table(build(key[0].as_py(), group)), schema)
 
 
 def _answer(
-    batches: Iterable[pa.RecordBatch], folder: str, reader: Callable[[list[np.ndarray]], Shard]
+    batches: Iterable[pa.RecordBatch], folder: str, reader: Callable[[list[np.ndarray]], Shard], senders: int
 ) -> Iterator[pa.RecordBatch]:
-    """Answer the packets to one shard together, since they ask much the same."""
-    for batch in slices(batches, _QUESTION_BYTES, "packet"):
-        targets = batch["target"].to_numpy()
-        for first, end in pairwise(run_bounds(targets).tolist()):
-            questions = list(opened(batch[first:end]))
-            bounds = bounds_of(np.array([len(columns[0]) for columns in questions]))
-            questions = [np.concatenate(column) for column in zip(*questions, strict=True)]
-            answers = reader(open_shard(folder, targets[first])).look_up(questions)
-            packets = [pack(*[column[start:stop] for column in answers]) for start, stop in pairwise(bounds)]
-            yield packet_rows(batch["source"][first:end].to_pylist(), targets[first:end].tolist(), packets)
+    for shard, bundle in bundles(batches):
+        asking, *questions = gather(bundle)
+        answers = reader(open_shard(folder, shard)).look_up(questions)
+        yield deal(asking, senders, np.broadcast_to(shard, len(asking)), *answers)
 
 
-def ask(questions: DataFrame, folder: str, reader: Callable[[list[np.ndarray]], Shard]) -> DataFrame:
-    """Answer each packet from its target shard, and address the answer to its source.
+def ask(
+    questions: DataFrame, folder: str, reader: Callable[[list[np.ndarray]], Shard], shards: int, senders: int
+) -> DataFrame:
+    """Answer dealt questions, whose first column is their sender. An answer's first column is its shard.
 
     A task opens only the shards that its packets name. Any task can open any shard, so Spark is free
     to split the questions to a popular one.
     """
-    routed = questions.hint("rebalance", "target").sortWithinPartitions("target")
-    return routed.mapInArrow(partial(_answer, folder=folder, reader=reader), PACKETS)
+    answer = partial(_answer, folder=folder, reader=reader, senders=senders)
+    return deliver(by_target(deliver(questions, shards)).mapInArrow(answer, PACKETS), senders)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.llm.arrays import narrowed, slices
-from tillwise.llm.packets import PACKETS, deal, gather, opened, pack, unpack
+from tillwise.llm.packets import PACKETS, deal, gather, pack, unpack
 from tillwise.llm.shard_files import ask, for_each_shard, save_shard
 from tillwise.llm.words import tokens
 from tillwise.sources.scratch import materialize, supersede
@@ -51,7 +51,8 @@ def _deal_words(batches: Iterable[pa.RecordBatch], shards: int, with_counts: boo
     for batch in batches:
         for block, packet in zip(batch["block"].to_pylist(), batch["words"], strict=True):
             words, counts = unpack(packet.as_buffer())
-            yield deal(words % shards, words, counts if with_counts else np.arange(len(words)), source=block)
+            questions = np.full(len(words), block), words, np.arange(len(words))
+            yield deal(words % shards, shards, *((words, counts) if with_counts else questions))
 
 
 def _word_packets(blocks: DataFrame, shards: int, with_counts: bool) -> DataFrame:
@@ -92,14 +93,20 @@ class _WordShard:
 
 
 def _attach_facts(block: pa.Table, answers: pa.Table) -> pa.Table:
-    entries, *known = map(np.concatenate, zip(*opened(answers), strict=True))
+    _, entries, *known = gather(answers)
     facts = np.empty((len(known), len(entries)), np.int64)
     facts[:, entries] = known
     return pa.table({"block": block["block"], "body": block["body"], "facts": [pack(*facts)]})
 
 
 def with_word_facts(blocks: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Replace stored blocks by ones whose ``facts`` hold the vocabulary's columns per entry, or 0 if unknown."""
-    answers = ask(_word_packets(blocks, shards, with_counts=False), folder, _WordShard)
-    paired = blocks.select("block", "body").groupBy("block").cogroup(answers.groupBy("target"))
+    """Replace stored blocks by ones whose ``facts`` hold the vocabulary's columns per entry, or 0 if unknown.
+
+    They get numbers close to one another, to which answers can be addressed.
+    """
+    task, place = "(block >> 33)", "(block & (1L << 33) - 1)"
+    tasks, places = blocks.selectExpr(*[f"coalesce(max({part}), 0) + 1" for part in (task, place)]).first()
+    numbered = blocks.withColumn("block", F.expr(f"{task} * {places} + {place}"))
+    answers = ask(_word_packets(numbered, shards, with_counts=False), folder, _WordShard, shards, tasks * places)
+    paired = numbered.select("block", "body").groupBy("block").cogroup(answers.groupBy("target"))
     return supersede(blocks, paired.applyInArrow(_attach_facts, "block long, body binary, facts binary"), "id-blocks")

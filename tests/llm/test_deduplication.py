@@ -79,6 +79,13 @@ def test_near_duplicate_groups_are_those_of_all_pairs(spark, monkeypatch, width,
     assert by_id(found.drop("class_id")) == expected_groups(texts, width, percent)
 
 
+def test_an_anthology_does_not_travel_to_each_document_that_it_quotes(spark):
+    quoted = [prose(seed, 60) for seed in range(100)]
+    docs = table(spark, dict(enumerate([*quoted, " ".join(quoted), " ".join(quoted[1:])])), untidy=False)
+    members = jaccard._bucket_members(ordered_sets.ordered_sets(docs, 5, 80).filter("length(tokens) > 0"), 80)
+    assert members.filter("doc_id >= 100").count() == 2
+
+
 def expected_trimming(texts, length):
     encoded = {doc_id: (text or "").encode() for doc_id, text in texts.items()}
     counts = Counter(data[at : at + length] for data in encoded.values() for at in range(len(data) - length + 1))

@@ -1,8 +1,9 @@
 """Exact groups of near-duplicate documents, by a prefix-tree join of their word n-gram sets.
 
-Two similar sets share one of their first few tokens in the global order. Each such token names a
-*bucket* after the first document that has it, so a set travels to a handful of buckets rather than
-once per token, and still meets every possible partner. ``prefix_tree`` joins the sets of a bucket.
+Two similar sets are of like size, and share one of their first few tokens in the global order. Each
+such token names a *bucket* after the first document of that size class that has it. So a set travels
+to a handful of buckets rather than once per token, and still meets every possible partner.
+``prefix_tree`` joins the sets of a bucket.
 
 A large bucket is cut into *tiles*. First each tile is joined alone, with a copy of the bucket's most
 typical set, which links a crowd of near copies in linear work. Only sets that are still outside the
@@ -53,19 +54,22 @@ def _prefix_tokens(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[
 def _bucket_members(sets: DataFrame, percent: int) -> DataFrame:
     """Store each ``bucket`` with its members, its number of ``tiles`` and its most typical member, the ``pivot``."""
     lister = partial(_prefix_tokens, percent=percent)
-    prefixes = materialize(sets.mapInArrow(lister, "token long, doc_id long, size long, left long"), "prefixes")
+    stored = materialize(sets.mapInArrow(lister, "token long, doc_id long, size long, left long"), "prefixes")
+    # Classes are powers of four. A set joins its own, and all down to that of its smallest possible partner.
+    classes = f"sequence(length(bin(size * {percent} DIV 100)) DIV 2, length(bin(size)) DIV 2)"
+    prefixes = stored.withColumn("size_class", F.expr(f"explode({classes})"))
     shared = (
-        prefixes.groupBy("token")
+        prefixes.groupBy("token", "size_class")
         .agg(*map(F.expr, ["min(doc_id) AS bucket", "min(size) AS smallest", "max(left) AS most", "count(*) AS sets"]))
         .filter("sets > 1")
     )
     members = (
-        salted_join(prefixes, shared, "token")
+        salted_join(prefixes, shared, "token", "size_class")
         .filter(f"{100 + percent} * least(left, most) >= {percent} * (size + smallest)")
         .groupBy("bucket", "doc_id", "size")
         .agg(F.expr("max(left) / size AS share"))
     )
-    members = supersede(prefixes, members, "members")
+    members = supersede(stored, members, "members")
     buckets = members.groupBy("bucket").agg(
         F.expr(f"greatest(sum(size) DIV {TOKENS_PER_TILE}, count(*) DIV {SETS_PER_TILE}) + 1 AS tiles"),
         F.expr("max(struct(share, doc_id)).doc_id AS pivot"),
@@ -85,7 +89,7 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
 
 def _join_tiles(seats: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links that connect exactly the similar sets among those with the same ``bucket`` and ``tile``."""
-    tiles = seats.select("bucket", "tile", "doc_id").join(sets, "doc_id").groupBy("bucket", "tile")
+    tiles = salted_join(seats.select("bucket", "tile", "doc_id"), sets, "doc_id").groupBy("bucket", "tile")
     return tiles.applyInArrow(lambda tile: _join_tile(tile, percent), "node long, root long")
 
 

@@ -8,6 +8,7 @@ Short fragments advance together, one merge each per step. The rare long ones us
 from __future__ import annotations
 
 import heapq
+from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -39,8 +40,9 @@ class BytePairs:
         self._final_ids = np.array([vocabulary[letter + suffix] for letter in letters])
 
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        self._pairs = pd.Index(np.array([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], "i8"))
-        self._ranks = np.append(np.arange(len(merges)), _NO_MERGE)
+        self._rank_of = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._pairs = pd.Index(np.fromiter(self._rank_of, np.int64))
+        self._ranks = np.array([*self._rank_of.values(), _NO_MERGE])
         self._merged_ids = np.array([vocabulary[left + right] for left, right in merges], np.int64)
 
         bodies = [spelled_bytes(token.removesuffix(suffix)) for token in vocabulary]
@@ -93,11 +95,10 @@ class BytePairs:
     def _merge_long(self, symbols: np.ndarray) -> None:
         """Merge one fragment in place, always taking the leftmost pair of the lowest rank."""
         ids = [*symbols.tolist(), _GONE]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        before, after = array("i", range(-1, len(ids) - 1)), array("i", range(1, len(ids) + 1))
 
         def rank_at(place: int) -> int:
-            pair = ids[place] << 32 | ids[after[place]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else _NO_MERGE
+            return self._rank_of.get(ids[place] << 32 | ids[after[place]], _NO_MERGE)
 
         queue = np.sort(self._rank(symbols[:-1], symbols[1:]) << 32 | np.arange(len(symbols) - 1)).tolist()
         while queue:

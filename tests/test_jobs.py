@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import shops
 from tests.support.compare import assert_same_rows, column_by, rows_of, sql_rows
-from tests.support.tables import day, line, write_folder
+from tests.support.tables import day, frame, line, write_folder
 from tests.support.workbooks import HEADER, workbook
 from tillwise import cli, customer_features, schemas
 from tillwise.jobs import full_run
@@ -246,6 +246,15 @@ def test_a_backfill_picks_up_every_line_added_to_the_open_quarter(spark, tmp_pat
     assert copied == [3, 2, 3, 1]
 
 
+def test_a_small_refresh_writes_only_its_own_keys_and_customers(spark, tmp_path):
+    refresh = FeatureRefresh(spark, OutputFolder(str(tmp_path)))
+    refresh.apply("history", frame(spark, [line(customer) for customer in range(2_000)]))
+    refresh.apply("today", frame(spark, [line(5, "2")]))
+    written = [spark.read.parquet(str(tmp_path / "refresh" / name / "batch=1")).count() for name in ("keys", "totals")]
+    assert written == [1, 1]
+    assert refresh.totals().filter("frequency > 1").select("customer_id", "n_items").collect() == [(5, 1)]
+
+
 def test_documents_list_any_number_of_rows(spark, tmp_path):
     numbers = range(10_001)
     folder = write_folder(

@@ -164,10 +164,25 @@ def test_a_keyed_table_is_merged_in_tiers_and_skips_unfinished_batches(spark, tm
 def test_a_lookup_filters_few_keys_in_the_scan_and_never_shuffles_the_state(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    log = state.BucketedLog(session, str(tmp_path / "it's a log"), {"id": "bigint"}, ["id"])
-    log.write(session.range(5_000), 0)
-    few, many = (log.lookup(session.range(4_998, end), before=1) for end in (5_001, 9_000))
+    table = state.KeyedTable(session, str(tmp_path / "it's a table"), {"id": "bigint"}, ["id"])
+    table.write(session.range(5_000), 0)
+    few, many = (table.lookup(session.range(4_998, end), before=1) for end in (5_001, 9_000))
     assert "In(key_hash" in few._jdf.queryExecution().executedPlan().toString()
     plan = many._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning(key_hash") == 1
     assert sorted(few.collect()) == sorted(many.collect()) == [(4_998,), (4_999,)]
+
+
+def test_adding_to_a_key_set_shuffles_only_the_batch(spark, tmp_path, monkeypatch):
+    plans, save = [], state.save_bucketed
+
+    def explained(rows, *layout):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        save(rows, *layout)
+
+    monkeypatch.setattr(state, "save_bucketed", explained)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = state.KeySet(session, str(tmp_path), {"id": "bigint"}, ["id"])
+    assert [keys.add(session.range(end), batch).count() for batch, end in enumerate([300, 500, 600])] == [300, 200, 100]
+    assert plans[-1].count("Bucketed: true") == 2 and plans[-1].count("Exchange") == 1

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from tillwise import schemas
 from tillwise.functions.times import quarter_start
 from tillwise.jobs.layout import OutputFolder
-from tillwise.jobs.stored_totals import StoredTotals
+from tillwise.operators import ledger
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.features import score_activity
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources import files
 from tillwise.sources.arrivals import laid_out
 from tillwise.sources.scratch import materialize, short_lived_scratch
+from tillwise.sources.state import KeySet, MergedTable
 from tillwise.sources.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -51,7 +52,8 @@ class FeatureRefresh:
         self.spark = spark
         self.outputs = outputs
         self.policy = policy
-        self.stored = StoredTotals(spark, outputs.table("refresh"), policy)
+        self._keys = KeySet(spark, outputs.table("refresh/keys"), ledger.KEYS, list(ledger.KEYS))
+        self._totals = MergedTable(spark, outputs.table("refresh/totals"), ledger.TOTALS, ledger.add_up)
         self._journals = outputs.table("refresh/journal")
 
     def _journal_names(self) -> list[str]:
@@ -67,8 +69,10 @@ class FeatureRefresh:
         files.publish_json(self.spark, path, {"applied": [asdict(batch) for batch in journal]})
 
     def _merge(self, batch: _Batch, lines: DataFrame) -> None:
-        journal = self._journal()
-        self.stored.merge(clean_lines(lines, self.policy), len(journal))
+        """Store the keys that a batch is the first to bring, and what it adds to its customers' totals."""
+        journal, cleaned = self._journal(), clean_lines(lines, self.policy)
+        new_keys = self._keys.add(ledger.ledger_keys(cleaned, self.policy), len(journal))
+        self._totals.write(ledger.add_up(ledger.ledger_entries(cleaned, new_keys)), len(journal))
         self._record([*journal, batch])
         log.info("Applied batch %s", batch.name)
 
@@ -78,7 +82,7 @@ class FeatureRefresh:
 
     def totals(self) -> DataFrame:
         """Every customer's totals over the applied batches, also of those who have only returned goods."""
-        return self.stored.totals.read(before=len(self._journal()))
+        return self._totals.read(before=len(self._journal()))
 
     def apply(self, name: str, lines: DataFrame) -> bool:
         """Merge a batch of raw lines. Returns false, without reading them, if it was applied before."""

@@ -106,7 +106,7 @@ def _examples_and_customers(events: DataFrame, sales: DataFrame, days: int) -> t
     customers = purchases.groupBy("customer_id").agg(
         F.expr("count(*) AS purchases"), F.expr("sum(revenue) AS spend"), F.expr("max(invoice_date) AS last_purchase")
     )
-    examples = _examples(with_converted(settled, purchases, days), purchases)
+    examples = _examples(with_converted(settled, events, purchases, days), purchases)
     return examples, _with_features(customers.withColumn("at", snapshot))
 
 

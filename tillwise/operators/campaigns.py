@@ -43,11 +43,12 @@ def campaign_messages(events: DataFrame) -> DataFrame:
     return all_messages(events).filter(IS_ATTRIBUTABLE)
 
 
-def with_converted(messages: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
+def with_converted(messages: DataFrame, events: DataFrame, sales: DataFrame, days: int = CONVERSION_DAYS) -> DataFrame:
     """Add ``converted``: whether the customer bought after ``message_time`` and at most ``days`` later.
 
     With time cut into periods of ``days``, two sales decide it: the last of the message's own period
-    and the first of the next. So a message meets one row, however much its customer buys.
+    and the first of the next. So a message meets one row, however much its customer buys. The
+    ``events`` behind the messages tell which accounts get so many that their join must be spread.
     """
     deciding_sales = (
         sales.filter("invoice_date IS NOT NULL")
@@ -59,10 +60,10 @@ def with_converted(messages: DataFrame, sales: DataFrame, days: int = CONVERSION
         )
     )
     converted = f"last_of_period > message_time OR first_of_next <= message_time + INTERVAL '{days}' DAY"
-    timed = materialize(messages.withColumn("period", period_of("message_time", days)), "timed-messages")
-    return salted_join(timed, deciding_sales, "customer_id", "period", how="left").selectExpr(
-        *messages.columns, f"coalesce({converted}, false) AS converted"
-    )
+    timed = messages.withColumn("period", period_of("message_time", days))
+    starts = events.filter(STARTS_A_MESSAGE).withColumn("period", period_of("event_time", days))
+    decided = salted_join(timed, deciding_sales, "customer_id", "period", how="left", skewed_like=starts)
+    return decided.selectExpr(*messages.columns, f"coalesce({converted}, false) AS converted")
 
 
 def purchases_of(sales: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def campaign_outcomes(events: DataFrame, sales: DataFrame, days: int = CONVERSIO
         .agg(F.expr("sum(send_cost) AS cost"))
     )
     return (
-        with_converted(campaign_messages(events).join(costs, "message_id", "left"), sales, days)
+        with_converted(campaign_messages(events).join(costs, "message_id", "left"), events, sales, days)
         .groupBy("campaign", "arm")
         .agg(
             F.expr("count(*) AS messages"),
@@ -168,7 +169,7 @@ def suppression_list(
     lost = customers.filter("segment = 'Lost'").selectExpr("customer_id", "snapshot AS lost_as_of")
     contacts = last_messages.join(lost, "customer_id", "left").join(opt_outs, "customer_id", "full")
     return (
-        with_converted(contacts, prefilter(sales, lost.select("customer_id")), days)
+        with_converted(contacts, events, prefilter(sales, lost.select("customer_id")), days)
         .filter(f"opted_out OR (NOT converted AND message_time + INTERVAL '{days}' DAY <= lost_as_of)")
         .withColumn("reason", F.expr("if(opted_out, 'unsubscribed', 'no_response')"))
         .selectExpr("customer_id", "reason", "message_time AS last_sent")

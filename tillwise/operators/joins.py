@@ -40,15 +40,19 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted) if fits else wanted, key_hash == F.col("_wanted"), "left_semi")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Inner or left join of stored rows to a table with few rows per key, spreading the rows of hot keys.
 
     One pass without a shuffle finds every key that would fill half a shuffle partition by itself.
     Only these keys' table rows are copied, once per salt. A row's salt comes from all its columns, so
-    they should tell it from the other rows of its key.
+    they should tell it from the other rows of its key. For rows that are costly to compute twice,
+    ``skewed_like`` names a stored table that has the same hot keys.
     """
     salts, key_hash = min(shuffle_width(rows.sparkSession), MAX_SALTS), f"xxhash64({', '.join(keys)})"
-    hot = rows.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], support=0.5 / salts).collect()[0][0]
+    hashes = (rows if skewed_like is None else skewed_like).selectExpr(f"{key_hash} AS key")
+    hot = hashes.stat.freqItems(["key"], support=0.5 / salts).collect()[0][0]
     is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
     spread = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -16,8 +16,8 @@ from tillwise.streaming.totals import RunningTotals
 
 
 def _line_feed(spark: SparkSession, data_dir: str) -> Feed:
-    """The invoice lines without their free text, which no figure depends on."""
-    return Feed(inputs.lines(spark, data_dir).drop("description"), arrival="loaded_on")
+    """The invoice lines without the columns that no customer's figure depends on."""
+    return Feed(inputs.lines(spark, data_dir).drop("description", "country"), arrival="loaded_on")
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ changes nothing. Writing a batch again replaces it and voids the later ones.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import empty_table
 from tillwise.schemas import Schema, ddl
-from tillwise.session import shuffle_width
+from tillwise.session import setting, shuffle_width
 from tillwise.sources import files
 from tillwise.sources.batches import AppendTable
 from tillwise.sources.tables import read_bucketed, save_bucketed, save_table
@@ -27,6 +27,9 @@ FAN_IN = 8
 # So few keys are named in a filter, with which Parquet skips all pages that hold none of them.
 MAX_LISTED_KEYS = 256
 
+# Unless this is off, a join shuffles a table that is bucketed by only one of the join's columns.
+_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
 
 def _runs(batches: int) -> list[range]:
     """The longest runs into which the first so many batches can be merged."""
@@ -39,6 +42,12 @@ def _runs(batches: int) -> list[range]:
     return runs
 
 
+def latest_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The way to combine upserts: a batch replaces all earlier rows of the keys that it holds."""
+    latest = F.max("version").over(Window.partitionBy(*keys))
+    return lambda rows: rows.withColumn("latest", latest).filter("version = latest").drop("latest")
+
+
 @dataclass(frozen=True)
 class _Log(ABC):
     spark: SparkSession
@@ -97,7 +106,20 @@ class TimedLog(_Log):
 
 
 @dataclass(frozen=True)
-class BucketedLog(_Log):
+class MergedTable(_Log):
+    """A table that needs no lookups. Its batches are put together by ``combine`` when merged or read."""
+
+    combine: Callable[[DataFrame], DataFrame]
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)
+
+    def _save(self, rows: DataFrame, folder: str, is_merge: bool) -> None:
+        save_table(self._current(rows) if is_merge else rows, folder)
+
+
+@dataclass(frozen=True)
+class _BucketedLog(_Log):
     """Rows in hash buckets of their ``keys``, so that a lookup shuffles only the keys asked for.
 
     A key has few rows. The number of buckets is the session's shuffle width at the first write.
@@ -115,23 +137,37 @@ class BucketedLog(_Log):
         hashed = (self._current(rows) if is_merge else rows).withColumn("key_hash", F.xxhash64(*self.keys))
         save_bucketed(hashed, folder, "key_hash", self._buckets())
 
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows, before a batch, of the keys in a stored table, and of any other key with the same hash."""
-        runs, hashes = self.runs(before), wanted.select(F.xxhash64(*self.keys).alias("key_hash"))
+    def _holding(self, wanted: DataFrame, before: int) -> list[DataFrame]:
+        """Tables that together hold all rows of the wanted keys: a filtered scan for a few keys, else the buckets."""
+        runs = self.runs(before)
         stored = self._read(runs, key_hash="bigint")
-        listed = [row.key_hash for row in hashes.take(MAX_LISTED_KEYS + 1)] if runs else []
+        listed = wanted.select(F.xxhash64(*self.keys)).take(MAX_LISTED_KEYS + 1) if runs else []
         if len(listed) <= MAX_LISTED_KEYS:
-            found = stored.filter(F.col("key_hash").isin(listed))
-        else:
-            schema, buckets = dict(stored.dtypes), self._buckets()
-            tables = [read_bucketed(self.spark, self._folder(run), schema, "key_hash", buckets) for run in runs]
-            found = reduce(DataFrame.union, [table.join(hashes, "key_hash", "left_semi") for table in tables])
-        return self._current(found).select(*self.schema)
+            return [stored.filter(F.col("key_hash").isin([row[0] for row in listed]))]
+        schema, buckets = dict(stored.dtypes), self._buckets()
+        return [read_bucketed(self.spark, self._folder(run), schema, "key_hash", buckets) for run in runs]
+
+
+class KeySet(_BucketedLog):
+    """A bucketed set of keys, each stored by the first batch that brings it."""
 
+    def add(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store and return the distinct keys that no earlier batch had."""
+        fresh = rows.distinct().withColumn("key_hash", F.xxhash64(*self.keys))
+        for table in self._holding(rows, batch):
+            fresh = fresh.join(table, ["key_hash", *self.keys], "left_anti")
+        with setting(rows.sparkSession, _NEEDS_ALL_KEYS, "false"):
+            return self.write(fresh, batch)
 
-class KeyedTable(BucketedLog):
-    """A bucketed log in which a batch replaces all earlier rows of the keys that it holds."""
+
+class KeyedTable(_BucketedLog):
+    """A bucketed table in which a batch replaces all earlier rows of the keys that it holds."""
 
     def _current(self, rows: DataFrame) -> DataFrame:
-        latest = F.max("version").over(Window.partitionBy(*self.keys))
-        return rows.withColumn("latest", latest).filter("version = latest").drop("latest")
+        return latest_by(*self.keys)(rows)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, before a batch, of the keys in a stored table, and of any other key with the same hash."""
+        hashes = wanted.select(F.xxhash64(*self.keys).alias("key_hash"))
+        found = [table.join(hashes, "key_hash", "left_semi") for table in self._holding(wanted, before)]
+        return self._current(reduce(DataFrame.union, found)).select(*self.schema)

@@ -16,7 +16,7 @@ from tillwise.functions.literals import constants
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE, clean_lines
 from tillwise.policy import DEFAULT_POLICY, Policy
 from tillwise.sources.batches import AppendTable
-from tillwise.sources.state import KeyedTable, TimedLog
+from tillwise.sources.state import MergedTable, TimedLog, latest_by
 from tillwise.streaming.runner import start_query
 
 _DAY = {"trade_day": "date", "country": "string"}
@@ -33,7 +33,7 @@ class DailyRevenue:
         self.folder = folder
         self.open_days = open_days
         self.policy = policy
-        self.daily = KeyedTable(spark, f"{folder}/daily", DAILY_FIGURES, list(_DAY))
+        self.daily = MergedTable(spark, f"{folder}/daily", DAILY_FIGURES, latest_by(*_DAY))
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", SET_ASIDE)
         self._customer_days = TimedLog(spark, f"{folder}/customer_days", CUSTOMER_DAYS, "trade_day")
 

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.schemas import Schema, ddl
-from tillwise.session import SHUFFLE_PARTITIONS, setting, shuffle_width
+from tillwise.session import SHUFFLE_PARTITIONS, shuffle_width
 from tillwise.sources.scratch import short_lived_scratch
 
+# State that never expires belongs on disk rather than on the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
@@ -20,6 +30,20 @@ def arriving(spark: SparkSession, folder: str, schema: Schema, files_per_batch:
     return reader.parquet(folder)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the session leaves unset. A query copies them as it starts."""
+    defaults = {**STATE_DEFAULTS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def start_query(
     stream: DataFrame, folder: str, apply_batch: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
@@ -35,6 +59,5 @@ def start_query(
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy)
     writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    # A query copies the settings as it starts.
-    with setting(stream.sparkSession, SHUFFLE_PARTITIONS, str(shuffle_width(stream.sparkSession))):
+    with _state_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()

@@ -185,4 +185,5 @@ def test_adding_to_a_key_set_shuffles_only_the_batch(spark, tmp_path, monkeypatc
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     keys = state.KeySet(session, str(tmp_path), {"id": "bigint"}, ["id"])
     assert [keys.add(session.range(end), batch).count() for batch, end in enumerate([300, 500, 600])] == [300, 200, 100]
-    assert plans[-1].count("Bucketed: true") == 2 and plans[-1].count("Exchange") == 1
+    above_the_state = [join.split("Bucketed: true")[0] for join in plans[-1].split("LeftSemi")[1:]]
+    assert len(above_the_state) == 2 and not any("Exchange" in steps for steps in above_the_state)

@@ -18,18 +18,16 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.literals import empty_table
 from tillwise.schemas import Schema, ddl
-from tillwise.session import setting, shuffle_width
+from tillwise.session import shuffle_width
 from tillwise.sources import files
 from tillwise.sources.batches import AppendTable
+from tillwise.sources.scratch import discard, materialize
 from tillwise.sources.tables import read_bucketed, save_bucketed, save_table
 
 FAN_IN = 8
 # So few keys are named in a filter, with which Parquet skips all pages that hold none of them.
 MAX_LISTED_KEYS = 256
 
-# Unless this is off, a join shuffles a table that is bucketed by only one of the join's columns.
-_NEEDS_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
-
 
 def _runs(batches: int) -> list[range]:
     """The longest runs into which the first so many batches can be merged."""
@@ -147,17 +145,22 @@ class _BucketedLog(_Log):
         schema, buckets = dict(stored.dtypes), self._buckets()
         return [read_bucketed(self.spark, self._folder(run), schema, "key_hash", buckets) for run in runs]
 
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, before a batch, of the keys in a stored table, and of any other key with the same hash."""
+        hashes = wanted.select(F.xxhash64(*self.keys).alias("key_hash"))
+        found = [table.join(hashes, "key_hash", "left_semi") for table in self._holding(wanted, before)]
+        return self._current(reduce(DataFrame.union, found)).select(*self.schema)
+
 
 class KeySet(_BucketedLog):
     """A bucketed set of keys, each stored by the first batch that brings it."""
 
     def add(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store and return the distinct keys that no earlier batch had."""
-        fresh = rows.distinct().withColumn("key_hash", F.xxhash64(*self.keys))
-        for table in self._holding(rows, batch):
-            fresh = fresh.join(table, ["key_hash", *self.keys], "left_anti")
-        with setting(rows.sparkSession, _NEEDS_ALL_KEYS, "false"):
-            return self.write(fresh, batch)
+        keys = materialize(rows.distinct(), "batch-keys")
+        fresh = self.write(keys.join(self.lookup(keys, before=batch), list(self.keys), "left_anti"), batch)
+        discard(keys)
+        return fresh
 
 
 class KeyedTable(_BucketedLog):
@@ -165,9 +168,3 @@ class KeyedTable(_BucketedLog):
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest_by(*self.keys)(rows)
-
-    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
-        """The rows, before a batch, of the keys in a stored table, and of any other key with the same hash."""
-        hashes = wanted.select(F.xxhash64(*self.keys).alias("key_hash"))
-        found = [table.join(hashes, "key_hash", "left_semi") for table in self._holding(wanted, before)]
-        return self._current(reduce(DataFrame.union, found)).select(*self.schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same_rows, sql_rows
 from tillwise import customer_features
-from tillwise.operators import joins, orders, ranking, selection
+from tillwise.operators import cuts, joins, orders, ranking, selection
 from tillwise.plans import customers, dashboards, deliverables, inputs, lifecycle, merchandising, retention, streams
 from tillwise.sources import files, scratch
 
@@ -74,6 +74,17 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(as_if_huge):
     assert max(task["count"] for task in tasks) < 10_000
 
 
+def test_cuts_reach_a_hot_null_group_without_gathering_it_in_one_task(as_if_huge, monkeypatch):
+    as_if_huge.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    rows = as_if_huge.range(30_000).selectExpr("id", "id AS value", "if(id < 10000, NULL, id DIV 4) AS team")
+    median = cuts.Cuts("median", ("value", "id"), (cuts.Percentile(50),))
+    right = cuts.with_cuts(rows, [median], by=["team"]).filter(f"{median.value(0)} <=> coalesce(4 * team + 1, 4999)")
+    sizes = [task["count"] for task in right.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 10_000
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators import selection
-from tillwise.operators.joins import join_null_safe
+from tillwise.operators.joins import lookup_null_safe
 from tillwise.operators.ranking import sort_key, with_running
 from tillwise.operators.selection import Key, Order, coarse_bin, select_keys, sql_number
 from tillwise.sources.scratch import materialize
@@ -153,7 +153,7 @@ def _group_cuts(rows: DataFrame, requests: Sequence[Cuts], by: Sequence[str]) ->
     cell, keys = [*by, "_order", "_bin"], [f"_key{number}" for number in range(len(orders))]
     stacked = _stacked(rows, orders, by)
     cells = materialize(_cells_holding(stacked, by, ranks), "cut-cells")
-    members = join_null_safe(stacked, cells, cell)
+    members = lookup_null_safe(stacked, cells, cell)
     if cells.filter(f"_size > {selection.MAX_SORTED_ROWS}").isEmpty():
         numbered = members.withColumn("row_no", F.row_number().over(Window.partitionBy(cell).orderBy(keys)))
     else:
@@ -177,7 +177,7 @@ def with_cuts(rows: DataFrame, requests: Sequence[Cuts], by: Sequence[str] = ())
     if not missing:
         return rows
     if by:
-        return join_null_safe(rows, materialize(_group_cuts(rows, missing, by), "cuts"), by, "left")
+        return lookup_null_safe(rows, materialize(_group_cuts(rows, missing, by), "cuts"), by, "left")
     return rows.withColumns(_overall_cuts(rows, missing))
 
 

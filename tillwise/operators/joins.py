@@ -66,6 +66,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner
     return salted_join(rows, table, *keys, how=how)
 
 
+def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` in which a null key is a value like any other, and may be the hot one."""
+    rows, table = (side.withColumn("_keys", F.struct(*keys)) for side in (rows, table))
+    return lookup_join(rows, table.drop(*keys), "_keys", how=how).drop("_keys")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which a null key is a value like any other."""
     aliases = {key: f"_right_{key}" for key in keys}

@@ -7,7 +7,7 @@ from math import log10
 
 import pytest
 
-from tests.llm.support import DOCUMENTS, awkward_texts, by_id, ngrams_of, prose, table
+from tests.llm.support import DOCUMENTS, awkward_texts, by_id, edited, ngrams_of, prose, table
 from tillwise.functions.literals import literal_table
 from tillwise.llm import corpus, kneser_ney, lm_scoring, packets, quality, vocabulary
 from tillwise.llm.ngram_trie import LOG_STEP
@@ -99,6 +99,7 @@ def test_perplexities_are_those_of_the_kneser_ney_recursion(spark, monkeypatch,
     assert found.keys() == SCORED.keys()
     for doc_id, text in SCORED.items():
         logs = [log10(probability(gram)) for gram in ngrams_of(text, order)]
+        assert found[doc_id].pop("n_seen") == sum(len(gram) == order and gram in raw for gram in ngrams_of(text, order))
         assert found[doc_id] == pytest.approx(
             {"n_tokens": len(logs), "log_probability": sum(logs), "perplexity": 10 ** (-sum(logs) / len(logs))}
         )
@@ -129,6 +130,21 @@ def test_each_language_has_its_own_threshold(spark):
     assert {doc_id for doc_id, row in verdicts.items() if not row["kept"]} == {9, 10, 29, 30, 49, 50}
 
 
+def test_a_crowd_of_copies_does_not_move_the_threshold_of_its_language(spark):
+    # Deliberately corrupted text, made up for the test.
+    junk = "qq$$$ zz### " * 20
+    crowds = {"none": [], "trusted": [TRAINING[49]] * 200, "junk": [junk] * 200}
+    crowds["nearly trusted"] = [edited(TRAINING[49], seed, 2) for seed in range(200)]
+    own = [*(prose(seed, 60) for seed in range(400, 420)), TRAINING[49], junk]
+    texts = [(text, lang) for lang, crowd in crowds.items() for text in own + crowd]
+    docs = literal_table(spark, [(doc_id, *row, None, None) for doc_id, row in enumerate(texts)], DOCUMENTS)
+    verdicts = by_id(quality.classify(docs, kneser_ney.train(table(spark, TRAINING, untidy=False))))
+    rejected = Counter(texts[doc_id] for doc_id, row in verdicts.items() if not row["kept"])
+    assert len(verdicts) == len(texts)
+    assert rejected == {(junk, "none"): 1, (junk, "trusted"): 1, (junk, "nearly trusted"): 1, (junk, "junk"): 201}
+    assert len({row["threshold"] for row in verdicts.values()}) == 1
+
+
 def test_held_out_clean_documents_stay_and_most_junk_goes(spark, sample_dir):
     docs, labels = (corpus.read(spark, sample_dir, name) for name in ("documents", "labels"))
     trusted = quality.trusted_sample(docs, labels, max_documents=150)

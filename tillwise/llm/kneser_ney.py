@@ -44,8 +44,8 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNIT = 2.0**-30
 _SLICE_BYTES = 2 << 20
 _EMPTY_CONTEXT = 0
-_WEIGHTS, _LOOKUPS, _SUBTOTALS = range(3)
-_SUMS = "doc_id long, n_tokens long, weight long"
+_WEIGHTS, _SHORTER_NGRAMS, _LONGEST_NGRAMS, _SUBTOTALS = range(4)
+_SUMS = "doc_id long, n_tokens long, n_seen long, weight long"
 
 
 @dataclass(frozen=True)
@@ -175,11 +175,12 @@ def _deal_ngrams(
         subtotals = np.zeros(len(doc_ids), np.int64)
         for n, keys in enumerate(_ngram_keys(words, order), 1):
             likely = np.flatnonzero((present[keys >> 6 & len(present) - 1] >> (keys & 63) & 1 == 1) & (place >= n - 2))
-            slots = head.get_indexer(keys[likely])
-            subtotals += list_sums(head_weights[slots], np.searchsorted(likely, bounds))
-            tail = likely[slots < 0]
-            yield deal(keys[tail] % shards, shards, doc_ids[rows[tail]], keys[tail], kind=_LOOKUPS)
-        yield deal(mix(doc_ids) % shards, shards, doc_ids, np.diff(bounds), subtotals, kind=_SUBTOTALS)
+            slots, edges = head.get_indexer(keys[likely]), np.searchsorted(likely, bounds)
+            subtotals += list_sums(head_weights[slots], edges)
+            tail, kind = likely[slots < 0], _LONGEST_NGRAMS if n == order else _SHORTER_NGRAMS
+            yield deal(keys[tail] % shards, shards, doc_ids[rows[tail]], keys[tail], kind=kind)
+        seen = list_sums(slots >= 0, edges)
+        yield deal(mix(doc_ids) % shards, shards, doc_ids, np.diff(bounds), seen, subtotals, kind=_SUBTOTALS)
 
 
 def _deal_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -191,17 +192,20 @@ def _deal_weights(batches: Iterable[pa.RecordBatch], shards: int) -> Iterator[pa
 def _join_shard(packets: pa.Table) -> pa.Table:
     keys, weights = gather(packets, 2, _WEIGHTS)
     known, weights = pd.Index(keys), np.append(weights, 0)
-    sums = [gather(packets, 3, _SUBTOTALS)]
-    for doc_ids, wanted in opened(packets, _LOOKUPS):
-        runs = run_bounds(doc_ids)
-        found = list_sums(weights[known.get_indexer(wanted)], runs)
-        sums.append([doc_ids[runs[:-1]], np.zeros_like(found), found])
-    return pa.table([np.concatenate(column) for column in zip(*sums, strict=True)], ["doc_id", "n_tokens", "weight"])
+    sums = [gather(packets, 4, _SUBTOTALS)]
+    for kind in (_SHORTER_NGRAMS, _LONGEST_NGRAMS):
+        for doc_ids, wanted in opened(packets, kind):
+            runs, slots = run_bounds(doc_ids), known.get_indexer(wanted)
+            seen = list_sums((slots >= 0) & (kind == _LONGEST_NGRAMS), runs)
+            sums.append([doc_ids[runs[:-1]], np.zeros_like(seen), seen, list_sums(weights[slots], runs)])
+    return pa.table([np.concatenate(column) for column in zip(*sums, strict=True)], _SUMS.split()[::2])
 
 
 def perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
     """Each document's ``n_tokens``, ``log_probability`` (base 10) and ``perplexity``.
 
+    ``n_seen`` counts its n-grams of the model's full order that occur in the training text.
+
     N-grams meet the model in a grid of model shards and *lanes* of documents, so that the work of a
     task stays bounded however large either side is and however often one n-gram occurs.
 
@@ -220,6 +224,7 @@ def perplexity(docs: DataFrame, model: KneserNey) -> DataFrame:
         sums.groupBy("doc_id")
         .agg(
             F.expr("sum(n_tokens) AS n_tokens"),
+            F.expr("sum(n_seen) AS n_seen"),
             F.expr(f"sum(weight) * {_UNIT!r}D + sum(n_tokens) * {model.unknown!r}D AS log_probability"),
         )
         .withColumn("perplexity", F.expr("pow(10, -log_probability / n_tokens)"))

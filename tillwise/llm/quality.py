@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tillwise.llm import corpus
 from tillwise.llm.kneser_ney import KneserNey, perplexity
-from tillwise.operators.cuts import Cuts, Percentile, with_cuts
-from tillwise.sources.scratch import materialize
+from tillwise.operators.cuts import group_percentiles
+from tillwise.operators.joins import lookup_null_safe
+from tillwise.sources.scratch import materialize, supersede
 
 MAX_TRUSTED_DOCUMENTS = 2_000
+# A text is memorised if this share of its longest n-grams was trained on, which makes its perplexity far too low.
+MEMORISED_PERCENT = 80
 
 
 def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_TRUSTED_DOCUMENTS) -> DataFrame:
@@ -20,19 +23,30 @@ def trusted_sample(docs: DataFrame, labels: DataFrame, max_documents: int = MAX_
     return corpus.only(docs, materialize(drawn, "trusted-ids"))
 
 
+def _thresholds(scores: DataFrame, percentile: int, margin: float) -> DataFrame:
+    """Store each language's ``threshold``. Copies have equal perplexities, so grouping by these merges them."""
+    unless_memorised = F.expr(f"if(100 * n_seen >= {MEMORISED_PERCENT} * n_tokens, NULL, perplexity) AS level")
+    levels = scores.groupBy("lang", unless_memorised).agg(
+        F.expr("max(perplexity) AS perplexity"), F.expr("min(doc_id) AS doc_id")
+    )
+    levels = materialize(levels.drop("level"), "perplexity-levels")
+    usual = group_percentiles(levels, ("perplexity", "doc_id"), {"usual": percentile}, by=["lang"])
+    return supersede(levels, usual.select("lang", (margin * F.col("usual")).alias("threshold")), "thresholds")
+
+
 def classify(docs: DataFrame, model: KneserNey, percentile: int = 75, margin: float = 3.0) -> DataFrame:
     """Each document's ``perplexity``, the ``threshold`` of its ``lang``, and whether it is ``kept``.
 
-    The threshold is ``margin`` times an exact percentile of all perplexities in the language. A margin
-    of 1 rejects a fixed share, however clean the corpus is; the default rejects only what stands out.
+    The threshold is ``margin`` times an exact, interpolated percentile of the perplexities in the language.
+    A margin of 1 rejects a fixed share, however clean the corpus is; the default rejects only what stands out.
+
+    All documents enter the percentile, but equal perplexities count once, and so do all texts that the
+    model has memorised. Otherwise a crowd of copies would set the standard for its whole language.
 
-    The percentile is the first value at or above it, and ties with the threshold are kept. A null
-    language is one of its own, and a null text counts as empty. Rows without an id are left out, and
-    a repeated id counts once.
+    Ties with the threshold are kept. A null language is one of its own, and a null text counts as empty.
+    Rows without an id are left out, and a repeated id counts once.
     """
     languages = corpus.texts(docs, "lang").select("doc_id", "lang")
     scores = materialize(languages.join(perplexity(docs, model), "doc_id"), "perplexities")
-    cuts = Cuts("cuts", ("perplexity", "doc_id"), (Percentile(percentile, above=True),))
-    threshold = (margin * F.expr(cuts.value(0))).alias("threshold")
-    judged = with_cuts(scores, [cuts], by=["lang"]).select(*scores.columns, threshold)
+    judged = lookup_null_safe(scores, _thresholds(scores, percentile, margin), ["lang"])
     return judged.withColumn("kept", F.expr("perplexity <= threshold"))

@@ -14,6 +14,7 @@ from tillwise.models.forecasts import HORIZON_DAYS, holdout_cutoff
 from tillwise.models.regression import ModelRun
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.offers import arrange_shelves, first_free_products, shelf_holdings
+from tillwise.sizing import bounded_tasks, task_count
 from tillwise.sources.scratch import materialize
 
 # Real categories get a prefix, so these two names cannot clash with one.
@@ -56,6 +57,11 @@ def _shelves(history: DataFrame) -> DataFrame:
     return arrange_shelves(on_both, [F.desc("buyers")])
 
 
+def _by_customer(rows: DataFrame, growth: int) -> DataFrame:
+    """Deal out stored rows by customer, leaving room for each row to become ``growth`` rows."""
+    return rows.repartition(task_count(rows.sparkSession, rows.count() * growth), "customer_id")
+
+
 def _candidates(history: DataFrame, picks: int) -> tuple[DataFrame, float]:
     """The scored products among which a customer's best must be, and the learned prior strength.
 
@@ -64,13 +70,13 @@ def _candidates(history: DataFrame, picks: int) -> tuple[DataFrame, float]:
     """
     shelves = _shelves(history)
     # The catalogue bounds a customer's rows here, so one shuffle by customer can serve all later steps.
-    holdings = materialize(shelf_holdings(history.repartition("customer_id"), shelves, picks), "holdings")
+    holdings = materialize(shelf_holdings(_by_customer(history, growth=2), shelves, picks), "holdings")
     strength = prior_strength(holdings.filter(f"category != '{_BEST_SELLERS}'"))
     all_owned = "max(owned) OVER (PARTITION BY customer_id) AS all_owned"
     taste = "if(category = home, owned, 0) * share_of_home"
     chance = f"({taste} + {strength!r}D * share_of_all) / (all_owned + {strength!r}D)"
     candidates = (
-        first_free_products(holdings.selectExpr("*", all_owned), shelves, picks)
+        first_free_products(_by_customer(holdings, growth=picks).selectExpr("*", all_owned), shelves, picks)
         .filter("stock_code IS NOT NULL")
         .groupBy("customer_id", "stock_code")
         .agg(F.expr(f"max({chance}) AS score"), F.expr(f"bool_or(category = '{_BEST_SELLERS}') AS best_seller"))
@@ -78,12 +84,7 @@ def _candidates(history: DataFrame, picks: int) -> tuple[DataFrame, float]:
     return candidates, strength
 
 
-def recommend_products(sales: DataFrame, products: DataFrame, picks: int = 5, horizon: int = HORIZON_DAYS) -> ModelRun:
-    """Each customer's ``picks`` likeliest next products among those they have not bought.
-
-    The model sees only sales before the holdout cutoff. The report counts the suggestions that were
-    bought later, next to a baseline that offers everyone the best sellers they lack.
-    """
+def _tested_picks(sales: DataFrame, products: DataFrame, picks: int, horizon: int) -> ModelRun:
     categories = products.selectExpr("stock_code", f"coalesce(concat('in ', category), '{_UNCATEGORISED}') AS category")
     is_later = F.col("invoice_date") >= holdout_cutoff(sales, horizon)
     purchases = materialize(
@@ -108,3 +109,13 @@ def recommend_products(sales: DataFrame, products: DataFrame, picks: int = 5, ho
     )
     report = {**hits.collect()[0].asDict(), "prior_strength": strength}
     return ModelRun(offers.filter(f"pick_no <= {picks}").drop("best_seller"), report)
+
+
+def recommend_products(sales: DataFrame, products: DataFrame, picks: int = 5, horizon: int = HORIZON_DAYS) -> ModelRun:
+    """Each customer's ``picks`` likeliest next products among those they have not bought.
+
+    The model sees only sales before the holdout cutoff. The report counts the suggestions that were
+    bought later, next to a baseline that offers everyone the best sellers they lack.
+    """
+    with bounded_tasks(sales.sparkSession, sales.count()):
+        return _tested_picks(sales, products, picks, horizon)

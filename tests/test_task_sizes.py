@@ -37,3 +37,9 @@ def test_recommendations_are_ranked_in_small_tasks(spark, tmp_path, monkeypatch)
     picks, tasks = run(session, tmp_path, "product_recommendations", products=products)
     assert len(picks) == 5 * len({pick.customer_id for pick in picks}) > LINES
     assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK
+
+
+def test_lines_are_laid_out_and_routed_without_being_sorted(spark, tmp_path):
+    counts, tasks = run(spark, tmp_path, "stream_clean_lines")
+    assert sum(row.line_count for row in counts) == LINES
+    assert {task.memory for task in tasks if task.saved} == {0}

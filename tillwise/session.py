@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +47,11 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def unsorted_writes(spark: SparkSession, folders: int) -> AbstractContextManager[None]:
+    """Within the block, a task writes to up to so many partition folders at once instead of sorting its rows."""
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(folders + 1))
+
+
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
     return spark.sparkContext.master.startswith("local")

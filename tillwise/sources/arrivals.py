@@ -7,11 +7,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from tillwise.session import unsorted_writes
 from tillwise.sources import files
 from tillwise.sources.scratch import scratch_path
 
 # Smaller files let a delivery use all cores, although few of the table's partitions hold its days.
 ROWS_PER_FILE = 200_000
+# A task buffers one file for each open delivery. If it meets more deliveries, it sorts its remaining rows.
+OPEN_DELIVERIES = 16
 
 
 @contextmanager
@@ -23,5 +26,6 @@ def laid_out(rows: DataFrame, delivery: Column) -> Iterator[str]:
     spark = rows.sparkSession
     with files.temporary_folder(spark, scratch_path(spark, "deliveries")) as folder:
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
-        writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("append").parquet(folder)
+        with unsorted_writes(spark, OPEN_DELIVERIES):
+            writer.option("maxRecordsPerFile", ROWS_PER_FILE).mode("append").parquet(folder)
         yield folder

@@ -13,6 +13,7 @@ from tillwise.functions.exact import money_sum
 from tillwise.functions.literals import empty_table
 from tillwise.operators.cleaning import line_outcome, line_revenue
 from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.session import unsorted_writes
 from tillwise.sources import files
 from tillwise.streaming.runner import start_query
 
@@ -37,7 +38,8 @@ class LineRouter:
     def _apply(self, lines: DataFrame, batch: int) -> None:
         """One pass fills all three tables. A batch that comes again replaces only its own partitions."""
         writer = lines.withColumn("batch", F.lit(batch)).write.partitionBy("table", "batch")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/lines")
+        with unsorted_writes(lines.sparkSession, len(TABLES)):
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.folder}/lines")
 
     def table(self, name: str) -> DataFrame:
         """The lines in one of the ``TABLES``, each with its ``outcome``."""

@@ -43,3 +43,9 @@ def test_lines_are_laid_out_and_routed_without_being_sorted(spark, tmp_path):
     counts, tasks = run(spark, tmp_path, "stream_clean_lines")
     assert sum(row.line_count for row in counts) == LINES
     assert {task.memory for task in tasks if task.saved} == {0}
+
+
+def test_daily_revenue_is_backfilled_in_small_tasks(spark, tmp_path, monkeypatch):
+    days, tasks = run(outgrown_session(spark, monkeypatch, ROWS_PER_TASK), tmp_path, "stream_daily_revenue")
+    assert sum(row.buyers for row in days) == LINES
+    assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions.literals import constants
+from tillwise.sizing import bounded_tasks
 from tillwise.sources.arrivals import laid_out
 from tillwise.streaming.runner import arriving
 
@@ -36,12 +37,14 @@ def replay(feeds: Sequence[Feed], start: Callable[..., StreamingQuery], batches:
 
     The rows are laid out once, in a folder per span. Then ``start`` is called for each span, with one
     stream per feed over the folders up to it, and runs until it has caught up, as a scheduled job
-    would. So every batch after the first resumes from the checkpoint.
+    would. So every batch after the first resumes from the checkpoint. Such batches grow with the
+    tables, so their tasks are kept small.
     """
     spark = feeds[0].rows.sparkSession
     period_of = _period_of_arrival(feeds, batches)
     with ExitStack() as stack:
         landings = {stack.enter_context(laid_out(feed.rows, period_of(feed.arrival))): feed.rows for feed in feeds}
+        stack.enter_context(bounded_tasks(spark, sum(feed.rows.count() for feed in feeds)))
         for batch in range(batches):
             so_far = "delivery={" + ",".join(map(str, range(batch + 1))) + "}"
             streams = [arriving(spark, f"{folder}/{so_far}", dict(rows.dtypes)) for folder, rows in landings.items()]

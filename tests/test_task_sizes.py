@@ -49,3 +49,9 @@ def test_daily_revenue_is_backfilled_in_small_tasks(spark, tmp_path, monkeypatch
     days, tasks = run(outgrown_session(spark, monkeypatch, ROWS_PER_TASK), tmp_path, "stream_daily_revenue")
     assert sum(row.buyers for row in days) == LINES
     assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK
+
+
+def test_repeated_lines_are_sought_in_small_tasks(spark, tmp_path, monkeypatch):
+    days, tasks = run(outgrown_session(spark, monkeypatch, ROWS_PER_TASK), tmp_path, "load_quality_report")
+    assert sum(row.line_count - row.repeats for row in days) == LINES
+    assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tillwise.operators.cleaning import is_service
 from tillwise.operators.joins import broadcast_if_small
 from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.sizing import bounded_tasks
+from tillwise.sources.scratch import materialize
 
 ESSENTIAL_COLUMNS = ("invoice_no", "stock_code", "quantity", "invoice_date", "unit_price")
 
@@ -17,7 +19,8 @@ def load_quality_report(
 ) -> DataFrame:
     """Per day of arrival: raw lines that are incomplete, late, of an unknown product, or repeats.
 
-    Lines equal in everything but ``loaded_on`` have one original, on their earliest day.
+    Lines equal in everything but ``loaded_on`` have one original, on their earliest day. Nearly
+    every line is a group of its own, so the report is worked out now, in small tasks, and stored.
     """
     catalogue = broadcast_if_small(products.selectExpr("stock_code", "true AS listed"))
     incomplete = " OR ".join(f"{column} IS NULL" for column in ESSENTIAL_COLUMNS)
@@ -38,6 +41,8 @@ def load_quality_report(
         .groupBy("loaded_on")
         .agg(F.expr("count(*) AS originals"))
     )
-    return faults.join(originals, "loaded_on", "left").selectExpr(
+    report = faults.join(originals, "loaded_on", "left").selectExpr(
         *faults.columns, "line_count - coalesce(originals, 0) AS repeats"
     )
+    with bounded_tasks(lines.sparkSession, lines.count()):
+        return materialize(report, "load-quality")

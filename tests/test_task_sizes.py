@@ -55,3 +55,14 @@ def test_repeated_lines_are_sought_in_small_tasks(spark, tmp_path, monkeypatch):
     days, tasks = run(outgrown_session(spark, monkeypatch, ROWS_PER_TASK), tmp_path, "load_quality_report")
     assert sum(row.line_count - row.repeats for row in days) == LINES
     assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK
+
+
+def test_conversions_are_backfilled_in_small_tasks(spark, tmp_path, monkeypatch):
+    session = outgrown_session(spark, monkeypatch, ROWS_PER_TASK)
+    sent = [
+        tables.event(number, number, event_time=tables.day(number % 300 - 1), customer_id=number)
+        for number in range(LINES // 2)
+    ]
+    converted, tasks = run(session, tmp_path, "stream_campaign_conversions", campaign_events=sent)
+    assert len(converted) == len(sent)
+    assert max(task.received for task in tasks) <= 2 * ROWS_PER_TASK

@@ -76,6 +76,10 @@ class _Log(ABC):
         """The rows of one batch."""
         return self._read([range(batch, batch + 1)]).drop("version")
 
+    def stored_rows(self) -> int:
+        """How many rows a reader has to put together, replaced ones included."""
+        return self._read(self.runs()).count()
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows now, or as they were before a batch."""
         return self._current(self._read(self.runs(before))).select(*self.schema)

@@ -12,6 +12,7 @@ from tillwise.operators import campaigns
 from tillwise.operators.cleaning import sales_of
 from tillwise.operators.joins import prefilter
 from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.sizing import bounded_tasks
 from tillwise.sources.scratch import materialize
 from tillwise.sources.state import KeyedTable, TimedLog
 from tillwise.streaming.runner import start_query
@@ -92,6 +93,7 @@ class CampaignConversions:
         self.conversions.write(campaigns.with_following_sales(messages, purchases, self.days), batch)
 
     def result(self) -> DataFrame:
-        """The messages that have converted so far, with their first sale and their revenue."""
+        """A stored table of the messages that have converted so far, with their first sale and their revenue."""
         converted = f"{campaigns.IS_ATTRIBUTABLE} AND first_sale_time IS NOT NULL"
-        return self.conversions.read().filter(converted).drop("event_id")
+        with bounded_tasks(self.conversions.spark, self.conversions.stored_rows()):
+            return materialize(self.conversions.read().filter(converted).drop("event_id"), "converted")

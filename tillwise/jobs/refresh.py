@@ -18,10 +18,11 @@ from tillwise.operators import ledger
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.features import score_activity
 from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.sizing import bounded_tasks
 from tillwise.sources import files
 from tillwise.sources.arrivals import laid_out
 from tillwise.sources.scratch import materialize, short_lived_scratch
-from tillwise.sources.state import KeySet, MergedTable
+from tillwise.sources.state import MergedTable
 from tillwise.sources.tables import save_table
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,7 @@ class FeatureRefresh:
         self.spark = spark
         self.outputs = outputs
         self.policy = policy
-        self._keys = KeySet(spark, outputs.table("refresh/keys"), ledger.KEYS, list(ledger.KEYS))
+        self._ledger = ledger.Ledger(spark, outputs.table("refresh"), policy)
         self._totals = MergedTable(spark, outputs.table("refresh/totals"), ledger.TOTALS, ledger.add_up)
         self._journals = outputs.table("refresh/journal")
 
@@ -71,8 +72,9 @@ class FeatureRefresh:
     def _merge(self, batch: _Batch, lines: DataFrame) -> None:
         """Store the keys that a batch is the first to bring, and what it adds to its customers' totals."""
         journal, cleaned = self._journal(), clean_lines(lines, self.policy)
-        new_keys = self._keys.add(ledger.ledger_keys(cleaned, self.policy), len(journal))
-        self._totals.write(ledger.add_up(ledger.ledger_entries(cleaned, new_keys)), len(journal))
+        with short_lived_scratch(self.spark), bounded_tasks(self.spark, batch.lines or lines.count()):
+            _, entries = self._ledger.enter(cleaned, len(journal))
+            self._totals.write(ledger.add_up(entries), len(journal))
         self._record([*journal, batch])
         log.info("Applied batch %s", batch.name)
 

@@ -2,19 +2,29 @@
 
 Sums, first and last times merge as they are. Distinct counts do not, so the things they count are
 tracked as *keys*: an order, an order in a promotion month, or a product, each with its customer.
-Whoever keeps the state passes on a key only the first time that it is seen. Keys are separate rows,
-so a large account's state is spread over all partitions.
+A key counts only the first time that it is seen.
+
+There are about as many keys as lines. So the keys that a batch brings an ordinary customer are stored
+as one row, a *pack*. Those of a large account are separate rows, spread over all partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.exact import money_sum
+from tillwise.functions.literals import empty_table
 from tillwise.operators.cleaning import IS_RETURN, IS_SALE
+from tillwise.operators.joins import broadcast_if_small
 from tillwise.operators.totals import in_promotion
 from tillwise.policy import DEFAULT_POLICY, Policy
+from tillwise.sources import files
+from tillwise.sources.scratch import materialize
+from tillwise.sources.state import KeySet, MergedTable
+
+# A customer with more sales than this, over all batches, is a large account from then on.
+MAX_PACKED_SALES = 100_000
 
 KEYS = {"customer_id": "bigint", "counter": "int", "key": "string"}
 
@@ -36,21 +46,35 @@ TOTALS = {
 }
 # Each distinct count and what it counts. Stored keys refer to these by position, so only append.
 _COUNTERS = {"frequency": "invoice_no", "promo_orders": "promo_invoice", "n_items": "stock_code"}
+_PACKS = {
+    "customer_id": "bigint",
+    "sale_rows": "bigint",
+    "is_large": "boolean",
+    **dict.fromkeys(_COUNTERS.values(), "array<string>"),
+}
+
+
+def _keyed_sales(cleaned: DataFrame, policy: Policy) -> DataFrame:
+    return cleaned.filter(IS_SALE).withColumn("promo_invoice", F.when(in_promotion(policy), F.col("invoice_no")))
 
 
 def ledger_keys(cleaned: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The keys on each sale, with the ``counter`` that they count towards. Repeats are still in."""
     return (
-        cleaned.filter(IS_SALE)
-        .withColumn("promo_invoice", F.when(in_promotion(policy), F.col("invoice_no")))
+        _keyed_sales(cleaned, policy)
         .selectExpr("customer_id", f"posexplode(array({', '.join(_COUNTERS.values())})) AS (counter, key)")
         .filter("key IS NOT NULL")
     )
 
 
-def ledger_entries(cleaned: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """What each line and each key not seen before adds to its customer's totals."""
-    from_lines = cleaned.selectExpr(
+def _unpacked(packs: DataFrame) -> DataFrame:
+    lists = packs.selectExpr("customer_id", f"posexplode(array({', '.join(_COUNTERS.values())})) AS (counter, keys)")
+    return lists.selectExpr("customer_id", "counter", "explode(keys) AS key")
+
+
+def _line_entries(cleaned: DataFrame) -> DataFrame:
+    """What each line adds to its customer's totals, apart from its keys."""
+    return cleaned.selectExpr(
         "customer_id",
         f"if({IS_SALE}, invoice_date, NULL) AS first_purchase",
         f"if({IS_SALE}, invoice_date, NULL) AS last_purchase",
@@ -61,9 +85,14 @@ def ledger_entries(cleaned: DataFrame, new_keys: DataFrame) -> DataFrame:
         f"if({IS_RETURN}, quantity, NULL) AS signed_return_qty",
         f"if({IS_SALE}, revenue, NULL) AS monetary",
         f"if({IS_SALE} AND invoice_no IS NOT NULL, revenue, NULL) AS invoiced_revenue",
+        *[f"0 AS {name}" for name in _COUNTERS],
     )
+
+
+def ledger_entries(cleaned: DataFrame, new_keys: DataFrame) -> DataFrame:
+    """What each line and each key not seen before adds to its customer's totals."""
     increments = [f"int(counter = {place}) AS {name}" for place, name in enumerate(_COUNTERS)]
-    return from_lines.unionByName(new_keys.selectExpr("customer_id", *increments), allowMissingColumns=True)
+    return _line_entries(cleaned).unionByName(new_keys.selectExpr("customer_id", *increments), allowMissingColumns=True)
 
 
 def add_up(entries: DataFrame) -> DataFrame:
@@ -76,3 +105,60 @@ def add_up(entries: DataFrame) -> DataFrame:
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts],
         *[money_sum(name).alias(name) for name in ("monetary", "invoiced_revenue")],
     )
+
+
+class Ledger:
+    """Remembers keys under a folder: packs in ``keys``, and the keys of large accounts in ``spread_keys``."""
+
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
+        self.spark = spark
+        self.policy = policy
+        self._packs = MergedTable(spark, f"{folder}/keys", _PACKS, combine=lambda packs: packs)
+        self._spread = KeySet(spark, f"{folder}/spread_keys", KEYS, list(KEYS))
+
+    def enter(self, cleaned: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """Store the keys that a batch is the first to bring. Returns its customers, and its entries for ``add_up``."""
+        if files.exists(self.spark, f"{self._packs.path}/_layout.json"):
+            raise ValueError(f"{self._packs.path} holds keys in an older layout; apply the lines to a new folder")
+        sums = materialize(add_up(_line_entries(cleaned)), "batch-sums")
+        packs = self._packs.write(self._new_packs(cleaned, sums, batch), batch)
+        spread = self._new_spread_keys(cleaned, packs.filter("is_large").select("customer_id"), batch)
+        sizes = [f"size({keys}) AS {name}" for name, keys in _COUNTERS.items()]
+        ones = [f"int(counter = {place}) AS {name}" for place, name in enumerate(_COUNTERS)]
+        counts = packs.selectExpr("customer_id", *sizes).union(spread.selectExpr("customer_id", *ones))
+        return sums.select("customer_id"), sums.unionByName(counts, allowMissingColumns=True)
+
+    def _new_packs(self, cleaned: DataFrame, sums: DataFrame, batch: int) -> DataFrame:
+        """For each buyer of a batch, the keys that are in none of their packs. A large account's pack is empty."""
+        oversized = sums.filter(f"sale_rows > {MAX_PACKED_SALES}").selectExpr("customer_id", "true AS oversized")
+        sets = [f"collect_set(if(oversized, NULL, {key})) AS {key}" for key in _COUNTERS.values()]
+        arrived = (
+            _keyed_sales(cleaned, self.policy)
+            .join(F.broadcast(oversized), "customer_id", "left")
+            .groupBy("customer_id")
+            .agg(F.expr("count(*) AS sale_rows"), *map(F.expr, sets))
+        )
+        known = (
+            self._packs.read(before=batch)
+            .join(broadcast_if_small(sums.select("customer_id")), "customer_id", "left_semi")
+            .groupBy("customer_id")
+            .agg(F.expr("sum(sale_rows) AS earlier_rows"), F.collect_list(F.struct(*_COUNTERS.values())).alias("packs"))
+        )
+        unseen = [
+            f"if(is_large, array(), array_except({keys}, coalesce(flatten(packs.{keys}), array()))) AS {keys}"
+            for keys in _COUNTERS.values()
+        ]
+        return (
+            arrived.join(known, "customer_id", "left")
+            .withColumn("is_large", F.expr(f"sale_rows + coalesce(earlier_rows, 0) > {MAX_PACKED_SALES}"))
+            .selectExpr("customer_id", "sale_rows", "is_large", *unseen)
+        )
+
+    def _new_spread_keys(self, cleaned: DataFrame, large: DataFrame, batch: int) -> DataFrame:
+        """Store the keys of the ``large`` accounts, and return those that were neither spread nor packed before."""
+        if large.isEmpty():
+            return self._spread.write(empty_table(self.spark, KEYS), batch)
+        lines, packs = (
+            rows.join(F.broadcast(large), "customer_id", "left_semi") for rows in (cleaned, self._packs.read(batch))
+        )
+        return self._spread.add(ledger_keys(lines, self.policy), batch).join(_unpacked(packs), list(KEYS), "left_anti")

@@ -46,3 +46,14 @@ def test_keys_in_the_older_layout_are_refused_rather_than_counted_again(spark, t
     older.write(frame(spark, [{"customer_id": 1, "counter": 0, "key": "1"}], ledger.KEYS), 0)
     with pytest.raises(ValueError, match="older layout"):
         FeatureRefresh(spark, OutputFolder(str(tmp_path))).apply("next", frame(spark, [line()]))
+
+
+def test_running_totals_pack_ordinary_customers_and_spread_large_accounts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_PACKED_SALES", 3)
+    job, landing = RunningTotals(spark, str(tmp_path / "out")), str(tmp_path / "landing")
+    for lines in BATCHES:
+        frame(spark, lines).write.parquet(landing, mode="append")
+        job.start(arriving(spark, landing, schemas.INVOICE_LINES)).awaitTermination()
+    assert sorted(job.result().select(*COUNTS).collect()) == EXPECTED
+    packs = spark.read.parquet(str(tmp_path / "out" / "keys" / "batch=0"))
+    assert sorted(packs.selectExpr("customer_id", "size(stock_code)").collect()) == [(1, 0), (2, 0), (3, 2)]

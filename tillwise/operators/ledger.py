@@ -89,12 +89,6 @@ def _line_entries(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def ledger_entries(cleaned: DataFrame, new_keys: DataFrame) -> DataFrame:
-    """What each line and each key not seen before adds to its customer's totals."""
-    increments = [f"int(counter = {place}) AS {name}" for place, name in enumerate(_COUNTERS)]
-    return _line_entries(cleaned).unionByName(new_keys.selectExpr("customer_id", *increments), allowMissingColumns=True)
-
-
 def add_up(entries: DataFrame) -> DataFrame:
     """One row of ``TOTALS`` per customer. Earlier totals are valid entries too."""
     counts = ("sale_rows", "return_rows", "total_qty", "signed_return_qty", *_COUNTERS)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,42 +9,26 @@ from tillwise.operators import ledger
 from tillwise.operators.cleaning import clean_lines
 from tillwise.operators.totals import buyers, return_rate
 from tillwise.policy import DEFAULT_POLICY, Policy
-from tillwise.sources.state import MergedTable, latest_by
+from tillwise.sources.state import KeyedTable
 from tillwise.streaming.runner import start_query
 
 
-def _thinned(keys: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch.
-
-    Streaming deduplication has no step before its shuffle, so all lines of one huge invoice would
-    otherwise meet in a single task.
-    """
-
-    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return keys.mapInArrow(distinct, keys.schema)
-
-
 class RunningTotals:
     """Keeps the table ``totals`` under a folder. Its rows are valid input for ``score_activity``."""
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.folder = folder
         self.policy = policy
-        self.totals = MergedTable(spark, f"{folder}/totals", ledger.TOTALS, latest_by("customer_id"))
+        self.totals = KeyedTable(spark, f"{folder}/totals", ledger.TOTALS, ["customer_id"])
+        self._ledger = ledger.Ledger(spark, folder, policy)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume on a stream of raw invoice lines.
+        """Start or resume on a stream of raw invoice lines. Each batch writes only the customers whom it changed."""
+        return start_query(clean_lines(lines, self.policy), self.folder, self._apply, every)
 
-        Spark's state remembers the orders and products seen, and a fixed-size row per customer. Each
-        batch puts out only the customers whom it changed.
-        """
-        cleaned = clean_lines(lines, self.policy)
-        new_keys = _thinned(ledger.ledger_keys(cleaned, self.policy)).dropDuplicates()
-        changed = ledger.add_up(ledger.ledger_entries(cleaned, new_keys))
-        return start_query(changed, self.folder, self.totals.write, every)
+    def _apply(self, cleaned: DataFrame, batch: int) -> None:
+        customers, entries = self._ledger.enter(cleaned, batch)
+        self.totals.write(ledger.add_up(self.totals.lookup(customers, before=batch).unionByName(entries)), batch)
 
     def result(self) -> DataFrame:
         """The current totals of every customer with a sale."""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from hashlib import sha256
 from itertools import combinations, groupby
 
 import pytest
 
-from tests.llm.support import awkward_texts, by_id, edited, prose, shingles_of, table
+from tests.llm.support import awkward_texts, by_id, edited, prose, shingles_of, table, words_of
 from tests.support.compare import rows_of
 from tillwise.functions.literals import literal_table
 from tillwise.llm import decontamination, exact_dedup, jaccard, ordered_sets, packets, repeats
@@ -116,6 +117,37 @@ def test_exactly_the_bytes_of_repeated_windows_are_removed(spark, monkeypatch, l
     assert by_id(repeats.remove_repeats(table(spark, texts), length)) == expected_trimming(texts, length)
 
 
+def expected_passages(texts, length):
+    split = {doc_id: words_of(text) for doc_id, text in texts.items()}
+    counts = Counter(tuple(own[at : at + length]) for own in split.values() for at in range(len(own) - length + 1))
+    for doc_id, own in split.items():
+        marks = bytearray(len(own))
+        for at in range(len(own) - length + 1):
+            if counts[tuple(own[at : at + length])] > 1:
+                marks[at : at + length] = b"x" * length
+        data = (texts[doc_id] or "").encode()
+        places = [*[word.start() for word in re.finditer(rb"\S+", data)], len(data)]
+        yield from ((doc_id, places[run.start()], places[run.end()]) for run in re.finditer(b"x+", marks))
+
+
+@pytest.mark.parametrize(("length", "anchor_bytes"), [(51, 1 << 20), (12, 50)])
+def test_exactly_the_words_of_repeated_runs_are_found(spark, monkeypatch, length, anchor_bytes):
+    monkeypatch.setattr(repeats, "MAX_ANCHOR_BYTES", anchor_bytes)
+    passage = prose(1, 200)
+    left, right, halved, short = (" ".join(f"{letter}{n}" for n in range(length)) for letter in "wxyz")
+    listed = [f"{prose(seed, 30)} {passage[seed : 300 + 9 * seed]} {prose(-seed, 9)}" for seed in range(10, 60)]
+    listed += [passage, edited(passage, 1, 2), f"{prose(2, 150)} " * 2, "ab " * (length + 1), "cd " * length]
+    listed += [left, f" {right.upper().replace(' ', ' \t')}\n", f"{left}  {right} end", f"<{short}", f"({short}"]
+    listed += [halved, halved[:15], halved[15:]]
+    texts = dict(enumerate(listed)) | awkward_texts()
+    found = repeats.find_passages(table(spark, texts), length)
+    assert sorted(map(tuple, found.collect())) == sorted(expected_passages(texts, length))
+
+
+def test_long_texts_of_few_words_hold_no_passage(spark):
+    assert not rows_of(repeats.find_passages(table(spark, {1: "x" * 500, 2: "x" * 500, 3: " " * 500, 4: None})))
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 4_000])
 def test_items_are_found_wherever_their_shingles_lie(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)

@@ -50,6 +50,16 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert not rows_of(query(spark, write_corpus(tmp_path, table(spark, {}))))
 
 
+def test_a_shared_passage_of_short_words_is_reported_and_stays(spark, tmp_path):
+    # Numbered words, made up for the test: 51 of them fill far less than 400 bytes.
+    passage, shorter = ("".join(f"{letter}{n} " for n in range(size)) for letter, size in (("a", 51), ("b", 50)))
+    texts = {1: f"one {passage}two", 2: f"three {passage}", 3: f"four {shorter}five", 4: shorter, 5: prose(5, 900)}
+    found = by_id(queries.repeated_passages(spark, write_corpus(tmp_path, table(spark, texts))))
+    assert {doc_id: (row["n_removed"], row["n_passages"], row["n_passage_bytes"]) for doc_id, row in found.items()} == {
+        doc_id: (0, 1, len(passage)) if passage in text else (0, 0, 0) for doc_id, text in texts.items()
+    }
+
+
 def test_each_stage_drops_what_was_planted_for_it_and_nothing_clean(spark, tmp_path):
     clean, item = {doc_id: prose(doc_id, 200) for doc_id in range(100)}, prose(500, 40)
     # Deliberately corrupted text, copies and a leak, all made up for the test.

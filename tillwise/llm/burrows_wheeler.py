@@ -1,8 +1,8 @@
-"""Long repeats within a batch of byte strings, from their Burrows-Wheeler transform.
+"""Long repeats within a batch of strings of bytes or other symbols, from their Burrows-Wheeler transform.
 
 The search follows Beller, Gog, Ohlebusch and Schnattinger, "Computing the longest common prefix array
 based on the Burrows-Wheeler transform" (2013). The sorted suffixes that begin with the same ``n``
-bytes form an interval. Extending all such intervals backwards by one byte, breadth first, uncovers
+symbols form an interval. Extending all such intervals backwards by one symbol, breadth first, uncovers
 exactly the neighbours whose common prefix has length ``n``. Stopping at the minimum length leaves
 the neighbours that share at least as much.
 """
@@ -87,12 +87,15 @@ def _common_prefixes(preceding: np.ndarray, limit: int) -> np.ndarray:
 
 
 def repeat_starts(data: np.ndarray, bounds: np.ndarray, min_length: int) -> np.ndarray:
-    """The places in ``data``, ascending, where ``min_length`` bytes of one string begin that also begin elsewhere."""
-    strings = len(bounds) - 1
+    """The places in ``data``, ascending, where ``min_length`` symbols of one string begin that also begin elsewhere."""
+    strings, alphabet = len(bounds) - 1, range(256)
     if len(data) + strings + 256 > MAX_SYMBOLS:
         raise ValueError(f"One transform holds {MAX_SYMBOLS} symbols at most")
+    if data.dtype != np.uint8:
+        alphabet, data = np.unique(data, return_inverse=True)
+    shifted = data.astype(np.min_scalar_type(strings + len(alphabet))) + strings
     # Every string ends in a symbol of its own, so no match runs past an end.
-    symbols = np.insert(data.astype(np.min_scalar_type(strings + 256)) + strings, bounds[1:], np.arange(strings))
+    symbols = np.insert(shifted, bounds[1:], np.arange(strings))
     suffixes = _sorted_suffixes(symbols, min_length)
     is_long = _common_prefixes(symbols[suffixes - 1], min_length) == min_length
     repeated = np.empty(len(symbols), bool)

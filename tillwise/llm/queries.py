@@ -84,14 +84,24 @@ def token_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a digest of what is left."""
-    return repeats.remove_repeats(_documents(spark, data_dir), min_length=400).selectExpr(
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of what is left.
+
+    ``n_passages`` and ``n_passage_bytes`` count its repeats of over 50 words, whether they are removed or not.
+    """
+    docs = _documents(spark, data_dir)
+    trimmed = repeats.remove_repeats(docs, min_length=400).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
     )
+    passages = (
+        repeats.find_passages(docs, min_words=51)
+        .groupBy("doc_id")
+        .agg(F.expr("count(*) AS n_passages"), F.expr("sum(end - start) AS n_passage_bytes"))
+    )
+    return trimmed.join(passages.hint("shuffle_hash"), "doc_id", "left").fillna(0, ["n_passages", "n_passage_bytes"])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing every long byte string that occurs more than once in a corpus.
+"""Removing every long byte string that occurs more than once in a corpus, and finding such runs of words.
 
 No task could index a whole corpus, so it is split in a way that keeps equal strings together. Each
 *window* of the minimum length has an *anchor*: the smallest hash among its shorter substrings. Equal
@@ -8,6 +8,8 @@ overlapping *segments* with one anchor each.
 Identical segments are merged before any text moves. The different segments of an anchor then meet in
 one task, where ``burrows_wheeler`` finds the windows that they share. An anchor with too many of them,
 such as one inside a common footer, is split again by longer anchors, down to single windows if need be.
+
+Windows and anchors are measured in a *unit*, bytes or words. Places in a text are always counted in bytes.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -35,6 +37,7 @@ from tillwise.llm.arrays import (
     string_array,
 )
 from tillwise.llm.burrows_wheeler import repeat_starts
+from tillwise.llm.words import placed_words
 from tillwise.operators.joins import salted_join
 from tillwise.session import shuffle_width
 from tillwise.sources.scratch import discard, materialize
@@ -50,6 +53,34 @@ _SPANS = "doc_id long, start long, end long"
 _TRIMMED = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
+class _Bytes:
+    """A batch of texts whose symbols are their bytes."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.symbols, self.bounds = flat_bytes(texts)
+
+    def places(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where in their rows the symbols with these numbers start. The one after a row's last gives its end."""
+        return symbols - self.bounds[rows]
+
+
+class _Words:
+    """A batch of texts whose symbols are their words. White space belongs to the word before it."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._edges = flat_bytes(texts)[1]
+        self.symbols, starts = placed_words(texts)
+        self.bounds = np.searchsorted(starts, self._edges)
+        self._starts = np.append(starts, self._edges[-1])
+
+    def places(self, rows: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Where in their rows the symbols with these numbers start. The one after a row's last gives its end."""
+        return np.minimum(self._starts[symbols], self._edges[rows + 1]) - self._edges[rows]
+
+
+_Unit = type[_Bytes] | type[_Words]
+
+
 def _sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """Combine each run of ``width`` values, in a logarithmic number of passes."""
     covered = 1
@@ -70,7 +101,7 @@ def _chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 def _segments_of(data: np.ndarray, min_length: int, slack: int) -> tuple[np.ndarray, ...]:
     """Start, length and anchor of each segment, and whether it may repeat within itself.
 
-    Anchors are ``slack`` bytes shorter than windows. Two windows of one segment can be equal only if
+    Anchors are ``slack`` symbols shorter than windows. Two windows of one segment can be equal only if
     the anchor drops out of the window at some point and another copy of it takes over.
     """
     hashes = mix(_sliding(data.astype(np.uint64), min_length - slack, _chain))
@@ -83,24 +114,28 @@ def _segments_of(data: np.ndarray, min_length: int, slack: int) -> tuple[np.ndar
     return starts, lengths, anchors[starts].view(np.int64), np.logical_or.reduceat(taken_over, starts)
 
 
-def _segment(batches: Iterable[pa.RecordBatch], min_length: int, slack: int) -> Iterator[pa.RecordBatch]:
+def _segment(batches: Iterable[pa.RecordBatch], unit: _Unit, min_length: int, slack: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, min(_SLICE_BYTES, WINDOWS_AT_ONCE * (slack + 1)), "data"):
-        data, bounds = flat_bytes(batch["data"])
+        texts = unit(batch["data"])
+        data, bounds = texts.symbols, texts.bounds
         found = []
         for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             for first in range(begin, end - min_length + 1, WINDOWS_AT_ONCE):
                 stretch = data[first : min(first + WINDOWS_AT_ONCE + min_length - 1, end)]
                 starts, *others = _segments_of(stretch, min_length, slack)
                 found.append((starts + first, *others))
+        if not found:
+            continue
         starts, lengths, anchors, periodic = map(np.concatenate, zip(*found, strict=True))
         rows, view = np.searchsorted(bounds, starts, "right") - 1, memoryview(data)
         spans = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+        places = texts.places(rows, starts)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "base": batch["base"].take(rows),
-                "start": starts - bounds[rows],
-                "length": lengths,
+                "start": places,
+                "length": texts.places(rows, starts + lengths) - places,
                 "anchor": anchors,
                 "periodic": periodic,
                 "digest": [xxh3_128_digest(view[start:end]) for start, end in spans],
@@ -151,16 +186,16 @@ def _merged(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return rows[opens], starts[opens], reach[np.roll(opens, -1)]
 
 
-def _shared_spans(segments: list[dict], min_length: int) -> pa.RecordBatch:
+def _shared_spans(segments: list[dict], unit: _Unit, min_length: int) -> pa.RecordBatch:
     batch = pa.RecordBatch.from_pylist(segments)
-    data, bounds = flat_bytes(batch["data"])
-    starts = repeat_starts(data, bounds, min_length)
-    rows, starts, ends = _merged(np.searchsorted(bounds, starts, "right") - 1, starts, starts + min_length)
-    shift = batch["base"].to_numpy()[rows] - bounds[rows]
-    return pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts + shift, "end": ends + shift})
+    texts = unit(batch["data"])
+    starts = repeat_starts(texts.symbols, texts.bounds, min_length)
+    rows, *sides = _merged(np.searchsorted(texts.bounds, starts, "right") - 1, starts, starts + min_length)
+    starts, ends = (batch["base"].to_numpy()[rows] + texts.places(rows, side) for side in sides)
+    return pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends})
 
 
-def _compare(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterable[pa.RecordBatch], unit: _Unit, min_length: int) -> Iterator[pa.RecordBatch]:
     """Fill each transform with the segments of whole anchors."""
     waiting, size = [], 0
     for _, segments in groupby((row for batch in batches for row in batch.to_pylist()), lambda row: row["anchor"]):
@@ -168,15 +203,15 @@ def _compare(batches: Iterable[pa.RecordBatch], min_length: int) -> Iterator[pa.
             waiting.append(segment)
             size += len(segment["data"]) + 1
         if size >= TRANSFORM_BYTES:
-            yield _shared_spans(waiting, min_length)
+            yield _shared_spans(waiting, unit, min_length)
             waiting, size = [], 0
     if waiting:
-        yield _shared_spans(waiting, min_length)
+        yield _shared_spans(waiting, unit, min_length)
 
 
-def _search(pieces: DataFrame, min_length: int, slack: int) -> tuple[DataFrame, DataFrame]:
+def _search(pieces: DataFrame, unit: _Unit, min_length: int, slack: int) -> tuple[DataFrame, DataFrame]:
     """Stored tables of the repeated spans found with one anchor length, and of the pieces left for a longer one."""
-    segmenter = partial(_segment, min_length=min_length, slack=slack)
+    segmenter = partial(_segment, unit=unit, min_length=min_length, slack=slack)
     segments = materialize(pieces.mapInArrow(segmenter, _SEGMENTS), "segments")
     variants = materialize(
         segments.groupBy("anchor", "digest")
@@ -190,7 +225,7 @@ def _search(pieces: DataFrame, min_length: int, slack: int) -> tuple[DataFrame,
         contested.filter(~postponed)
         .repartition(shuffle_width(pieces.sparkSession), "anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(partial(_compare, min_length=min_length), _SPANS)
+        .mapInArrow(partial(_compare, unit=unit, min_length=min_length), _SPANS)
     )
     copied = salted_join(segments.drop("anchor", "periodic"), variants.filter("copies > 1").select("digest"), "digest")
     spans = materialize(compared.union(copied.selectExpr("doc_id", "base + start", "base + start + length")), "spans")
@@ -199,12 +234,12 @@ def _search(pieces: DataFrame, min_length: int, slack: int) -> tuple[DataFrame,
     return spans, left
 
 
-def _repeated_spans(docs: DataFrame, min_length: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, unit: _Unit, min_length: int) -> DataFrame:
     """Byte spans, which may overlap, that together cover exactly the repeated windows."""
     pieces = docs.selectExpr("doc_id", "0L AS base", "binary(text) AS data").filter(f"length(data) >= {min_length}")
     found, slack = [], min_length * 3 // 4
     while not found or not pieces.isEmpty():
-        spans, pieces = _search(pieces, min_length, slack)
+        spans, pieces = _search(pieces, unit, min_length, slack)
         found.append(spans)
         slack //= 8
     discard(pieces)
@@ -245,6 +280,29 @@ def remove_repeats(docs: DataFrame, min_length: int = 400) -> DataFrame:
     if min_length < 1:
         raise ValueError("The minimum length must be positive")
     docs = corpus.texts(docs)
-    spans = _repeated_spans(docs, min_length)
+    spans = _repeated_spans(docs, _Bytes, min_length)
     by_document = spans.groupBy("doc_id").agg(F.expr("sort_array(collect_list(struct(start, end))) AS spans"))
     return docs.join(by_document.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_trim, _TRIMMED)
+
+
+def find_passages(docs: DataFrame, min_words: int = 51) -> DataFrame:
+    """Find each word that lies in a run of ``min_words`` words which also starts anywhere else.
+
+    This shows the repeats that a limit in bytes misses: those of short words, and those that differ in
+    white space or in the case of A to Z. Returns ``doc_id``, ``start`` and ``end`` for each maximal
+    stretch of such words, in bytes and with the white space after its last word.
+
+    Copies and documents count as in ``remove_repeats``. Words are compared by 64-bit fingerprints.
+    """
+    if min_words < 1:
+        raise ValueError("The minimum length must be positive")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        _repeated_spans(corpus.texts(docs), _Words, min_words)
+        .withColumn("opens", F.col("start") > reach)
+        .withColumn("passage", F.count_if("opens").over(in_order))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("passage")
+    )

@@ -68,6 +68,18 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), bounds_of(np.concatenate(counts))
 
 
+def placed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The words of one or more texts in order, and the byte at which each starts, counted through all texts."""
+    data, bounds = flat_bytes(texts)
+    hashes, places = [], []
+    for first, end in portions(bounds, _CACHED_BYTES):
+        part = data[bounds[first] : bounds[end]]
+        starts, lengths = _locate_words(part, bounds[first : end + 1] - bounds[first])
+        hashes.append(_fingerprints(part, starts, lengths))
+        places.append(starts + bounds[first])
+    return np.concatenate(hashes), np.concatenate(places)
+
+
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of each text followed by one ``BOUNDARY``, and their bounds."""
     hashes, bounds = words(texts)

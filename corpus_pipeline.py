@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The
 filtering stages return the documents that stay, with all their columns. They leave out rows without
 a ``doc_id``, keep one row of a repeated id, and treat a null text as an empty one.
+
+All stages share the same executors and Python workers, so each hands its texts over in small batches.
 """
 
 from __future__ import annotations
@@ -11,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import bpe, corpus, decontamination, exact_dedup, jaccard, kneser_ney, quality
 from tillwise.llm.queries import word_tokenizer
-from tillwise.sources.scratch import materialize, supersede
+from tillwise.sizing import bounded_batches
+from tillwise.sources.scratch import discard, materialize, supersede
 
 
 def _dropping(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -20,28 +23,34 @@ def _dropping(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of well-rated ones finds far more surprising than most of their language."""
-    model = kneser_ney.train(quality.trusted_sample(docs, corpus.read(spark, sf_dir, "labels")))
-    return _dropping(docs, quality.classify(docs, model).filter("NOT kept"))
+    with bounded_batches(spark):
+        model = kneser_ney.train(quality.trusted_sample(docs, corpus.read(spark, sf_dir, "labels")))
+        return _dropping(docs, quality.classify(docs, model).filter("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with the same text but for the case of A to Z, keep the one with the largest id."""
-    return _dropping(docs, exact_dedup.find_copies_within(docs).filter("NOT kept"))
+    with bounded_batches(spark):
+        return _dropping(docs, exact_dedup.find_copies_within(docs).filter("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% similarity of five-word shingles, keep the document with the smallest id."""
-    return _dropping(docs, jaccard.near_duplicate_groups(docs, width=5, percent=80).filter("doc_id != component_id"))
+    with bounded_batches(spark):
+        groups = jaccard.near_duplicate_groups(docs, width=5, percent=80)
+        return _dropping(docs, groups.filter("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
-    return _dropping(docs, decontamination.find_leaks(docs, corpus.read(spark, sf_dir, "benchmark")))
+    with bounded_batches(spark):
+        return _dropping(docs, decontamination.find_leaks(docs, corpus.read(spark, sf_dir, "benchmark")))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with digests of the ids and of the text that they decode to."""
-    return bpe.encode_with_checksums(docs, word_tokenizer())
+    """Store each document's token ids, with digests of the ids and of the text that they decode to."""
+    with bounded_batches(spark):
+        return materialize(bpe.encode_with_checksums(docs, word_tokenizer()), "token-ids")
 
 
 STAGES = [
@@ -56,6 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to a folder's documents. Each result is stored as Parquet in the shared folder."""
     docs = corpus.read(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, encode) = STAGES
+    for name, stage in filters:
         docs = supersede(docs, stage(spark, docs, sf_dir), name)
-    return docs
+    encoded = encode(spark, docs, sf_dir)
+    discard(docs)
+    return encoded

@@ -1,8 +1,9 @@
 """Encoding and decoding texts with a byte-level BPE vocabulary in the format of the tokenizers library.
 
-Texts are cut before white space into *chunks*, and each distinct chunk of a batch is encoded once. The
-file's own normaliser and word splitter turn it into words, which ``byte_pairs`` merges between forced
-boundaries. Nothing is shuffled, and the vocabulary is read once and broadcast.
+Texts are cut before white space into *chunks*. The file's own normaliser and word splitter turn a chunk
+into words, which ``byte_pairs`` merges between forced boundaries. A task works on a small slice of text
+at a time, and remembers the ids of a few megabytes of distinct chunks so as not to encode them again.
+Nothing is shuffled, and the vocabulary is read once and broadcast.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from tokenizers import Tokenizer
 from tillwise.llm.arrays import bounds_of, flat_bytes, list_array, portions, ranges, sha256_of, slices, string_array
 from tillwise.llm.byte_pairs import BytePairs, spelled_bytes
 
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 1 << 20
+_KNOWN_BYTES = 6 << 20
 _PORTION_BYTES = 1 << 19
 _PORTION_CHUNKS = 1 << 17
 # The steps whose result does not change when a text is cut before white space.
@@ -91,6 +93,10 @@ class Codec:
         spellings = {number: spell(token) for token, number in spec["model"]["vocab"].items()}
         spellings |= {number: token.encode() for token, number in self._added.items()}
         self._spellings = pa.array([spellings.get(number) for number in range(max(spellings) + 1)], pa.binary())
+        self._forget()
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._counts = pa.array([], pa.string()), np.empty(0, np.int32), np.empty(0, np.int32)
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of distinct chunks, and how many each has."""
@@ -108,17 +114,30 @@ class Codec:
         ids, bounds = self._pairs.encode(data, bounds_of(np.fromiter(map(len, words), np.int64)))
         return np.insert(ids, bounds[added_before], added_ids), np.diff(bounds[chunk_ends] + added_ends)
 
+    def _learn(self, chunks: pa.Array) -> np.ndarray:
+        """The places of distinct chunks among the known ones, to which the new ones are added with their ids."""
+        if self._known.nbytes > _KNOWN_BYTES:
+            self._forget()
+        found, places = pc.index_in(self._known, chunks).fill_null(-1).to_numpy(), np.full(len(chunks), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        encoded = [
+            self._encode_chunks(new[first:end].to_pylist())
+            for first, end in portions(flat_bytes(new)[1], _PORTION_BYTES)
+        ]
+        columns = zip((self._ids, self._counts), *encoded, strict=True)
+        self._ids, self._counts = (np.concatenate(column, dtype=np.int32) for column in columns)
+        self._known = pa.concat_arrays([self._known, new])
+        return places
+
     def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
         """The ids of non-null texts, in consecutive portions."""
         data, bounds = flat_bytes(texts)
         cuts = _chunk_bounds(data, bounds)
         chunks, first_chunks = string_array(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
-        encoded = [
-            self._encode_chunks(chunks.dictionary[first:end].to_pylist())
-            for first, end in portions(flat_bytes(chunks.dictionary)[1], _PORTION_BYTES)
-        ]
-        ids, counts = map(np.concatenate, zip(*encoded or [self._encode_chunks([])], strict=True))
-        ids, starts, entries = ids.astype(np.int32), bounds_of(counts), chunks.indices.to_numpy()
+        entries = self._learn(chunks.dictionary)[chunks.indices.to_numpy()]
+        ids, starts, counts = self._ids, bounds_of(self._counts), self._counts
         for first, end in portions(first_chunks, _PORTION_CHUNKS):
             listed = entries[first_chunks[first] : first_chunks[end]]
             text_bounds = bounds_of(counts[listed])[first_chunks[first : end + 1] - first_chunks[first]]

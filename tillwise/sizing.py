@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from math import ceil
 
 from pyspark.sql import SparkSession
@@ -18,7 +18,9 @@ from tillwise.session import SHUFFLE_PARTITIONS, setting, shuffle_width
 
 ROWS_PER_TASK = 500_000
 BYTES_PER_TASK = 8 * 1024 * 1024
+BYTES_PER_BATCH = 6_000_000
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SIZE_SETTINGS = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
@@ -46,3 +48,15 @@ def bounded_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
         if rows > shuffle_width(spark) * ROWS_PER_TASK:
             stack.enter_context(setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark, rows))))
         yield
+
+
+def bounded_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """End each Arrow batch for a Python worker once it reaches ``BYTES_PER_BATCH``. A session's finer setting stays.
+
+    Spark's usual 10,000 rows are tens of megabytes of documents. The executor and its worker hold several
+    copies of a batch outside the heap, and tend to keep that memory afterwards.
+
+    Only what runs within the block is affected, so store a result before leaving it.
+    """
+    size = _in_bytes(spark.conf.get(_BATCH_SETTING))
+    return setting(spark, _BATCH_SETTING, str(min(size, BYTES_PER_BATCH)))
